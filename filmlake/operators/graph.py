@@ -1,0 +1,172 @@
+"""Algorithms on a network in which members are linked by the groups they share.
+
+Each takes ``links``, a stored DataFrame of distinct ``member`` and ``group`` pairs. Values travel from
+members to groups and back, so work grows with the links and never with the pairs of members in a
+group. Intermediate results go to the shared working folder, where they outlive lost executors.
+"""
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from filmlake.operators.joins import keep_known, keep_unknown, lookup, measured
+from filmlake.operators.skew import HotKeys, is_small, shuffle_partitions
+from filmlake.sources.scratch import Scratch, materialize
+
+_ITERATIONS_PER_SAVE = 4
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Each member with the smallest member of its ``component`` and that component's ``size``.
+
+    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
+    neighbour that comes first in a fresh pseudo-random order. Even a chain shrinks by a constant
+    share each time, so the passes are logarithmic in number and each is smaller than the last.
+    """
+    with Scratch(links.sparkSession, "contraction") as scratch:
+        anchors = links.groupBy("group").agg(F.min("member").alias("anchor"))
+        edges = scratch.save(_simple_edges(lookup(links, anchors, "group"), "member", "anchor"))
+        merges = []
+        while not edges.isEmpty():
+            leaders = scratch.save(_first_neighbours(edges, seed=len(merges)))
+            moved = lookup(edges, leaders.toDF("low", "one"), "low").select("one", "high")
+            moved = lookup(moved.distinct(), leaders.toDF("high", "other"), "high", keys_like=edges)
+            previous, edges = edges, scratch.save(_simple_edges(moved, "one", "other"))
+            scratch.release(previous)
+            merges.append(leaders)
+
+        members = links.select(F.col("member").alias("node")).distinct().withColumn("leader", F.col("node"))
+        *earlier, roots = [members, *merges]
+        for leaders in reversed(earlier):
+            followed = lookup(leaders, roots.toDF("leader", "root"), "leader", "left")
+            roots = measured(followed.select("node", F.coalesce("root", "leader").alias("leader")), scratch)
+        components = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+        labelled = lookup(roots, components, "leader").select(F.col("node").alias("member"), "component", "size")
+        return materialize(labelled, "components")
+
+
+def steps_from(links: DataFrame, start: DataFrame) -> DataFrame:
+    """Each member that can be reached from the ``start`` members, with the fewest ``n_steps`` to it.
+
+    A breadth-first search of any depth. It drops the links that it has used, so the long tail of
+    thin levels reads only the part of the network that is still unexplored.
+    """
+    with Scratch(links.sparkSession, "search") as scratch:
+        unexplored, frontier, levels = links, start.select("member"), []
+        for n_steps in count(1):
+            entered = keep_known(unexplored, frontier, "member").select("group").distinct()
+            entered = measured(entered, scratch).withColumn("n_steps", F.lit(n_steps))
+            rest = keep_unknown(unexplored, frontier, "member")
+            level = scratch.save(lookup(rest, entered, "group", "left", keys_like=unexplored))
+            levels.append(level)
+            frontier = measured(level.where(F.col("n_steps").isNotNull()).select("member"), scratch)
+            unexplored = level.where(F.col("n_steps").isNull()).drop("n_steps")
+            if frontier.isEmpty():
+                break
+        reached = scratch.union(levels).dropna(subset="n_steps").select("member", "n_steps")
+        return materialize(reached.union(start.select("member", F.lit(0))).distinct(), "steps")
+
+
+def page_rank(links: DataFrame, *, iterations: int, damping: float) -> DataFrame:
+    """Each member's ``rank``, starting at 1. Members share theirs among their groups, and groups pay it back."""
+
+    def pool(shares: DataFrame) -> DataFrame:
+        return shares.groupBy("group").agg(F.avg(F.col("rank") / F.col("degree")).alias("payout"))
+
+    def collect(payouts: DataFrame) -> DataFrame:
+        rank = (1 - damping) + damping * F.sum("payout")
+        return payouts.groupBy("member").agg(F.count("*").alias("degree"), rank.alias("rank"))
+
+    start = _degrees(links).withColumn("rank", F.lit(1.0))
+    return _alternate(links, start, pool, collect, iterations).select("member", "rank")
+
+
+def propagate_labels(links: DataFrame, *, iterations: int, regular_degree: int) -> DataFrame:
+    """Each member's community ``label``: groups and members in turn adopt the label that most neighbours hold.
+
+    Plain majorities let a few members that are everywhere swallow the network. So a node with more
+    than ``regular_degree`` links spreads a fixed vote over them all, and a node's vote is discounted
+    by the share that only echoes the neighbour it goes to. Votes are whole numbers and ties go by
+    hash, so the result does not depend on partitioning.
+    """
+    degree = F.col("degree")
+    vote = (1000 * (1 - 1 / degree) * F.least(F.lit(1), regular_degree / degree)).cast("bigint")
+
+    def elect(node: str) -> Callable[[DataFrame], DataFrame]:
+        def winners(votes: DataFrame) -> DataFrame:
+            tally = votes.groupBy(node, "label").agg(F.sum(vote + 1).alias("votes"), F.count("*").alias("voters"))
+            winner = F.max(F.struct("votes", F.xxhash64("label"), "label"))["label"]
+            return tally.groupBy(node).agg(F.sum("voters").alias("degree"), winner.alias("label"))
+
+        return winners
+
+    start = _degrees(links).withColumn("label", F.col("member"))
+    return _alternate(links, start, elect("group"), elect("member"), iterations).select("member", "label")
+
+
+def _degrees(links: DataFrame) -> DataFrame:
+    return links.groupBy("member").agg(F.count("*").alias("degree"))
+
+
+def _simple_edges(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    ordered = pairs.select(F.least(one, other).alias("low"), F.greatest(one, other).alias("high"))
+    return ordered.where(F.col("low") != F.col("high")).distinct()
+
+
+def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the ``leader`` that comes first among itself and its neighbours."""
+
+    def order(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
+
+    first = F.when(order("low") <= order("high"), F.col("low")).otherwise(F.col("high"))
+    offers = edges.select(first.alias("leader"), F.explode(F.array("low", "high")).alias("node"))
+    return offers.groupBy("node").agg(F.min_by("leader", order("leader")).alias("leader"))
+
+
+def _alternate(
+    links: DataFrame,
+    members: DataFrame,
+    to_groups: Callable[[DataFrame], DataFrame],
+    to_members: Callable[[DataFrame], DataFrame],
+    iterations: int,
+) -> DataFrame:
+    """Send the members' values along the links to be combined per group, and back again, repeatedly."""
+    with (
+        Scratch(links.sparkSession, "iterations") as scratch,
+        _sender(links, "member") as from_members,
+        _sender(links, "group") as from_groups,
+    ):
+        for done in range(iterations):
+            if done and done % _ITERATIONS_PER_SAVE == 0:
+                members = scratch.save(members)
+            members = to_members(from_groups(to_groups(from_members(members))))
+        return materialize(members, "member_values")
+
+
+@contextmanager
+def _sender(links: DataFrame, end: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that joins values to one end of the links without moving the links again.
+
+    Small links are broadcast. Large ones are salted, partitioned and sorted once and then cached; a
+    lost cache block is rebuilt from the stored links.
+    """
+    if is_small(links):
+        yield lambda values: values.join(F.broadcast(links), end)
+        return
+    hot = HotKeys.find(links, [end])
+    key = [end, "slice"] if hot else [end]
+    sliced = links.withColumn("slice", hot.own_slice(links)) if hot else links
+    placed = sliced.repartition(shuffle_partitions(links), *key).sortWithinPartitions(*key).persist()
+
+    def send(values: DataFrame) -> DataFrame:
+        return placed.hint("merge").join(values.withColumn("slice", hot.every_slice()) if hot else values, key)
+
+    try:
+        placed.count()
+        yield send
+    finally:
+        placed.unpersist()

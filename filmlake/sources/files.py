@@ -1,0 +1,66 @@
+"""The few file operations that DataFrames lack, on whichever file system Spark uses for a path."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on HDFS, an object store or a local disk."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        self._file_system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._location = self._file_system.makeQualified(location)
+        self.path: str = self._location.toString()
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def names(self) -> list[str]:
+        """Sorted names of the files and folders directly inside; none if the folder is missing."""
+        if not self._file_system.exists(self._location):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._location))
+
+    def size(self) -> int:
+        """The total bytes of all files in the folder and below."""
+        return self._file_system.getContentSummary(self._location).getLength()
+
+    def create(self) -> None:
+        """Create the folder and its parents unless they exist."""
+        self._file_system.mkdirs(self._location)
+
+    def write_text(self, name: str, text: str) -> None:
+        """Add a small file. It appears under its name only once it is complete."""
+        unfinished = self._inside(f".{name}.unfinished")
+        stream = self._file_system.create(unfinished, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if not self._file_system.rename(unfinished, self._inside(name)):
+            raise OSError(f"cannot finish {self.path}/{name}")
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        stream = self._file_system.open(self._inside(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def _inside(self, name: str):
+        return self._location.suffix(f"/{name}")
+
+
+class OwnFolder(Folder):
+    """A folder that this run creates, and therefore the only kind that the library ever removes."""
+
+    def __init__(self, parent: Folder, name: str):
+        super().__init__(parent.spark, f"{parent.path}/{name}")
+        if self._file_system.exists(self._location):
+            raise FileExistsError(self.path)
+
+    def remove(self) -> None:
+        """Remove the folder with everything that was written to it."""
+        self._file_system.delete(self._location, True)

@@ -1,0 +1,196 @@
+"""Stored tables and views: external Parquet tables in one database of Spark's catalog."""
+
+import json
+import re
+from collections import defaultdict
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from filmlake.sources.datasets import Columns, conform, schema_text
+from filmlake.sources.files import Folder, OwnFolder
+from filmlake.sources.scratch import new_run_id, shared_folder
+
+Labels = dict[str, str | int]
+
+_RECEIPT_FILE = "_FINISHED.json"
+_ROUTE = "routed_to"
+_PLAIN_NAME = re.compile("[a-z][a-z0-9_]*")
+
+
+@dataclass(frozen=True)
+class Receipt:
+    """Written beside the files of a table once they are complete."""
+
+    path: str
+    columns: dict[str, str]
+    n_bytes: int
+    labels: Labels
+
+
+class Namespace:
+    """A catalog database whose tables are replaced without ever being half-written.
+
+    Spark's overwrite mode deletes a table before it writes the new rows. Here each write goes to a
+    new folder, ``<location>/<table>/<run id>``, and the catalog is pointed at it only when it is
+    complete. A failed write leaves the earlier table in place, and a table can be rebuilt from
+    itself. One writer per table at a time is assumed.
+
+    Opening a namespace creates the database if it is missing and registers the finished tables
+    found at its location, so jobs can follow one another without a persistent metastore.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, location: str | None = None):
+        self.spark = spark
+        self.name = _checked(name)
+        self.folder = self._create_database(location)
+        self._written: dict[str, list[OwnFolder]] = defaultdict(list)
+        for table in filter(_PLAIN_NAME.fullmatch, self.folder.names()):
+            if receipt := self.receipt(table):
+                self._register(table, receipt)
+
+    def qualified(self, table: str) -> str:
+        """The name of a table or view for use in SQL."""
+        return f"`{self.name}`.`{_checked(table)}`"
+
+    def has(self, table: str) -> bool:
+        """Whether the table or view exists."""
+        return self.spark.catalog.tableExists(self.qualified(table))
+
+    def read(self, table: str) -> DataFrame:
+        """The current rows of a table or view."""
+        return self.spark.table(self.qualified(table))
+
+    def create(self, table: str, rows: DataFrame, columns: Columns | None = None) -> DataFrame:
+        """Store rows as a new table; it is an error if the table exists."""
+        if self.has(table):
+            raise ValueError(f"table {self.qualified(table)} already exists")
+        return self.replace(table, rows, columns)
+
+    def ensure(self, table: str, columns: Columns) -> None:
+        """Create an empty table unless one of that name exists."""
+        if not self.has(table):
+            version = self._new_version(table)
+            version.create()
+            self._finish(table, version, version, columns)
+
+    def link(self, table: str, path: str, columns: Columns) -> None:
+        """Show existing Parquet files as a table, without copying them."""
+        self._finish(table, self._new_version(table), Folder(self.spark, path), columns)
+
+    def replace(
+        self, table: str, rows: DataFrame, columns: Columns | None = None, *, labels: Labels | None = None
+    ) -> DataFrame:
+        """Create or replace a table, under ``columns`` if given, and return it as stored.
+
+        ``labels`` are kept in the table's :meth:`receipt`.
+        """
+        if columns is not None:
+            rows = conform(rows, columns)
+        version = self._new_version(table)
+        rows.write.parquet(version.path)
+        self._finish(table, version, version, dict(rows.dtypes), labels)
+        self._written[table].append(version)
+        return self.read(table)
+
+    def replace_routed(
+        self, rows: DataFrame, route: Column, tables: Mapping[str, Columns], *, labels: Labels | None = None
+    ) -> DataFrame:
+        """Fill several tables in one pass: ``route`` names the table of each row.
+
+        Each table shows only its own columns. Returns all rows, with all columns, as stored.
+        """
+        versions = {table: self._new_version(table) for table in tables}
+        files = next(iter(versions.values()))
+        rows.withColumn(_ROUTE, route).write.partitionBy(_ROUTE).parquet(files.path)
+        parts = {table: files / f"{_ROUTE}={table}" for table in tables}
+        for table, part in parts.items():
+            part.create()
+            self._finish(table, versions[table], part, tables[table], labels)
+        return self.spark.read.schema(rows.schema).parquet(*(part.path for part in parts.values()))
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows to an existing table, matching columns by name."""
+        rows.select(*self.read(table).columns).write.insertInto(self.qualified(table))
+        self.spark.catalog.refreshTable(self.qualified(table))
+
+    def publish_view(self, view: str, query: str) -> DataFrame:
+        """Create or replace a persistent view, and return its rows."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} AS {query}")
+        return self.read(view)
+
+    def receipt(self, table: str) -> Receipt | None:
+        """The receipt of the table's newest finished write, or None if no write has finished."""
+        versions = self.folder / _checked(table)
+        for run_id in reversed(versions.names()):
+            version = versions / run_id
+            if _RECEIPT_FILE in version.names():
+                return Receipt(**json.loads(version.read_text(_RECEIPT_FILE)))
+        return None
+
+    def discard_superseded(self, table: str, *, keep: int = 2) -> None:
+        """Remove what this object wrote for the table, except the current and ``keep`` earlier versions.
+
+        The earlier ones let running readers finish. Folders of other runs are never touched.
+        """
+        written = self._written[table]
+        while len(written) > keep + 1:
+            written.pop(0).remove()
+
+    def _create_database(self, location: str | None) -> Folder:
+        wanted = Folder(self.spark, location).path if location else None
+        clause = f"LOCATION {_literal(wanted)}" if wanted else ""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` {clause}")
+        described = dict(self.spark.sql(f"DESCRIBE DATABASE `{self.name}`").collect())
+        folder = Folder(self.spark, described["Location"])
+        if wanted and wanted != folder.path:
+            raise ValueError(f"namespace {self.name} is stored at {folder.path}, not at {wanted}")
+        return folder
+
+    def _new_version(self, table: str) -> OwnFolder:
+        return OwnFolder(self.folder, f"{_checked(table)}/{new_run_id()}")
+
+    def _finish(
+        self, table: str, version: Folder, files: Folder, columns: Columns, labels: Labels | None = None
+    ) -> None:
+        receipt = Receipt(files.path, dict(columns), files.size(), labels or {})
+        version.write_text(_RECEIPT_FILE, json.dumps(asdict(receipt)))
+        self._register(table, receipt)
+
+    def _register(self, table: str, receipt: Receipt) -> None:
+        name, location = self.qualified(table), _literal(receipt.path)
+        if self.has(table):
+            if dict(self.read(table).dtypes) == receipt.columns:
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+                return
+            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} is not an external table, so its schema cannot be replaced")
+            self.spark.sql(f"DROP TABLE {name}")
+        schema = schema_text(receipt.columns)
+        self.spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet LOCATION {location}")
+
+
+Target = Namespace | str | None
+"""A namespace, the name of one, or None for a new one in the shared working folder."""
+
+
+def open_namespace(spark: SparkSession, target: Target, purpose: str) -> Namespace:
+    """The namespace for a target, created if it is missing. ``purpose`` names one that has no name."""
+    if isinstance(target, Namespace):
+        return target
+    if target is not None:
+        return Namespace(spark, target)
+    name = f"{purpose}_{new_run_id()}"
+    return Namespace(spark, name, f"{shared_folder(spark).path}/{name}")
+
+
+def _checked(name: str) -> str:
+    if not _PLAIN_NAME.fullmatch(name):
+        raise ValueError(f"{name!r} is not a name of lower-case letters, digits and underscores")
+    return name
+
+
+def _literal(text: str) -> str:
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{escaped}'"

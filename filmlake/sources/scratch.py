@@ -1,0 +1,71 @@
+"""Working data in the folder that all machines of a cluster share."""
+
+import tempfile
+import uuid
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from filmlake.sources.files import Folder, OwnFolder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def new_run_id() -> str:
+    """A unique name that starts with the current UTC time, so that names sort by age."""
+    return f"{datetime.now(UTC):%Y_%m_%d_%H_%M_%S_%f}_{uuid.uuid4().hex[:6]}"
+
+
+def shared_folder(spark: SparkSession) -> Folder:
+    """The folder that the session names in ``spark.checkpoint.dir``.
+
+    Only a local session may leave the setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if path is None:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="filmlake-"))
+        path = context.getCheckpointDir()
+    return Folder(spark, path)
+
+
+class Scratch:
+    """Intermediate tables of one computation.
+
+    Writing a step out cuts its lineage, outlives lost executors and tells the next step its true
+    size. As a context manager, it removes all of its tables on exit.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._folder = OwnFolder(shared_folder(spark), f"{purpose}_{new_run_id()}")
+        self._tables: dict[DataFrame, OwnFolder] = {}
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._folder.remove()
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Write the rows and return them as read back from storage."""
+        folder = OwnFolder(self._folder, uuid.uuid4().hex)
+        rows.write.parquet(folder.path)
+        saved = self._folder.spark.read.schema(rows.schema).parquet(folder.path)
+        self._tables[saved] = folder
+        return saved
+
+    def union(self, saved: list[DataFrame]) -> DataFrame:
+        """Several results of :meth:`save` as a single scan, so that the plan stays small."""
+        paths = [self._tables[table].path for table in saved]
+        return self._folder.spark.read.schema(saved[0].schema).parquet(*paths)
+
+    def release(self, saved: DataFrame) -> None:
+        """Free the storage of a result of :meth:`save` that nothing will read again."""
+        self._tables.pop(saved).remove()
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute rows once into the shared folder, for results that are read several times or later."""
+    return Scratch(rows.sparkSession, purpose).save(rows)
