@@ -2,12 +2,12 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlake.functions.text import MISSING_MARK, distinct_entries
+from filmlake.functions.text import MISSING_MARK
 from filmlake.operators.integrity import check_dependency, check_key, missing_keys, repeated_keys, total
-from filmlake.operators.lists import union_all, union_tagged
+from filmlake.operators.lists import explode_list, union_all, union_tagged
 from filmlake.plans import main, regional
 from filmlake.plans.catalogue import Catalogue, Source, Table, open_catalogue
 from filmlake.sources.datasets import (
@@ -92,47 +92,25 @@ def audit_composite_keys(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def find_orphans(spark: SparkSession, source: Source) -> DataFrame:
-    """Every title or person that staged rows name but the parent table lacks, with the rows affected.
-
-    Each table is read and deduplicated once, however many links it has.
-    """
+    """Every title or person that staged rows name but the parent table lacks, with the distinct rows affected."""
     staged = open_catalogue(spark, source).staged
+    titles, people, crew = staged(TITLE_BASICS), staged(NAME_BASICS), staged(TITLE_CREW)
+    credits = staged(TITLE_PRINCIPALS).select("tconst", "ordering", "nconst").distinct()
 
-    def link(name: str, parent: str, keys: Column) -> Column:
-        return F.struct(F.lit(name).alias("link_name"), F.lit(parent).alias("parent"), keys.alias("keys"))
-
-    def listed(column: str) -> Column:
-        return F.array_remove(distinct_entries(F.col(column)), MISSING_MARK)
-
-    def mentions(rows: DataFrame, *links: Column) -> DataFrame:
-        per_link = rows.distinct().select(F.inline(F.array(*links)))
-        return per_link.select("link_name", "parent", F.explode("keys").alias("missing_key"))
-
-    children = [
-        mentions(
-            staged(TITLE_CREW),
-            link("crew_title", "title", F.array("tconst")),
-            link("director_person", "person", listed("directors")),
-            link("writer_person", "person", listed("writers")),
-        ),
-        mentions(staged(TITLE_RATINGS).select("tconst"), link("rating_title", "title", F.array("tconst"))),
-        mentions(
-            staged(TITLE_PRINCIPALS).select("tconst", "ordering", "nconst"),
-            link("credit_title", "title", F.array("tconst")),
-            link("credit_person", "person", F.array("nconst")),
-        ),
-        mentions(
-            staged(NAME_BASICS).select("nconst", "known_for_titles"),
-            link("known_for_title", "title", listed("known_for_titles")),
-        ),
-    ]
-    parents = {
-        "title": staged(TITLE_BASICS).select(F.col("tconst").alias("missing_key")),
-        "person": staged(NAME_BASICS).select(F.col("nconst").alias("missing_key")),
+    def entries(rows: DataFrame, owner: str, column: str, key: str) -> DataFrame:
+        return explode_list(rows.select(owner, column).distinct(), column, key, missing=[MISSING_MARK], once=True)
+
+    links = {
+        "crew_title": (crew.select("tconst").distinct(), titles, "tconst"),
+        "rating_title": (staged(TITLE_RATINGS).select("tconst").distinct(), titles, "tconst"),
+        "credit_title": (credits, titles, "tconst"),
+        "known_for_title": (entries(people, "nconst", "known_for_titles", "tconst"), titles, "tconst"),
+        "credit_person": (credits, people, "nconst"),
+        "director_person": (entries(crew, "tconst", "directors", "nconst"), people, "nconst"),
+        "writer_person": (entries(crew, "tconst", "writers", "nconst"), people, "nconst"),
     }
-    key = ["parent", "missing_key"]
-    orphans = missing_keys(union_all(children), union_tagged(parents, "parent"), key, by="link_name")
-    return orphans.select("link_name", "missing_key", "n_rows")
+    orphans = {name: missing_keys(*link).toDF("missing_key", "n_rows") for name, link in links.items()}
+    return union_tagged(orphans, "link_name")
 
 
 def credit_coverage(spark: SparkSession, source: Source) -> DataFrame:

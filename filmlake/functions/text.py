@@ -12,6 +12,8 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+_PLAIN_JSON_STRING = r'"[^"\\\x00-\x1f]*+"'
+
 
 def trimmed(text: Column) -> Column:
     """Remove Unicode white space from both ends. Spark's own ``trim`` removes only spaces."""
@@ -23,13 +25,9 @@ def null_if_in(text: Column, *spellings: str) -> Column:
     return F.when(~text.isin(*spellings), text)
 
 
-def distinct_entries(text: Column, *, literal: bool = False) -> Column:
-    """The distinct, trimmed, non-empty entries of a comma-separated list, as an array.
-
-    With ``literal`` only the list as a whole is trimmed.
-    """
-    entries = F.split(trimmed(text), ",") if literal else F.transform(F.split(text, ","), trimmed)
-    return F.array_distinct(F.array_remove(entries, ""))
+def distinct_entries(text: Column) -> Column:
+    """The distinct, trimmed, non-empty entries of a comma-separated list, as an array."""
+    return F.array_distinct(F.array_remove(F.transform(F.split(text, ","), trimmed), ""))
 
 
 def first_entry(text: Column, separators: str = ",") -> Column:
@@ -55,7 +53,11 @@ def first_json_string(text: Column) -> Column:
         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
     complete = F.filter(F.array(parsed), lambda members: F.map_keys(members) == F.lit(["items", "end"]))
-    return F.when(array.rlike(r'^\[[ \t\r\n]*"'), F.get(F.get(complete, 0)["items"], 0))
+    decoded = F.when(array.rlike(r'^\[[ \t\r\n]*"'), F.get(F.get(complete, 0)["items"], 0))
+    # Most arrays hold only strings without escapes, and need no parser.
+    is_plain = text.rlike(rf"\A\[{_PLAIN_JSON_STRING}(?:,{_PLAIN_JSON_STRING})*+\]\z")
+    first_quoted = F.substring_index(F.substring_index(text, '"', 2), '"', -1)
+    return F.when(text.contains('"'), F.when(is_plain, first_quoted).otherwise(decoded))
 
 
 def name_words(name: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from filmlake.functions.text import MISSING_MARK, name_words, plain_form
 from filmlake.operators.integrity import count_by
-from filmlake.operators.joins import lookup
+from filmlake.operators.joins import by_size, lookup
 from filmlake.operators.matching import best_within_one_edit
 from filmlake.plans import selections, shared
 from filmlake.plans.catalogue import Catalogue, Source, open_catalogue
@@ -115,7 +115,7 @@ def _candidates(catalogue: Catalogue, names: DataFrame, scratch: Scratch) -> Dat
         .agg(strictest)
         .select(NAME, "person", "fit.convention", "fit.unique")
     )
-    unfitted = names.join(by_key, NAME, "left_anti").withColumn("form", plain_form(F.col(NAME)))
+    unfitted = names.join(by_size(by_key), NAME, "left_anti").withColumn("form", plain_form(F.col(NAME)))
     misspelt = best_within_one_edit(
         unfitted, people.withColumn("form", plain_form(F.col("primary_name"))), "form", "person"
     ).withColumns({"convention": F.lit(TYPO), "unique": F.lit(False)})

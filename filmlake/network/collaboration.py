@@ -6,6 +6,7 @@ Everyone with a credit takes part, whether or not the people table knows them.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmlake.network.links import CreditNetwork
 from filmlake.operators.graph import connected_components, page_rank, propagate_labels, steps_from
 from filmlake.operators.integrity import count_by
 from filmlake.operators.joins import lookup
@@ -17,32 +18,32 @@ from filmlake.sources.scratch import Scratch, materialize
 
 def collaboration_components(spark: SparkSession, source: Source) -> DataFrame:
     """Each person's group of people connected by chains of shared titles, named by its smallest id."""
-    with Scratch(spark, "credits") as scratch:
-        links = _links(open_catalogue(spark, source).staged(TITLE_PRINCIPALS), scratch)
-        return connected_components(links).toDF("nconst", "component", "n_people")
+    network = CreditNetwork.of(open_catalogue(spark, source).staged(TITLE_PRINCIPALS))
+    return _named_groups(network, connected_components(network.links), "component")
 
 
 def degrees_of_separation(spark: SparkSession, source: Source) -> DataFrame:
     """The fewest shared-title steps from the person with the most titles to each person; null without a chain."""
+    network = CreditNetwork.of(open_catalogue(spark, source).staged(TITLE_PRINCIPALS))
     with Scratch(spark, "credits") as scratch:
-        links = _links(open_catalogue(spark, source).staged(TITLE_PRINCIPALS), scratch)
-        people = count_by(links, "member", "n_titles")
-        centre = scratch.save(people.orderBy(F.desc("n_titles"), "member").limit(1))
+        links = scratch.save(network.links)
+        people = count_by(links, "member", "n_titles").select("*", network.nconst)
+        centre = scratch.save(people.orderBy(F.desc("n_titles"), "nconst").limit(1))
         steps = people.join(steps_from(links, centre), "member", "left")
-        return materialize(steps.select(F.col("member").alias("nconst"), F.col("n_steps").cast("bigint")), "degrees")
+        return materialize(steps.select("nconst", F.col("n_steps").cast("bigint")), "degrees")
 
 
 def person_influence(
     spark: SparkSession, source: Source, *, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """Each person's PageRank in the network of shared titles. The values add up to the number of people."""
-    with Scratch(spark, "credits") as scratch:
-        links = _links(open_catalogue(spark, source).staged(TITLE_PRINCIPALS), scratch)
-        return page_rank(links, iterations=iterations, damping=damping).toDF("nconst", "influence")
+    network = CreditNetwork.of(open_catalogue(spark, source).staged(TITLE_PRINCIPALS))
+    ranks = page_rank(network.links, iterations=iterations, damping=damping)
+    return ranks.select(network.nconst, F.col("rank").alias("influence"))
 
 
 def collaboration_communities(
-    spark: SparkSession, source: Source, *, iterations: int = 6, regular_credits: int = 20
+    spark: SparkSession, source: Source, *, iterations: int = 5, regular_credits: int = 20
 ) -> DataFrame:
     """The circle that each actor, director and writer mostly works in, named by its smallest id.
 
@@ -53,12 +54,12 @@ def collaboration_communities(
     categories = (*selections.ACTING_CATEGORIES, *selections.CREW_ROLES)
     credited = catalogue.staged(TITLE_PRINCIPALS).where(F.col("category").isin(*categories))
     listed = selections.staged_crew_ids(catalogue, *selections.CREW_ROLES)
-    with Scratch(spark, "credits") as scratch:
-        links = _links(credited.select("tconst", "nconst").union(listed.select("tconst", "nconst")), scratch)
-        labels = propagate_labels(links, iterations=iterations, regular_degree=regular_credits)
-    circles = labels.groupBy("label").agg(F.min("member").alias("community"), F.count("*").alias("n_people"))
-    return lookup(labels, circles, "label").select(F.col("member").alias("nconst"), "community", "n_people")
+    network = CreditNetwork.of(credited.select("tconst", "nconst").union(listed.select("tconst", "nconst")))
+    labels = propagate_labels(network.links, iterations=iterations, regular_degree=regular_credits)
+    return _named_groups(network, labels, "community")
 
 
-def _links(credits: DataFrame, scratch: Scratch) -> DataFrame:
-    return scratch.save(credits.select(F.col("nconst").alias("member"), F.col("tconst").alias("group")).distinct())
+def _named_groups(network: CreditNetwork, labels: DataFrame, name: str) -> DataFrame:
+    people = labels.select(network.nconst, "label")
+    groups = people.groupBy("label").agg(F.min("nconst").alias(name), F.count("*").alias("n_people"))
+    return lookup(people, groups, "label").drop("label")

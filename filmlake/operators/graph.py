@@ -1,39 +1,46 @@
 """Algorithms on a network in which members are linked by the groups they share.
 
-Each takes ``links``, a stored DataFrame of distinct ``member`` and ``group`` pairs. Values travel from
-members to groups and back, so work grows with the links and never with the pairs of members in a
-group. Intermediate results go to the shared working folder, where they outlive lost executors.
+Each takes ``links``, the distinct ``member`` and ``group`` pairs. Values travel from members to groups
+and back, so work grows with the links and never with the pairs of members in a group. Intermediate
+results go to the shared working folder, where they outlive lost executors.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from itertools import count
+from itertools import count, islice
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.operators.joins import keep_known, keep_unknown, lookup, measured
-from filmlake.operators.skew import HotKeys, is_small, shuffle_partitions
+from filmlake.operators.skew import HotKeys, input_bytes, shuffle_partitions
 from filmlake.sources.scratch import Scratch, materialize
 
-_ITERATIONS_PER_SAVE = 4
+_ITERATIONS_PER_SAVE = 5
+_INPUT_BYTES_PER_PARTITION = 512 * 1024
+# A task contracts this many Arrow batches of edges at a time, which bounds its memory.
+_BATCHES_PER_BLOCK = 200
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each member with the smallest member of its ``component`` and that component's ``size``.
+    """Each member with a ``label`` that it shares with exactly the members it is connected to.
 
-    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the
-    neighbour that comes first in a fresh pseudo-random order. Even a chain shrinks by a constant
-    share each time, so the passes are logarithmic in number and each is smaller than the last.
+    Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the nearby
+    node that comes first in a fresh pseudo-random order. Even a chain shrinks by a constant share
+    each time, so the passes are logarithmic in number and each is smaller than the last.
     """
     with Scratch(links.sparkSession, "contraction") as scratch:
+        links = scratch.save(links)
         anchors = links.groupBy("group").agg(F.min("member").alias("anchor"))
         edges = scratch.save(_simple_edges(lookup(links, anchors, "group"), "member", "anchor"))
         merges = []
         while not edges.isEmpty():
-            leaders = scratch.save(_first_neighbours(edges, seed=len(merges)))
-            moved = lookup(edges, leaders.toDF("low", "one"), "low").select("one", "high")
-            moved = lookup(moved.distinct(), leaders.toDF("high", "other"), "high", keys_like=edges)
+            leaders = scratch.save(_leaders(edges, seed=len(merges)))
+            moved = lookup(edges, leaders.toDF("low", "one"), "low")
+            moved = lookup(moved, leaders.toDF("high", "other"), "high", keys_like=edges)
             previous, edges = edges, scratch.save(_simple_edges(moved, "one", "other"))
             scratch.release(previous)
             merges.append(leaders)
@@ -41,32 +48,31 @@ def connected_components(links: DataFrame) -> DataFrame:
         members = links.select(F.col("member").alias("node")).distinct().withColumn("leader", F.col("node"))
         *earlier, roots = [members, *merges]
         for leaders in reversed(earlier):
-            followed = lookup(leaders, roots.toDF("leader", "root"), "leader", "left")
-            roots = measured(followed.select("node", F.coalesce("root", "leader").alias("leader")), scratch)
-        components = roots.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-        labelled = lookup(roots, components, "leader").select(F.col("node").alias("member"), "component", "size")
-        return materialize(labelled, "components")
+            followed = lookup(leaders, measured(roots, scratch).toDF("leader", "root"), "leader", "left")
+            roots = followed.select("node", F.coalesce("root", "leader").alias("leader"))
+        return materialize(roots.toDF("member", "label"), "components")
 
 
 def steps_from(links: DataFrame, start: DataFrame) -> DataFrame:
     """Each member that can be reached from the ``start`` members, with the fewest ``n_steps`` to it.
 
     A breadth-first search of any depth. It drops the links that it has used, so the long tail of
-    thin levels reads only the part of the network that is still unexplored.
+    thin levels reads only the part of the network that is still unexplored. Both inputs are read
+    more than once and should be stored.
     """
     with Scratch(links.sparkSession, "search") as scratch:
         unexplored, frontier, levels = links, start.select("member"), []
         for n_steps in count(1):
             entered = keep_known(unexplored, frontier, "member").select("group").distinct()
             entered = measured(entered, scratch).withColumn("n_steps", F.lit(n_steps))
-            rest = keep_unknown(unexplored, frontier, "member")
-            level = scratch.save(lookup(rest, entered, "group", "left", keys_like=unexplored))
-            levels.append(level)
-            frontier = measured(level.where(F.col("n_steps").isNotNull()).select("member"), scratch)
-            unexplored = level.where(F.col("n_steps").isNull()).drop("n_steps")
-            if frontier.isEmpty():
+            rest = lookup(keep_unknown(unexplored, frontier, "member"), entered, "group", "left", keys_like=unexplored)
+            progress = Observation()
+            levels.append(scratch.save(rest.observe(progress, F.count("n_steps").alias("n_reached"))))
+            if not progress.get["n_reached"]:
                 break
-        reached = scratch.union(levels).dropna(subset="n_steps").select("member", "n_steps")
+            frontier = measured(levels[-1].where(F.col("n_steps").isNotNull()).select("member"), scratch)
+            unexplored = levels[-1].where(F.col("n_steps").isNull()).drop("n_steps")
+        reached = scratch.union(levels).where(F.col("n_steps").isNotNull()).select("member", "n_steps")
         return materialize(reached.union(start.select("member", F.lit(0))).distinct(), "steps")
 
 
@@ -76,12 +82,11 @@ def page_rank(links: DataFrame, *, iterations: int, damping: float) -> DataFrame
     def pool(shares: DataFrame) -> DataFrame:
         return shares.groupBy("group").agg(F.avg(F.col("rank") / F.col("degree")).alias("payout"))
 
-    def collect(payouts: DataFrame) -> DataFrame:
+    def receive(payouts: DataFrame) -> DataFrame:
         rank = (1 - damping) + damping * F.sum("payout")
         return payouts.groupBy("member").agg(F.count("*").alias("degree"), rank.alias("rank"))
 
-    start = _degrees(links).withColumn("rank", F.lit(1.0))
-    return _alternate(links, start, pool, collect, iterations).select("member", "rank")
+    return _alternate(links, F.lit(1.0).alias("rank"), pool, receive, iterations).drop("degree")
 
 
 def propagate_labels(links: DataFrame, *, iterations: int, regular_degree: int) -> DataFrame:
@@ -103,12 +108,8 @@ def propagate_labels(links: DataFrame, *, iterations: int, regular_degree: int)
 
         return winners
 
-    start = _degrees(links).withColumn("label", F.col("member"))
-    return _alternate(links, start, elect("group"), elect("member"), iterations).select("member", "label")
-
-
-def _degrees(links: DataFrame) -> DataFrame:
-    return links.groupBy("member").agg(F.count("*").alias("degree"))
+    own_label = F.col("member").alias("label")
+    return _alternate(links, own_label, elect("group"), elect("member"), iterations).drop("degree")
 
 
 def _simple_edges(pairs: DataFrame, one: str, other: str) -> DataFrame:
@@ -116,57 +117,84 @@ def _simple_edges(pairs: DataFrame, one: str, other: str) -> DataFrame:
     return ordered.where(F.col("low") != F.col("high")).distinct()
 
 
-def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the ``leader`` that comes first among itself and its neighbours."""
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the first ``leader`` that some block of edges connects it to, by a path of any length."""
+
+    def within_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        while block := list(islice(batches, _BATCHES_PER_BLOCK)):
+            block = pd.concat(block)
+            ends = pd.concat([block["low"], block["high"]])
+            nodes = pd.Index(ends.iloc[np.argsort(np.append(block["low_order"], block["high_order"]))].unique())
+            low, high = np.split(nodes.get_indexer(ends), 2)
+            first = np.arange(len(nodes))
+            while (first[low] != first[high]).any():
+                np.minimum.at(first, np.maximum(first[low], first[high]), np.minimum(first[low], first[high]))
+                while (first[first] != first).any():
+                    first = first[first]
+            yield pd.DataFrame({"node": nodes, "leader": nodes[first]})
 
     def order(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
-    first = F.when(order("low") <= order("high"), F.col("low")).otherwise(F.col("high"))
-    offers = edges.select(first.alias("leader"), F.explode(F.array("low", "high")).alias("node"))
+    ordered = edges.withColumns({"low_order": order("low"), "high_order": order("high")})
+    offers = ordered.mapInPandas(within_blocks, edges.toDF("node", "leader").schema)
     return offers.groupBy("node").agg(F.min_by("leader", order("leader")).alias("leader"))
 
 
 def _alternate(
     links: DataFrame,
-    members: DataFrame,
+    initial: Column,
     to_groups: Callable[[DataFrame], DataFrame],
     to_members: Callable[[DataFrame], DataFrame],
     iterations: int,
 ) -> DataFrame:
-    """Send the members' values along the links to be combined per group, and back again, repeatedly."""
-    with (
-        Scratch(links.sparkSession, "iterations") as scratch,
-        _sender(links, "member") as from_members,
-        _sender(links, "group") as from_groups,
-    ):
-        for done in range(iterations):
-            if done and done % _ITERATIONS_PER_SAVE == 0:
-                members = scratch.save(members)
-            members = to_members(from_groups(to_groups(from_members(members))))
-        return materialize(members, "member_values")
+    """Send each member's ``degree`` and value along the links to be combined per group, and back, repeatedly."""
+    result = Scratch(links.sparkSession, "member_values")
+    with Scratch(_fixed_layout_session(links), "iterations") as scratch:
+        links = scratch.save(links)
+        members = links.groupBy("member").agg(F.count("*").alias("degree")).select("*", initial)
+        with _sender(links, "member") as from_members, _sender(links, "group") as from_groups:
+            for done in range(iterations):
+                if done and done % _ITERATIONS_PER_SAVE == 0:
+                    members = scratch.save(members)
+                members = to_members(from_groups(to_groups(from_members(members))))
+            return result.save(members)
+
+
+def _fixed_layout_session(links: DataFrame) -> SparkSession:
+    """A sibling of the links' session in which every shuffle gives the same partitions.
+
+    Iterations rely on values landing beside the cached links. Adaptive execution would merge
+    partitions and plan again after each of the many stages. The caller's settings stay untouched.
+    """
+    parent = links.sparkSession
+    session = parent.newSession()
+    for name, value in parent.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    worthwhile = max(math.ceil(input_bytes(links) / _INPUT_BYTES_PER_PARTITION), 1)
+    session.conf.set("spark.sql.shuffle.partitions", min(worthwhile, shuffle_partitions(links)))
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    # Lets all iterations share their generated code instead of compiling it anew.
+    session.conf.set("spark.sql.codegen.useIdInClassName", False)
+    return session
 
 
 @contextmanager
 def _sender(links: DataFrame, end: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """A function that joins values to one end of the links without moving the links again.
 
-    Small links are broadcast. Large ones are salted, partitioned and sorted once and then cached; a
-    lost cache block is rebuilt from the stored links.
+    The links are salted, partitioned and sorted once and then cached. A lost cache block is rebuilt
+    from the stored links.
     """
-    if is_small(links):
-        yield lambda values: values.join(F.broadcast(links), end)
-        return
     hot = HotKeys.find(links, [end])
     key = [end, "slice"] if hot else [end]
     sliced = links.withColumn("slice", hot.own_slice(links)) if hot else links
-    placed = sliced.repartition(shuffle_partitions(links), *key).sortWithinPartitions(*key).persist()
+    placed = sliced.repartition(*key).sortWithinPartitions(*key).persist()
 
     def send(values: DataFrame) -> DataFrame:
         return placed.hint("merge").join(values.withColumn("slice", hot.every_slice()) if hot else values, key)
 
     try:
-        placed.count()
         yield send
     finally:
         placed.unpersist()

@@ -10,7 +10,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.joins import Key, key_columns
+from filmlake.operators.joins import Key, by_size, key_columns
 
 
 def total(counts: Column | str) -> Column:
@@ -43,14 +43,16 @@ def repeated_keys(rows: DataFrame, key: Key) -> DataFrame:
     return count_by(rows, key).where(F.col("n_rows") > 1)
 
 
-def missing_keys(child: DataFrame, parent: DataFrame, key: Key, *, by: Key = ()) -> DataFrame:
-    """Each key of the child that the parent lacks, with its ``n_rows`` for each value of ``by``.
+def missing_keys(child: DataFrame, parent: DataFrame, key: str, *, as_not_in: bool = False) -> DataFrame:
+    """Each non-null key of the child that the parent lacks, with its ``n_rows``.
 
-    A null in the child refers to nothing, and a null in the parent hides nothing.
+    A null in the parent hides nothing. ``as_not_in`` follows SQL's ``NOT IN`` instead, where one
+    such null hides every key, but without the broadcast that Spark needs for ``NOT IN``.
     """
-    key = key_columns(key)
-    named = count_by(child.dropna(subset=key), [*key_columns(by), *key])
-    return named.join(parent.select(*key).distinct(), key, "left_anti")
+    known = parent.select(key).distinct()
+    counts = child.groupBy(key).agg(F.count(key).alias("n_rows")).where(F.col("n_rows") > 0)
+    missing = counts.join(by_size(known), key, "left_anti")
+    return missing.where(~known.where(F.col(key).isNull()).exists()) if as_not_in else missing
 
 
 def check_dependency(rows: DataFrame, determinant: Key, dependent: Key) -> DataFrame:

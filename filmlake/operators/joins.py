@@ -2,7 +2,6 @@
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle. Most
 joins here follow a deduplication and do not qualify, so these operators salt hot keys themselves.
-Identical rows share a slice: collapse large groups of copies before joining.
 
 Key columns have the same names on both sides, and null keys match nothing.
 """
@@ -35,6 +34,15 @@ def measured(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     return rows if is_small(rows) else (scratch or Scratch(rows.sparkSession, "selection")).save(rows)
 
 
+def by_size(table: DataFrame) -> DataFrame:
+    """Settle how a table filters aggregated rows: broadcast if it is small, else shuffled.
+
+    Left to its estimates, Spark may move a semi or anti join below the aggregation, expecting to
+    broadcast, and at run time fall back to shuffling the raw rows with all their skew.
+    """
+    return F.broadcast(table) if is_small(table) else table.hint("merge")
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Key, how: str = "inner", *, keys_like: DataFrame | None = None
 ) -> DataFrame:

@@ -1,6 +1,5 @@
 """Turning packed lists into rows, and stacking tables."""
 
-import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -15,19 +14,22 @@ def explode_list(
     column: str,
     entry: str,
     *,
-    separator: str = ",",
     missing: Sequence[str] = (),
+    once: bool = False,
     position: str | None = None,
     literal: bool = False,
 ) -> DataFrame:
-    """Replace the packed list in ``column`` by one row per ``entry``. Repeated entries stay.
+    """Replace the comma-separated list in ``column`` by one row per ``entry``. A null list gives no rows.
 
     Entries are trimmed, and those that are empty or in ``missing`` are dropped. With ``literal``
-    only the list as a whole is trimmed and every entry stays as written. A null list gives no rows.
-    ``position`` names an extra column for the entry's place in its list, counted from 0.
+    only the list as a whole is trimmed and every entry stays as written. An entry that a list
+    repeats gives several rows, unless ``once``. ``position`` names an extra column that orders the
+    entries of a list.
     """
     kept = [name for name in rows.columns if name != column]
-    pieces = F.split(trimmed(F.col(column)) if literal else F.col(column), re.escape(separator))
+    pieces = F.split(trimmed(F.col(column)) if literal else column, ",")
+    if once:
+        pieces = F.array_distinct(pieces if literal else F.transform(pieces, trimmed))
     generator = F.posexplode(pieces).alias(position, entry) if position else F.explode(pieces).alias(entry)
     entries = rows.select(*kept, generator)
     if literal:

@@ -25,7 +25,7 @@ def merge_rows(stored: DataFrame, changes: DataFrame, key: Key, *, tell_same: bo
 
 
 def unseen_rows(arrived: DataFrame, stored: DataFrame, key: Key) -> DataFrame:
-    """The distinct arrived rows whose key is not stored yet, nulls being equal.
+    """The arrived rows whose key is not stored yet, nulls being equal. Rows of one key must be copies; one stays.
 
     The first key column must not be null. Its range among the arrived rows lets the scan skip
     stored files, and for a small arrival only the stored rows that share it are shuffled.
@@ -37,5 +37,7 @@ def unseen_rows(arrived: DataFrame, stored: DataFrame, key: Key) -> DataFrame:
         stored = stored.where(F.col(leading).between(low, high))
         if is_small(arrived):
             stored = stored.join(F.broadcast(arrived.select(leading).distinct()), leading, "left_semi")
-    seen = stored.select(*key).toDF(*(f"seen_{name}" for name in key))
-    return arrived.distinct().join(seen, [F.col(name).eqNullSafe(F.col(f"seen_{name}")) for name in key], "left_anti")
+    seen = stored.select(*key, F.lit(True).alias("_seen"))
+    values = [F.max(name).alias(name) for name in [*arrived.columns, "_seen"] if name not in key]
+    merged = arrived.unionByName(seen, allowMissingColumns=True).groupBy(*key).agg(*values)
+    return merged.where(F.col("_seen").isNull()).select(*arrived.columns)

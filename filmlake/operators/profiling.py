@@ -2,65 +2,59 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
-# Sketches of 2**14 registers take at most 16 KB and have a standard error of 0.8%.
-_SKETCH_PRECISION = 14
+from filmlake.functions.quoting import sql_name, sql_text
 
-Measures = Callable[[Column, DataType], Mapping[str, Column]]
+# HyperLogLog sketches of 2**14 registers take at most 16 KB and have a standard error of 0.8%.
+SKETCH_PRECISION = 14
 
-
-def distinct_sketch(value: Column) -> Column:
-    """Aggregate: a mergeable HyperLogLog sketch of the non-null values.
-
-    Values are hashed first, because sketches take no doubles and skip the empty string.
-    """
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_PRECISION)
+Measures = Callable[[str, DataType], Mapping[str, str]]
+"""Given a column's quoted name and its type, the SQL of each aggregate to compute for it."""
 
 
 def profile_columns(rows: DataFrame, measures: Measures) -> DataFrame:
     """One row per column: ``column_name``, the table's ``n_rows``, and the aggregates of ``measures``."""
-    per_column = [
-        F.struct(
-            F.lit(column.name).alias("column_name"),
-            F.count("*").alias("n_rows"),
-            *(value.alias(name) for name, value in measures(rows[column.name], column.dataType).items()),
-        )
-        for column in rows.schema
-    ]
-    return rows.agg(F.array(*per_column).alias("profiles")).select(F.inline("profiles"))
+    profiles = []
+    for column in rows.schema:
+        figures = {"column_name": sql_text(column.name), "n_rows": "count(*)"}
+        figures.update(measures(sql_name(column.name), column.dataType))
+        profiles.append(F.expr(f"struct({', '.join(f'{sql} AS {name}' for name, sql in figures.items())})"))
+    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
 
 
 def discover_keys(rows: DataFrame) -> DataFrame:
     """Count each column's distinct non-null values exactly; ``is_key`` if every row has its own."""
-    counts = profile_columns(rows, lambda value, _: {"n_distinct": F.count_distinct(value)})
+    counts = profile_columns(rows, lambda value, _: {"n_distinct": f"count(DISTINCT {value})"})
     return counts.withColumn("is_key", F.col("n_distinct") == F.col("n_rows"))
 
 
 def estimate_cardinality(rows: DataFrame) -> DataFrame:
     """Count each column's nulls and estimate its distinct values, shuffling nothing but sketches."""
 
-    def measures(value: Column, _: DataType) -> dict[str, Column]:
+    def measures(value: str, _: DataType) -> dict[str, str]:
         return {
-            "n_null": F.count_if(value.isNull()),
-            "approx_distinct": F.hll_sketch_estimate(distinct_sketch(value)),
+            "n_null": f"count(*) - count({value})",
+            "approx_distinct": f"hll_sketch_estimate(hll_sketch_agg({value}, {SKETCH_PRECISION}))",
         }
 
-    return profile_columns(rows, measures)
+    # Hashes stand in for the values, because sketches take no doubles and skip the empty string.
+    hashed = rows.selectExpr(*(f"nvl2({name}, xxhash64({name}), NULL) AS {name}" for name in map(sql_name, rows.columns)))
+    return profile_columns(hashed, measures)
 
 
 def count_missing(rows: DataFrame, spellings: Mapping[str, Sequence[str]]) -> DataFrame:
     """Count each column's nulls, each named group of ``spellings`` in text, and zeros in numbers."""
 
-    def measures(value: Column, data_type: DataType) -> dict[str, Column]:
-        counts = dict.fromkeys(["n_null", *spellings, "n_zero"], F.lit(0).cast("bigint"))
-        counts["n_null"] = F.count_if(value.isNull())
+    def measures(value: str, data_type: DataType) -> dict[str, str]:
+        counts = {"n_null": f"count(*) - count({value})", **dict.fromkeys([*spellings, "n_zero"], "0L")}
         if isinstance(data_type, StringType):
-            counts.update({name: F.count_if(value.isin(*texts)) for name, texts in spellings.items()})
+            for name, texts in spellings.items():
+                counts[name] = f"count_if({value} IN ({', '.join(map(sql_text, texts))}))"
         elif isinstance(data_type, NumericType):
-            counts["n_zero"] = F.count_if(value == 0)
+            counts["n_zero"] = f"count_if({value} = 0)"
         return counts
 
     return profile_columns(rows, measures)

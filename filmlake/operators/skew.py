@@ -33,7 +33,9 @@ def is_small(rows: DataFrame) -> bool:
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions into which the session shuffles."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    conf = rows.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or conf.get("spark.sql.shuffle.partitions"))
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,7 @@ class HotKeys:
     def find(cls, rows: DataFrame, key: Sequence[str]) -> "HotKeys":
         """Find the keys that would each fill more than half of an average shuffle partition."""
         n_partitions = shuffle_partitions(rows)
-        sample = rows.select(F.xxhash64(*key).alias("key_hash")).sample(_SAMPLE_FRACTION, seed=0)
+        sample = rows.select(*key).sample(_SAMPLE_FRACTION, seed=0).select(F.xxhash64(*key).alias("key_hash"))
         counts = sample.rollup("key_hash").count().orderBy(F.desc("count")).limit(_MAX_HOT_KEYS + 1)
         frequent = dict(counts.collect())
         bar = max(frequent.pop(None, 0) / (2 * n_partitions), _MIN_SAMPLED_ROWS)
@@ -63,8 +65,8 @@ class HotKeys:
         return bool(self.hashes)
 
     def own_slice(self, rows: DataFrame) -> Column:
-        """The slice of a row. It depends only on the row's values, so a retried task repeats it."""
-        spread = F.pmod(F.xxhash64(*rows.columns), F.lit(self.n_slices))
+        """The slice of a row. It follows from the row's values and partition, so a retried task repeats it."""
+        spread = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(self.n_slices))
         return F.when(self._is_hot(), spread).otherwise(0).cast("int")
 
     def every_slice(self) -> Column:

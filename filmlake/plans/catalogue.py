@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field, replace
+from functools import cache
 from os import PathLike, fspath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +29,8 @@ class Table:
 
     def __call__(self, catalogue: "Catalogue") -> DataFrame:
         """The table's rows: as stored if the catalogue has them, else as a plan over staging."""
-        if catalogue.stores(self):
-            return catalogue.stored[self.name].read(self.name).select(*self.columns)
-        return self.build(catalogue).select(*self.columns)
+        rows = catalogue.stored[self.name].read(self.name) if catalogue.stores(self) else self.build(catalogue)
+        return conform(rows, self.columns)
 
 
 def table(columns: Columns, **claims) -> Callable[[Callable[["Catalogue"], DataFrame]], Table]:
@@ -71,4 +71,5 @@ def open_catalogue(spark: SparkSession, source: Source) -> Catalogue:
         return source
     if isinstance(source, Namespace):
         return Catalogue(lambda dataset: conform(source.read(dataset.name), dataset.columns))
-    return Catalogue(lambda dataset: dataset.read_parquet(spark, fspath(source)))
+    # Remembering each input saves listing its files again wherever a plan uses it.
+    return Catalogue(cache(lambda dataset: dataset.read_parquet(spark, fspath(source))))

@@ -17,7 +17,7 @@ from filmlake.functions.text import (
     trimmed,
     without_ends,
 )
-from filmlake.operators.joins import keep_known
+from filmlake.operators.joins import by_size, keep_known
 from filmlake.operators.lists import explode_list
 from filmlake.plans.catalogue import Catalogue, table
 from filmlake.sources.datasets import NAME_BASICS, TITLE_BASICS, TITLE_CREW, TITLE_PRINCIPALS, TITLE_RATINGS
@@ -176,11 +176,11 @@ TABLES = tuple(each for layer in LAYERS for each in layer)
 NORMALIZED = (people, titles, ratings, directs, writes, known_for, professions, roles, title_characters)
 
 
-def crew_mentions(lists: DataFrame, column: str, *, literal: bool = False) -> DataFrame:
+def crew_mentions(lists: DataFrame, column: str, *, once: bool = False, literal: bool = False) -> DataFrame:
     """Replace a packed crew list by one row per ``nconst`` and its ``position``. People are not checked."""
     if literal:
         return lists.withColumn("position", F.lit(0)).withColumnRenamed(column, "nconst")
-    return explode_list(lists, column, "nconst", missing=[MISSING_MARK], position="position")
+    return explode_list(lists, column, "nconst", missing=[MISSING_MARK], once=once, position="position")
 
 
 def _with_integers(rows: DataFrame, *columns: str) -> DataFrame:
@@ -188,7 +188,7 @@ def _with_integers(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def _on_known_titles(one_per_title: DataFrame, catalogue: Catalogue) -> DataFrame:
-    return one_per_title.join(titles(catalogue).select("tconst").distinct(), "tconst", "left_semi")
+    return one_per_title.join(by_size(titles(catalogue).select("tconst").distinct()), "tconst", "left_semi")
 
 
 def _person_columns(catalogue: Catalogue, *columns: str) -> DataFrame:

@@ -59,14 +59,14 @@ def crew_lists(catalogue: Catalogue, *roles: str, of: DataFrame | None = None) -
     return chosen.join(_one_per("tconst", rows), "tconst").select(*chosen.columns, F.inline(F.array(*lists)))
 
 
-def crew_mentions(catalogue: Catalogue, *roles: str, of: DataFrame | None = None) -> DataFrame:
+def crew_mentions(catalogue: Catalogue, *roles: str, of: DataFrame | None = None, once: bool = False) -> DataFrame:
     """As :func:`crew_lists`, but one row per ``nconst`` and ``position``. People are not checked."""
-    return main.crew_mentions(crew_lists(catalogue, *roles, of=of), "crew", literal=catalogue.literal)
+    return main.crew_mentions(crew_lists(catalogue, *roles, of=of), "crew", once=once, literal=catalogue.literal)
 
 
-def known_for_mentions(catalogue: Catalogue, of: DataFrame) -> DataFrame:
+def known_for_mentions(catalogue: Catalogue, of: DataFrame, *, once: bool = False) -> DataFrame:
     """The given people with one row per ``tconst`` that they are known for. Titles are not checked."""
-    return explode_list(of, "known_for_titles", "tconst", missing=[MISSING_MARK], literal=catalogue.literal)
+    return explode_list(of, "known_for_titles", "tconst", missing=[MISSING_MARK], once=once, literal=catalogue.literal)
 
 
 def acting_credits(catalogue: Catalogue) -> DataFrame:

@@ -90,9 +90,9 @@ def actor_creator_pairs(spark: SparkSession, source: Source) -> DataFrame:
 
     titles = selections.titles(catalogue).join(selections.ratings(catalogue), "tconst", "left")
     roles = ("director", "writer")
-    mentions = selections.crew_mentions(catalogue, *roles, of=titles.select("tconst", "average_rating"))
+    mentions = selections.crew_mentions(catalogue, *roles, of=titles.select("tconst", "average_rating"), once=True)
     staged_ids = selections.staged_crew_ids(catalogue, *roles)
-    creators = keep_known(mentions.drop("position").distinct(), people, "nconst", keys_like=staged_ids)
+    creators = keep_known(mentions.drop("position"), people, "nconst", keys_like=staged_ids)
 
     pairs = pair_up(
         actors.withColumnRenamed("nconst", "actor"),
@@ -123,11 +123,9 @@ def actor_creator_pairs(spark: SparkSession, source: Source) -> DataFrame:
 )
 def title_profiles(catalogue: Catalogue) -> DataFrame:
     """One wide record per title: its rating and the names of all its directors, writers and cast."""
-    role = ["tconst", "crew_role", "nconst"]
-    crew = selections.crew_mentions(catalogue, "director", "writer")
+    crew = selections.crew_mentions(catalogue, "director", "writer", once=True)
     acting = selections.acting_credits(catalogue)
-    cast = acting.select("tconst", F.lit("cast").alias("crew_role"), "nconst", F.col("ordering").alias("position"))
-    crew, cast = (rows.groupBy(*role).agg(F.min("position").alias("position")) for rows in (crew, cast))
+    cast = acting.groupBy("tconst", "nconst").agg(F.lit("cast").alias("crew_role"), F.min("ordering").alias("position"))
 
     names = selections.people(catalogue, F.col("primary_name").isNotNull()).select("nconst", "primary_name")
     staged_ids = selections.staged_crew_ids(catalogue, "director", "writer").select("nconst")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from filmlake.functions.numbers import MONEY
 from filmlake.functions.text import name_words
 from filmlake.operators.integrity import count_by
-from filmlake.operators.joins import pair_up
+from filmlake.operators.joins import by_size, pair_up
 from filmlake.plans import regional, shared
 from filmlake.plans.catalogue import Catalogue, Source, open_catalogue
 from filmlake.plans.shared import FILM
@@ -30,7 +30,7 @@ def regional_only_titles(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count_distinct("release_year").alias("n_years"), F.min("release_year").alias("first_year"))
     )
     listed = shared.as_films(catalogue.staged(TITLE_BASICS)).select("title").distinct()
-    return titles.join(listed, "title", "left_anti")
+    return titles.join(by_size(listed), "title", "left_anti")
 
 
 def compare_directors(spark: SparkSession, source: Source) -> DataFrame:
@@ -41,7 +41,7 @@ def compare_directors(spark: SparkSession, source: Source) -> DataFrame:
     catalogue = open_catalogue(spark, source)
     named = regional.regional_directors(catalogue)
     titles = regional.regional_director_lists(catalogue).select("title").distinct()
-    unnamed = titles.join(named.select("title").distinct(), "title", "left_anti")
+    unnamed = titles.join(by_size(named.select("title").distinct()), "title", "left_anti")
     directors = named.unionByName(unnamed, allowMissingColumns=True)
     pairs = _with_title_rows(catalogue, _with_each_film(catalogue, shared.main_directors(catalogue)), directors)
     return pairs.select(*FILM, F.col("director").alias("regional_director"), "main_director")

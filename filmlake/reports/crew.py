@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from filmlake.functions.text import distinct_entries
 from filmlake.operators.integrity import count_by
-from filmlake.operators.joins import lookup, measured
+from filmlake.operators.joins import by_size, lookup, measured
 from filmlake.plans import selections
 from filmlake.plans.catalogue import Catalogue, Source, open_catalogue
 
@@ -37,7 +37,7 @@ def directors_born_in(
     born = selections.people(catalogue, F.col("birth_year") == year)
     if require_credit:
         directors = selections.crew_mentions(catalogue, "director").select("nconst").distinct()
-        born = born.join(directors, "nconst", "left_semi")
+        born = born.join(by_size(directors), "nconst", "left_semi")
     return born.select("nconst", "primary_name", "primary_profession")
 
 
@@ -54,7 +54,7 @@ def whole_list_filter_loss(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("crew_role", "nconst")
         .agg(F.count("*").alias("n_titles"), F.count_if(F.col("crew") == F.col("nconst")).alias("n_whole"))
     )
-    known = counts.join(selections.people(catalogue), "nconst", "left_semi")
+    known = counts.join(by_size(selections.people(catalogue)), "nconst", "left_semi")
     lost = F.col("n_titles") - F.col("n_whole")
     return known.select("crew_role", "nconst", "n_titles", "n_whole", lost.alias("n_lost"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from filmlake.functions.dates import decade_label
 from filmlake.functions.text import distinct_entries
 from filmlake.operators.integrity import total
-from filmlake.operators.profiling import distinct_sketch
+from filmlake.operators.profiling import SKETCH_PRECISION
 from filmlake.operators.ranking import top_per_group
 from filmlake.plans import selections
 from filmlake.plans.catalogue import Source, open_catalogue
@@ -55,7 +55,7 @@ def approx_people_by_genre(spark: SparkSession, source: Source) -> DataFrame:
     """
     catalogue = open_catalogue(spark, source)
     credits = catalogue.staged(TITLE_PRINCIPALS)
-    casts = credits.groupBy("tconst").agg(distinct_sketch(F.col("nconst")).alias("people"))
+    casts = credits.groupBy("tconst").agg(F.hll_sketch_agg("nconst", SKETCH_PRECISION).alias("people"))
     credited = selections.titles(catalogue, F.col("genres").isNotNull()).join(casts, "tconst")
     return _by_genre_and_decade(
         credited,

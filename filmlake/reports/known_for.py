@@ -116,7 +116,7 @@ def _with_titles(catalogue: Catalogue, mentions: DataFrame, titles: DataFrame) -
 
 def _summaries(catalogue: Catalogue, people: DataFrame) -> DataFrame:
     titles = selections.titles(catalogue).join(selections.ratings(catalogue), "tconst", "left")
-    mentions = selections.known_for_mentions(catalogue, people).select("nconst", "tconst").distinct()
+    mentions = selections.known_for_mentions(catalogue, people, once=True).select("nconst", "tconst")
     figures = (
         _with_titles(catalogue, mentions, titles.select("tconst", "runtime_minutes", "average_rating"))
         .groupBy("nconst")

@@ -8,6 +8,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from filmlake.functions.quoting import sql_text
 from filmlake.sources.datasets import Columns, conform, schema_text
 from filmlake.sources.files import Folder, OwnFolder
 from filmlake.sources.scratch import new_run_id, shared_folder
@@ -140,7 +141,7 @@ class Namespace:
 
     def _create_database(self, location: str | None) -> Folder:
         wanted = Folder(self.spark, location).path if location else None
-        clause = f"LOCATION {_literal(wanted)}" if wanted else ""
+        clause = f"LOCATION {sql_text(wanted)}" if wanted else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` {clause}")
         described = dict(self.spark.sql(f"DESCRIBE DATABASE `{self.name}`").collect())
         folder = Folder(self.spark, described["Location"])
@@ -159,7 +160,7 @@ class Namespace:
         self._register(table, receipt)
 
     def _register(self, table: str, receipt: Receipt) -> None:
-        name, location = self.qualified(table), _literal(receipt.path)
+        name, location = self.qualified(table), sql_text(receipt.path)
         if self.has(table):
             if dict(self.read(table).dtypes) == receipt.columns:
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
@@ -189,8 +190,3 @@ def _checked(name: str) -> str:
     if not _PLAIN_NAME.fullmatch(name):
         raise ValueError(f"{name!r} is not a name of lower-case letters, digits and underscores")
     return name
-
-
-def _literal(text: str) -> str:
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"

@@ -34,7 +34,7 @@ def follow_roles(credits: Arrivals, source: Source, target: Namespace) -> Stream
     def on_batch(batch: DataFrame, _: int) -> None:
         people = selections.people(catalogue).select("nconst", F.lit(True).alias("known"))
         with Scratch(spark, "credit_batch") as scratch:
-            checked = measured(lookup(batch.distinct(), people, "nconst", "left", keys_like=batch), scratch)
+            checked = measured(lookup(batch, people, "nconst", "left"), scratch)
             known, unknown = checked.where("known").select(*role), checked.where(F.col("known").isNull())
             run_together(
                 spark,
