@@ -12,6 +12,7 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+_SPACE = r"\p{IsWhite_Space}"
 _PLAIN_JSON_STRING = r'"[^"\\\x00-\x1f]*+"'
 
 
@@ -25,9 +26,16 @@ def null_if_in(text: Column, *spellings: str) -> Column:
     return F.when(~text.isin(*spellings), text)
 
 
+def list_entries(text: Column) -> Column:
+    """The trimmed entries of a comma-separated list, as an array. Empty and repeated entries stay."""
+    # One pass over the few lists that hold any white space is much faster than trimming every entry.
+    padding = rf"(?<![^,]){_SPACE}++|(?<!{_SPACE}){_SPACE}++(?![^,])"
+    return F.split(F.when(text.rlike(_SPACE), F.regexp_replace(text, padding, "")).otherwise(text), ",")
+
+
 def distinct_entries(text: Column) -> Column:
     """The distinct, trimmed, non-empty entries of a comma-separated list, as an array."""
-    return F.array_distinct(F.array_remove(F.transform(F.split(text, ","), trimmed), ""))
+    return F.array_distinct(F.array_remove(list_entries(text), ""))
 
 
 def first_entry(text: Column, separators: str = ",") -> Column:
@@ -67,7 +75,7 @@ def name_words(name: Column) -> Column:
 
 def spaced_words(text: Column) -> Column:
     """The lower-case pieces of a text between white space, punctuation included."""
-    return F.regexp_extract_all(F.lower(text), F.lit(f"[^{WHITE_SPACE}]+"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(f"[^{_SPACE}]+"), 0)
 
 
 def plain_form(title: Column) -> Column:

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from filmlake.audits.keys import audit_tables
+from filmlake.audits.claims import audit_tables
 from filmlake.jobs.parallel import run_together
 from filmlake.plans.catalogue import Catalogue, Table
 from filmlake.sources.files import Folder

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.skew import HotKeys, is_small
+from filmlake.operators.skew import HotKeys, is_small, shuffle_partitions
 from filmlake.sources.scratch import Scratch
 
 Key = str | Sequence[str]
@@ -102,6 +102,9 @@ def pair_up(
     and ``right_like`` are sampled in place of the sides, as in :func:`lookup`.
     """
     key = key_columns(on)
+    if is_small(left) and is_small(right):
+        # Even small sides can have more matches than the one task that Spark would give them should make.
+        return left.repartition(shuffle_partitions(left), *left.columns).join(F.broadcast(right), key)
     hot_left, hot_right = _hot_keys(left, key, left_like), _hot_keys(right, key, right_like)
     slices = []
     if hot_left:
@@ -115,5 +118,5 @@ def pair_up(
     return left.join(right, [*key, *slices]).drop(*slices)
 
 
-def _hot_keys(rows: DataFrame, key: list[str], like: DataFrame | None) -> HotKeys | None:
-    return None if is_small(rows) else HotKeys.find(rows if like is None else like, key)
+def _hot_keys(rows: DataFrame, key: list[str], like: DataFrame | None) -> HotKeys:
+    return HotKeys.find(rows if like is None else like, key)

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.functions.text import trimmed
+from filmlake.functions.text import list_entries, trimmed
 
 
 def explode_list(
@@ -27,14 +27,12 @@ def explode_list(
     entries of a list.
     """
     kept = [name for name in rows.columns if name != column]
-    pieces = F.split(trimmed(F.col(column)) if literal else column, ",")
+    pieces = F.split(trimmed(F.col(column)), ",") if literal else list_entries(F.col(column))
     if once:
-        pieces = F.array_distinct(pieces if literal else F.transform(pieces, trimmed))
+        pieces = F.array_distinct(pieces)
     generator = F.posexplode(pieces).alias(position, entry) if position else F.explode(pieces).alias(entry)
     entries = rows.select(*kept, generator)
-    if literal:
-        return entries
-    return entries.withColumn(entry, trimmed(F.col(entry))).where(~F.col(entry).isin("", *missing))
+    return entries if literal else entries.where(~F.col(entry).isin("", *missing))
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

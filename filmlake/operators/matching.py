@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from filmlake.operators.joins import keep_known
 
-_WHOLE = 0
+_NO_GAP = 0
 _DIGEST_LENGTH = 64
 
 
@@ -31,46 +31,42 @@ def best_within_one_edit(
     probe's other columns, which must identify it, and no row for a probe without a match. Empty
     texts match nothing.
     """
-    whole, position = F.col(text), F.col("position")
-    shortened = F.overlay(whole, F.lit(""), position, 1)
-    inside = position <= F.length(whole)
-    key = ["variant", "gap", *within]
-
-    indexed = _at_each_position(_sharing_a_half(entries, probes, text, within), text).select(
-        *within, value, compact(shortened).alias("variant"), F.when(inside, position).otherwise(_WHOLE).alias("gap")
-    )
-    index = indexed.groupBy(*key).agg(F.min(value).alias(value))
+    probes, entries = _sharing_a_half(probes, entries, text, within)
+    identity = [name for name in probes.columns if name != text]
+    key, position = ["variant", "gap", *within], F.col("position")
 
-    def lookup_key(variant: Column, gap: Column) -> Column:
-        return F.struct(variant.alias("variant"), gap.alias("gap"))
+    gap = F.when(position <= F.length(text), position).otherwise(_NO_GAP)
+    index = _deletions(entries, text).withColumn("gap", gap).groupBy(*key).agg(F.min(value).alias(value))
 
-    identity = [name for name in probes.columns if name != text]
-    replaced = lookup_key(F.col("shortened"), position)
-    entry_is_shorter = lookup_key(F.col("shortened"), F.lit(_WHOLE))
-    entry_is_longer = lookup_key(F.col("unchanged"), position)
-    lookups = (
-        _at_each_position(probes.withColumn("unchanged", compact(whole)), text)
-        .withColumn("shortened", compact(shortened))
-        .select(*identity, F.inline(F.array(replaced, entry_is_shorter, entry_is_longer)))
+    replaced = F.struct("variant", position.alias("gap"))
+    entry_is_shorter = F.struct("variant", F.lit(_NO_GAP).alias("gap"))
+    entry_is_longer = F.struct(F.col("unchanged").alias("variant"), position.alias("gap"))
+    lookups = _deletions(probes.withColumn("unchanged", compact(F.col(text))), text).select(
+        *identity, F.inline(F.array(replaced, entry_is_shorter, entry_is_longer))
     )
     # Spark's size estimates ignore how many keys each text gives, and would broadcast too much.
     return lookups.join(index.hint("merge"), key).groupBy(*identity).agg(F.min(value).alias(value))
 
 
-def _sharing_a_half(entries: DataFrame, probes: DataFrame, text: str, within: Sequence[str]) -> DataFrame:
-    """The entries worth indexing. One edit leaves one half of an entry intact, at the same end of the probe."""
+def _sharing_a_half(
+    probes: DataFrame, entries: DataFrame, text: str, within: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The probes and entries that can have a match: one edit leaves one half of an entry intact."""
 
-    def halves(length: Column) -> list[Column]:
-        head = F.shiftright(length, 1)
-        ends = (F.left(text, head), F.right(text, length - head))
-        return [F.xxhash64(F.lit(side), length, end, *within) for side, end in enumerate(ends)]
+    def with_halves(rows: DataFrame, *length_changes: int) -> DataFrame:
+        halves = []
+        for change in length_changes:
+            length = F.length(text) + change
+            head = F.shiftright(length, 1)
+            halves.append(F.xxhash64(F.lit("head"), length, F.left(text, head), *within))
+            halves.append(F.xxhash64(F.lit("tail"), length, F.right(text, length - head), *within))
+        return rows.where(F.col(text) != "").withColumn("half", F.explode(F.array(*halves)))
 
-    length = F.length(text)
-    wanted = probes.select(F.explode(F.array(*halves(length - 1), *halves(length), *halves(length + 1))).alias("half"))
-    return keep_known(entries.withColumn("half", F.explode(F.array(*halves(length)))), wanted, "half").drop("half")
+    probes, entries = with_halves(probes, -1, 0, 1), with_halves(entries, 0)
+    return keep_known(probes, entries, "half").drop("half"), keep_known(entries, probes, "half").drop("half")
 
 
-def _at_each_position(rows: DataFrame, text: str) -> DataFrame:
-    """One row for each character position of a non-empty text, and one for the position after it."""
-    positions = F.sequence(F.lit(1), F.length(text) + 1)
-    return rows.where(F.col(text) != "").withColumn("position", F.explode(positions))
+def _deletions(rows: DataFrame, text: str) -> DataFrame:
+    """One row per ``position`` in the text with the ``variant`` that lacks it, and one past the end."""
+    positions = rows.withColumn("position", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
+    return positions.withColumn("variant", compact(F.overlay(text, F.lit(""), "position", 1)))

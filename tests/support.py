@@ -1,15 +1,18 @@
 """Comparing Spark results with DuckDB, and building small inputs."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from filmlake.sources.datasets import RATING_FEED, STAGED_DATASETS, Dataset
 from filmlake.sources.delivery import LINE_COLUMNS
+from filmlake.sources.files import Folder
 
 INPUTS = (*STAGED_DATASETS, RATING_FEED, Dataset("csv_lines", LINE_COLUMNS), Dataset("tsv_lines", LINE_COLUMNS))
 
@@ -51,6 +54,32 @@ def run_sql(folder: str, query: str) -> tuple[list[tuple[str, str]], list[tuple]
         return columns, result.fetchall()
 
 
+def evaluate(spark: SparkSession, expression, values, schema: str = "value string") -> list:
+    """The result of a column function for each value, or for each tuple of values."""
+    rows = spark.createDataFrame([value if isinstance(value, tuple) else (value,) for value in values], schema)
+    return [row[0] for row in rows.select(expression(*(rows[name] for name in rows.columns))).collect()]
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def write_files(folder: Path, files: dict[tuple[str, str], list[str]], ending: str = "\n") -> str:
+    """A delivery of text files, given by dataset and file name."""
+    for (dataset, name), lines in files.items():
+        (folder / dataset).mkdir(parents=True, exist_ok=True)
+        (folder / dataset / name).write_bytes("".join(line + ending for line in lines).encode())
+    return str(folder)
+
+
+def local_path(folder: Folder) -> Path:
+    """Where a folder of the local test session lies on disk."""
+    return Path(folder.path.removeprefix("file:"))
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """The rows as tuples in a fixed order."""
     return in_order(tuple(row) for row in result.collect())
