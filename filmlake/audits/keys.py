@@ -1,4 +1,4 @@
-"""Do the keys, references and dependencies that the model rests on hold? A failure is a result, not an error."""
+"""Do the keys and dependencies that the model rests on hold? A failure is a result, not an error."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -8,13 +8,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from filmlake.audits import keys, profiles
+from filmlake.audits import keys, profiles, unpacking
 from filmlake.jobs import convert, ingest, merging, publishing, refresh
 from filmlake.learning import director_links, gross_model, rating_model
 from filmlake.network import collaboration
 from filmlake.reports import cast, comparison, crew, genres, known_for, linking, ratings, regional, staging
 from filmlake.session import start_session
-from filmlake.sources.datasets import RATING_FEED, schema_text
+from filmlake.sources.datasets import RATING_FEED
+from filmlake.storage.columns import schema_text
 from filmlake.streaming.arrivals import Arrivals
 from filmlake.streaming.ratings import follow_daily_activity, follow_genre_ratings, follow_latest_ratings
 from filmlake.streaming.roles import follow_roles
@@ -22,7 +23,7 @@ from filmlake.warehouse import LAYER_NAMES, Warehouse
 
 _REPORT_MODULES = (
     *(staging, genres, ratings, crew, known_for, cast, regional, comparison, linking),
-    *(profiles, keys, collaboration, rating_model, gross_model, director_links),
+    *(profiles, keys, unpacking, collaboration, rating_model, gross_model, director_links),
 )
 
 REPORTS: dict[str, Callable[..., DataFrame]] = {
@@ -45,7 +46,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("filmlake").setLevel(logging.INFO)
 
-    result = args.run(Warehouse(start_session(local_cores=args.local), args.warehouse, args.prefix), args)
+    spark = start_session(local_cores=args.local)
+    result = args.run(Warehouse(spark, args.warehouse, args.prefix, args.buckets), args)
     if result is not None and args.output:
         result.write.parquet(args.output)
     elif result is not None:
@@ -135,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="filmlake", description=__doc__)
     parser.add_argument("--warehouse", default="warehouse", help="folder of all stored tables (default: %(default)s)")
     parser.add_argument("--prefix", default="films", help="prefix of the namespace names (default: %(default)s)")
+    parser.add_argument("--buckets", type=int, help="bucket the tables of titles and people by id, to spare shuffles")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
     parser.add_argument("--rows", type=int, default=50, help="result rows to show (default: %(default)s)")
     parser.add_argument("--output", help="write the whole result to this new Parquet folder instead")

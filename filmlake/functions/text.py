@@ -70,7 +70,7 @@ def first_json_string(text: Column) -> Column:
 
 def name_words(name: Column) -> Column:
     """The lower-case runs of letters, marks and digits in a name, in their order."""
-    return F.regexp_extract_all(F.lower(name), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.regexp_extract_all(F.lower(name), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), 0)
 
 
 def spaced_words(text: Column) -> Column:
@@ -80,7 +80,7 @@ def spaced_words(text: Column) -> Column:
 
 def plain_form(title: Column) -> Column:
     """A title in lower case with everything but letters and digits removed."""
-    return F.regexp_replace(F.lower(title), r"[^\p{L}\p{N}]+", "")
+    return F.regexp_replace(F.lower(title), r"[^\p{L}\p{Nd}]+", "")
 
 
 def legal_name(header_field: Column) -> Column:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from filmlake.functions.delimited import tabs_to_csv
 from filmlake.jobs.parallel import run_together
 from filmlake.operators.lists import union_all
-from filmlake.sources.datasets import Dataset, schema_text
+from filmlake.sources.datasets import Dataset
 from filmlake.sources.delivery import LINE_COLUMNS, DeliverySource, new_edition, open_delivery
-from filmlake.sources.files import Folder
-from filmlake.sources.scratch import new_run_id, shared_folder
+from filmlake.storage.columns import no_rows
+from filmlake.storage.files import Folder
+from filmlake.storage.scratch import new_run_id, shared_folder
 
 # Spark numbers the rows of each task in the low 33 bits of its increasing ids.
 _IDS_PER_TASK = 2**33
@@ -26,11 +27,10 @@ def convert_dumps_to_csv(spark: SparkSession, source: DeliverySource, output: st
     """
     dumps = open_delivery(spark, source, "tsv")
     folder = Folder(spark, output) if output else shared_folder(spark) / f"converted_{new_run_id()}"
-    converted = {dataset.name: (dataset, _as_csv(dumps.lines(dataset))) for dataset in dumps.datasets()}
+    converted = {dataset: _as_csv(dumps.lines(dataset)) for dataset in dumps.datasets()}
     with new_edition(folder) as edition:
-        run_together(spark, (partial(_write, *each, edition) for each in converted.values()))
-    nothing = _as_csv(spark.createDataFrame([], schema_text(LINE_COLUMNS)))
-    return union_all(lines for _, lines in converted.values()) if converted else nothing
+        run_together(spark, (partial(_write, dataset, lines, edition) for dataset, lines in converted.items()))
+    return union_all(converted.values()) if converted else _as_csv(no_rows(spark, LINE_COLUMNS))
 
 
 def _as_csv(lines: DataFrame) -> DataFrame:

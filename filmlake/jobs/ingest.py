@@ -25,7 +25,7 @@ from filmlake.sources.datasets import (
     Dataset,
 )
 from filmlake.sources.delivery import Delivery, DeliverySource, open_delivery
-from filmlake.sources.namespace import Labels, Namespace, Target, open_namespace
+from filmlake.storage.namespace import Labels, Namespace, Target, open_namespace
 
 log = logging.getLogger(__name__)
 

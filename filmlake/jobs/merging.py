@@ -20,8 +20,8 @@ from filmlake.plans import feed, main, selections
 from filmlake.plans.catalogue import Source, open_catalogue
 from filmlake.sources.datasets import RATING_FEED, TITLE_BASICS
 from filmlake.sources.delivery import DeliverySource, open_delivery
-from filmlake.sources.namespace import Target, open_namespace
-from filmlake.sources.scratch import Scratch
+from filmlake.storage.namespace import Target, open_namespace
+from filmlake.storage.scratch import Scratch
 
 
 def merge_title_delivery(

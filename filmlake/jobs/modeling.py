@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from filmlake.jobs.storing import store_audit, store_tables
 from filmlake.plans import main, regional
 from filmlake.plans.catalogue import Source, Table, open_catalogue
-from filmlake.sources.namespace import Target, open_namespace
+from filmlake.storage.namespace import Target, open_namespace
 
 
 def model_people(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:

@@ -14,8 +14,8 @@ from filmlake.jobs.parallel import run_together
 from filmlake.jobs.storing import dump_rows, store_audit, store_tables
 from filmlake.plans import main, regional
 from filmlake.plans.catalogue import Catalogue, Source, Table, open_catalogue
-from filmlake.sources.namespace import Namespace, Target, open_namespace
-from filmlake.sources.scratch import new_run_id
+from filmlake.storage.namespace import Namespace, Target, open_namespace
+from filmlake.storage.scratch import new_run_id
 
 log = logging.getLogger(__name__)
 

@@ -12,12 +12,11 @@ from filmlake.jobs.parallel import run_together
 from filmlake.jobs.storing import store_tables
 from filmlake.operators.integrity import total
 from filmlake.operators.lists import union_tagged
-from filmlake.plans import main, regional
+from filmlake.plans import main, profiles, regional
 from filmlake.plans.catalogue import Catalogue, Source, open_catalogue
-from filmlake.reports import cast
 from filmlake.sources.datasets import TITLE_BASICS, TITLE_RATINGS
 from filmlake.sources.delivery import DeliverySource, open_delivery
-from filmlake.sources.namespace import Namespace, Target, open_namespace
+from filmlake.storage.namespace import Namespace, Target, open_namespace
 
 MAIN_VIEWS = {
     "v_rated_genres": views.RATED_GENRES,
@@ -105,8 +104,8 @@ def files_to_genre_report(
 
 def title_profiles(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:
     """Replace table ``title_profiles``: one record per title with its rating, directors, writers and cast."""
-    target = open_namespace(spark, target, cast.title_profiles.name)
-    return cast.title_profiles(store_tables(open_catalogue(spark, source), target, [cast.title_profiles]))
+    target = open_namespace(spark, target, profiles.title_profiles.name)
+    return profiles.title_profiles(store_tables(open_catalogue(spark, source), target, [profiles.title_profiles]))
 
 
 def _stored(catalogue: Catalogue, target: Namespace, layers) -> Catalogue:

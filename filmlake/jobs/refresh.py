@@ -16,8 +16,9 @@ from filmlake.plans import main, regional
 from filmlake.plans.catalogue import Catalogue, Source, Table, open_catalogue
 from filmlake.sources.datasets import MAIN_DATASETS, REGIONAL_DATASETS, Dataset
 from filmlake.sources.delivery import Delivery
-from filmlake.sources.namespace import Namespace, Target, open_namespace
-from filmlake.sources.scratch import new_run_id
+from filmlake.storage.columns import no_rows
+from filmlake.storage.namespace import Namespace, Target, open_namespace
+from filmlake.storage.scratch import new_run_id
 
 log = logging.getLogger(__name__)
 
@@ -67,7 +68,7 @@ class Refresh:
             for name, attempt in self.finished().items()
         }
         if not counts:
-            return self.target.spark.createDataFrame([], "table_name string, finished_in_run long, n_rows long")
+            return no_rows(self.target.spark, {"table_name": "string", "finished_in_run": "bigint", "n_rows": "bigint"})
         return union_tagged(counts, "table_name")
 
 

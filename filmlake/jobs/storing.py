@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from filmlake.audits.claims import audit_tables
 from filmlake.jobs.parallel import run_together
 from filmlake.plans.catalogue import Catalogue, Table
-from filmlake.sources.files import Folder
-from filmlake.sources.namespace import Labels, Namespace
+from filmlake.storage.files import Folder
+from filmlake.storage.namespace import Labels, Namespace
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +24,7 @@ def store_tables(
     """
 
     def store(table: Table) -> None:
-        target.replace(table.name, table.build(catalogue), table.columns, labels=labels)
+        target.replace(table.name, table.build(catalogue), table.columns, bucket_by=table.row_id, labels=labels)
         log.info("stored %s", target.qualified(table.name))
 
     run_together(target.spark, (partial(store, table) for table in tables))
@@ -33,7 +33,7 @@ def store_tables(
 
 def store_audit(catalogue: Catalogue, target: Namespace, tables: Iterable[Table], name: str) -> DataFrame:
     """Check the keys of the tables, log each outcome, and keep them all in table ``<name>_audit``."""
-    audit = target.replace(f"{name}_audit", audit_tables(catalogue, tables).repartition(1))
+    audit = target.replace(f"{name}_audit", audit_tables(catalogue, tables).hint("rebalance"))
     for check in audit.collect():
         log.log(
             logging.INFO if check.ok else logging.WARNING,

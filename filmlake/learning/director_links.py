@@ -16,7 +16,7 @@ from filmlake.plans import selections, shared
 from filmlake.plans.catalogue import Catalogue, Source, open_catalogue
 from filmlake.plans.regional import UNKNOWN
 from filmlake.plans.shared import FILM
-from filmlake.sources.scratch import Scratch, materialize
+from filmlake.storage.scratch import Scratch, materialize
 
 NAME = "regional_director"
 TYPO = "one_edit"

@@ -19,7 +19,7 @@ from filmlake.operators.joins import lookup
 from filmlake.plans import selections
 from filmlake.plans.catalogue import Catalogue, Source, open_catalogue
 from filmlake.sources.datasets import TITLE_PRINCIPALS
-from filmlake.sources.scratch import Scratch, materialize
+from filmlake.storage.scratch import Scratch, materialize
 
 log = logging.getLogger(__name__)
 

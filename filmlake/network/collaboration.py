@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.network.links import CreditNetwork
-from filmlake.operators.graph import connected_components, page_rank, propagate_labels, steps_from
+from filmlake.operators.graph.components import connected_components
+from filmlake.operators.graph.propagation import page_rank, propagate_labels
+from filmlake.operators.graph.search import steps_from
 from filmlake.operators.integrity import count_by
 from filmlake.operators.joins import lookup
 from filmlake.plans import selections
 from filmlake.plans.catalogue import Source, open_catalogue
 from filmlake.sources.datasets import TITLE_PRINCIPALS
-from filmlake.sources.scratch import Scratch, materialize
+from filmlake.storage.scratch import Scratch, materialize
 
 
 def collaboration_components(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Checks of keys, references and functional dependencies.
+"""Checks of primary keys, foreign keys and functional dependencies.
 
 Every check counts rows per value first, so a value that fills a third of a table costs no more
 than any other.
@@ -64,3 +64,13 @@ def check_dependency(rows: DataFrame, determinant: Key, dependent: Key) -> DataF
     groups = rows.groupBy(*key_columns(determinant)).agg((F.min(value) != F.max(value)).alias("violating"))
     counts = groups.agg(F.count("*").alias("n_groups"), F.count_if("violating").alias("n_violating"))
     return counts.withColumn("holds", F.col("n_violating") == 0)
+
+
+def compare_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row with ``n_unchanged``, ``n_removed`` and ``n_added``. Repeated rows count each time."""
+    sides = before.withColumn("_after", F.lit(False)).unionByName(after.withColumn("_after", F.lit(True)))
+    n_before, n_after = F.count_if(~F.col("_after")), F.count_if("_after")
+    kept = F.least(n_before, n_after)
+    figures = {"n_unchanged": kept, "n_removed": n_before - kept, "n_added": n_after - kept}
+    per_row = sides.groupBy(*before.columns).agg(*(value.alias(name) for name, value in figures.items()))
+    return per_row.agg(*(total(name).alias(name) for name in figures))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.operators.skew import HotKeys, is_small, shuffle_partitions
-from filmlake.sources.scratch import Scratch
+from filmlake.storage.scratch import Scratch
 
 Key = str | Sequence[str]
 
@@ -104,7 +104,8 @@ def pair_up(
     key = key_columns(on)
     if is_small(left) and is_small(right):
         # Even small sides can have more matches than the one task that Spark would give them should make.
-        return left.repartition(shuffle_partitions(left), *left.columns).join(F.broadcast(right), key)
+        n_tasks = min(shuffle_partitions(left), left.sparkSession.sparkContext.defaultParallelism)
+        return left.repartition(n_tasks, *left.columns).join(F.broadcast(right), key)
     hot_left, hot_right = _hot_keys(left, key, left_like), _hot_keys(right, key, right_like)
     slices = []
     if hot_left:

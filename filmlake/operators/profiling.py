@@ -41,8 +41,8 @@ def estimate_cardinality(rows: DataFrame) -> DataFrame:
         }
 
     # Hashes stand in for the values, because sketches take no doubles and skip the empty string.
-    hashed = rows.selectExpr(*(f"nvl2({name}, xxhash64({name}), NULL) AS {name}" for name in map(sql_name, rows.columns)))
-    return profile_columns(hashed, measures)
+    hashes = (f"nvl2({name}, xxhash64({name}), NULL) AS {name}" for name in map(sql_name, rows.columns))
+    return profile_columns(rows.selectExpr(*hashes), measures)
 
 
 def count_missing(rows: DataFrame, spellings: Mapping[str, Sequence[str]]) -> DataFrame:

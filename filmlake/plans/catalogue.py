@@ -7,8 +7,9 @@ from os import PathLike, fspath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmlake.sources.datasets import Columns, Dataset, conform
-from filmlake.sources.namespace import Namespace
+from filmlake.sources.datasets import Dataset
+from filmlake.storage.columns import Columns, conform
+from filmlake.storage.namespace import Namespace
 
 
 @dataclass(frozen=True, eq=False)
@@ -27,6 +28,11 @@ class Table:
     foreign_keys: Mapping[str, "Table"] = field(default_factory=dict)
     unpacks: "Table | None" = None
 
+    @property
+    def row_id(self) -> str | None:
+        """The id of a title or person that is all of the table's key, and so spreads its rows evenly."""
+        return self.key[0] if self.key in (("tconst",), ("nconst",)) else None
+
     def __call__(self, catalogue: "Catalogue") -> DataFrame:
         """The table's rows: as stored if the catalogue has them, else as a plan over staging."""
         rows = catalogue.stored[self.name].read(self.name) if catalogue.stores(self) else self.build(catalogue)

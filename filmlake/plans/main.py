@@ -9,14 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.functions.numbers import parse_integer
-from filmlake.functions.text import (
-    MISSING_MARK,
-    first_entry,
-    first_json_string,
-    null_if_in,
-    trimmed,
-    without_ends,
-)
+from filmlake.functions.text import MISSING_MARK, first_entry, first_json_string, null_if_in, trimmed, without_ends
 from filmlake.operators.joins import by_size, keep_known
 from filmlake.operators.lists import explode_list
 from filmlake.plans.catalogue import Catalogue, table

@@ -55,6 +55,24 @@ def compare_genres(spark: SparkSession, source: Source) -> DataFrame:
     return pairs.select("title", F.col("genre").alias("regional_genre"), "main_genre")
 
 
+def genre_agreement(spark: SparkSession, source: Source) -> DataFrame:
+    """How often :func:`compare_genres` pairs each regional genre, in lower case, with each main genre.
+
+    Each side is counted per film first and the counts are multiplied, so the pairs are never made.
+    """
+    catalogue = open_catalogue(spark, source)
+    films = count_by(regional.regional_titles_packed(catalogue), FILM, "n_films")
+    titles = count_by(shared.main_films(catalogue), [*FILM, "genre"], "n_titles")
+    matches = shared.match_films(catalogue, films, titles.withColumnRenamed("genre", "main_genre"))
+    genres = regional.regional_genres(catalogue).select("title", F.lower("genre").alias("regional_genre"))
+    return (
+        _with_title_rows(catalogue, matches, count_by(genres, genres.columns, "n_lists"))
+        .groupBy("regional_genre", "main_genre")
+        .agg(F.sum(F.col("n_films") * F.col("n_titles") * F.col("n_lists")).alias("n_pairs"))
+        .withColumn("agrees", F.col("regional_genre") == F.lower("main_genre"))
+    )
+
+
 def shared_films_by_year(spark: SparkSession, source: Source, *, count_pairs: bool = False) -> DataFrame:
     """Per year, the regional films that the main catalogue also lists with a known director.
 

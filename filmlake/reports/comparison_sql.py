@@ -27,6 +27,12 @@ COMPARE_GENRES = f"""{WITH_MODEL}
 SELECT title, genre AS regional_genre, main_genre FROM matches JOIN regional_genres USING (title)
 """
 
+GENRE_AGREEMENT = f"""
+SELECT lower(c.regional_genre) AS regional_genre, main_genre, count(*) AS n_pairs,
+       lower(c.regional_genre) = lower(main_genre) AS agrees
+FROM ({COMPARE_GENRES}) c GROUP BY ALL
+"""
+
 SHARED_FILMS_BY_YEAR = f"""{WITH_MODEL}
 SELECT release_year, count(DISTINCT title) AS n_films FROM matches SEMI JOIN directs USING (tconst)
 GROUP BY ALL ORDER BY release_year
@@ -48,8 +54,8 @@ DIRECTOR_NAME_AGREEMENT = rf"""{WITH_MODEL}, mentions AS (
     SELECT title, release_year, unnest({entries("director")}) AS regional_director FROM regional_films
 ), pairs AS (
     SELECT DISTINCT tconst, regional_director, primary_name AS main_director,
-           regexp_extract_all(lower(regional_director), '[\pL\pM\pN]+') AS ours,
-           regexp_extract_all(lower(primary_name), '[\pL\pM\pN]+') AS theirs
+           regexp_extract_all(lower(regional_director), '[\pL\pM\p{{Nd}}]+') AS ours,
+           regexp_extract_all(lower(primary_name), '[\pL\pM\p{{Nd}}]+') AS theirs
     FROM mentions JOIN matches USING (title, release_year) JOIN directs USING (tconst) JOIN people USING (nconst)
     WHERE primary_name IS NOT NULL
 )

@@ -23,12 +23,14 @@ def known_for_summary(spark: SparkSession, source: Source) -> DataFrame:
 def person_summary(spark: SparkSession, source: Source, *, name: str) -> DataFrame:
     """The :func:`known_for_summary` row of the one person with exactly this name.
 
-    An unknown name gives one row of nulls. Reading the result fails if several people share the
-    name; tell them apart with :func:`find_people`.
+    An unknown name gives one row of nulls. A name that several people share is an error; tell them
+    apart with :func:`find_people`.
     """
     catalogue = open_catalogue(spark, source)
-    summaries = _summaries(catalogue, measured(_people(catalogue, F.col("primary_name") == name)))
-    only = summaries.select(F.struct("*")).scalar()
+    bearers = _people_named(catalogue, name)
+    if bearers.count() > 1:
+        raise LookupError(f"several people are called {name!r}")
+    only = _summaries(catalogue, bearers).select(F.struct("*")).scalar()
     return spark.range(1).select(F.inline(F.array(only)))
 
 
@@ -38,7 +40,7 @@ def filmographies(spark: SparkSession, source: Source, *, name: str | None = Non
     With ``name``, only the rows of everyone who has exactly that name.
     """
     catalogue = open_catalogue(spark, source)
-    people = _people(catalogue) if name is None else measured(_people(catalogue, F.col("primary_name") == name))
+    people = _people(catalogue) if name is None else _people_named(catalogue, name)
     titles = selections.titles(catalogue).select("tconst", "primary_title", "start_year")
     listed = _with_titles(catalogue, selections.known_for_mentions(catalogue, people), titles)
     shown = listed.select("nconst", "primary_name", "tconst", "primary_title", "start_year")
@@ -110,6 +112,10 @@ def _people(catalogue: Catalogue, where: Column | None = None) -> DataFrame:
     return selections.people(catalogue, where).select("nconst", "primary_name", "known_for_titles")
 
 
+def _people_named(catalogue: Catalogue, name: str) -> DataFrame:
+    return measured(_people(catalogue, F.col("primary_name") == name))
+
+
 def _with_titles(catalogue: Catalogue, mentions: DataFrame, titles: DataFrame) -> DataFrame:
     return lookup(mentions, titles, "tconst", keys_like=selections.staged_known_for_ids(catalogue))
 

@@ -9,7 +9,7 @@ from filmlake.operators.matching import best_within_one_edit, compact
 from filmlake.plans.catalogue import Source, open_catalogue
 from filmlake.plans.shared import FILM
 from filmlake.sources.datasets import REGIONAL_FILMS, TITLE_BASICS
-from filmlake.sources.scratch import materialize
+from filmlake.storage.scratch import materialize
 
 
 def match_catalogues_fuzzy(spark: SparkSession, source: Source) -> DataFrame:

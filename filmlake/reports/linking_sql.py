@@ -3,10 +3,10 @@
 # DuckDB's levenshtein counts bytes, so it only narrows the pairs; the edit is checked by code point.
 MATCH_CATALOGUES_FUZZY = r"""
 WITH films AS (
-    SELECT DISTINCT title, release_year, regexp_replace(lower(title), '[^\pL\pN]', '', 'g') AS a
+    SELECT DISTINCT title, release_year, regexp_replace(lower(title), '[^\pL\p{Nd}]', '', 'g') AS a
     FROM regional_films WHERE title IS NOT NULL AND release_year IS NOT NULL
 ), movies AS (
-    SELECT DISTINCT tconst, start_year, regexp_replace(lower(primary_title), '[^\pL\pN]', '', 'g') AS b
+    SELECT DISTINCT tconst, start_year, regexp_replace(lower(primary_title), '[^\pL\p{Nd}]', '', 'g') AS b
     FROM title_basics WHERE title_type = 'movie'
 ), similar_pairs AS MATERIALIZED (
     FROM films JOIN movies ON start_year BETWEEN release_year - 1 AND release_year + 1

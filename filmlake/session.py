@@ -1,8 +1,8 @@
-"""A Spark session for the command line and for scripts. The library works with any session."""
+"""Spark sessions. The library works with any session that it is given, and changes none of its settings."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -25,3 +25,16 @@ def start_session(*, local_cores: int | None = None, settings: Mapping[str, str]
         chosen["spark.master"] = f"local[{local_cores}]"
         chosen["spark.sql.shuffle.partitions"] = str(local_cores)
     return SparkSession.builder.appName("filmlake").config(map={**chosen, **(settings or {})}).getOrCreate()
+
+
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster that differs from the given one in just these settings."""
+    sibling = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items() - sibling.conf.getAll.items():
+        sibling.conf.set(name, value)
+    return sibling
+
+
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Rows that a sibling session reads, as a DataFrame of ``spark``: a union belongs to its first part's session."""
+    return spark.range(0).select().limit(0).unionByName(rows, allowMissingColumns=True)

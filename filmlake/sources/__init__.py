@@ -1 +1 @@
-"""Reading staged tables and delivered files, and storing tables, views and working data."""
+"""The inputs: declared datasets, delivered text files and their CSV lines."""

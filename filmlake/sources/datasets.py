@@ -1,28 +1,11 @@
 """The declared schemas of the inputs: eight staged datasets and the ratings feed."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from filmlake.functions.quoting import sql_name
 from filmlake.functions.text import MISSING_MARK
-
-Columns = Mapping[str, str]
-"""Column names in order, each with its Spark SQL type."""
-
-
-def schema_text(columns: Columns) -> str:
-    """The columns as a schema string for readers and ``CREATE TABLE``."""
-    return ", ".join(f"{sql_name(name)} {data_type}" for name, data_type in columns.items())
-
-
-def conform(rows: DataFrame, columns: Columns) -> DataFrame:
-    """Exactly the declared columns, in their order and with their types."""
-    if rows.dtypes == list(columns.items()):
-        return rows
-    return rows.select(*(F.col(name).cast(data_type).alias(name) for name, data_type in columns.items()))
+from filmlake.storage.columns import Columns, schema_text
 
 
 @dataclass(frozen=True, eq=False)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from filmlake.operators.joins import lookup, measured
 from filmlake.operators.lists import union_tagged
+from filmlake.session import in_session, sibling_session
 from filmlake.sources.datasets import STAGED_DATASETS, Dataset
-from filmlake.sources.files import Folder
-from filmlake.sources.scratch import new_run_id
+from filmlake.storage.files import Folder
+from filmlake.storage.scratch import new_run_id
 
 LINE_COLUMNS = {
     "line_id": "bigint",
@@ -64,7 +65,7 @@ class Delivery:
 
     def _archive(self) -> DataFrame | None:
         archive = Dataset(f"{self.kind}_lines", LINE_COLUMNS)
-        present = f"{archive.name}.parquet" in Folder(self.spark, self.folder).names()
+        present = Folder(self.spark, self.folder).holds(f"{archive.name}.parquet")
         return archive.read_parquet(self.spark, self.folder) if present else None
 
     def _subfolders(self) -> dict[str, str]:
@@ -92,7 +93,7 @@ def new_edition(folder: Folder) -> Iterator[Folder]:
 def current_edition(folder: Folder) -> Folder:
     """The newest complete :func:`new_edition` in a folder, or the folder itself if it has none."""
     editions = (folder / name for name in reversed(folder.names()) if name.startswith(_EDITION_PREFIX))
-    return next((edition for edition in editions if _COMPLETE_FILE in edition.names()), folder)
+    return next((edition for edition in editions if edition.holds(_COMPLETE_FILE)), folder)
 
 
 def numbered_lines(spark: SparkSession, folder: str, line_ending: str | None = None) -> DataFrame:
@@ -101,17 +102,18 @@ def numbered_lines(spark: SparkSession, folder: str, line_ending: str | None = N
     Large files are read in blocks by many tasks. A first pass counts the lines of each block, which
     gives the number of each block's first line, so the text itself is never sorted by file.
     """
-    # Both passes must cut the files alike, even if executors come or go in between. This fixes the
-    # setting at the value that Spark would derive from the cluster right now.
-    if spark.conf.get(_SPLIT_COUNT_SETTING, None) is None:
-        spark.conf.set(_SPLIT_COUNT_SETTING, spark.sparkContext.defaultParallelism)
-    lines = spark.read.text(folder, lineSep=line_ending, recursiveFileLookup=True).select(
+    # Both passes must cut the files alike, even if executors come or go in between. So the files are
+    # opened in a session of their own that fixes what Spark would otherwise derive from the cluster.
+    n_splits = spark.conf.get(_SPLIT_COUNT_SETTING, None) or spark.sparkContext.defaultParallelism
+    reader = sibling_session(spark, {_SPLIT_COUNT_SETTING: str(n_splits)}).read
+    lines = reader.text(folder, lineSep=line_ending, recursiveFileLookup=True).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("_metadata.file_block_length").alias("block_length"),
         F.col("value").alias("line_text"),
     )
+    lines = in_session(spark, lines)
     block = ["file_name", "block_start", "block_length"]
     so_far = Window.partitionBy("file_name").orderBy("block_start")
     blocks = (

@@ -22,6 +22,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._location))
 
+    def holds(self, name: str) -> bool:
+        """Whether a file or folder of this name is directly inside."""
+        return self._file_system.exists(self._inside(name))
+
     def size(self) -> int:
         """The total bytes of all files in the folder and below."""
         return self._file_system.getContentSummary(self._location).getLength()

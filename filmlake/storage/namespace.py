@@ -1,21 +1,27 @@
 """Stored tables and views: external Parquet tables in one database of Spark's catalog."""
 
 import json
+import logging
 import re
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from filmlake.functions.quoting import sql_text
-from filmlake.sources.datasets import Columns, conform, schema_text
-from filmlake.sources.files import Folder, OwnFolder
-from filmlake.sources.scratch import new_run_id, shared_folder
+from filmlake.functions.quoting import sql_name, sql_text
+from filmlake.storage.columns import Columns, conform, schema_text
+from filmlake.storage.files import Folder, OwnFolder
+from filmlake.storage.scratch import new_run_id, shared_folder
+
+log = logging.getLogger(__name__)
 
 Labels = dict[str, str | int]
 
 _RECEIPT_FILE = "_FINISHED.json"
+_VIEW_FILE = "_VIEW.sql"
 _ROUTE = "routed_to"
 _PLAIN_NAME = re.compile("[a-z][a-z0-9_]*")
 
@@ -25,7 +31,7 @@ class Receipt:
     """Written beside the files of a table once they are complete."""
 
     path: str
-    columns: dict[str, str]
+    definition: str
     n_bytes: int
     labels: Labels
 
@@ -38,18 +44,20 @@ class Namespace:
     complete. A failed write leaves the earlier table in place, and a table can be rebuilt from
     itself. One writer per table at a time is assumed.
 
-    Opening a namespace creates the database if it is missing and registers the finished tables
-    found at its location, so jobs can follow one another without a persistent metastore.
+    Opening a namespace creates the database if it is missing and registers the finished tables and
+    the views found at its location, so jobs can follow one another without a persistent metastore.
+
+    With ``n_buckets``, tables that have one row per id are bucketed by it, and joins between them
+    need no shuffle.
     """
 
-    def __init__(self, spark: SparkSession, name: str, location: str | None = None):
+    def __init__(self, spark: SparkSession, name: str, location: str | None = None, *, n_buckets: int | None = None):
         self.spark = spark
         self.name = _checked(name)
+        self.n_buckets = n_buckets
         self.folder = self._create_database(location)
         self._written: dict[str, list[OwnFolder]] = defaultdict(list)
-        for table in filter(_PLAIN_NAME.fullmatch, self.folder.names()):
-            if receipt := self.receipt(table):
-                self._register(table, receipt)
+        self._restore()
 
     def qualified(self, table: str) -> str:
         """The name of a table or view for use in SQL."""
@@ -63,6 +71,11 @@ class Namespace:
         """The current rows of a table or view."""
         return self.spark.table(self.qualified(table))
 
+    def receipt(self, table: str) -> Receipt | None:
+        """The receipt of the table's newest finished write, or None if no write has finished."""
+        text = self._newest(table, _RECEIPT_FILE)
+        return Receipt(**json.loads(text)) if text else None
+
     def create(self, table: str, rows: DataFrame, columns: Columns | None = None) -> DataFrame:
         """Store rows as a new table; it is an error if the table exists."""
         if self.has(table):
@@ -74,24 +87,35 @@ class Namespace:
         if not self.has(table):
             version = self._new_version(table)
             version.create()
-            self._finish(table, version, version, columns)
+            self._finish(table, version, version, _definition(columns))
 
     def link(self, table: str, path: str, columns: Columns) -> None:
         """Show existing Parquet files as a table, without copying them."""
-        self._finish(table, self._new_version(table), Folder(self.spark, path), columns)
+        self._finish(table, self._new_version(table), Folder(self.spark, path), _definition(columns))
 
     def replace(
-        self, table: str, rows: DataFrame, columns: Columns | None = None, *, labels: Labels | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        columns: Columns | None = None,
+        *,
+        bucket_by: str | None = None,
+        labels: Labels | None = None,
     ) -> DataFrame:
         """Create or replace a table, under ``columns`` if given, and return it as stored.
 
-        ``labels`` are kept in the table's :meth:`receipt`.
+        ``bucket_by`` names the id to bucket on if the namespace uses buckets. ``labels`` are kept in
+        the table's :meth:`receipt`.
         """
         if columns is not None:
             rows = conform(rows, columns)
-        version = self._new_version(table)
-        rows.write.parquet(version.path)
-        self._finish(table, version, version, dict(rows.dtypes), labels)
+        version, definition = self._new_version(table), _definition(dict(rows.dtypes))
+        if bucket_by and self.n_buckets:
+            self._write_buckets(rows, bucket_by, version)
+            definition += f" CLUSTERED BY ({sql_name(bucket_by)}) INTO {self.n_buckets} BUCKETS"
+        else:
+            rows.write.parquet(version.path)
+        self._finish(table, version, version, definition, labels)
         self._written[table].append(version)
         return self.read(table)
 
@@ -100,36 +124,31 @@ class Namespace:
     ) -> DataFrame:
         """Fill several tables in one pass: ``route`` names the table of each row.
 
-        Each table shows only its own columns. Returns all rows, with all columns, as stored.
+        Each table shows only its own columns, and the first is the last to count as finished.
+        Returns all rows, with all columns, as stored.
         """
         versions = {table: self._new_version(table) for table in tables}
         files = next(iter(versions.values()))
         rows.withColumn(_ROUTE, route).write.partitionBy(_ROUTE).parquet(files.path)
         parts = {table: files / f"{_ROUTE}={table}" for table in tables}
-        for table, part in parts.items():
+        for table, part in reversed(parts.items()):
             part.create()
-            self._finish(table, versions[table], part, tables[table], labels)
+            self._finish(table, versions[table], part, _definition(tables[table]), labels)
         return self.spark.read.schema(rows.schema).parquet(*(part.path for part in parts.values()))
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows to an existing table, matching columns by name."""
-        rows.select(*self.read(table).columns).write.insertInto(self.qualified(table))
+        """Add rows to an existing table without buckets, matching columns by name."""
+        # By path, because the session of a stream would keep using the location that it first saw.
+        rows.select(*self.read(table).columns).write.parquet(self.receipt(table).path, mode="append")
         self.spark.catalog.refreshTable(self.qualified(table))
 
     def publish_view(self, view: str, query: str) -> DataFrame:
         """Create or replace a persistent view, and return its rows."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} AS {query}")
+        if query != self._newest(view, _VIEW_FILE):
+            self._new_version(view).write_text(_VIEW_FILE, query)
         return self.read(view)
 
-    def receipt(self, table: str) -> Receipt | None:
-        """The receipt of the table's newest finished write, or None if no write has finished."""
-        versions = self.folder / _checked(table)
-        for run_id in reversed(versions.names()):
-            version = versions / run_id
-            if _RECEIPT_FILE in version.names():
-                return Receipt(**json.loads(version.read_text(_RECEIPT_FILE)))
-        return None
-
     def discard_superseded(self, table: str, *, keep: int = 2) -> None:
         """Remove what this object wrote for the table, except the current and ``keep`` earlier versions.
 
@@ -144,32 +163,64 @@ class Namespace:
         clause = f"LOCATION {sql_text(wanted)}" if wanted else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` {clause}")
         described = dict(self.spark.sql(f"DESCRIBE DATABASE `{self.name}`").collect())
-        folder = Folder(self.spark, described["Location"])
+        folder = Folder(self.spark, unquote(described["Location"]))
         if wanted and wanted != folder.path:
             raise ValueError(f"namespace {self.name} is stored at {folder.path}, not at {wanted}")
         return folder
 
+    def _restore(self) -> None:
+        names = list(filter(_PLAIN_NAME.fullmatch, self.folder.names()))
+        for name in names:
+            if receipt := self.receipt(name):
+                self._register(name, receipt, self._registered_definition(name))
+        for name in names:
+            if not self.has(name) and (query := self._newest(name, _VIEW_FILE)):
+                try:
+                    self.publish_view(name, query)
+                except AnalysisException:
+                    log.warning("view %s needs tables of a namespace that is not open", self.qualified(name))
+
+    def _newest(self, table: str, file_name: str) -> str | None:
+        runs = self.folder / _checked(table)
+        versions = (runs / run_id for run_id in reversed(runs.names()))
+        return next((version.read_text(file_name) for version in versions if version.holds(file_name)), None)
+
     def _new_version(self, table: str) -> OwnFolder:
         return OwnFolder(self.folder, f"{_checked(table)}/{new_run_id()}")
 
+    def _write_buckets(self, rows: DataFrame, key: str, folder: Folder) -> None:
+        # Spark writes buckets only through the catalog; dropping the external table leaves its files.
+        unfinished = self.qualified(f"unfinished_{new_run_id()}")
+        writer = rows.repartition(self.n_buckets, key).write.bucketBy(self.n_buckets, key).sortBy(key)
+        writer.saveAsTable(unfinished, format="parquet", path=folder.path)
+        self.spark.sql(f"DROP TABLE {unfinished}")
+
     def _finish(
-        self, table: str, version: Folder, files: Folder, columns: Columns, labels: Labels | None = None
+        self, table: str, version: Folder, files: Folder, definition: str, labels: Labels | None = None
     ) -> None:
-        receipt = Receipt(files.path, dict(columns), files.size(), labels or {})
+        registered = self._registered_definition(table)
+        receipt = Receipt(files.path, definition, files.size(), labels or {})
         version.write_text(_RECEIPT_FILE, json.dumps(asdict(receipt)))
-        self._register(table, receipt)
+        self._register(table, receipt, registered)
+
+    def _registered_definition(self, table: str) -> str | None:
+        """How the catalog defines the table, if at all. Tables of other origin may own their files and are refused."""
+        if not self.has(table):
+            return None
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect())
+        if "definition" not in properties:
+            raise ValueError(f"{self.qualified(table)} is not an external table of this namespace")
+        return properties["definition"]
 
-    def _register(self, table: str, receipt: Receipt) -> None:
+    def _register(self, table: str, receipt: Receipt, registered: str | None) -> None:
         name, location = self.qualified(table), sql_text(receipt.path)
-        if self.has(table):
-            if dict(self.read(table).dtypes) == receipt.columns:
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-                return
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} is not an external table, so its schema cannot be replaced")
+        if registered == receipt.definition:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+            return
+        if registered:
             self.spark.sql(f"DROP TABLE {name}")
-        schema = schema_text(receipt.columns)
-        self.spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet LOCATION {location}")
+        properties = f"TBLPROPERTIES (definition = {sql_text(receipt.definition)})"
+        self.spark.sql(f"CREATE TABLE {name} {receipt.definition} LOCATION {location} {properties}")
 
 
 Target = Namespace | str | None
@@ -186,6 +237,10 @@ def open_namespace(spark: SparkSession, target: Target, purpose: str) -> Namespa
     return Namespace(spark, name, f"{shared_folder(spark).path}/{name}")
 
 
+def _definition(columns: Columns) -> str:
+    return f"({schema_text(columns)}) USING parquet"
+
+
 def _checked(name: str) -> str:
     if not _PLAIN_NAME.fullmatch(name):
         raise ValueError(f"{name!r} is not a name of lower-case letters, digits and underscores")

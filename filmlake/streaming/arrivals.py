@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from filmlake.sources.datasets import Dataset, schema_text
-from filmlake.sources.namespace import Namespace
+from filmlake.storage.namespace import Namespace
 
 
 @dataclass(frozen=True)

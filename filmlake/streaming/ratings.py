@@ -17,11 +17,12 @@ from filmlake.operators.ranking import latest_per_key
 from filmlake.operators.skew import is_small
 from filmlake.plans import feed, selections
 from filmlake.plans.catalogue import Catalogue, Source, open_catalogue
-from filmlake.sources.datasets import RATING_FEED, schema_text
-from filmlake.sources.namespace import Namespace
-from filmlake.sources.scratch import Scratch
+from filmlake.sources.datasets import RATING_FEED
+from filmlake.storage.columns import no_rows
+from filmlake.storage.namespace import Namespace
+from filmlake.storage.scratch import Scratch
 from filmlake.streaming.arrivals import Arrivals
-from filmlake.streaming.sinks import LatestRows, add_to_ratings_report, insert_unseen
+from filmlake.streaming.sinks import LatestRows, RunningTotals, insert_unseen
 
 LATEST_RATINGS = "latest_ratings"
 UNTIMED_READINGS = "untimed_readings"
@@ -30,8 +31,6 @@ COUNTED_READINGS = "counted_readings"
 CURRENT_RATINGS = "current_ratings"
 GENRE_REPORT = "current_genre_ratings"
 
-_BEFORE_FIRST_BATCH = -1
-
 
 def follow_latest_ratings(readings: Arrivals, target: Namespace) -> StreamingQuery:
     """Keep the latest reading of every title in ``latest_ratings``; a withdrawal stays, with a null rating.
@@ -68,16 +67,16 @@ def follow_daily_activity(readings: Arrivals, target: Namespace, *, late_after_h
             *_rating_totals(F.col("average_rating")),
         )
 
+    days = RunningTotals(target, DAILY_ACTIVITY, "snapshot_date", "n_readings", _mean_rating())
     target.ensure(COUNTED_READINGS, {"update_id": "bigint"})
     if not target.has(DAILY_ACTIVITY):
-        nothing = target.spark.createDataFrame([], schema_text(RATING_FEED.columns)).limit(0)
-        add_to_ratings_report(target, DAILY_ACTIVITY, activity(nothing), _BEFORE_FIRST_BATCH)
+        days.start(activity(no_rows(target.spark, RATING_FEED.columns)))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with Scratch(target.spark, "reading_batch") as scratch:
             fresh = measured(unseen_rows(feed.timed(batch), target.read(COUNTED_READINGS), "update_id"), scratch)
             # The report goes first: it knows its last batch, whereas the ids can be added at any time.
-            add_to_ratings_report(target, DAILY_ACTIVITY, activity(fresh), batch_id)
+            days.add(activity(fresh), batch_id)
             target.append(COUNTED_READINGS, fresh.sortWithinPartitions("update_id"))
 
     return readings.follow(RATING_FEED, target, DAILY_ACTIVITY, on_batch)
@@ -90,34 +89,33 @@ def follow_genre_ratings(readings: Arrivals, source: Source, target: Namespace)
     superseded ratings out of the report and puts the new ones in, without adding up the rest again.
     """
     current = LatestRows(target, CURRENT_RATINGS, "tconst", feed.RECENCY)
+    report = RunningTotals(target, GENRE_REPORT, "genre", "n_rated", _mean_rating())
+    rating = F.col("average_rating")
     if not target.has(GENRE_REPORT):
-        start = target.replace(current.store, _before_any_reading(open_catalogue(target.spark, source)))
-        add_to_ratings_report(target, GENRE_REPORT, _genre_changes(start, F.lit(None)), _BEFORE_FIRST_BATCH)
+        titles = target.replace(current.store, _before_any_reading(open_catalogue(target.spark, source)))
+        report.start(titles.select("genre", *_rating_totals(rating)))
     current.publish()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         stored = target.read(current.store)
         with Scratch(target.spark, "reading_batch") as scratch:
             revised = measured(_revisions(stored, batch), scratch)
+            changes = (F.struct(*_rating_totals(rating)), F.struct(*_rating_totals(F.col("old_rating"), sign=-1)))
             # The report goes first: it knows its last batch, whereas the upsert can be repeated.
-            add_to_ratings_report(target, GENRE_REPORT, _genre_changes(revised, F.col("old_rating")), batch_id)
+            report.add(revised.select("genre", F.inline(F.array(*changes))), batch_id)
             current.upsert(revised.select(*stored.columns))
 
     return readings.follow(RATING_FEED, target, GENRE_REPORT, on_batch)
 
 
-def _rating_totals(added: Column, removed: Column | None = None) -> tuple[Column, Column]:
-    """What a rating adds to a report. Sums are decimals, so that no error builds up over the batches."""
-
-    def parts(rating: Column) -> tuple[Column, Column]:
-        return rating.isNotNull().cast("int"), F.coalesce(rating, F.lit(0)).cast("decimal(36,16)")
-
-    (n_added, sum_added), (n_removed, sum_removed) = parts(added), parts(F.lit(None) if removed is None else removed)
-    return (n_added - n_removed).alias("n_rated"), (sum_added - sum_removed).alias("rating_sum")
+def _rating_totals(rating: Column, *, sign: int = 1) -> tuple[Column, Column]:
+    """What a rating adds to a report, or takes from it. Sums are decimals, so that no error builds up."""
+    value = F.coalesce(sign * rating, F.lit(0)).cast("decimal(38,16)")
+    return (sign * rating.isNotNull().cast("int")).alias("n_rated"), value.alias("rating_sum")
 
 
-def _genre_changes(titles: DataFrame, old_rating: Column) -> DataFrame:
-    return titles.select("genre", *_rating_totals(F.col("average_rating"), old_rating))
+def _mean_rating() -> dict[str, Column]:
+    return {"average_rating": F.try_divide(F.col("rating_sum").cast("double"), "n_rated")}
 
 
 def _before_any_reading(catalogue: Catalogue) -> DataFrame:

@@ -11,8 +11,8 @@ from filmlake.operators.joins import lookup, measured
 from filmlake.plans import main, selections
 from filmlake.plans.catalogue import Source, open_catalogue
 from filmlake.sources.datasets import TITLE_PRINCIPALS
-from filmlake.sources.namespace import Namespace
-from filmlake.sources.scratch import Scratch
+from filmlake.storage.namespace import Namespace
+from filmlake.storage.scratch import Scratch
 from filmlake.streaming.arrivals import Arrivals
 from filmlake.streaming.sinks import insert_unseen
 

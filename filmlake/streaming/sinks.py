@@ -4,17 +4,17 @@ The tables are the streams' only state. Nothing is dropped for being late, so a
 never bound a state store; a table can be as large as the storage, and is what readers want anyway.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.operators.joins import Key, key_columns
 from filmlake.operators.merging import unseen_rows
 from filmlake.operators.ranking import latest_per_key
 from filmlake.operators.skew import input_bytes, is_small
-from filmlake.sources.namespace import Namespace
+from filmlake.storage.namespace import Labels, Namespace
 
 # How much a table of upserts may grow beyond its merged size before it is merged again.
 _GROWTH_BEFORE_MERGE = 1.5
@@ -63,23 +63,30 @@ class LatestRows:
             self.target.append(self.store, rows)
 
 
-def add_to_ratings_report(target: Namespace, table: str, changes: DataFrame, batch_id: int) -> None:
-    """Add the changes of a batch to a small stored report, unless the report already has that batch.
+@dataclass(frozen=True)
+class RunningTotals:
+    """A small stored report of sums per ``key``, to which each batch is added exactly once.
 
-    The first column of ``changes`` is the report's key and the second counts its rows; all but the
-    key are summed. ``rating_sum`` and ``n_rated`` must be among them, and give ``average_rating``.
+    A key is dropped when its ``count`` column falls to 0. The ``derived`` columns follow from the sums.
     """
-    receipt = target.receipt(table)
-    if receipt and receipt.labels.get("batch_id") == batch_id:
-        return
-    key, *sums = changes.columns
-    if receipt:
-        changes = changes.unionByName(target.read(table).select(*changes.columns))
-    report = (
-        changes.groupBy(key)
-        .agg(*(F.sum(name).alias(name) for name in sums))
-        .where(F.col(sums[0]) > 0)
-        .withColumn("average_rating", F.try_divide(F.col("rating_sum").cast("double"), "n_rated"))
-    )
-    target.replace(table, report, labels={"batch_id": batch_id})
-    target.discard_superseded(table)
+
+    target: Namespace
+    table: str
+    key: str
+    count: str
+    derived: Mapping[str, Column]
+
+    def start(self, rows: DataFrame) -> None:
+        """Begin the report with the sums of these rows: the key, and numbers in all other columns."""
+        self._store(rows, {})
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the rows of a batch, unless it is the one that was added last."""
+        labels = {"batch_id": batch_id}
+        if self.target.receipt(self.table).labels != labels:
+            self._store(self.target.read(self.table).drop(*self.derived).unionByName(rows), labels)
+
+    def _store(self, rows: DataFrame, labels: Labels) -> None:
+        sums = rows.groupBy(self.key).agg(*(F.sum(name).alias(name) for name in rows.columns if name != self.key))
+        self.target.replace(self.table, sums.where(F.col(self.count) > 0).withColumns(self.derived), labels=labels)
+        self.target.discard_superseded(self.table)

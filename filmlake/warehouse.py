@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 from filmlake.plans import main, regional
 from filmlake.plans.catalogue import Catalogue, open_catalogue
-from filmlake.sources.namespace import Namespace
+from filmlake.storage.namespace import Namespace
 
 LAYER_NAMES = ("staging", "main", "regional", "reporting", "live")
 
@@ -19,6 +19,7 @@ class Warehouse:
     spark: SparkSession
     folder: str
     prefix: str = "films"
+    n_buckets: int | None = None
 
     @cached_property
     def staging(self) -> Namespace:
@@ -37,7 +38,8 @@ class Warehouse:
 
     @cached_property
     def reporting(self) -> Namespace:
-        """The views that span both catalogues, and the title profiles."""
+        """The title profiles, and the views that span both catalogues, which are therefore opened first."""
+        self.catalogue()
         return self._open("reporting")
 
     @cached_property
@@ -53,4 +55,4 @@ class Warehouse:
         return catalogue
 
     def _open(self, layer: str) -> Namespace:
-        return Namespace(self.spark, f"{self.prefix}_{layer}", f"{self.folder}/{layer}")
+        return Namespace(self.spark, f"{self.prefix}_{layer}", f"{self.folder}/{layer}", n_buckets=self.n_buckets)

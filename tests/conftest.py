@@ -7,7 +7,7 @@ import pytest
 from hypothesis import HealthCheck, Phase, settings
 
 from filmlake.session import start_session
-from filmlake.sources.namespace import open_namespace
+from filmlake.storage.namespace import open_namespace
 from tests import awkward_rows
 from tests.support import write_inputs
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filmlake.sources.datasets import RATING_FEED, STAGED_DATASETS, Dataset
 from filmlake.sources.delivery import LINE_COLUMNS
-from filmlake.sources.files import Folder
+from filmlake.storage.files import Folder
 
 INPUTS = (*STAGED_DATASETS, RATING_FEED, Dataset("csv_lines", LINE_COLUMNS), Dataset("tsv_lines", LINE_COLUMNS))
 

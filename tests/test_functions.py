@@ -32,7 +32,7 @@ def test_white_space_is_the_unicode_property():
     assert text.WHITE_SPACE == "".join(regex.findall(r"\p{White_Space}", everything))
 
 
-@given(many_texts(",", " ", "\n", " ", "　", "a", "​"))
+@given(many_texts(",", " ", "\n", "\u00a0", "\u3000", "a", "\u200b"))
 def test_list_entries_are_trimmed_pieces(spark, lists):
     expected = [[piece.strip(text.WHITE_SPACE) for piece in each.split(",")] for each in lists]
     assert evaluate(spark, text.list_entries, lists) == expected
@@ -69,14 +69,14 @@ def test_first_json_string_agrees_with_a_json_parser(spark, middles):
 
 
 def test_words_and_plain_forms(spark):
-    check(spark, text.name_words, {"Rén-O'Hara, Jr. 2": ["rén", "o", "hara", "jr", "2"], "...": []})
-    check(spark, text.spaced_words, {" A. Rao ": ["a.", "rao"]})
+    check(spark, text.name_words, {"Re\u0301n-O'Hara, Jr. 2": ["re\u0301n", "o", "hara", "jr", "2"], "...": []})
+    check(spark, text.spaced_words, {" A.\u00a0Rao ": ["a.", "rao"]})
     check(spark, text.plain_form, {"CafÉ: No. 2!": "caféno2", "?": ""})
     check(spark, text.legal_name, {"Height(in cm)": "Height_in_cm_", "näme\U0002000b": "n_me_"})
 
 
 def test_numbers_are_read_strictly(spark):
-    junk = dict.fromkeys(["", "\\N", "1e3", "12.", ".5", "90 min", "١", "\x011", "1 ", "--1", None])
+    junk = dict.fromkeys(["", "\\N", "1e3", "12.", ".5", "90 min", "\u0661", "\x011", "1\u00a0", "--1", None])
     extremes = {"-9223372036854775808": -(2**63), "9223372036854775808": None}
     check(spark, numbers.parse_integer, {"+007": 7, "12.5": None, " 1": None, "1\n": None, **extremes, **junk})
     check(spark, lambda value: numbers.parse_integer(value, padded=True), {"\t-12 \n": -12, "1 2": None, **junk})
@@ -124,7 +124,7 @@ def test_decades(spark):
     check(spark, dates.decade_label, {1999: "1990", 5: "0", 0: "unknown", None: "unknown"}, "value long")
 
 
-@given(many_texts('"', '"', '""', ",", ",", "a", " ", "\\", " "))
+@given(many_texts('"', '"', '""', ",", ",", "a", " ", "\\", "\u2028"))
 def test_csv_fields_agree_with_a_strict_csv_reader(spark, lines):
     def fields(line):
         try:

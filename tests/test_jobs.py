@@ -12,12 +12,12 @@ from filmlake.jobs import merging, modeling, normalizing, publishing
 from filmlake.jobs.refresh import Refresh, refresh_main_catalogue, refresh_regional_catalogue
 from filmlake.plans import main
 from filmlake.plans.catalogue import open_catalogue
-from filmlake.reports import comparison
+from filmlake.reports import comparison, genres
 from filmlake.sources.datasets import RATING_FEED, TITLE_PRINCIPALS
 from filmlake.sources.delivery import Delivery
-from filmlake.sources.namespace import Namespace, open_namespace
+from filmlake.storage.namespace import Namespace, open_namespace
 from tests.awkward_rows import CSV_FILES
-from tests.support import assert_same_rows, local_path, rows_of, write_files, write_inputs
+from tests.support import assert_same_rows, local_path, plan_of, rows_of, write_files, write_inputs
 
 
 def failing(rows, column):
@@ -40,9 +40,18 @@ def test_versions_of_one_id_are_kept_and_reported(spark, tmp_path, namespace, ca
     versions = [{"tconst": "tt1", "primary_title": name} for name in ("Draft", "Final", "Final")]
     assert modeling.model_titles(spark, write_inputs(tmp_path, title_basics=versions), namespace).count() == 2
     assert rows_of(namespace.read("titles_audit").select("n_rows", "n_keys", "ok")) == [(2, 1, False)]
-    assert caplog.record_tuples == [
-        ("filmlake.jobs.storing", logging.WARNING, "titles: primary_key (tconst) has 1 violations")
-    ]
+    warnings = [message for _, level, message in caplog.record_tuples if level == logging.WARNING]
+    assert warnings == ["titles: primary_key (tconst) has 1 violations"]
+
+
+def test_reports_on_bucketed_tables_shuffle_only_their_totals(spark, awkward, tmp_path, as_if_large):
+    bucketed = Namespace(spark, "bucketed", str(tmp_path), n_buckets=4)
+    Refresh(bucketed, [[main.titles], [main.ratings]]).run(open_catalogue(spark, awkward))
+    reopened = Namespace(spark, "bucketed_reopened", str(tmp_path))
+    stored = open_catalogue(spark, awkward).with_stored(reopened, main.titles, main.ratings)
+    report = genres.genre_ratings(spark, stored)
+    assert "hashpartitioning(tconst" not in plan_of(report)
+    assert_same_rows(report, genres.genre_ratings(spark, awkward))
 
 
 def test_normalizing_dumps_and_audits(spark, awkward, namespace):

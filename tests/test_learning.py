@@ -25,7 +25,8 @@ def altered(spark, folder, dataset, column, value):
 
 
 def test_gross_fit_agrees_with_numpy(spark, sample):
-    points = np.array(run_sql(sample, f"{WITH_OBSERVATIONS} SELECT gross, 1, rating, release_year - 2000 FROM observations")[1])
+    query = f"{WITH_OBSERVATIONS} SELECT gross, 1, rating, release_year - 2000 FROM observations"
+    points = np.array(run_sql(sample, query)[1])
     coefficients, (residual,), *_ = np.linalg.lstsq(points[:, 1:], points[:, 0])
     r_squared = 1 - residual / (points[:, 0].var() * len(points))
     assert_same_rows(fit_gross_model(spark, sample), [(len(points), *coefficients, r_squared)])
@@ -74,7 +75,8 @@ def test_rating_model_copes_with_next_to_no_training(spark, tmp_path, training):
     known = [{"tconst": title, "title_type": "movie", "genres": "Drama"} for title in training]
     unseen = [{"tconst": "tt5"}, {"tconst": "tt10", "title_type": "new", "runtime_minutes": "-3", "genres": ","}]
     ratings = [(row["tconst"], 10.0, 1) for row in known + unseen]
-    rows = rows_of(predict_title_rating(spark, write_inputs(tmp_path, title_basics=known + unseen, title_ratings=ratings)))
+    folder = write_inputs(tmp_path, title_basics=known + unseen, title_ratings=ratings)
+    rows = rows_of(predict_title_rating(spark, folder))
     assert rows == [(title, 10.0, 10.0 if training else 5.5) for title in ("tt10", "tt5")]
 
 

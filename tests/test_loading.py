@@ -11,7 +11,7 @@ from filmlake.jobs.convert import convert_dumps_to_csv
 from filmlake.jobs.publishing import files_to_genre_report
 from filmlake.sources.datasets import MAIN_DATASETS, TITLE_BASICS
 from filmlake.sources.delivery import Delivery, current_edition, new_edition, numbered_lines
-from filmlake.sources.files import Folder
+from filmlake.storage.files import Folder
 from tests.awkward_rows import CSV_FILES
 from tests.support import assert_same_rows, local_path, rows_of, write_files
 
@@ -30,7 +30,11 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, setting
     lines = [str(number) * (number % 4) for number in range(1, 3001)]
     (tmp_path / "plain.csv").write_text("\n".join(lines) + "\n")
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"a\r\nb"))
+    settings = spark.conf.getAll
     numbered = numbered_lines(spark, str(tmp_path))
+    assert numbered.sparkSession is spark and spark.conf.getAll == settings
+    # A cluster that changes size between the two passes would cut the files differently, as this does.
+    setting("spark.sql.files.maxPartitionBytes", "3000")
     read = [(row.file_name.rpartition("/")[2], row.line_no, row.line_text) for row in numbered.collect()]
     expected = [("plain.csv", number, line) for number, line in enumerate(lines, 1)]
     assert sorted(read) == [("packed.csv.gz", 1, "a"), ("packed.csv.gz", 2, "b"), *expected]
@@ -43,7 +47,7 @@ def test_main_ingest_accounts_for_every_line_and_can_be_rerun(spark, delivery, n
             ("name_basics", 1, 1, 1, 0),
             ("title_basics", 8, 2, 1, 2),
             ("title_crew", 0, 0, 0, 0),
-            ("title_principals", 3, 0, 2, 2),
+            ("title_principals", 3, 1, 1, 2),
             ("title_ratings", 5, 0, 0, 3),
         ]
     for dataset in MAIN_DATASETS:

@@ -6,7 +6,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from filmlake.network import collaboration
-from filmlake.operators.graph import connected_components
+from filmlake.operators.graph import search
+from filmlake.operators.graph.components import connected_components
+from filmlake.storage.scratch import materialize
 from tests.support import assert_same_rows, rows_of, write_inputs
 
 
@@ -81,6 +83,18 @@ def test_degrees_of_separation(spark, network, any_size):
     assert_same_rows(result, [(person, steps.get(person)) for person in titles])
 
 
+def test_a_very_long_chain_needs_no_level_per_step(spark):
+    links = materialize(spark.range(20_000).selectExpr("explode(array(id, id + 1)) AS member", "id AS group"), "chain")
+    steps = search.steps_from(links, links.where("member = 0"))
+    assert rows_of(steps) == [(member, member) for member in range(20_001)]
+
+
+def test_parts_too_large_for_one_task_stay_in_the_search_by_levels(spark, network, monkeypatch):
+    monkeypatch.setattr(search, "_LEVELS_PER_SPLIT", 2)
+    monkeypatch.setattr(search, "_MAX_LINKS_PER_PART", 9)
+    test_degrees_of_separation(spark, network, any_size=None)
+
+
 def test_influence(spark, network):
     folder, titles, people = network
     rank = dict.fromkeys(titles, 1.0)

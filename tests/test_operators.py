@@ -10,7 +10,7 @@ from filmlake.operators.lists import explode_list, union_tagged
 from filmlake.operators.matching import best_within_one_edit
 from filmlake.operators.merging import merge_rows, unseen_rows
 from filmlake.operators.ranking import latest_per_key, top_per_group
-from filmlake.sources.scratch import materialize
+from filmlake.storage.scratch import materialize
 from tests.support import rows_of
 
 
@@ -43,7 +43,8 @@ def test_top_per_group(spark, k):
 
 def test_latest_per_key_keeps_whole_rows(spark):
     rows = [("a", "old", 1, 9), ("a", None, 2, 1), ("a", "untimed", None, 10), ("b", "only", None, 0)]
-    latest = latest_per_key(spark.createDataFrame(rows, "key string, value string, at int, id int"), "key", ["at", "id"])
+    readings = spark.createDataFrame(rows, "key string, value string, at int, id int")
+    latest = latest_per_key(readings, "key", ["at", "id"])
     assert rows_of(latest) == [("a", None, 2, 1), ("b", "only", None, 0)]
 
 

@@ -3,7 +3,6 @@
 from dataclasses import replace
 
 import pytest
-from pyspark.errors import PySparkException
 
 from filmlake.plans import main, regional
 from filmlake.plans.catalogue import open_catalogue
@@ -41,11 +40,11 @@ def test_cast_size_counts_every_entry(spark, awkward, cast_below, people):
 
 
 def test_person_summary_needs_a_unique_name(spark, awkward, any_size):
-    name = "Bo Rén, Jr."
+    name = "Bo Re\u0301n, Jr."
     assert_same_rows(known_for.person_summary(spark, awkward, name=name), [("nm10", name, 2, 91, 6.8)])
     assert rows_of(known_for.person_summary(spark, awkward, name="Nobody")) == [(None,) * 5]
-    with pytest.raises(PySparkException, match="TOO_MANY_ROWS"):
-        known_for.person_summary(spark, awkward, name="Ada Vale").collect()
+    with pytest.raises(LookupError, match="several people"):
+        known_for.person_summary(spark, awkward, name="Ada Vale")
 
 
 def test_lookups_by_name_and_id(spark, awkward, any_size):
@@ -53,7 +52,8 @@ def test_lookups_by_name_and_id(spark, awkward, any_size):
     listed = known_for.filmographies(spark, awkward, name="Ada Vale").select("nconst", "tconst")
     assert rows_of(listed) == [("nm1", "tt1"), ("nm1", "tt1"), ("nm1", "tt2"), ("nm2", "tt2")]
     ids = ["nm1", "nm2", "nm12"]
-    assert [row.tconst for row in known_for.titles_of_people(spark, awkward, ids=ids).collect()] == ["tt6", "tt1", "tt2"]
+    titles = known_for.titles_of_people(spark, awkward, ids=ids)
+    assert [row.tconst for row in titles.collect()] == ["tt6", "tt1", "tt2"]
     assert_same_rows(known_for.rating_of_people(spark, awkward, ids=ids), [((8.0 + 8.0 + 6.0) / 3,)])
     assert rows_of(known_for.rating_of_people(spark, awkward, ids=[])) == [(None,)]
 
@@ -75,7 +75,7 @@ def test_fuzzy_links(spark, awkward):
         ("SALT-ROADS", 2002): ("tt1", 1, 1),
         ("Night Ferry", 1999): ("tt10", 0, 0),
         ("night ferri", 2000): ("tt10", 1, 1),
-        ("\U0002000cカ", 1): ("tt7", 1, 1),
+        ("\U0002000c\u30ab", 1): ("tt7", 1, 1),
     }
     assert links["?!", 1999] == links["Nihgt Ferry", 1999] == links["Night Ferry", 1997] == (None, None, None)
 
@@ -84,7 +84,7 @@ def test_name_agreement_classes(spark, awkward):
     agreement = {row[1:3]: row[3] for row in rows_of(comparison.director_name_agreement(spark, awkward))}
     assert agreement["Ada Vale", "Ada Vale"] == "exact"
     assert agreement["Vale Ada", "Ada Vale"] == "normalized"
-    assert agreement["B. Jr", "Bo Rén, Jr."] == "initials"
+    assert agreement["B. Jr", "Bo Re\u0301n, Jr."] == "initials"
     assert agreement["B. Jr", "Ada Vale"] == "different"
 
 
@@ -97,7 +97,7 @@ def test_performers_are_found_by_all_their_words(spark, awkward):
     assert rows_of(regional_reports.regional_performer_films(spark, awkward)) == [
         (" ", "actor", 160, 0, None, None),
         ("Mina Rao", "actress", None, 1, 2002, 2002),
-        ("RAVI KESH ", "actor", None, 2, 2001, 2001),
+        ("RAVI\u00a0KESH ", "actor", None, 2, 2001, 2001),
         ("Ravi Kesh", "actor", 181, 2, 2001, 2001),
         ("Ravi Kesh", "actress", None, 2, 2001, 2001),
     ]
@@ -108,8 +108,9 @@ def test_literal_unpacking_repairs_nothing(spark, awkward):
     assert rows_of(main.directs(literal)) == [("nm11", "tt8")]
     assert rows_of(crew.prolific_creators(spark, literal, above=0).select("nconst")) == [("nm1",), ("nm11",), ("nm12",)]
     assert {("nm1", " tt1"), ("nm3", "\\N"), ("nm7", "")} < set(rows_of(main.known_for(literal)))
-    assert {("\\N", "Smit"), ("\\N", "\\N"), ("", "")} < set(rows_of(main.roles(literal).select("job", "character_name")))
-    assert ("Salt Road", " B. Jr") in rows_of(regional.regional_directors(literal))
+    roles = rows_of(main.roles(literal).select("job", "character_name"))
+    assert {("\\N", "Smit"), ("\\N", "\\N"), ("", "")} < set(roles)
+    assert ("Salt Road", "\u00a0B. Jr") in rows_of(regional.regional_directors(literal))
     assert ("Salt Road", "") in rows_of(regional.regional_cast(literal))
 
 

@@ -7,9 +7,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from filmlake.jobs.parallel import run_together
-from filmlake.sources.files import Folder, OwnFolder
-from filmlake.sources.namespace import Namespace, open_namespace
-from filmlake.sources.scratch import Scratch, shared_folder
+from filmlake.storage.files import Folder, OwnFolder
+from filmlake.storage.namespace import Namespace, open_namespace
+from filmlake.storage.scratch import Scratch, shared_folder
 from tests.support import local_path, rows_of
 
 
@@ -38,7 +38,7 @@ def test_a_table_can_be_rebuilt_from_itself_and_its_views_follow(spark, namespac
 
 def test_a_failed_write_is_never_seen_even_without_a_metastore(spark, namespace):
     namespace.replace("numbers", spark.range(2), labels={"attempt": 1})
-    failing = spark.range(100, numPartitions=4).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("stop")))
+    failing = spark.range(100, numPartitions=4).selectExpr("if(id < 99, id, raise_error('stop'))")
     with pytest.raises(PySparkException, match="stop"):
         namespace.replace("numbers", failing.toDF("id"), labels={"attempt": 2})
     assert rows_of(namespace.read("numbers")) == [(0,), (1,)]

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from filmlake.jobs.modeling_sql import MODEL_ROLES
 from filmlake.sources.datasets import RATING_FEED, TITLE_PRINCIPALS
-from filmlake.sources.namespace import Namespace
+from filmlake.storage.namespace import Namespace
 from filmlake.streaming import ratings, roles
 from filmlake.streaming.arrivals import Arrivals
 from filmlake.streaming.sinks import LatestRows
@@ -37,7 +37,7 @@ class StopsAfterEachWrite(Namespace):
         return result
 
 
-@pytest.fixture(params=["one_run", "reversed_with_stops"])
+@pytest.fixture(params=["one_run", "one_run_as_if_large", "reversed_with_stops"])
 def deliver(request, spark, namespace, tmp_path):
     """A function that streams rows through a job in three files and returns the target."""
 
@@ -50,7 +50,6 @@ def deliver(request, spark, namespace, tmp_path):
         return namespace
 
     def reversed_with_stops(dataset, rows, follow):
-        request.getfixturevalue("as_if_large")
         target = StopsAfterEachWrite(spark, namespace.name, namespace.folder.path)
         for part in (2, 1, 0):
             write_rows(tmp_path / f"{part}.parquet", dataset, rows[part::3])
@@ -64,7 +63,9 @@ def deliver(request, spark, namespace, tmp_path):
         assert len(target.stopped_at) == 2
         return Namespace(spark, f"{namespace.name}_reopened", namespace.folder.path)
 
-    return in_one_run if request.param == "one_run" else reversed_with_stops
+    if request.param != "one_run":
+        request.getfixturevalue("as_if_large")
+    return reversed_with_stops if request.param == "reversed_with_stops" else in_one_run
 
 
 def test_roles(awkward, deliver):
@@ -88,7 +89,8 @@ def test_latest_ratings(deliver):
 
 
 def test_daily_activity(deliver):
-    days = deliver(RATING_FEED, awkward_rows.RATING_FEED * 2, ratings.follow_daily_activity).read(ratings.DAILY_ACTIVITY)
+    target = deliver(RATING_FEED, awkward_rows.RATING_FEED * 2, ratings.follow_daily_activity)
+    days = target.read(ratings.DAILY_ACTIVITY)
     assert_same_rows(
         days.select("snapshot_date", "n_readings", "n_withdrawn", "n_late", "average_rating"),
         [
