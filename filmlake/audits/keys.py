@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.functions.text import MISSING_MARK
-from filmlake.operators.integrity import check_dependency, check_key, missing_keys, repeated_keys, total
+from filmlake.operators.integrity import check_dependency, check_key, count_by, missing_keys, repeated_keys, total
+from filmlake.operators.joins import distinct_near
 from filmlake.operators.lists import explode_list, union_all, union_tagged
 from filmlake.plans import main, regional
 from filmlake.plans.catalogue import Source, open_catalogue
@@ -69,7 +70,7 @@ def find_orphans(spark: SparkSession, source: Source) -> DataFrame:
     """Every title or person that staged rows name but the parent table lacks, with the distinct rows affected."""
     staged = open_catalogue(spark, source).staged
     titles, people, crew = staged(TITLE_BASICS), staged(NAME_BASICS), staged(TITLE_CREW)
-    credits = staged(TITLE_PRINCIPALS).select("tconst", "ordering", "nconst").distinct()
+    credits = _distinct_credits(staged(TITLE_PRINCIPALS))
 
     def entries(rows: DataFrame, owner: str, column: str, key: str) -> DataFrame:
         return explode_list(rows.select(owner, column).distinct(), column, key, missing=[MISSING_MARK], once=True)
@@ -95,7 +96,7 @@ def credit_coverage(spark: SparkSession, source: Source) -> DataFrame:
     staged = open_catalogue(spark, source).staged
     inputs = {"in_titles": TITLE_BASICS, "in_crew": TITLE_CREW, "in_ratings": TITLE_RATINGS}
     listed = union_tagged({flag: staged(dataset).select("tconst") for flag, dataset in inputs.items()}, "input")
-    people = staged(TITLE_PRINCIPALS).groupBy("tconst", "nconst").agg(F.count_distinct("ordering").alias("n_credits"))
+    people = count_by(_distinct_credits(staged(TITLE_PRINCIPALS)), ["tconst", "nconst"], "n_credits")
     return (
         listed.unionByName(people.drop("nconst"), allowMissingColumns=True)
         .groupBy("tconst")
@@ -119,3 +120,7 @@ def check_dependencies(spark: SparkSession, source: Source) -> DataFrame:
         )
         for dataset, determinant, dependent in DEPENDENCIES
     )
+
+
+def _distinct_credits(credits: DataFrame) -> DataFrame:
+    return distinct_near(credits.select("tconst", "ordering", "nconst"), "tconst")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from filmlake.jobs.ingest import load_dataset
 from filmlake.jobs.parallel import run_together
-from filmlake.operators.joins import lookup, measured
+from filmlake.operators.joins import lookup_distinct, measured
 from filmlake.operators.lists import union_tagged
 from filmlake.operators.merging import merge_rows
 from filmlake.operators.ranking import latest_per_key
@@ -67,7 +67,7 @@ def upsert_ratings(
         withdrawn = F.col("average_rating").isNull() & (F.col("outcome") != "kept")
 
         unknown = measured(latest.where(F.col("known").isNull()).select("tconst"), scratch)
-        strays = lookup(feed.timed(readings).distinct(), unknown, "tconst", "left_semi", keys_like=readings)
+        strays = lookup_distinct(feed.timed(readings), unknown, "tconst", "left_semi")
         set_aside = union_tagged({"no_time": feed.untimed(readings).distinct(), "unknown_title": strays}, "reason")
         run_together(
             spark,

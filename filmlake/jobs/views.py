@@ -55,11 +55,24 @@ GROUP BY release_year
 ORDER BY release_year
 """
 
+# Equal rows are joined as counts and only then repeated, in chunks that are spread over the tasks,
+# so a title that fills much of either catalogue overloads none of them.
 SHARED_FILM_GENRES = """
-SELECT f.title, g.genre AS regional_genre, t.genre AS main_genre
-FROM {regional_titles} f
-JOIN {titles} t ON t.primary_title = f.title AND t.start_year = f.release_year
-JOIN {regional_genres} g ON g.title = f.title
+WITH films AS (
+    SELECT title, release_year, count(*) AS n_films FROM {regional_titles} GROUP BY ALL
+), main_genres AS (
+    SELECT primary_title AS title, start_year AS release_year, genre AS main_genre, count(*) AS n_titles
+    FROM {titles} GROUP BY ALL
+), listed_genres AS (
+    SELECT title, genre AS regional_genre, count(*) AS n_lists FROM {regional_genres} GROUP BY ALL
+), chunks AS (
+    SELECT /*+ REPARTITION(title, regional_genre, main_genre, first_copy) */
+           title, regional_genre, main_genre, n_films * n_titles * n_lists AS n_copies,
+           explode(sequence(1L, n_films * n_titles * n_lists, 10000L)) AS first_copy
+    FROM films JOIN main_genres USING (title, release_year) JOIN listed_genres USING (title)
+)
+SELECT title, regional_genre, main_genre
+FROM chunks LATERAL VIEW explode(sequence(first_copy, least(first_copy + 9999, n_copies))) AS copy_no
 """
 
 GROSS_VS_RATING = """

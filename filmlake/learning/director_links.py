@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from filmlake.functions.text import MISSING_MARK, name_words, plain_form
 from filmlake.operators.integrity import count_by
-from filmlake.operators.joins import by_size, lookup
+from filmlake.operators.joins import by_size, keep_known, lookup, measured
 from filmlake.operators.matching import best_within_one_edit
 from filmlake.plans import selections, shared
 from filmlake.plans.catalogue import Catalogue, Source, open_catalogue
@@ -82,16 +82,16 @@ def _keyed(rows: DataFrame, name: str, *, regional: bool) -> DataFrame:
 
 def _gather(catalogue: Catalogue, scratch: Scratch) -> tuple[DataFrame, DataFrame, DataFrame]:
     mentions = shared.film_directors(catalogue).where(F.col(NAME) != UNKNOWN)
-    names = mentions.select(NAME).distinct()
-    return names, scratch.save(_meetings(catalogue, mentions)), _candidates(catalogue, names, scratch)
+    names = measured(mentions.select(NAME).distinct(), scratch)
+    return names, _meetings(catalogue, mentions, scratch), _candidates(catalogue, names, scratch)
 
 
-def _meetings(catalogue: Catalogue, mentions: DataFrame) -> DataFrame:
+def _meetings(catalogue: Catalogue, mentions: DataFrame, scratch: Scratch) -> DataFrame:
     """Each regional name and main director that meet on a shared film: on how many, and of how many."""
     directors = shared.main_directors(catalogue).drop("tconst").withColumnRenamed("main_director", "primary_name")
-    pairs = shared.match_films(catalogue, mentions, directors.distinct())
+    pairs = scratch.save(shared.match_films(catalogue, mentions, directors.distinct()))
     films_of_name = count_by(pairs.select(NAME, *FILM).distinct(), NAME, "of_films")
-    return lookup(count_by(pairs, [NAME, "nconst", "primary_name"], "n_films"), films_of_name, NAME, keys_like=mentions)
+    return lookup(count_by(pairs, [NAME, "nconst", "primary_name"], "n_films"), films_of_name, NAME, keys_like=pairs)
 
 
 def _candidates(catalogue: Catalogue, names: DataFrame, scratch: Scratch) -> DataFrame:
@@ -105,12 +105,12 @@ def _candidates(catalogue: Catalogue, names: DataFrame, scratch: Scratch) -> Dat
     people = scratch.save(named.select("primary_name", busiest_first.alias("person")))
 
     key = ["strictness", "convention", "key"]
-    blocks = _keyed(people, "primary_name", regional=False).groupBy(*key)
+    wanted = _keyed(names, NAME, regional=True)
+    blocks = keep_known(_keyed(people, "primary_name", regional=False), wanted, key).groupBy(*key)
     fitting = blocks.agg(F.min("person").alias("person"), (F.count("*") == 1).alias("unique"))
     strictest = F.min(F.struct("strictness", "convention", "unique")).alias("fit")
     by_key = scratch.save(
-        _keyed(names, NAME, regional=True)
-        .join(fitting, key)
+        wanted.join(fitting, key)
         .groupBy(NAME, "person")
         .agg(strictest)
         .select(NAME, "person", "fit.convention", "fit.unique")

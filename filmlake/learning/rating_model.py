@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from filmlake.functions.dates import decade_label
 from filmlake.functions.text import distinct_entries
-from filmlake.operators.joins import lookup
+from filmlake.operators.joins import lookup, lookup_distinct
 from filmlake.plans import selections
 from filmlake.plans.catalogue import Catalogue, Source, open_catalogue
 from filmlake.sources.datasets import TITLE_PRINCIPALS
@@ -110,7 +110,7 @@ def _people_scores(catalogue: Catalogue, titles: DataFrame, scratch: Scratch) ->
     """Per title, how far the *other* training titles of its people lie above what was expected of them."""
     staged = catalogue.staged(TITLE_PRINCIPALS).select("tconst", "nconst")
     errors = titles.select("tconst", (F.col("label") - F.col("expected")).alias("error"))
-    credits = scratch.save(lookup(staged.distinct(), errors, "tconst", keys_like=staged))
+    credits = scratch.save(lookup_distinct(staged, errors, "tconst"))
     people = credits.groupBy("nconst").agg(F.sum("error").alias("total"), F.count("error").alias("n_titles"))
     own = F.col("error")
     elsewhere = F.col("total") - F.coalesce(own, F.lit(0.0))

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmlake.operators.joins import distinct_near
+
 _PREFIXES = {"nconst": "nm", "tconst": "tt"}
 
 
@@ -26,7 +28,7 @@ class CreditNetwork:
         person, title = (F.col(name).rlike(rf"\A{prefix}[0-9]{{1,18}}\z") for name, prefix in _PREFIXES.items())
         packed = credits.where(~(person & title)).count() == 0
         ids = (F.overlay(name, F.lit("1"), 1, 2).cast("bigint") if packed else name for name in _PREFIXES)
-        return cls(credits.select(*ids).toDF("member", "group").distinct(), packed)
+        return cls(distinct_near(credits.select(*ids).toDF("member", "group"), "group"), packed)
 
     @property
     def nconst(self) -> Column:

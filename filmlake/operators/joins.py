@@ -2,6 +2,7 @@
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle. Most
 joins here follow a deduplication and do not qualify, so these operators salt hot keys themselves.
+To find them, they read a sample of any large input as soon as they are called.
 
 Key columns have the same names on both sides, and null keys match nothing.
 """
@@ -16,6 +17,7 @@ from filmlake.storage.scratch import Scratch
 
 Key = str | Sequence[str]
 
+_LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
 _SLICE = "_slice"
 _OTHER_SLICE = "_other_slice"
 
@@ -43,48 +45,66 @@ def by_size(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table.hint("merge")
 
 
+def prefiltered(table: DataFrame, wanted: DataFrame, on: Key) -> DataFrame:
+    """A large table cut down, before any shuffle, to the keys of ``wanted`` if that is small; else all of it."""
+    if is_small(table) or not is_small(wanted):
+        return table
+    key = key_columns(on)
+    return table.join(F.broadcast(wanted.select(*key).distinct()), key, "left_semi")
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Key, how: str = "inner", *, keys_like: DataFrame | None = None
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has one row, or a few, per key.
 
     A table within the broadcast threshold is broadcast. If instead the rows are that small, their
-    keys filter the table before it is shuffled. Otherwise a sample of ``rows`` is read at once to
-    find hot keys; ``keys_like`` offers a cheaper DataFrame to sample, such as the raw input that
-    ``rows`` are derived from.
+    keys filter the table before it is shuffled. Otherwise hot keys are salted; ``keys_like`` offers
+    a cheaper DataFrame to sample for them, such as the raw input that ``rows`` are derived from.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a lookup cannot be a {how} join")
-    key = key_columns(on)
+    key = _lookup_key(on, how)
     if is_small(table):
-        if how == "inner" and not is_small(rows):
-            # Unlike an inner join, a semi join is moved below a deduplication of the rows.
-            rows = rows.join(F.broadcast(table), key, "left_semi")
         return rows.join(F.broadcast(table), key, how)
     if is_small(rows):
-        wanted = F.broadcast(rows.select(*key).distinct())
-        return rows.join(table.join(wanted, key, "left_semi"), key, how)
-    hot = _hot_keys(rows, key, keys_like)
-    if not hot:
-        return rows.join(table, key, how)
-    sliced = rows.withColumn(_SLICE, hot.own_slice(rows))
-    return sliced.join(table.withColumn(_SLICE, hot.every_slice()), [*key, _SLICE], how).drop(_SLICE)
+        return rows.join(prefiltered(table, rows, key), key, how)
+    hot = HotKeys.find(rows if keys_like is None else keys_like, key)
+    rows, table, slices = _salted(rows, table, hot, _SLICE)
+    return rows.join(table, [*key, *slices], how).drop(*slices)
 
 
-def keep_known(
-    rows: DataFrame, parent: DataFrame, on: Key, *, keys_like: DataFrame | None = None
-) -> DataFrame:
+def lookup_distinct(rows: DataFrame, table: DataFrame, on: Key, how: str = "inner") -> DataFrame:
+    """The :func:`lookup` of the distinct ``rows``, in one shuffle where that can be done.
+
+    The join already brings copies together, so they are collapsed after it. Only a row that is hot
+    by its copies alone makes it necessary to collapse them first.
+    """
+    key = _lookup_key(on, how)
+    if is_small(rows):
+        return lookup(rows.distinct(), table, key, how)
+    if is_small(table):
+        return lookup(rows, table, key, how).distinct()
+    hot = HotKeys.find(rows, key)
+    if hot and HotKeys.find(rows, rows.columns):
+        return lookup(rows.distinct(), table, key, how, keys_like=rows)
+    rows, table, slices = _salted(rows, table, hot, _SLICE, spread_copies=False)
+    return rows.join(table, [*key, *slices], how).distinct().drop(*slices)
+
+
+def distinct_near(rows: DataFrame, on: Key) -> DataFrame:
+    """The distinct rows, left partitioned by a key for the steps that follow, unless some value of it is hot."""
+    key = key_columns(on)
+    return (rows if is_small(rows) or HotKeys.find(rows, key) else rows.repartition(*key)).distinct()
+
+
+def keep_known(rows: DataFrame, parent: DataFrame, on: Key, *, keys_like: DataFrame | None = None) -> DataFrame:
     """The rows whose key occurs in ``parent``. Repeats in the parent never multiply them."""
     keys = parent.select(*key_columns(on)).distinct()
     return lookup(rows, keys, on, "left_semi", keys_like=keys_like).select(*rows.columns)
 
 
-def keep_unknown(
-    rows: DataFrame, parent: DataFrame, on: Key, *, keys_like: DataFrame | None = None
-) -> DataFrame:
+def keep_unknown(rows: DataFrame, parent: DataFrame, on: Key) -> DataFrame:
     """The rows whose key is missing from ``parent``. Unlike with ``NOT IN``, a null there hides none."""
-    keys = parent.select(*key_columns(on)).distinct()
-    return lookup(rows, keys, on, "left_anti", keys_like=keys_like).select(*rows.columns)
+    return lookup(rows, parent.select(*key_columns(on)).distinct(), on, "left_anti").select(*rows.columns)
 
 
 def pair_up(
@@ -106,18 +126,24 @@ def pair_up(
         # Even small sides can have more matches than the one task that Spark would give them should make.
         n_tasks = min(shuffle_partitions(left), left.sparkSession.sparkContext.defaultParallelism)
         return left.repartition(n_tasks, *left.columns).join(F.broadcast(right), key)
-    hot_left, hot_right = _hot_keys(left, key, left_like), _hot_keys(right, key, right_like)
-    slices = []
-    if hot_left:
-        left = left.withColumn(_SLICE, hot_left.own_slice(left))
-        right = right.withColumn(_SLICE, hot_left.every_slice())
-        slices.append(_SLICE)
-    if hot_right:
-        right = right.withColumn(_OTHER_SLICE, hot_right.own_slice(right))
-        left = left.withColumn(_OTHER_SLICE, hot_right.every_slice())
-        slices.append(_OTHER_SLICE)
-    return left.join(right, [*key, *slices]).drop(*slices)
-
-
-def _hot_keys(rows: DataFrame, key: list[str], like: DataFrame | None) -> HotKeys:
-    return HotKeys.find(rows if like is None else like, key)
+    hot_left = HotKeys.find(left if left_like is None else left_like, key)
+    hot_right = HotKeys.find(right if right_like is None else right_like, key)
+    left, right, slices = _salted(left, right, hot_left.shared_with(hot_right), _SLICE)
+    right, left, other_slices = _salted(right, left, hot_right.shared_with(hot_left), _OTHER_SLICE)
+    return left.join(right, [*key, *slices, *other_slices]).drop(*slices, *other_slices)
+
+
+def _lookup_key(on: Key, how: str) -> list[str]:
+    if how not in _LOOKUP_JOINS:
+        raise ValueError(f"a lookup cannot be a {how} join")
+    return key_columns(on)
+
+
+def _salted(
+    spread: DataFrame, repeated: DataFrame, hot: HotKeys, column: str, *, spread_copies: bool = True
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a join with a slice column for the hot keys, if there are any, and the added key columns."""
+    if not hot:
+        return spread, repeated, []
+    own_slice = hot.own_slice(spread, spread_copies=spread_copies)
+    return spread.withColumn(column, own_slice), repeated.withColumn(column, hot.every_slice()), [column]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.joins import Key, key_columns
+from filmlake.operators.joins import Key, key_columns, prefiltered
 from filmlake.operators.skew import is_small
 
 
@@ -34,9 +34,7 @@ def unseen_rows(arrived: DataFrame, stored: DataFrame, key: Key) -> DataFrame:
     leading = key[0]
     if not is_small(stored):
         low, high = arrived.agg(F.min(leading), F.max(leading)).first()
-        stored = stored.where(F.col(leading).between(low, high))
-        if is_small(arrived):
-            stored = stored.join(F.broadcast(arrived.select(leading).distinct()), leading, "left_semi")
+        stored = prefiltered(stored.where(F.col(leading).between(low, high)), arrived, leading)
     seen = stored.select(*key, F.lit(True).alias("_seen"))
     values = [F.max(name).alias(name) for name in [*arrived.columns, "_seen"] if name not in key]
     merged = arrived.unionByName(seen, allowMissingColumns=True).groupBy(*key).agg(*values)

@@ -1,8 +1,9 @@
 """Deciding how to join: is one side small, and which keys are too frequent for a single task?"""
 
+import math
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 _SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 10
 _MAX_HOT_KEYS = 1000
+_MIN_SLICES = 128
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -49,6 +51,7 @@ class HotKeys:
     key: tuple[str, ...]
     hashes: tuple[int, ...]
     n_slices: int
+    in_both: tuple[int, ...] = ()
 
     @classmethod
     def find(cls, rows: DataFrame, key: Sequence[str]) -> "HotKeys":
@@ -59,19 +62,28 @@ class HotKeys:
         frequent = dict(counts.collect())
         bar = max(frequent.pop(None, 0) / (2 * n_partitions), _MIN_SAMPLED_ROWS)
         hashes = sorted(key_hash for key_hash, count in frequent.items() if count >= bar)
-        return cls(tuple(key), tuple(hashes), max(n_partitions, 32))
+        return cls(tuple(key), tuple(hashes), max(n_partitions, _MIN_SLICES))
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
 
-    def own_slice(self, rows: DataFrame) -> Column:
-        """The slice of a row. It follows from the row's values and partition, so a retried task repeats it."""
-        spread = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(self.n_slices))
-        return F.when(self._is_hot(), spread).otherwise(0).cast("int")
+    def shared_with(self, other: "HotKeys") -> "HotKeys":
+        """For a join whose other side is salted too. Slices multiply there, so keys hot in both get fewer."""
+        return replace(self, in_both=tuple(sorted(set(self.hashes) & set(other.hashes))))
+
+    def own_slice(self, rows: DataFrame, *, spread_copies: bool = False) -> Column:
+        """The slice of a row. It follows from the row's values, so a retried task repeats it.
+
+        With ``spread_copies`` it also follows from the row's partition, which parts equal rows.
+        """
+        origin = [F.spark_partition_id()] if spread_copies else []
+        return F.pmod(F.xxhash64(*origin, *rows.columns), self._slices_of_key()).cast("int")
 
     def every_slice(self) -> Column:
         """A generator of one row for each slice that the row's key is spread over."""
-        return F.explode(F.sequence(F.lit(0), F.when(self._is_hot(), self.n_slices - 1).otherwise(0)))
+        return F.explode(F.sequence(F.lit(0), self._slices_of_key() - 1))
 
-    def _is_hot(self) -> Column:
-        return F.xxhash64(*self.key).isin(list(self.hashes))
+    def _slices_of_key(self) -> Column:
+        key_hash = F.xxhash64(*self.key)
+        grid_side = F.when(key_hash.isin(list(self.in_both)), math.isqrt(self.n_slices) + 1)
+        return grid_side.when(key_hash.isin(list(self.hashes)), self.n_slices).otherwise(1)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from filmlake.functions.numbers import parse_integer
 from filmlake.functions.text import MISSING_MARK, first_entry, first_json_string, null_if_in, trimmed, without_ends
-from filmlake.operators.joins import by_size, keep_known
+from filmlake.operators.joins import by_size, keep_known, lookup_distinct
 from filmlake.operators.lists import explode_list
 from filmlake.plans.catalogue import Catalogue, table
 from filmlake.sources.datasets import NAME_BASICS, TITLE_BASICS, TITLE_CREW, TITLE_PRINCIPALS, TITLE_RATINGS
@@ -81,7 +81,7 @@ def writer_lists(catalogue: Catalogue) -> DataFrame:
 def roles_packed(catalogue: Catalogue) -> DataFrame:
     """The distinct roles of known people, with characters still in JSON. Titles are not checked."""
     staged = catalogue.staged(TITLE_PRINCIPALS).select(*roles_packed.columns)
-    return keep_known(staged.distinct(), people(catalogue), "nconst", keys_like=staged)
+    return lookup_distinct(staged, people(catalogue).select("nconst").distinct(), "nconst", "left_semi")
 
 
 @table(

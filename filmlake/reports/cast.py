@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlake.operators.joins import keep_known, keep_unknown, lookup, measured, pair_up
+from filmlake.operators.joins import keep_known, keep_unknown, lookup, lookup_distinct, measured, pair_up
 from filmlake.plans import selections
 from filmlake.plans.catalogue import Catalogue, Source, open_catalogue
 from filmlake.sources.datasets import TITLE_PRINCIPALS
@@ -66,7 +66,7 @@ def acclaimed_actors(
     rating = F.col("average_rating")
     best_first = F.struct(-rating, -F.col("num_votes"), "tconst")
     careers = (
-        lookup(credits.distinct(), movies.select("tconst", rating, "num_votes"), "tconst", keys_like=credits)
+        lookup_distinct(credits, movies.select("tconst", rating, "num_votes"), "tconst")
         .groupBy("nconst")
         .agg(
             F.count("*").alias("n_movies"),
@@ -84,9 +84,9 @@ def actor_creator_pairs(spark: SparkSession, source: Source) -> DataFrame:
     The pairs are the result, so both sides are deduplicated and checked before they are paired.
     """
     catalogue = open_catalogue(spark, source)
-    people = selections.people(catalogue)
+    people = selections.people(catalogue).select("nconst")
     credits = selections.acting_credits(catalogue).select("tconst", "nconst")
-    actors = keep_known(credits.distinct(), people, "nconst", keys_like=credits)
+    actors = lookup_distinct(credits, people, "nconst", "left_semi")
 
     titles = selections.titles(catalogue).join(selections.ratings(catalogue), "tconst", "left")
     roles = ("director", "writer")
@@ -110,5 +110,4 @@ def actor_creator_pairs(spark: SparkSession, source: Source) -> DataFrame:
 
 def _credits_on(catalogue: Catalogue, titles: DataFrame) -> DataFrame:
     """Each of the titles once for every distinct ``nconst`` credited on it."""
-    credits = catalogue.staged(TITLE_PRINCIPALS).select("tconst", "nconst")
-    return lookup(credits.distinct(), titles, "tconst", keys_like=credits)
+    return lookup_distinct(catalogue.staged(TITLE_PRINCIPALS).select("tconst", "nconst"), titles, "tconst")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.functions.text import plain_form
-from filmlake.operators.joins import lookup
+from filmlake.operators.joins import lookup_distinct
 from filmlake.operators.matching import best_within_one_edit, compact
 from filmlake.plans.catalogue import Source, open_catalogue
 from filmlake.plans.shared import FILM
@@ -44,7 +44,7 @@ def match_catalogues_fuzzy(spark: SparkSession, source: Source) -> DataFrame:
 
     matches = unedited.dropna(subset="tconst").drop("form").withColumn("n_edits", F.lit(0))
     matches = matches.unionByName(edited.withColumn("n_edits", F.lit(1)))
-    linked = lookup(films.drop("form").distinct(), matches, film_key, "left", keys_like=films)
+    linked = lookup_distinct(films.drop("form"), matches, film_key, "left")
     return linked.select(*FILM, "tconst", F.col("n_edits").cast("bigint"), "year_gap")
 
 

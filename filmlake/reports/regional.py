@@ -47,9 +47,8 @@ def regional_performer_films(spark: SparkSession, source: Source) -> DataFrame:
     names = performers.select("performer_name", spaced_words(F.col("performer_name")).alias("words"))
     anchored = names.distinct().withColumn("word", F.try_element_at("words", F.lit(-1)))
 
-    casts = catalogue.staged(REGIONAL_FILMS).select(
-        "title", "release_year", distinct_entries(F.lower("cast_names")).alias("fragments")
-    )
+    films = catalogue.staged(REGIONAL_FILMS).select("title", "release_year", "cast_names").distinct()
+    casts = films.select("title", "release_year", distinct_entries(F.lower("cast_names")).alias("fragments"))
     careers = (
         lookup(casts.withColumn("word", F.explode("fragments")), anchored, "word")
         .where(F.size(F.array_except("words", "fragments")) == 0)

@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from filmlake.jobs.parallel import run_together
-from filmlake.operators.joins import keep_known, measured
+from filmlake.operators.joins import measured, prefiltered
 from filmlake.operators.merging import unseen_rows
 from filmlake.operators.ranking import latest_per_key
-from filmlake.operators.skew import is_small
 from filmlake.plans import feed, selections
 from filmlake.plans.catalogue import Catalogue, Source, open_catalogue
 from filmlake.sources.datasets import RATING_FEED
@@ -127,8 +126,7 @@ def _before_any_reading(catalogue: Catalogue) -> DataFrame:
 
 def _revisions(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The readings of a batch that supersede a stored row, each with its ``genre`` and ``old_rating``."""
-    touched = keep_known(stored, batch, "tconst") if is_small(batch) else stored
-    old = latest_per_key(touched, "tconst", feed.RECENCY).select(
+    old = latest_per_key(prefiltered(stored, batch, "tconst"), "tconst", feed.RECENCY).select(
         "tconst", "genre", F.col("average_rating").alias("old_rating"), F.struct(*feed.RECENCY).alias("old_recency")
     )
     return feed.latest_readings(batch).join(old, "tconst").where(F.struct(*feed.RECENCY) > F.col("old_recency"))

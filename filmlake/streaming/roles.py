@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from filmlake.jobs.parallel import run_together
-from filmlake.operators.joins import lookup, measured
+from filmlake.operators.joins import lookup_distinct, measured
 from filmlake.plans import main, selections
 from filmlake.plans.catalogue import Source, open_catalogue
 from filmlake.sources.datasets import TITLE_PRINCIPALS
@@ -34,7 +34,7 @@ def follow_roles(credits: Arrivals, source: Source, target: Namespace) -> Stream
     def on_batch(batch: DataFrame, _: int) -> None:
         people = selections.people(catalogue).select("nconst", F.lit(True).alias("known"))
         with Scratch(spark, "credit_batch") as scratch:
-            checked = measured(lookup(batch, people, "nconst", "left"), scratch)
+            checked = measured(lookup_distinct(batch, people, "nconst", "left"), scratch)
             known, unknown = checked.where("known").select(*role), checked.where(F.col("known").isNull())
             run_together(
                 spark,

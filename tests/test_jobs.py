@@ -153,3 +153,10 @@ def test_cross_views_hold_the_rows_of_their_reports(spark, request, tables):
     assert_same_rows(reporting.read("v_shared_films_by_year"), comparison.shared_films_by_year(spark, folder))
     assert_same_rows(reporting.read("v_shared_film_genres"), comparison.compare_genres(spark, folder))
     assert_same_rows(reporting.read("v_gross_vs_rating"), comparison.gross_vs_rating(spark, folder))
+
+
+def test_the_genre_view_repeats_a_hot_match_exactly(spark, tmp_path, namespace):
+    films = [{"title": "Hot", "release_year": 2000, "genre": "drama", "gross_crores": n} for n in range(150)]
+    titles = [{"tconst": f"tt{n}", "primary_title": "Hot", "start_year": 2000} for n in range(141)]
+    folder = write_inputs(tmp_path, regional_films=films, title_basics=titles)
+    assert ("v_shared_film_genres", 150 * 141, 1) in rows_of(publishing.publish_cross_reports(spark, folder, namespace))

@@ -1,9 +1,11 @@
 """The skew-safe joins give the rows of plain joins, and no task gets a whole hot key."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from filmlake.operators.joins import keep_known, keep_unknown, lookup, measured, pair_up
+from filmlake.operators.joins import distinct_near, keep_known, keep_unknown, lookup, lookup_distinct, measured, pair_up
 from filmlake.operators.skew import HotKeys, input_bytes, is_small
 from tests.support import assert_same_rows, plan_of, rows_of
 
@@ -70,6 +72,29 @@ def test_lookup_spreads_identical_rows(spark, names, unmerged):
     assert largest_share(lookup(copies, names, "key")) < 0.35
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+def test_lookup_distinct_collapses_copies_from_any_partition(facts, names, any_size, how):
+    assert_same_rows(lookup_distinct(facts.union(facts), names, "key", how), facts.join(names, "key", how))
+
+
+def test_lookup_distinct_shuffles_each_side_once_and_evenly(facts, names, unmerged):
+    joined = lookup_distinct(facts, names, "key", "left")
+    assert plan_of(joined).count("hashpartitioning") == 2
+    assert largest_share(joined) < 0.2
+
+
+def test_a_mass_of_copies_is_collapsed_before_it_is_shuffled(facts, names, unmerged):
+    copied = facts.withColumn("id", F.when(F.col("key") == 0, 0).otherwise(F.col("id")))
+    for result in (lookup_distinct(copied, names, "key"), distinct_near(copied, "key").join(names, "key")):
+        assert re.search(r"hashpartitioning\((\w+)", plan_of(result)).group(1) == "id"
+        assert_same_rows(result, copied.distinct().join(names, "key"))
+
+
+def test_distinct_near_spares_the_next_shuffle(facts, unmerged):
+    counts = distinct_near(facts.where("key > 0"), "key").groupBy("key").count()
+    assert plan_of(counts).count("hashpartitioning") == 1
+
+
 def test_pair_up_spreads_a_key_that_is_hot_on_both_sides(spark, any_size, setting):
     setting("spark.sql.adaptive.enabled", "false")
     left = spark.range(4000).selectExpr("id AS a", "if(id % 4 = 0, id, -1) AS key")
