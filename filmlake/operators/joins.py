@@ -37,12 +37,14 @@ def measured(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:
 
 
 def by_size(table: DataFrame) -> DataFrame:
-    """Settle how a table filters aggregated rows: broadcast if it is small, else shuffled.
+    """Settle by its size how a table of unique keys is joined: broadcast, hashed per partition, or sorted.
 
-    Left to its estimates, Spark may move a semi or anti join below the aggregation, expecting to
+    Left to its estimates, Spark may move a semi or anti join below an aggregation, expecting to
     broadcast, and at run time fall back to shuffling the raw rows with all their skew.
     """
-    return F.broadcast(table) if is_small(table) else table.hint("merge")
+    if is_small(table):
+        return F.broadcast(table)
+    return table.hint("shuffle_hash" if is_small(table, n_parts=shuffle_partitions(table)) else "merge")
 
 
 def prefiltered(table: DataFrame, wanted: DataFrame, on: Key) -> DataFrame:
@@ -69,7 +71,7 @@ def lookup(
         return rows.join(prefiltered(table, rows, key), key, how)
     hot = HotKeys.find(rows if keys_like is None else keys_like, key)
     rows, table, slices = _salted(rows, table, hot, _SLICE)
-    return rows.join(table, [*key, *slices], how).drop(*slices)
+    return rows.join(by_size(table), [*key, *slices], how).drop(*slices)
 
 
 def lookup_distinct(rows: DataFrame, table: DataFrame, on: Key, how: str = "inner") -> DataFrame:
@@ -87,7 +89,7 @@ def lookup_distinct(rows: DataFrame, table: DataFrame, on: Key, how: str = "inne
     if hot and HotKeys.find(rows, rows.columns):
         return lookup(rows.distinct(), table, key, how, keys_like=rows)
     rows, table, slices = _salted(rows, table, hot, _SLICE, spread_copies=False)
-    return rows.join(table, [*key, *slices], how).distinct().drop(*slices)
+    return rows.join(by_size(table), [*key, *slices], how).distinct().drop(*slices)
 
 
 def distinct_near(rows: DataFrame, on: Key) -> DataFrame:

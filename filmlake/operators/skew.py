@@ -26,11 +26,11 @@ def input_bytes(rows: DataFrame) -> int:
     return sum({leaf.semanticHash(): int(leaf.computeStats().sizeInBytes()) for leaf in inputs}.values())
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether everything that the rows are made from fits the session's broadcast threshold."""
+def is_small(rows: DataFrame, *, n_parts: int = 1) -> bool:
+    """Whether all that the rows are made from, or each of ``n_parts`` of it, fits the broadcast threshold."""
     setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return input_bytes(rows) <= int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    return input_bytes(rows) / n_parts <= int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
