@@ -38,6 +38,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and show or write the rows that it returns."""
     parser = _parser()
     args = parser.parse_args(argv)
+    if not (args.warehouse or args.local):
+        parser.error("name a --warehouse folder that the whole cluster can reach, or run with --local")
     if args.run is _report:
         try:
             args.options = _report_options(REPORTS[args.name], args.options)
@@ -47,7 +49,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("filmlake").setLevel(logging.INFO)
 
     spark = start_session(local_cores=args.local)
-    result = args.run(Warehouse(spark, args.warehouse, args.prefix, args.buckets), args)
+    result = args.run(Warehouse(spark, args.warehouse or "warehouse", args.prefix, args.buckets), args)
     if result is not None and args.output:
         result.write.parquet(args.output)
     elif result is not None:
@@ -122,6 +124,13 @@ def _show(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return namespace.read(args.table) if args.table else warehouse.spark.sql(f"SHOW TABLES IN {namespace.name}")
 
 
+def _sql(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Run a Spark SQL query over the stored tables, which are named <prefix>_<layer>.<table>."""
+    for layer in LAYER_NAMES:
+        getattr(warehouse, layer)
+    return warehouse.spark.sql(args.query)
+
+
 def _report_options(report: Callable[..., DataFrame], assignments: Sequence[str]) -> dict:
     """Keyword arguments from ``name=value`` texts. Values are JSON, except where the report expects text."""
     signature = inspect.signature(report)
@@ -135,7 +144,7 @@ def _report_options(report: Callable[..., DataFrame], assignments: Sequence[str]
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="filmlake", description=__doc__)
-    parser.add_argument("--warehouse", default="warehouse", help="folder of all stored tables (default: %(default)s)")
+    parser.add_argument("--warehouse", help="folder of all stored tables (default with --local: ./warehouse)")
     parser.add_argument("--prefix", default="films", help="prefix of the namespace names (default: %(default)s)")
     parser.add_argument("--buckets", type=int, help="bucket the tables of titles and people by id, to spare shuffles")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
@@ -187,4 +196,6 @@ def _parser() -> argparse.ArgumentParser:
     arguments = command(_show)
     arguments.add_argument("layer", choices=LAYER_NAMES)
     arguments.add_argument("table", nargs="?")
+
+    command(_sql).add_argument("query")
     return parser

@@ -1,17 +1,18 @@
 """Jobs that each unpack one modeled table into its normalized form.
 
-Every job dumps its input and output rows as text under ``_dumps/<run time>/<table>`` in the
-target's folder, replaces the table, leaves an audit of its keys in ``<table>_audit``, and returns
-the table as stored. Pass ``dump=False`` to spare the text copies of large tables.
+Every job replaces its table, leaves an audit of the keys in ``<table>_audit``, and returns the table
+as stored. The rows of the stages in ``dump`` are also written as text, under
+``_dumps/<run time>/<table>/<stage>`` in the target's folder; pass ``dump=()`` to spare those copies.
 """
 
 import logging
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from filmlake.jobs.parallel import run_together
-from filmlake.jobs.storing import dump_rows, store_audit, store_tables
+from filmlake.jobs.storing import dump_rows, store_audit, store_missing, store_tables
 from filmlake.plans import main, regional
 from filmlake.plans.catalogue import Catalogue, Source, Table, open_catalogue
 from filmlake.storage.namespace import Namespace, Target, open_namespace
@@ -19,64 +20,71 @@ from filmlake.storage.scratch import new_run_id
 
 log = logging.getLogger(__name__)
 
+Stages = Collection[str]
+BOTH = ("input", "output")
 
-def normalize(catalogue: Catalogue, target: Namespace, table: Table, *, dump: bool = True) -> Catalogue:
-    """Store the packed table that ``table`` unpacks, then ``table`` itself; dump both and audit it."""
-    if not catalogue.stores(table.unpacks):
-        catalogue = store_tables(catalogue, target, [table.unpacks])
-    catalogue = store_tables(catalogue, target, [table])
-    steps = [partial(store_audit, catalogue, target, [table], table.name)]
-    if dump:
-        dumps = target.folder / f"_dumps/{new_run_id()}/{table.name}"
-        steps.append(partial(dump_rows, table.unpacks(catalogue), dumps / "input"))
-        steps.append(partial(dump_rows, table(catalogue), dumps / "output"))
-    run_together(target.spark, steps)
+
+def normalize(catalogue: Catalogue, target: Namespace, table: Table, *, dump: Stages = BOTH) -> Catalogue:
+    """Store the packed table that ``table`` unpacks, then ``table`` itself; then dump and audit."""
+    catalogue = store_tables(store_missing(catalogue, target, [[table.unpacks]]), target, [table])
+    stages = {"input": table.unpacks, "output": table}
+    folder = target.folder / f"_dumps/{new_run_id()}/{table.name}"
+    dumps = [partial(dump_rows, stages[stage](catalogue), folder / stage) for stage in dump]
+    run_together(target.spark, [partial(store_audit, catalogue, target, [table], table.name), *dumps])
     return catalogue
 
 
-def split_directors(spark: SparkSession, source: Source, target: Target = None, dump: bool = True) -> DataFrame:
+def split_directors(spark: SparkSession, source: Source, target: Target = None, *, dump: Stages = BOTH) -> DataFrame:
     """Link each known title to each known person in its director list, checking ids one by one."""
     return _run(spark, source, target, main.directs, dump)
 
 
-def split_writers(spark: SparkSession, source: Source, target: Target = None, dump: bool = True) -> DataFrame:
+def split_writers(spark: SparkSession, source: Source, target: Target = None, *, dump: Stages = BOTH) -> DataFrame:
     """Link each known title to each known person in its writer list, checking ids one by one."""
     return _run(spark, source, target, main.writes, dump)
 
 
-def split_known_for(spark: SparkSession, source: Source, target: Target = None, dump: bool = True) -> DataFrame:
+def split_known_for(spark: SparkSession, source: Source, target: Target = None, *, dump: Stages = BOTH) -> DataFrame:
     """Link each person to each title they are known for."""
     return _run(spark, source, target, main.known_for, dump)
 
 
-def split_professions(spark: SparkSession, source: Source, target: Target = None, dump: bool = True) -> DataFrame:
+def split_professions(spark: SparkSession, source: Source, target: Target = None, *, dump: Stages = BOTH) -> DataFrame:
     """Give each listed profession of a person a row of its own."""
     return _run(spark, source, target, main.professions, dump)
 
 
-def first_character(spark: SparkSession, source: Source, target: Target = None, dump: bool = True) -> DataFrame:
+def first_character(
+    spark: SparkSession, source: Source, target: Target = None, *, dump: Stages = ("output",)
+) -> DataFrame:
     """Reduce the JSON list of characters in each role to the first name in it."""
     return _run(spark, source, target, main.roles, dump)
 
 
-def split_regional_cast(spark: SparkSession, source: Source, target: Target = None, dump: bool = True) -> DataFrame:
+def split_regional_cast(
+    spark: SparkSession, source: Source, target: Target = None, *, dump: Stages = BOTH
+) -> DataFrame:
     """Give each name fragment in the cast of a regional film a row of its own."""
     return _run(spark, source, target, regional.regional_cast, dump)
 
 
 def split_regional_directors(
-    spark: SparkSession, source: Source, target: Target = None, dump: bool = True
+    spark: SparkSession, source: Source, target: Target = None, *, dump: Stages = BOTH
 ) -> DataFrame:
     """Give each director of a regional title a row of their own."""
     return _run(spark, source, target, regional.regional_directors, dump)
 
 
-def first_regional_genre(spark: SparkSession, source: Source, target: Target = None, dump: bool = True) -> DataFrame:
+def first_regional_genre(
+    spark: SparkSession, source: Source, target: Target = None, *, dump: Stages = BOTH
+) -> DataFrame:
     """Reduce each regional genre list to its first genre, as in the main catalogue."""
     return _run(spark, source, target, regional.regional_genres, dump)
 
 
-def build_release_dates(spark: SparkSession, source: Source, target: Target = None, dump: bool = True) -> DataFrame:
+def build_release_dates(
+    spark: SparkSession, source: Source, target: Target = None, *, dump: Stages = BOTH
+) -> DataFrame:
     """Join year, month code and day of each regional film into one date.
 
     Films whose parts make no date stay, and are listed with those parts in ``regional_date_problems``.
@@ -89,6 +97,6 @@ def build_release_dates(spark: SparkSession, source: Source, target: Target = No
     return regional.regional_titles(catalogue)
 
 
-def _run(spark: SparkSession, source: Source, target: Target, table: Table, dump: bool) -> DataFrame:
+def _run(spark: SparkSession, source: Source, target: Target, table: Table, dump: Stages) -> DataFrame:
     target = open_namespace(spark, target, table.name)
     return table(normalize(open_catalogue(spark, source), target, table, dump=dump))

@@ -3,15 +3,15 @@
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filmlake.jobs import views
 from filmlake.jobs.ingest import load_datasets
 from filmlake.jobs.parallel import run_together
-from filmlake.jobs.storing import store_tables
+from filmlake.jobs.storing import store_missing, store_tables
 from filmlake.operators.integrity import total
-from filmlake.operators.lists import union_tagged
+from filmlake.operators.lists import union_all, union_tagged
 from filmlake.plans import main, profiles, regional
 from filmlake.plans.catalogue import Catalogue, Source, open_catalogue
 from filmlake.sources.datasets import TITLE_BASICS, TITLE_RATINGS
@@ -45,16 +45,26 @@ def publish_main_reports(spark: SparkSession, source: Source, target: Target = N
     Returns every row read back through the views, as a ``label`` and ``measure`` at its ``place``.
     """
     target = open_namespace(spark, target, "main")
-    published = publish_views(_stored(open_catalogue(spark, source), target, _MAIN_LAYERS), target, MAIN_VIEWS)
-    shown_as = {
-        "v_rated_genres": ("genre", "average_rating", "round(average_rating, 9)", "genre"),
-        "v_most_directings": ("primary_name", "double(n_credits)", "double(n_credits)", "nconst"),
-        "v_runtime_by_rating": ("string(rating)", "average_runtime", "double(rating)", "''"),
-    }
-    columns = ("label", "measure", "score", "tie_break")
-    rows = {name: view.selectExpr(*shown_as[name]).toDF(*columns) for name, view in published.items()}
+    catalogue = store_missing(open_catalogue(spark, source), target, _MAIN_LAYERS)
+    published = publish_views(catalogue, target, MAIN_VIEWS)
+
+    def listing(view: str, *, label: str, measure: str, ranked_by: Column, ties_by: str) -> DataFrame:
+        return published[view].select(
+            F.lit(view).alias("view_name"),
+            F.col(label).cast("string").alias("label"),
+            F.col(measure).cast("double").alias("measure"),
+            ranked_by.cast("double").alias("score"),
+            F.col(ties_by).cast("string").alias("tie_break"),
+        )
+
+    mean, credits, rating = F.round("average_rating", 9), F.col("n_credits"), F.col("rating")
+    listings = [
+        listing("v_rated_genres", label="genre", measure="average_rating", ranked_by=mean, ties_by="genre"),
+        listing("v_most_directings", label="primary_name", measure="n_credits", ranked_by=credits, ties_by="nconst"),
+        listing("v_runtime_by_rating", label="rating", measure="average_runtime", ranked_by=rating, ties_by="rating"),
+    ]
     place = F.row_number().over(Window.partitionBy("view_name").orderBy(F.desc("score"), "tie_break"))
-    return union_tagged(rows, "view_name").select("view_name", place.cast("bigint").alias("place"), "label", "measure")
+    return union_all(listings).select("view_name", place.cast("bigint").alias("place"), "label", "measure")
 
 
 def publish_cross_reports(
@@ -74,8 +84,8 @@ def publish_cross_reports(
     with_main, with_regional = run_together(
         spark,
         [
-            partial(_stored, catalogue, open_namespace(spark, main_target, "main"), _MAIN_LAYERS),
-            partial(_stored, catalogue, open_namespace(spark, regional_target, "regional"), _REGIONAL_LAYERS),
+            partial(store_missing, catalogue, open_namespace(spark, main_target, "main"), _MAIN_LAYERS),
+            partial(store_missing, catalogue, open_namespace(spark, regional_target, "regional"), _REGIONAL_LAYERS),
         ],
     )
     catalogue = replace(catalogue, stored={**with_main.stored, **with_regional.stored})
@@ -98,7 +108,7 @@ def files_to_genre_report(
     staging, target = open_namespace(spark, staging, "staging"), open_namespace(spark, target, "main")
     datasets = [TITLE_BASICS, replace(TITLE_RATINGS, required_numbers=("average_rating",))]
     load_datasets(open_delivery(spark, source), datasets, staging)
-    catalogue = _stored(open_catalogue(spark, staging), target, ((main.titles,), (main.ratings,)))
+    catalogue = store_missing(open_catalogue(spark, staging), target, ((main.titles,), (main.ratings,)))
     return publish_views(catalogue, target, {"v_genre_ratings": views.DELIVERED_GENRE_RATINGS})["v_genre_ratings"]
 
 
@@ -106,9 +116,3 @@ def title_profiles(spark: SparkSession, source: Source, target: Target = None) -
     """Replace table ``title_profiles``: one record per title with its rating, directors, writers and cast."""
     target = open_namespace(spark, target, profiles.title_profiles.name)
     return profiles.title_profiles(store_tables(open_catalogue(spark, source), target, [profiles.title_profiles]))
-
-
-def _stored(catalogue: Catalogue, target: Namespace, layers) -> Catalogue:
-    for layer in layers:
-        catalogue = store_tables(catalogue, target, [table for table in layer if not catalogue.stores(table)])
-    return catalogue

@@ -31,6 +31,13 @@ def store_tables(
     return catalogue.with_stored(target, *tables)
 
 
+def store_missing(catalogue: Catalogue, target: Namespace, layers: Iterable[Sequence[Table]]) -> Catalogue:
+    """Store, layer by layer, those tables that the catalogue does not read from storage yet."""
+    for layer in layers:
+        catalogue = store_tables(catalogue, target, [table for table in layer if not catalogue.stores(table)])
+    return catalogue
+
+
 def store_audit(catalogue: Catalogue, target: Namespace, tables: Iterable[Table], name: str) -> DataFrame:
     """Check the keys of the tables, log each outcome, and keep them all in table ``<name>_audit``."""
     audit = target.replace(f"{name}_audit", audit_tables(catalogue, tables).hint("rebalance"))

@@ -55,10 +55,12 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
         while block := list(islice(batches, _BATCHES_PER_BLOCK)):
             block = pd.concat(block)
             ends = pd.concat([block["low"], block["high"]])
+            # Nodes are numbered in their pseudo-random order, so the smallest number is the leader.
             nodes = pd.Index(ends.iloc[np.argsort(np.append(block["low_order"], block["high_order"]))].unique())
             low, high = np.split(nodes.get_indexer(ends), 2)
             first = np.arange(len(nodes))
             while (first[low] != first[high]).any():
+                # Hook each later leader to an earlier one across an edge, then shorten all paths to leaders.
                 np.minimum.at(first, np.maximum(first[low], first[high]), np.minimum(first[low], first[high]))
                 while (first[first] != first).any():
                     first = first[first]

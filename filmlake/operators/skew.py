@@ -40,7 +40,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(adaptive or conf.get("spark.sql.shuffle.partitions"))
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class HotKeys:
     """The values of a join key that are spread over several tasks instead of going to one.
 
@@ -48,7 +48,7 @@ class HotKeys:
     :meth:`every_slice`, and the tag joins the key. Rows of all other keys stay in slice 0.
     """
 
-    key: tuple[str, ...]
+    key_hash: Column
     hashes: tuple[int, ...]
     n_slices: int
     in_both: tuple[int, ...] = ()
@@ -57,12 +57,15 @@ class HotKeys:
     def find(cls, rows: DataFrame, key: Sequence[str]) -> "HotKeys":
         """Find the keys that would each fill more than half of an average shuffle partition."""
         n_partitions = shuffle_partitions(rows)
-        sample = rows.select(*key).sample(_SAMPLE_FRACTION, seed=0).select(F.xxhash64(*key).alias("key_hash"))
+        keys = rows.select(*key)
+        # Equal keys must hash alike on both sides of a join, also where their types differ.
+        key_hash = F.xxhash64(*(F.col(column.name).try_cast(column.dataType) for column in keys.schema))
+        sample = keys.sample(_SAMPLE_FRACTION, seed=0).select(key_hash.alias("key_hash"))
         counts = sample.rollup("key_hash").count().orderBy(F.desc("count")).limit(_MAX_HOT_KEYS + 1)
         frequent = dict(counts.collect())
         bar = max(frequent.pop(None, 0) / (2 * n_partitions), _MIN_SAMPLED_ROWS)
-        hashes = sorted(key_hash for key_hash, count in frequent.items() if count >= bar)
-        return cls(tuple(key), tuple(hashes), max(n_partitions, _MIN_SLICES))
+        hashes = sorted(value for value, count in frequent.items() if count >= bar)
+        return cls(key_hash, tuple(hashes), max(n_partitions, _MIN_SLICES))
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -84,6 +87,5 @@ class HotKeys:
         return F.explode(F.sequence(F.lit(0), self._slices_of_key() - 1))
 
     def _slices_of_key(self) -> Column:
-        key_hash = F.xxhash64(*self.key)
-        grid_side = F.when(key_hash.isin(list(self.in_both)), math.isqrt(self.n_slices) + 1)
-        return grid_side.when(key_hash.isin(list(self.hashes)), self.n_slices).otherwise(1)
+        grid_side = F.when(self.key_hash.isin(list(self.in_both)), math.isqrt(self.n_slices) + 1)
+        return grid_side.when(self.key_hash.isin(list(self.hashes)), self.n_slices).otherwise(1)

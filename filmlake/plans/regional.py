@@ -151,7 +151,7 @@ LAYERS = (
         regional_genre_lists,
         regional_cast_lists,
     ),
-    (regional_titles, regional_directors, regional_genres, regional_cast),
+    (regional_titles, regional_date_problems, regional_directors, regional_genres, regional_cast),
 )
 TABLES = tuple(each for layer in LAYERS for each in layer)
 NORMALIZED = (regional_performers, regional_titles, regional_directors, regional_genres, regional_cast)

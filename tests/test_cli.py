@@ -33,6 +33,7 @@ def test_files_are_converted_loaded_and_merged(run, warehouse, tmp_path):
     assert "inserted" in run("merge", "titles", tmp_path / "later")
     assert "Late, Again" in run("show", "staging", "title_basics")
     assert "title_basics_rejects" in run("show", "staging")
+    assert "tt30" in run("sql", f"SELECT tconst FROM {warehouse.prefix}_staging.title_basics WHERE outcome != 'kept'")
 
 
 def test_a_warehouse_is_built_published_updated_and_queried(spark, run, warehouse, awkward, tmp_path):

@@ -72,7 +72,7 @@ def test_normalizing_dumps_and_audits(spark, awkward, namespace):
 
 
 def test_films_without_a_date_are_reported_with_their_parts(spark, awkward, namespace):
-    normalizing.build_release_dates(spark, awkward, namespace, dump=False)
+    normalizing.build_release_dates(spark, awkward, namespace, dump=())
     problems = rows_of(namespace.read("regional_date_problems").select("release_month", "release_day", "problem"))
     assert len(problems) == 9 and {("FEB", 29, "bad_day"), ("SEPT", 1, "bad_month")} < set(problems)
     assert "_dumps" not in namespace.folder.names()

@@ -56,6 +56,11 @@ def test_lookup_with_just_one_small_side(spark, facts, names, setting, how):
     assert_same_rows(lookup(names, large_table, "key", how), names.join(large_table, "key", how))
 
 
+def test_hot_keys_match_across_integer_widths(facts, names, as_if_large):
+    narrow = names.withColumn("key", F.col("key").cast("int"))
+    assert lookup(facts, narrow, "key").count() == facts.join(narrow, "key").count()
+
+
 def test_lookup_refuses_joins_that_salting_would_change(facts, names):
     with pytest.raises(ValueError, match="full"):
         lookup(facts, names, "key", "full")
