@@ -1,8 +1,9 @@
 """Checking the keys that modeled tables claim, as every job does after it has stored them."""
 
+from collections import defaultdict
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.operators.integrity import check_key, missing_keys, total
@@ -19,21 +20,34 @@ def audit_tables(catalogue: Catalogue, tables: Iterable[Table]) -> DataFrame:
     ``n_violations`` counts the rows beyond one per key, or the rows whose value ``parent`` lacks.
     Only primary keys have ``n_rows`` and ``n_keys``.
     """
-    checks = []
+    checks, children = [], defaultdict(list)
     for table in tables:
-        rows = table(catalogue)
         if table.key:
-            counts = check_key(rows, table.key)
-            surplus = counts.select("n_rows", "n_keys", (counts.n_rows - counts.n_keys).alias("n_violations"))
-            checks.append(_described(surplus, table, PRIMARY_KEY, ", ".join(table.key), None))
+            checks.append(_check_primary_key(catalogue, table))
         for column, parent in table.foreign_keys.items():
-            orphans = missing_keys(rows, parent(catalogue).select(*parent.key).toDF(column), column)
-            no_counts = (F.lit(None).cast("bigint").alias(name) for name in ("n_rows", "n_keys"))
-            counts = orphans.agg(*no_counts, total("n_rows").alias("n_violations"))
-            checks.append(_described(counts, table, FOREIGN_KEY, column, parent.name))
+            children[parent].append((table, column))
+    checks += [_check_foreign_keys(catalogue, parent, links) for parent, links in children.items()]
     return union_all(checks).withColumn("ok", F.col("n_violations") == 0)
 
 
-def _described(counts: DataFrame, table: Table, claim: str, columns: str, parent: str | None) -> DataFrame:
+def _check_primary_key(catalogue: Catalogue, table: Table) -> DataFrame:
+    labels = _labels(table, PRIMARY_KEY, ", ".join(table.key), None)
+    surplus = (F.col("n_rows") - F.col("n_keys")).alias("n_violations")
+    return check_key(table(catalogue), table.key).select(*labels, "n_rows", "n_keys", surplus)
+
+
+def _check_foreign_keys(catalogue: Catalogue, parent: Table, links: list[tuple[Table, str]]) -> DataFrame:
+    (key,) = parent.key
+    children, outcomes = {}, []
+    for table, column in links:
+        link = f"{table.name}_{column}"
+        children[link] = table(catalogue).select(F.col(column).alias(key))
+        outcomes.append(F.struct(*_labels(table, FOREIGN_KEY, column, parent.name), total(link).alias("n_violations")))
+    totals = missing_keys(children, parent(catalogue), key).agg(F.array(*outcomes).alias("outcomes"))
+    no_counts = dict.fromkeys(["n_rows", "n_keys"], F.lit(None).cast("bigint"))
+    return totals.select(F.inline("outcomes")).withColumns(no_counts)
+
+
+def _labels(table: Table, claim: str, columns: str, parent: str | None) -> list[Column]:
     labels = {"table_name": table.name, "claim": claim, "key_columns": columns, "parent": parent}
-    return counts.select(*(F.lit(text).cast("string").alias(name) for name, text in labels.items()), "*")
+    return [F.lit(text).cast("string").alias(name) for name, text in labels.items()]

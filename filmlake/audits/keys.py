@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlake.functions.text import MISSING_MARK
+from filmlake.functions.text import MISSING_MARK, list_entries
 from filmlake.operators.integrity import check_dependency, check_key, count_by, missing_keys, repeated_keys, total
-from filmlake.operators.joins import distinct_near
+from filmlake.operators.joins import distinct_near, measured
 from filmlake.operators.lists import explode_list, union_all, union_tagged
 from filmlake.plans import main, regional
-from filmlake.plans.catalogue import Source, open_catalogue
+from filmlake.plans.catalogue import Catalogue, Source, open_catalogue
 from filmlake.sources.datasets import (
     NAME_BASICS,
     REGIONAL_FILMS,
@@ -16,6 +16,7 @@ from filmlake.sources.datasets import (
     TITLE_CREW,
     TITLE_PRINCIPALS,
     TITLE_RATINGS,
+    Dataset,
 )
 
 # The dependencies, as table, determinant and dependent, that decide how the tables are normalized.
@@ -50,20 +51,28 @@ def audit_primary_keys(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def audit_composite_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """The pairs of owner and list entry that occur more than once in a link table, breaking its key."""
+    """The pairs of owner and list entry that occur more than once in a link table, breaking its key.
+
+    A main title or person has just one list of each kind, so only lists that repeat an entry need
+    to be unpacked. A regional title can have many, and all of them are.
+    """
     catalogue = open_catalogue(spark, source)
+
+    def lists_with_repeats(dataset: Dataset, column: str) -> Catalogue:
+        entries = list_entries(F.col(column))
+        repeating = catalogue.staged(dataset).where(F.size(F.array_distinct(entries)) < F.size(entries))
+        return catalogue.with_staged(dataset, measured(repeating))
+
     links = {
-        main.directs: ("tconst", "director"),
-        main.writes: ("tconst", "writer"),
-        main.known_for: ("nconst", "tconst"),
-        main.professions: ("nconst", "profession"),
-        regional.regional_directors: ("title", "director"),
-        regional.regional_cast: ("title", "cast_name"),
+        "directs": main.directs(lists_with_repeats(TITLE_CREW, "directors")).select("tconst", "director"),
+        "writes": main.writes(lists_with_repeats(TITLE_CREW, "writers")).select("tconst", "writer"),
+        "known_for": main.known_for(lists_with_repeats(NAME_BASICS, "known_for_titles")),
+        "professions": main.professions(lists_with_repeats(NAME_BASICS, "primary_profession")),
+        "regional_directors": regional.regional_directors(catalogue),
+        "regional_cast": regional.regional_cast(catalogue),
     }
-    key = ["owner_key", "entry"]
-    pairs = {table.name: table(catalogue).select(*columns).toDF(*key) for table, columns in links.items()}
-    repeats = {name: repeated_keys(rows, key) for name, rows in pairs.items()}
-    return union_tagged(repeats, "table_name").where(F.col("owner_key").isNotNull())
+    pairs = union_tagged({name: rows.toDF("owner_key", "entry") for name, rows in links.items()}, "table_name")
+    return repeated_keys(pairs.where(F.col("owner_key").isNotNull()), pairs.columns)
 
 
 def find_orphans(spark: SparkSession, source: Source) -> DataFrame:
@@ -75,17 +84,22 @@ def find_orphans(spark: SparkSession, source: Source) -> DataFrame:
     def entries(rows: DataFrame, owner: str, column: str, key: str) -> DataFrame:
         return explode_list(rows.select(owner, column).distinct(), column, key, missing=[MISSING_MARK], once=True)
 
-    links = {
-        "crew_title": (crew.select("tconst").distinct(), titles, "tconst"),
-        "rating_title": (staged(TITLE_RATINGS).select("tconst").distinct(), titles, "tconst"),
-        "credit_title": (credits, titles, "tconst"),
-        "known_for_title": (entries(people, "nconst", "known_for_titles", "tconst"), titles, "tconst"),
-        "credit_person": (credits, people, "nconst"),
-        "director_person": (entries(crew, "tconst", "directors", "nconst"), people, "nconst"),
-        "writer_person": (entries(crew, "tconst", "writers", "nconst"), people, "nconst"),
+    to_titles = {
+        "crew_title": crew.select("tconst").distinct(),
+        "rating_title": staged(TITLE_RATINGS).select("tconst").distinct(),
+        "credit_title": credits,
+        "known_for_title": entries(people, "nconst", "known_for_titles", "tconst"),
+    }
+    to_people = {
+        "credit_person": credits,
+        "director_person": entries(crew, "tconst", "directors", "nconst"),
+        "writer_person": entries(crew, "tconst", "writers", "nconst"),
     }
-    orphans = {name: missing_keys(*link).toDF("missing_key", "n_rows") for name, link in links.items()}
-    return union_tagged(orphans, "link_name")
+    orphans = union_all(
+        missing_keys(links, parent, key).unpivot(F.col(key).alias("missing_key"), list(links), "link_name", "n_rows")
+        for links, parent, key in ((to_titles, titles, "tconst"), (to_people, people, "nconst"))
+    )
+    return orphans.where(F.col("n_rows") > 0).select("link_name", "missing_key", "n_rows")
 
 
 def credit_coverage(spark: SparkSession, source: Source) -> DataFrame:
@@ -123,4 +137,6 @@ def check_dependencies(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _distinct_credits(credits: DataFrame) -> DataFrame:
-    return distinct_near(credits.select("tconst", "ordering", "nconst"), "tconst")
+    # With both ids required from the start, uses that need only one of them still share the shuffle.
+    complete = credits.where(F.col("tconst").isNotNull() & F.col("nconst").isNotNull())
+    return distinct_near(complete.select("tconst", "ordering", "nconst"), "tconst")

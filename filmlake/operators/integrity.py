@@ -4,6 +4,7 @@ Every check counts rows per value first, so a value that fills a third of a tabl
 than any other.
 """
 
+from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.operators.joins import Key, by_size, key_columns
+from filmlake.operators.lists import union_tagged
 
 
 def total(counts: Column | str) -> Column:
@@ -43,15 +45,19 @@ def repeated_keys(rows: DataFrame, key: Key) -> DataFrame:
     return count_by(rows, key).where(F.col("n_rows") > 1)
 
 
-def missing_keys(child: DataFrame, parent: DataFrame, key: str, *, as_not_in: bool = False) -> DataFrame:
-    """Each non-null key of the child that the parent lacks, with its ``n_rows``.
+def missing_keys(
+    children: Mapping[str, DataFrame], parent: DataFrame, key: str, *, as_not_in: bool = False
+) -> DataFrame:
+    """Each non-null key that the parent lacks, with a column per child that counts its rows with that key.
 
-    A null in the parent hides nothing. ``as_not_in`` follows SQL's ``NOT IN`` instead, where one
-    such null hides every key, but without the broadcast that Spark needs for ``NOT IN``.
+    All children are counted together, so the parent is read once. A null in the parent hides
+    nothing. ``as_not_in`` follows SQL's ``NOT IN`` instead, where one such null hides every key, but
+    without the broadcast that Spark needs for ``NOT IN``.
     """
+    named = union_tagged({name: rows.select(key) for name, rows in children.items()}, "_child")
+    counts = named.groupBy(key).agg(*(F.count_if(F.col("_child") == name).alias(name) for name in children))
     known = parent.select(key).distinct()
-    counts = child.groupBy(key).agg(F.count(key).alias("n_rows")).where(F.col("n_rows") > 0)
-    missing = counts.join(by_size(known), key, "left_anti")
+    missing = counts.join(by_size(known), key, "left_anti").where(F.col(key).isNotNull())
     return missing.where(~known.where(F.col(key).isNull()).exists()) if as_not_in else missing
 
 

@@ -62,6 +62,10 @@ class Catalogue:
         """Whether the table is read from storage."""
         return modeled.name in self.stored
 
+    def with_staged(self, dataset: Dataset, rows: DataFrame) -> "Catalogue":
+        """A catalogue that takes these rows for one staged input, such as a few of them for a trial run."""
+        return replace(self, staged=lambda wanted: rows if wanted.name == dataset.name else self.staged(wanted))
+
     def with_stored(self, namespace: Namespace, *tables: Table) -> "Catalogue":
         """A catalogue that reads these tables from the namespace instead of deriving them."""
         return replace(self, stored={**self.stored, **{each.name: namespace for each in tables}})

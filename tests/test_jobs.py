@@ -2,7 +2,6 @@
 
 import json
 import logging
-from dataclasses import replace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -80,8 +79,7 @@ def test_films_without_a_date_are_reported_with_their_parts(spark, awkward, name
 
 def test_a_stopped_refresh_resumes_without_redoing_finished_tables(spark, awkward, namespace):
     sound = open_catalogue(spark, awkward)
-    credits = failing(sound.staged(TITLE_PRINCIPALS), "job")
-    broken = replace(sound, staged=lambda dataset: credits if dataset is TITLE_PRINCIPALS else sound.staged(dataset))
+    broken = sound.with_staged(TITLE_PRINCIPALS, failing(sound.staged(TITLE_PRINCIPALS), "job"))
     assert Refresh(namespace, main.LAYERS, "monday").progress().count() == 0
     with pytest.raises(PySparkException, match="stop"):
         refresh_main_catalogue(spark, broken, namespace, refresh_id="monday")

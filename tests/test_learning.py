@@ -1,7 +1,6 @@
 """The fitted models, against an independent solver and on data that they have not seen."""
 
 import logging
-from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -20,8 +19,7 @@ from tests.support import assert_same_rows, rows_of, run_sql, write_inputs
 def altered(spark, folder, dataset, column, value):
     """The catalogue of a folder with one staged column computed anew."""
     catalogue = open_catalogue(spark, folder)
-    changed = catalogue.staged(dataset).withColumn(column, F.expr(value))
-    return replace(catalogue, staged=lambda wanted: changed if wanted is dataset else catalogue.staged(wanted))
+    return catalogue.with_staged(dataset, catalogue.staged(dataset).withColumn(column, F.expr(value)))
 
 
 def test_gross_fit_agrees_with_numpy(spark, sample):

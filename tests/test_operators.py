@@ -59,9 +59,9 @@ def test_key_checks_tell_nulls_from_repeats(spark):
 def test_a_null_parent_hides_orphans_only_under_not_in(spark):
     child = spark.createDataFrame([("a",), ("x",), ("x",), (None,)], "key string")
     parent = spark.createDataFrame([("a",), (None,)], "key string")
-    assert rows_of(missing_keys(child, parent, "key")) == [("x", 2)]
-    assert rows_of(missing_keys(child, parent, "key", as_not_in=True)) == []
-    assert rows_of(missing_keys(child, parent.dropna(), "key", as_not_in=True)) == [("x", 2)]
+    assert rows_of(missing_keys({"child": child}, parent, "key")) == [("x", 2)]
+    assert rows_of(missing_keys({"child": child}, parent, "key", as_not_in=True)) == []
+    assert rows_of(missing_keys({"child": child}, parent.dropna(), "key", as_not_in=True)) == [("x", 2)]
 
 
 def test_merge_rows_replaces_whole_rows(spark):
