@@ -5,33 +5,42 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from filmlake.audits import keys, profiles, unpacking
-from filmlake.jobs import convert, ingest, merging, publishing, refresh
+from filmlake.jobs import convert, ingest, merging, modeling, normalizing, publishing, refresh
 from filmlake.learning import director_links, gross_model, rating_model
 from filmlake.network import collaboration
 from filmlake.reports import cast, comparison, crew, genres, known_for, linking, ratings, regional, staging
 from filmlake.session import start_session
 from filmlake.sources.datasets import RATING_FEED
+from filmlake.sources.delivery import Delivery
 from filmlake.storage.columns import schema_text
 from filmlake.streaming.arrivals import Arrivals
 from filmlake.streaming.ratings import follow_daily_activity, follow_genre_ratings, follow_latest_ratings
 from filmlake.streaming.roles import follow_roles
 from filmlake.warehouse import LAYER_NAMES, Warehouse
 
-_REPORT_MODULES = (
-    *(staging, genres, ratings, crew, known_for, cast, regional, comparison, linking),
-    *(profiles, keys, unpacking, collaboration, rating_model, gross_model, director_links),
-)
 
-REPORTS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in _REPORT_MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
+def _public_functions(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The functions of the modules that take a session and a source, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
+    }
+
+
+REPORTS = {
+    **_public_functions(staging, genres, ratings, crew, known_for, cast, regional, comparison, linking),
+    **_public_functions(profiles, keys, unpacking, collaboration, rating_model, gross_model, director_links),
 }
+TABLE_JOBS = _public_functions(modeling, normalizing)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -77,10 +86,16 @@ def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
 def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Rebuild and audit all tables of a catalogue."""
     job = refresh.refresh_main_catalogue if args.catalogue == "main" else refresh.refresh_regional_catalogue
-    source, target = args.source or warehouse.staging, getattr(warehouse, args.catalogue)
+    source = Delivery(warehouse.spark, args.delivery) if args.delivery else args.source or warehouse.staging
+    target = getattr(warehouse, args.catalogue)
     return job(warehouse.spark, source, target, staging=warehouse.staging, refresh_id=args.refresh_id)
 
 
+def _build(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Rebuild and audit a single table of a catalogue from staging."""
+    return TABLE_JOBS[args.job](warehouse.spark, args.source or warehouse.staging, getattr(warehouse, args.catalogue))
+
+
 def _publish(warehouse: Warehouse, _: argparse.Namespace) -> DataFrame:
     """Publish the six reporting views and the title profiles."""
     spark = warehouse.spark
@@ -173,8 +188,14 @@ def _parser() -> argparse.ArgumentParser:
     arguments = command(_refresh)
     arguments.add_argument("catalogue", choices=catalogues)
     arguments.add_argument("--source", help=source_help)
+    arguments.add_argument("--delivery", help="first load the CSV files in this folder into staging")
     arguments.add_argument("--refresh-id", help="name the refresh; repeat the name to resume it after a stop")
 
+    arguments = command(_build)
+    arguments.add_argument("catalogue", choices=catalogues)
+    arguments.add_argument("job", choices=TABLE_JOBS)
+    arguments.add_argument("--source", help=source_help)
+
     command(_publish)
 
     arguments = command(_merge)

@@ -43,7 +43,7 @@ def merge_title_delivery(
     delivered = lines.where(F.col("tconst").isNotNull()).select(*order, *TITLE_BASICS.columns)
     changes = latest_per_key(delivered, "tconst", order).drop(*order)
     stored = target.read(table).dropDuplicates(["tconst"])
-    return target.replace(table, merge_rows(stored, changes, "tconst", tell_same=True))
+    return target.replace(table, merge_rows(stored, changes, "tconst", tell_same=True), bucket_by="tconst")
 
 
 def upsert_ratings(
@@ -72,7 +72,7 @@ def upsert_ratings(
         run_together(
             spark,
             [
-                partial(target.replace, table, merged.where(~withdrawn)),
+                partial(target.replace, table, merged.where(~withdrawn), bucket_by="tconst"),
                 partial(target.replace, "set_aside_readings", set_aside),
             ],
         )

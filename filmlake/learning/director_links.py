@@ -87,9 +87,13 @@ def _gather(catalogue: Catalogue, scratch: Scratch) -> tuple[DataFrame, DataFram
 
 
 def _meetings(catalogue: Catalogue, mentions: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each regional name and main director that meet on a shared film: on how many, and of how many."""
-    directors = shared.main_directors(catalogue).drop("tconst").withColumnRenamed("main_director", "primary_name")
-    pairs = scratch.save(shared.match_films(catalogue, mentions, directors.distinct()))
+    """Each regional name and main director that meet on a shared film: on how many, and of how many.
+
+    A title and year that fit several main titles do not say which film is meant, and are no evidence.
+    """
+    credited = shared.main_directors(catalogue, of=shared.unambiguous_films(catalogue))
+    directors = credited.select(*FILM, "nconst", F.col("main_director").alias("primary_name")).distinct()
+    pairs = scratch.save(shared.match_films(catalogue, mentions, directors))
     films_of_name = count_by(pairs.select(NAME, *FILM).distinct(), NAME, "of_films")
     return lookup(count_by(pairs, [NAME, "nconst", "primary_name"], "n_films"), films_of_name, NAME, keys_like=pairs)
 

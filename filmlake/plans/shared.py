@@ -27,6 +27,13 @@ def main_films(catalogue: Catalogue) -> DataFrame:
     return as_films(selections.titles(catalogue, complete))
 
 
+def unambiguous_films(catalogue: Catalogue) -> DataFrame:
+    """The ``tconst`` of each title and year that fits just one main title."""
+    titles = as_films(catalogue.staged(TITLE_BASICS)).groupBy(*FILM)
+    ids = titles.agg(F.min("tconst").alias("tconst"), F.max("tconst").alias("last"))
+    return ids.where(F.col("tconst") == F.col("last")).drop("last")
+
+
 def match_films(catalogue: Catalogue, regional_rows: DataFrame, main_rows: DataFrame) -> DataFrame:
     """Every regional row paired with every main row of the same title and year."""
     return pair_up(
@@ -38,10 +45,13 @@ def match_films(catalogue: Catalogue, regional_rows: DataFrame, main_rows: DataF
     )
 
 
-def main_directors(catalogue: Catalogue) -> DataFrame:
-    """One row per mention of a known director, named in ``main_director``, on a title that matches a film."""
+def main_directors(catalogue: Catalogue, *, of: DataFrame | None = None) -> DataFrame:
+    """One row per mention of a known director, named in ``main_director``, on a title that matches a film.
+
+    ``of`` chooses among the :func:`main_films`; the default is all of them.
+    """
     shared = keep_known(
-        main_films(catalogue).select("tconst", *FILM),
+        (main_films(catalogue) if of is None else of).select("tconst", *FILM),
         catalogue.staged(REGIONAL_FILMS),
         FILM,
         keys_like=as_films(catalogue.staged(TITLE_BASICS)),

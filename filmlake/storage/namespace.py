@@ -57,6 +57,7 @@ class Namespace:
         self.n_buckets = n_buckets
         self.folder = self._create_database(location)
         self._written: dict[str, list[OwnFolder]] = defaultdict(list)
+        self._in_doubt: set[str] = set()
         self._restore()
 
     def qualified(self, table: str) -> str:
@@ -69,6 +70,8 @@ class Namespace:
 
     def read(self, table: str) -> DataFrame:
         """The current rows of a table or view."""
+        if table in self._in_doubt:
+            self._register_newest(table)
         return self.spark.table(self.qualified(table))
 
     def receipt(self, table: str) -> Receipt | None:
@@ -171,8 +174,7 @@ class Namespace:
     def _restore(self) -> None:
         names = list(filter(_PLAIN_NAME.fullmatch, self.folder.names()))
         for name in names:
-            if receipt := self.receipt(name):
-                self._register(name, receipt, self._registered_definition(name))
+            self._register_newest(name)
         for name in names:
             if not self.has(name) and (query := self._newest(name, _VIEW_FILE)):
                 try:
@@ -200,8 +202,16 @@ class Namespace:
     ) -> None:
         registered = self._registered_definition(table)
         receipt = Receipt(files.path, definition, files.size(), labels or {})
+        # The receipt decides. If the catalog fails to follow it, the next read makes up for that.
+        self._in_doubt.add(table)
         version.write_text(_RECEIPT_FILE, json.dumps(asdict(receipt)))
         self._register(table, receipt, registered)
+        self._in_doubt.discard(table)
+
+    def _register_newest(self, table: str) -> None:
+        if receipt := self.receipt(table):
+            self._register(table, receipt, self._registered_definition(table))
+        self._in_doubt.discard(table)
 
     def _registered_definition(self, table: str) -> str | None:
         """How the catalog defines the table, if at all. Tables of other origin may own their files and are refused."""

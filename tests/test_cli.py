@@ -32,6 +32,7 @@ def test_files_are_converted_loaded_and_merged(run, warehouse, tmp_path):
     assert "n_bad_quoting" in run("ingest", "main", delivery)
     assert "inserted" in run("merge", "titles", tmp_path / "later")
     assert "Late, Again" in run("show", "staging", "title_basics")
+    assert "Late, Again" in run("build", "main", "model_titles")
     assert "title_basics_rejects" in run("show", "staging")
     assert "tt30" in run("sql", f"SELECT tconst FROM {warehouse.prefix}_staging.title_basics WHERE outcome != 'kept'")
 

@@ -48,6 +48,17 @@ def test_a_failed_write_is_never_seen_even_without_a_metastore(spark, namespace)
     assert reopened.receipt("numbers").labels == {"attempt": 1}
 
 
+def test_a_finished_write_counts_even_if_the_catalog_missed_it(spark, namespace, monkeypatch):
+    def unreachable(*_):
+        raise ConnectionError
+
+    namespace.replace("numbers", spark.range(1))
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(namespace, "_register", unreachable)
+        namespace.replace("numbers", spark.range(2), labels={"batch_id": 7})
+    assert (namespace.receipt("numbers").labels, namespace.read("numbers").count()) == ({"batch_id": 7}, 2)
+
+
 def test_routed_rows_fill_their_tables_and_empty_the_others(spark, namespace):
     tables = {"good": {"id": "bigint"}, "bad": {"id": "bigint", "why": "string"}}
     rows = spark.range(3).withColumn("why", F.lit("zero"))
