@@ -1,7 +1,9 @@
 """Spark sessions. The library works with any session that it is given, and changes none of its settings."""
 
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 _SETTINGS = {
@@ -30,7 +32,11 @@ def start_session(*, local_cores: int | None = None, settings: Mapping[str, str]
 def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session on the same cluster that differs from the given one in just these settings."""
     sibling = spark.newSession()
-    for name, value in {**spark.conf.getAll, **settings}.items() - sibling.conf.getAll.items():
+    for name, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
+        # A session also lists cluster settings that were given too late to apply. Those cannot be set.
+        with suppress(AnalysisException):
+            sibling.conf.set(name, value)
+    for name, value in settings.items():
         sibling.conf.set(name, value)
     return sibling
 
