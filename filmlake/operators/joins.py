@@ -81,10 +81,10 @@ def lookup_distinct(rows: DataFrame, table: DataFrame, on: Key, how: str = "inne
     by its copies alone makes it necessary to collapse them first.
     """
     key = _lookup_key(on, how)
-    if is_small(rows):
-        return lookup(rows.distinct(), table, key, how)
     if is_small(table):
         return lookup(rows, table, key, how).distinct()
+    if is_small(rows):
+        return lookup(rows.distinct(), table, key, how)
     hot = HotKeys.find(rows, key)
     if hot and HotKeys.find(rows, rows.columns):
         return lookup(rows.distinct(), table, key, how, keys_like=rows)
