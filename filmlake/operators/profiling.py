@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
@@ -10,6 +10,7 @@ from filmlake.functions.quoting import sql_name, sql_text
 
 # HyperLogLog sketches of 2**14 registers take at most 16 KB and have a standard error of 0.8%.
 SKETCH_PRECISION = 14
+_SKETCH_BUNDLES = 512
 
 Measures = Callable[[str, DataType], Mapping[str, str]]
 """Given a column's quoted name and its type, the SQL of each aggregate to compute for it."""
@@ -17,12 +18,7 @@ Measures = Callable[[str, DataType], Mapping[str, str]]
 
 def profile_columns(rows: DataFrame, measures: Measures) -> DataFrame:
     """One row per column: ``column_name``, the table's ``n_rows``, and the aggregates of ``measures``."""
-    profiles = []
-    for column in rows.schema:
-        figures = {"column_name": sql_text(column.name), "n_rows": "count(*)"}
-        figures.update(measures(sql_name(column.name), column.dataType))
-        profiles.append(F.expr(f"struct({', '.join(f'{sql} AS {name}' for name, sql in figures.items())})"))
-    return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    return rows.agg(_profiles(rows, measures)).select(F.inline("profiles"))
 
 
 def discover_keys(rows: DataFrame) -> DataFrame:
@@ -32,17 +28,26 @@ def discover_keys(rows: DataFrame) -> DataFrame:
 
 
 def estimate_cardinality(rows: DataFrame) -> DataFrame:
-    """Count each column's nulls and estimate its distinct values, shuffling nothing but sketches."""
+    """Count each column's nulls and estimate its distinct values, shuffling nothing but sketches.
+
+    Sketches are merged in two steps, because one from every scan task would be too much for a single task.
+    """
+    # Hashes stand in for the values, because sketches take no doubles and skip the empty string.
+    names = map(sql_name, rows.columns)
+    hashed = rows.selectExpr(*(f"nvl2({name}, xxhash64({name}), NULL) AS {name}" for name in names))
 
     def measures(value: str, _: DataType) -> dict[str, str]:
-        return {
-            "n_null": f"count(*) - count({value})",
-            "approx_distinct": f"hll_sketch_estimate(hll_sketch_agg({value}, {SKETCH_PRECISION}))",
-        }
+        return {"n_null": f"count(*) - count({value})", "sketch": f"hll_sketch_agg({value}, {SKETCH_PRECISION})"}
 
-    # Hashes stand in for the values, because sketches take no doubles and skip the empty string.
-    hashes = (f"nvl2({name}, xxhash64({name}), NULL) AS {name}" for name in map(sql_name, rows.columns))
-    return profile_columns(rows.selectExpr(*hashes), measures)
+    bundles = hashed.withColumn("_bundle", F.spark_partition_id() % _SKETCH_BUNDLES).groupBy("_bundle")
+    parts = bundles.agg(_profiles(hashed, measures)).select(F.inline("profiles"))
+    merged = parts.groupBy("column_name").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("n_null").alias("n_null"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
+    )
+    columns = rows.sparkSession.range(1).select(F.explode(F.lit(rows.columns)).alias("column_name"))
+    return columns.join(merged, "column_name", "left").fillna(0)
 
 
 def count_missing(rows: DataFrame, spellings: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -58,3 +63,14 @@ def count_missing(rows: DataFrame, spellings: Mapping[str, Sequence[str]]) -> Da
         return counts
 
     return profile_columns(rows, measures)
+
+
+def _profiles(rows: DataFrame, measures: Measures) -> Column:
+    """Aggregate: an array with the figures of each column."""
+    profiles = []
+    for column in rows.schema:
+        figures = {"column_name": sql_text(column.name), "n_rows": "count(*)"}
+        figures.update(measures(sql_name(column.name), column.dataType))
+        fields = ", ".join(f"{sql} AS {name}" for name, sql in figures.items())
+        profiles.append(F.expr(f"struct({fields})"))
+    return F.array(*profiles).alias("profiles")

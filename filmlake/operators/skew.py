@@ -9,11 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The sample only chooses which keys to spread out. It has no effect on any result.
-_SAMPLE_FRACTION = 0.01
+_MAX_SAMPLE_FRACTION = 0.01
+_SAMPLED_BYTES_PER_PARTITION = 256 * 1024
 _MIN_SAMPLED_ROWS = 10
 _MAX_HOT_KEYS = 1000
 _MIN_SLICES = 128
 
+# What Spark reports as the size of an input that it knows nothing about.
+_UNKNOWN_BYTES = 2**63 - 1
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The total size of the distinct tables that a DataFrame reads, without running it.
@@ -60,11 +64,11 @@ class HotKeys:
         keys = rows.select(*key)
         # Equal keys must hash alike on both sides of a join, also where their types differ.
         key_hash = F.xxhash64(*(F.col(column.name).try_cast(column.dataType) for column in keys.schema))
-        sample = keys.sample(_SAMPLE_FRACTION, seed=0).select(key_hash.alias("key_hash"))
-        counts = sample.rollup("key_hash").count().orderBy(F.desc("count")).limit(_MAX_HOT_KEYS + 1)
-        frequent = dict(counts.collect())
-        bar = max(frequent.pop(None, 0) / (2 * n_partitions), _MIN_SAMPLED_ROWS)
-        hashes = sorted(value for value, count in frequent.items() if count >= bar)
+        sample = keys.sample(_sample_fraction(rows), seed=0).select(key_hash.alias("key_hash"))
+        counts = sample.rollup("key_hash").count().where(F.col("count") >= _MIN_SAMPLED_ROWS)
+        frequent = dict(counts.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS + 1).collect())
+        n_sampled = frequent.pop(None, 0)
+        hashes = sorted(value for value, count in frequent.items() if count >= n_sampled / (2 * n_partitions))
         return cls(key_hash, tuple(hashes), max(n_partitions, _MIN_SLICES))
 
     def __bool__(self) -> bool:
@@ -89,3 +93,11 @@ class HotKeys:
     def _slices_of_key(self) -> Column:
         grid_side = F.when(self.key_hash.isin(list(self.in_both)), math.isqrt(self.n_slices) + 1)
         return grid_side.when(self.key_hash.isin(list(self.hashes)), self.n_slices).otherwise(1)
+
+
+def _sample_fraction(rows: DataFrame) -> float:
+    """Enough to judge the load of each shuffle partition, which is ever less of an ever larger input."""
+    n_bytes = input_bytes(rows)
+    if not 0 < n_bytes < _UNKNOWN_BYTES:
+        return _MAX_SAMPLE_FRACTION
+    return min(shuffle_partitions(rows) * _SAMPLED_BYTES_PER_PARTITION / n_bytes, _MAX_SAMPLE_FRACTION)

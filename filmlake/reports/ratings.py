@@ -54,7 +54,7 @@ def approx_vote_quantiles(
     source: Source,
     *,
     percentiles: Sequence[int] = (25, 50, 75, 90, 99),
-    accuracy: int = 10_000,
+    accuracy: int = 2500,
 ) -> DataFrame:
     """Estimate percentiles of the vote count per title type, as a guide to vote thresholds.
 

@@ -42,6 +42,12 @@ def test_hot_keys_are_found_and_rare_ones_are_not(facts):
     assert not HotKeys.find(facts.where("id < 0"), ["key"])
 
 
+def test_hot_keys_are_found_in_huge_inputs_and_in_those_of_unknown_size(spark):
+    huge = spark.range(100_000_000).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    unknown = spark.createDataFrame([(0,)] * 5000, "key long")
+    assert len(HotKeys.find(huge, ["key"]).hashes) == len(HotKeys.find(unknown, ["key"]).hashes) == 1
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(facts, names, any_size, how):
     assert_same_rows(lookup(facts, names, "key", how), facts.join(names, "key", how))
