@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from filmlake.operators.joins import lookup, measured
 from filmlake.storage.scratch import Scratch, materialize
 
-# A task contracts this many Arrow batches of edges at a time, which bounds its memory.
+# A task works on this many Arrow batches of edges at a time, which bounds its memory.
 _BATCHES_PER_BLOCK = 200
 
 

@@ -1,5 +1,6 @@
 """Delivered text files, read as numbered lines."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -32,9 +33,10 @@ _SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
 class Delivery:
     """A folder of ``csv`` or ``tsv`` files in which each record is one line and line 1 a header.
 
-    The files of a dataset lie at any depth below ``<folder>/<dataset>`` or
-    ``<folder>/dataset=<dataset>``. Alternatively the folder holds them as an archive with one row per
-    line, ``<folder>/<kind>_lines.parquet``. Lines end in LF, CR or CRLF unless ``line_ending`` is given.
+    A dataset comes as ``<dataset>.csv``, as numbered files such as ``<dataset>_001.csv.gz``, or as any
+    files below a folder ``<dataset>`` or ``dataset=<dataset>``. Alternatively the folder holds an archive
+    with one row per line, ``<kind>_lines.parquet``. Lines end in LF, CR or CRLF unless ``line_ending``
+    is given.
     """
 
     spark: SparkSession
@@ -48,7 +50,7 @@ class Delivery:
             declared = archive.select("dataset").where(archive.dataset.isin([d.name for d in STAGED_DATASETS]))
             present = {row.dataset for row in declared.distinct().collect()}
         else:
-            present = self._subfolders()
+            present = self._paths()
         return [dataset for dataset in STAGED_DATASETS if dataset.name in present]
 
     def lines(self, *datasets: Dataset) -> DataFrame:
@@ -56,11 +58,11 @@ class Delivery:
         names = [dataset.name for dataset in datasets]
         if (archive := self._archive()) is not None:
             return archive.where(archive.dataset.isin(names)) if names else archive
-        folders = self._subfolders()
-        missing = [name for name in names if name not in folders]
-        if missing or not folders:
-            raise FileNotFoundError(f"{self.folder} has no folder for {', '.join(missing) or 'any dataset'}")
-        read = {name: numbered_lines(self.spark, folders[name], self.line_ending) for name in names or folders}
+        paths = self._paths()
+        missing = [name for name in names if name not in paths]
+        if missing or not paths:
+            raise FileNotFoundError(f"{self.folder} has nothing for {', '.join(missing) or 'any dataset'}")
+        read = {name: numbered_lines(self.spark, paths[name], self.line_ending) for name in names or paths}
         return union_tagged(read, "dataset").select(*LINE_COLUMNS)
 
     def _archive(self) -> DataFrame | None:
@@ -68,10 +70,14 @@ class Delivery:
         present = Folder(self.spark, self.folder).holds(f"{archive.name}.parquet")
         return archive.read_parquet(self.spark, self.folder) if present else None
 
-    def _subfolders(self) -> dict[str, str]:
+    def _paths(self) -> dict[str, list[str]]:
         folder = current_edition(Folder(self.spark, self.folder))
-        visible = (name for name in folder.names() if not name.startswith((".", "_", _EDITION_PREFIX)))
-        return {name.removeprefix("dataset="): f"{folder.path}/{name}" for name in visible}
+        naming = re.compile(rf"(?:dataset=)?([^._][^.]*?)(?:(?:[_-]\d+)?\.{self.kind}(?:\.gz|\.bz2)?)?")
+        paths = {}
+        for name in folder.names():
+            if (named := naming.fullmatch(name)) and not name.startswith(_EDITION_PREFIX):
+                paths.setdefault(named.group(1), []).append(f"{folder.path}/{name}")
+        return paths
 
 
 DeliverySource = str | PathLike | Delivery
@@ -96,8 +102,8 @@ def current_edition(folder: Folder) -> Folder:
     return next((edition for edition in editions if edition.holds(_COMPLETE_FILE)), folder)
 
 
-def numbered_lines(spark: SparkSession, folder: str, line_ending: str | None = None) -> DataFrame:
-    """Every line of the files below a folder, with its ``file_name`` and its ``line_no`` from 1.
+def numbered_lines(spark: SparkSession, paths: list[str], line_ending: str | None = None) -> DataFrame:
+    """Every line of the files at or below the paths, with its ``file_name`` and its ``line_no`` from 1.
 
     Large files are read in blocks by many tasks. A first pass counts the lines of each block, which
     gives the number of each block's first line, so the text itself is never sorted by file.
@@ -106,7 +112,7 @@ def numbered_lines(spark: SparkSession, folder: str, line_ending: str | None = N
     # opened in a session of their own that fixes what Spark would otherwise derive from the cluster.
     n_splits = spark.conf.get(_SPLIT_COUNT_SETTING, None) or spark.sparkContext.defaultParallelism
     reader = sibling_session(spark, {_SPLIT_COUNT_SETTING: str(n_splits)}).read
-    lines = reader.text(folder, lineSep=line_ending, recursiveFileLookup=True).select(
+    lines = reader.text(paths, lineSep=line_ending, recursiveFileLookup=True).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),

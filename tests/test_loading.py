@@ -9,7 +9,7 @@ import pytest
 from filmlake.jobs import ingest
 from filmlake.jobs.convert import convert_dumps_to_csv
 from filmlake.jobs.publishing import files_to_genre_report
-from filmlake.sources.datasets import MAIN_DATASETS, TITLE_BASICS
+from filmlake.sources.datasets import MAIN_DATASETS, TITLE_BASICS, TITLE_CREW
 from filmlake.sources.delivery import Delivery, current_edition, new_edition, numbered_lines
 from filmlake.storage.files import Folder
 from tests.awkward_rows import CSV_FILES
@@ -31,7 +31,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, setting
     (tmp_path / "plain.csv").write_text("\n".join(lines) + "\n")
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"a\r\nb"))
     settings = spark.conf.getAll
-    numbered = numbered_lines(spark, str(tmp_path))
+    numbered = numbered_lines(spark, [str(tmp_path)])
     assert numbered.sparkSession is spark and spark.conf.getAll == settings
     # A cluster that changes size between the two passes would cut the files differently, as this does.
     setting("spark.sql.files.maxPartitionBytes", "3000")
@@ -40,6 +40,16 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, setting
     assert sorted(read) == [("packed.csv.gz", 1, "a"), ("packed.csv.gz", 2, "b"), *expected]
 
 
+def test_a_dataset_may_come_as_one_file_as_numbered_files_or_as_a_folder(spark, tmp_path):
+    write_files(tmp_path, {("title_crew", "any name"): ["in a folder"]})
+    wanted = ["title_crew.csv", "title_crew_001.csv", "title_crew-2.csv"]
+    for name in [*wanted, "title_crew.tsv", "title_crew.csv.bak", "title_crew_old.csv", "title_ratings.txt"]:
+        (tmp_path / name).write_text(name)
+    delivered = Delivery(spark, str(tmp_path))
+    assert delivered.datasets() == [TITLE_CREW]
+    assert {row.line_text for row in delivered.lines(TITLE_CREW).collect()} == {"in a folder", *wanted}
+
+
 def test_main_ingest_accounts_for_every_line_and_can_be_rerun(spark, delivery, namespace, caplog):
     caplog.set_level(logging.INFO, "filmlake")
     for _ in range(2):
