@@ -140,9 +140,12 @@ class Namespace:
         return self.spark.read.schema(rows.schema).parquet(*(part.path for part in parts.values()))
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows to an existing table without buckets, matching columns by name."""
+        """Add rows to a table, matching columns by name."""
+        receipt = self.receipt(table)
+        if not receipt or not receipt.path.startswith(f"{self.folder.path}/") or "BUCKETS" in receipt.definition:
+            raise ValueError(f"cannot append to {self.qualified(table)}: it is missing, linked or bucketed")
         # By path, because the session of a stream would keep using the location that it first saw.
-        rows.select(*self.read(table).columns).write.parquet(self.receipt(table).path, mode="append")
+        rows.select(*self.read(table).columns).write.parquet(receipt.path, mode="append")
         self.spark.catalog.refreshTable(self.qualified(table))
 
     def publish_view(self, view: str, query: str) -> DataFrame:
@@ -165,11 +168,14 @@ class Namespace:
         wanted = Folder(self.spark, location).path if location else None
         clause = f"LOCATION {sql_text(wanted)}" if wanted else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` {clause}")
-        described = dict(self.spark.sql(f"DESCRIBE DATABASE `{self.name}`").collect())
-        folder = Folder(self.spark, unquote(described["Location"]))
-        if wanted and wanted != folder.path:
-            raise ValueError(f"namespace {self.name} is stored at {folder.path}, not at {wanted}")
-        return folder
+        actual = self._location_of(f"DATABASE `{self.name}`")
+        if wanted and wanted != actual:
+            raise ValueError(f"namespace {self.name} is stored at {actual}, not at {wanted}")
+        return Folder(self.spark, actual)
+
+    def _location_of(self, catalog_object: str) -> str:
+        described = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE {catalog_object}").collect()}
+        return Folder(self.spark, unquote(described["Location"])).path
 
     def _restore(self) -> None:
         names = list(filter(_PLAIN_NAME.fullmatch, self.folder.names()))
@@ -209,7 +215,9 @@ class Namespace:
         self._in_doubt.discard(table)
 
     def _register_newest(self, table: str) -> None:
-        if receipt := self.receipt(table):
+        # The catalog is asked first, so that a write finishing meanwhile is never turned back.
+        registered = self._location_of(f"TABLE EXTENDED {self.qualified(table)}") if self.has(table) else None
+        if (receipt := self.receipt(table)) and receipt.path != registered:
             self._register(table, receipt, self._registered_definition(table))
         self._in_doubt.discard(table)
 

@@ -69,6 +69,20 @@ def test_routed_rows_fill_their_tables_and_empty_the_others(spark, namespace):
     assert (rows_of(namespace.read("good")), rows_of(namespace.read("bad"))) == ([(2,)], [])
 
 
+def test_linked_files_are_read_in_place_and_never_written_to(spark, namespace, tmp_path):
+    spark.range(2).write.parquet(str(tmp_path / "theirs"))
+    namespace.link("numbers", str(tmp_path / "theirs"), {"id": "bigint"})
+    with pytest.raises(ValueError, match="cannot append"):
+        namespace.append("numbers", spark.range(1))
+    assert namespace.read("numbers").count() == 2
+
+
+def test_opening_a_current_namespace_changes_nothing_in_the_catalog(spark, namespace, monkeypatch):
+    namespace.replace("numbers", spark.range(1))
+    monkeypatch.setattr(Namespace, "_register", lambda *_: pytest.fail("the table was registered again"))
+    assert Namespace(spark, namespace.name).read("numbers").count() == 1
+
+
 def test_only_versions_of_this_run_are_discarded(spark, namespace):
     earlier_run = namespace.replace("numbers", spark.range(1))
     this_run = Namespace(spark, namespace.name, namespace.folder.path)
