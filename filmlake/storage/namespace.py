@@ -173,9 +173,10 @@ class Namespace:
             raise ValueError(f"namespace {self.name} is stored at {actual}, not at {wanted}")
         return Folder(self.spark, actual)
 
-    def _location_of(self, catalog_object: str) -> str:
+    def _location_of(self, catalog_object: str) -> str | None:
+        """Where the catalog keeps a database or table; None for a view."""
         described = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE {catalog_object}").collect()}
-        return Folder(self.spark, unquote(described["Location"])).path
+        return Folder(self.spark, unquote(described["Location"])).path if "Location" in described else None
 
     def _restore(self) -> None:
         names = list(filter(_PLAIN_NAME.fullmatch, self.folder.names()))

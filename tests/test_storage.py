@@ -79,8 +79,9 @@ def test_linked_files_are_read_in_place_and_never_written_to(spark, namespace, t
 
 def test_opening_a_current_namespace_changes_nothing_in_the_catalog(spark, namespace, monkeypatch):
     namespace.replace("numbers", spark.range(1))
+    namespace.publish_view("v_numbers", f"SELECT * FROM {namespace.qualified('numbers')}")
     monkeypatch.setattr(Namespace, "_register", lambda *_: pytest.fail("the table was registered again"))
-    assert Namespace(spark, namespace.name).read("numbers").count() == 1
+    assert Namespace(spark, namespace.name).read("v_numbers").count() == 1
 
 
 def test_only_versions_of_this_run_are_discarded(spark, namespace):
