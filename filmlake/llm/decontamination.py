@@ -6,6 +6,8 @@ is joined. Its place in the window tells where in the document the window would
 there are then compared exactly.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,8 +15,8 @@ from filmlake.llm.columns import document_key, named, pack, text_or_empty, unpac
 from filmlake.operators.joins import lookup
 from filmlake.storage.scratch import Scratch, materialize
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+# The separators are listed one by one, because Java looks those up in a table but tries ranges in turn.
+_WORD = "[^" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 _SHINGLE_WORDS = 3
 # What a window takes in a broadcast table besides its text.
 _WINDOW_OVERHEAD_BYTES = 200
@@ -97,7 +99,8 @@ def _overlaps(
 
 
 def _words(text_col: str) -> Column:
-    return F.regexp_extract_all(F.translate(text_or_empty(text_col), _CAPITALS, _CAPITALS.lower()), F.lit(_WORD), 0)
+    lowered = F.translate(text_or_empty(text_col), ascii_uppercase, ascii_lowercase)
+    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
 
 
 def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:

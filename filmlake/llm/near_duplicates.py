@@ -108,11 +108,12 @@ def linked_fingerprints(fingerprints: DataFrame, radius: int, *, max_bucket: int
         raise ValueError(f"at radius {radius}, buckets cannot be made smaller than {2**radius}")
     bucket = ["mask", "masked"]
     with Scratch(fingerprints.sparkSession, "covering") as scratch:
-        pending, masks, bounded = fingerprints.select("fingerprint", _long(0).alias("mask")), [0], []
+        pending, masks, bounded = fingerprints.select("fingerprint", F.lit(0).alias("mask")), [0], []
         while masks:
-            families = {mask: F.array(*map(_long, covering_masks(radius, mask))) for mask in masks}
-            finer = F.map_from_arrays(F.array(*map(_long, families)), F.array(*families.values()))
-            hashed = pending.select("fingerprint", F.explode(finer[F.col("mask")]).alias("mask"))
+            # How many masks there can be depends on the radius alone.
+            families = pa.table({"mask": masks, "finer": [covering_masks(radius, mask) for mask in masks]})
+            covered = pending.join(F.broadcast(pending.sparkSession.createDataFrame(families)), "mask")
+            hashed = covered.select("fingerprint", F.explode("finer").alias("mask"))
             hashed = hashed.withColumn("masked", F.col("fingerprint").bitwiseAND(F.col("mask")))
             crowded = scratch.save(hashed.groupBy(*bucket).count().where(F.col("count") > max_bucket).select(*bucket))
             bounded.append(lookup(hashed, crowded, bucket, "left_anti"))
@@ -157,7 +158,3 @@ def _stars(bucket: Column, radius: int) -> Column:
         return pa.array([of_bucket(each.values.to_numpy()) for each in buckets], pa.list_(link))
 
     return F.arrow_udf(of_batch, "array<struct<member: bigint, group: bigint>>")(bucket)
-
-
-def _long(value: int) -> Column:
-    return F.lit(value).cast("bigint")

@@ -157,6 +157,7 @@ def _parts_of(n_rows: int) -> Column:
 def _dealt(rows: DataFrame, *, own: str, every: str) -> DataFrame:
     """Each row in one line of the grid of shards and blocks, and there in every cell."""
     return rows.select(
+        # Both sides of the cogroup take columns from the grid, which Spark can tell apart only under new aliases.
         *(F.col(name).alias(name) for name in ("dimension", "band", "id", "vector")),
         F.pmod(F.xxhash64("id"), F.col(f"n_{own}s")).alias(own),
         F.explode(F.sequence(F.lit(0), F.col(f"n_{every}s") - 1)).alias(every),
