@@ -1,6 +1,5 @@
 """Near-duplicate documents, by SimHash fingerprints and covering locality-sensitive hashing (Pagh, 2016)."""
 
-from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -12,6 +11,7 @@ from xxhash import xxh64_digest
 from filmlake.llm.columns import document_key, pack, text_or_empty, unpack
 from filmlake.operators.graph.components import connected_components
 from filmlake.operators.joins import lookup
+from filmlake.operators.lists import union_all
 from filmlake.storage.scratch import Scratch, materialize
 
 _BITS = 64
@@ -108,24 +108,31 @@ def linked_fingerprints(fingerprints: DataFrame, radius: int, *, max_bucket: int
         raise ValueError(f"at radius {radius}, buckets cannot be made smaller than {2**radius}")
     bucket = ["mask", "masked"]
     with Scratch(fingerprints.sparkSession, "covering") as scratch:
-        pending, masks, bounded = fingerprints.select("fingerprint", F.lit(0).alias("mask")), [0], []
-        while masks:
-            # How many masks there can be depends on the radius alone.
-            families = pa.table({"mask": masks, "finer": [covering_masks(radius, mask) for mask in masks]})
-            covered = pending.join(F.broadcast(pending.sparkSession.createDataFrame(families)), "mask")
-            hashed = covered.select("fingerprint", F.explode("finer").alias("mask"))
-            hashed = hashed.withColumn("masked", F.col("fingerprint").bitwiseAND(F.col("mask")))
+        hashed = _bucketed(fingerprints, F.lit(covering_masks(radius)).cast("array<bigint>"))
+        bounded = []
+        while True:
             crowded = scratch.save(hashed.groupBy(*bucket).count().where(F.col("count") > max_bucket).select(*bucket))
             bounded.append(lookup(hashed, crowded, bucket, "left_anti"))
+            # How many masks there can be depends on the radius alone.
             masks = [row.mask for row in crowded.select("mask").distinct().collect()]
-            if masks:
-                pending = scratch.save(lookup(hashed, crowded, bucket, "left_semi"))
-
-        members = reduce(DataFrame.unionByName, bounded).groupBy(*bucket).agg(F.collect_list("fingerprint").alias("all"))
+            if not masks:
+                break
+            finer = pa.table({"mask": masks, "masks": [covering_masks(radius, mask) for mask in masks]})
+            pending = scratch.save(lookup(hashed, crowded, bucket, "left_semi"))
+            pending = pending.join(F.broadcast(pending.sparkSession.createDataFrame(finer)), "mask")
+            # Different masks can be refined into the same one, under which a fingerprint must count once.
+            hashed = scratch.save(_bucketed(pending, F.col("masks")).distinct())
+
+        members = union_all(bounded).groupBy(*bucket).agg(F.collect_list("fingerprint").alias("all"))
         stars = members.where(F.size("all") > 1).select(F.inline(_stars(F.col("all"), radius))).distinct()
         return connected_components(stars).toDF("fingerprint", "label")
 
 
+def _bucketed(fingerprints: DataFrame, masks: Column) -> DataFrame:
+    masked = fingerprints.select("fingerprint", F.explode(masks).alias("mask"))
+    return masked.withColumn("masked", F.col("fingerprint").bitwiseAND(F.col("mask")))
+
+
 def _fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
     fingerprint = simhash(text_or_empty(text_col), shingle_words)
     return docs.select(document_key(id_col, text_col).alias("key"), fingerprint.alias("fingerprint"))

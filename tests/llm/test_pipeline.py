@@ -28,9 +28,9 @@ def folder_of(spark, corpus_folder):
 
 
 def test_each_stage_removes_its_own_cases_and_keeps_clean_documents(spark, folder_of):
-    clean = [(i, prose(i, 30)) for i in range(100)] + [(None, "no id"), (100, None), (101, PASSAGE)]
+    clean = [(i, prose(i, 23 + i % 20)) for i in range(100)] + [(None, "no id"), (100, None), (101, PASSAGE)]
     clean += [(102, "plain words " * 100_000)]
-    toxic = {i: prose(i, 30) + " you snarg, blort!" for i in range(200, 240)}
+    toxic = {i: prose(i, 20 + i % 20) + " you snarg, blort!" for i in range(200, 240)}
     planted = {300: PASSAGE, 301: f"{prose(301, 9)}\n{PASSAGE}", 302: prose(7, 30).title(), 303: "", 304: QUESTION}
     folder = folder_of([*clean, clean[0], *toxic.items(), *planted.items()], toxic)
 

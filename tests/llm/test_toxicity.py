@@ -14,7 +14,7 @@ LABELS = "doc_id bigint, toxic int"
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(i, prose(i, 30) + " you snarg, blort!" * (i % 4 == 0)) for i in range(200)]
+    rows = [(i, prose(i, 10 + i % 37) + " you snarg, blort!" * (i % 4 == 0)) for i in range(200)]
     labels = [(i, int(i % 4 == 0)) for i in range(200)]
     odd_rows, odd_labels = [(200, None), (201, ""), (None, "x"), rows[0]], [(200, 0), (201, None), (None, 1), (0, 0)]
     return fit_toxicity_model(documents(spark, rows + odd_rows), documents(spark, labels + odd_labels, LABELS))
