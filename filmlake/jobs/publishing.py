@@ -35,8 +35,9 @@ _REGIONAL_LAYERS = ((regional.regional_titles, regional.regional_genres),)
 
 def publish_views(catalogue: Catalogue, namespace: Namespace, queries: dict[str, str]) -> dict[str, DataFrame]:
     """Create or replace views over the stored tables of a catalogue, and return them by name."""
-    tables = {name: home.qualified(name) for name, home in catalogue.stored.items()}
-    return {name: namespace.publish_view(name, query.format(**tables)) for name, query in queries.items()}
+    values = {name: home.qualified(name) for name, home in catalogue.stored.items()}
+    values["n_partitions"] = namespace.spark.conf.get("spark.sql.shuffle.partitions")
+    return {name: namespace.publish_view(name, query.format(**values)) for name, query in queries.items()}
 
 
 def publish_main_reports(spark: SparkSession, source: Source, target: Target = None) -> DataFrame:

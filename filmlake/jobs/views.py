@@ -1,4 +1,4 @@
-"""The Spark SQL of the published views. Names in braces stand for stored tables.
+"""The Spark SQL of the published views. Names in braces stand for stored tables, except ``n_partitions``.
 
 A persistent view is kept as text and planned anew on each read, so it shows refreshed tables
 without being published again.
@@ -66,7 +66,7 @@ WITH films AS (
 ), listed_genres AS (
     SELECT title, genre AS regional_genre, count(*) AS n_lists FROM {regional_genres} GROUP BY ALL
 ), chunks AS (
-    SELECT /*+ REPARTITION(title, regional_genre, main_genre, first_copy) */
+    SELECT /*+ REPARTITION({n_partitions}, title, regional_genre, main_genre, first_copy) */
            title, regional_genre, main_genre, n_films * n_titles * n_lists AS n_copies,
            explode(sequence(1L, n_films * n_titles * n_lists, 10000L)) AS first_copy
     FROM films JOIN main_genres USING (title, release_year) JOIN listed_genres USING (title)
@@ -75,15 +75,32 @@ SELECT title, regional_genre, main_genre
 FROM chunks LATERAL VIEW explode(sequence(first_copy, least(first_copy + 9999, n_copies))) AS copy_no
 """
 
+# The grosses and the ratings of a film are each dealt into blocks of about 32, and every pair of blocks
+# is matched on its own, so a film with very many of both overloads no task.
 GROSS_VS_RATING = """
 WITH grosses AS (
     SELECT DISTINCT title, release_year, gross_crores FROM {regional_titles} WHERE gross_crores > 0
 ), rated AS (
     SELECT DISTINCT t.primary_title AS title, t.start_year AS release_year, r.average_rating
     FROM {titles} t JOIN {ratings} r USING (tconst)
+), grids AS (
+    SELECT *
+    FROM (SELECT title, release_year, ceil(count(*) / 32) AS n_gross_blocks FROM grosses GROUP BY ALL)
+    JOIN (SELECT title, release_year, ceil(count(*) / 32) AS n_rating_blocks FROM rated GROUP BY ALL)
+    USING (title, release_year)
+), gross_cells AS (
+    SELECT /*+ REPARTITION({n_partitions}, title, release_year, gross_block, rating_block) */
+           title, release_year, gross_crores, pmod(xxhash64(gross_crores), n_gross_blocks) AS gross_block,
+           explode(sequence(0L, n_rating_blocks - 1)) AS rating_block
+    FROM grosses JOIN grids USING (title, release_year)
+), rating_cells AS (
+    SELECT /*+ REPARTITION({n_partitions}, title, release_year, gross_block, rating_block) */
+           title, release_year, average_rating, pmod(xxhash64(average_rating), n_rating_blocks) AS rating_block,
+           explode(sequence(0L, n_gross_blocks - 1)) AS gross_block
+    FROM rated JOIN grids USING (title, release_year)
 )
 SELECT DISTINCT title, gross_crores, average_rating
-FROM grosses JOIN rated USING (title, release_year)
+FROM gross_cells JOIN rating_cells USING (title, release_year, gross_block, rating_block)
 ORDER BY average_rating, title, gross_crores
 """
 

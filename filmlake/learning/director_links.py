@@ -93,7 +93,7 @@ def _meetings(catalogue: Catalogue, mentions: DataFrame, scratch: Scratch) -> Da
     """
     credited = shared.main_directors(catalogue, of=shared.unambiguous_films(catalogue))
     directors = credited.select(*FILM, "nconst", F.col("main_director").alias("primary_name")).distinct()
-    pairs = scratch.save(shared.match_films(catalogue, mentions, directors))
+    pairs = scratch.save(shared.match_films(mentions, directors))
     films_of_name = count_by(pairs.select(NAME, *FILM).distinct(), NAME, "of_films")
     return lookup(count_by(pairs, [NAME, "nconst", "primary_name"], "n_films"), films_of_name, NAME, keys_like=pairs)
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.operators.skew import HotKeys, is_small, shuffle_partitions
-from filmlake.storage.scratch import Scratch
+from filmlake.storage.scratch import Scratch, materialize
 
 Key = str | Sequence[str]
 
@@ -70,7 +70,7 @@ def lookup(
     if is_small(rows):
         return rows.join(prefiltered(table, rows, key), key, how)
     hot = HotKeys.find(rows if keys_like is None else keys_like, key)
-    rows, table, slices = _salted(rows, table, hot, _SLICE)
+    rows, table, slices = _salted(rows, table, hot)
     return rows.join(by_size(table), [*key, *slices], how).drop(*slices)
 
 
@@ -88,7 +88,7 @@ def lookup_distinct(rows: DataFrame, table: DataFrame, on: Key, how: str = "inne
     hot = HotKeys.find(rows, key)
     if hot and HotKeys.find(rows, rows.columns):
         return lookup(rows.distinct(), table, key, how, keys_like=rows)
-    rows, table, slices = _salted(rows, table, hot, _SLICE, spread_copies=False)
+    rows, table, slices = _salted(rows, table, hot, spread_copies=False)
     return rows.join(by_size(table), [*key, *slices], how).distinct().drop(*slices)
 
 
@@ -109,30 +109,30 @@ def keep_unknown(rows: DataFrame, parent: DataFrame, on: Key) -> DataFrame:
     return lookup(rows, parent.select(*key_columns(on)).distinct(), on, "left_anti").select(*rows.columns)
 
 
-def pair_up(
-    left: DataFrame,
-    right: DataFrame,
-    on: Key,
-    *,
-    left_like: DataFrame | None = None,
-    right_like: DataFrame | None = None,
-) -> DataFrame:
-    """Inner join where either side, or both, may have very many rows for one key.
+def pair_up(left: DataFrame, right: DataFrame, on: Key) -> DataFrame:
+    """Inner join where a key may have very many rows on either side, or very many matches.
 
-    A key that is hot on both sides is cut into a grid, so no task gets all of its matches. Use it
-    only where the matches themselves are the result, and reduce both sides first. ``left_like``
-    and ``right_like`` are sampled in place of the sides, as in :func:`lookup`.
+    Large sides are stored and their keys counted, and a heavy key is cut into a grid, so that no task
+    gets all of its matches. Use it only where the matches themselves are the result, and reduce both sides first.
     """
     key = key_columns(on)
     if is_small(left) and is_small(right):
         # Even small sides can have more matches than the one task that Spark would give them should make.
         n_tasks = min(shuffle_partitions(left), left.sparkSession.sparkContext.defaultParallelism)
-        return left.repartition(n_tasks, *left.columns).join(F.broadcast(right), key)
-    hot_left = HotKeys.find(left if left_like is None else left_like, key)
-    hot_right = HotKeys.find(right if right_like is None else right_like, key)
-    left, right, slices = _salted(left, right, hot_left.shared_with(hot_right), _SLICE)
-    right, left, other_slices = _salted(right, left, hot_right.shared_with(hot_left), _OTHER_SLICE)
-    return left.join(right, [*key, *slices, *other_slices]).drop(*slices, *other_slices)
+        return left.repartition(n_tasks).join(F.broadcast(right), key)
+    left, right = (materialize(side.dropna(subset=key), "join_side") for side in (left, right))
+    of_left, of_right = HotKeys.find_grids(left, right, key)
+    if not of_left:
+        return left.join(right, key)
+
+    def in_cells(side: DataFrame, own: tuple[str, HotKeys], other: tuple[str, HotKeys]) -> DataFrame:
+        # Stored rows keep their order, so a retried task numbers them alike.
+        sliced = side.withColumn(own[0], own[1].slice_by(F.xxhash64(F.monotonically_increasing_id())))
+        # A stated number of partitions keeps Spark from merging cells whose input is small.
+        return sliced.withColumn(other[0], other[1].every_slice()).repartition(shuffle_partitions(side), *cell)
+
+    cell, rows, columns = [*key, _SLICE, _OTHER_SLICE], (_SLICE, of_left), (_OTHER_SLICE, of_right)
+    return in_cells(left, rows, columns).join(in_cells(right, columns, rows), cell).drop(_SLICE, _OTHER_SLICE)
 
 
 def _lookup_key(on: Key, how: str) -> list[str]:
@@ -142,10 +142,10 @@ def _lookup_key(on: Key, how: str) -> list[str]:
 
 
 def _salted(
-    spread: DataFrame, repeated: DataFrame, hot: HotKeys, column: str, *, spread_copies: bool = True
+    spread: DataFrame, repeated: DataFrame, hot: HotKeys, *, spread_copies: bool = True
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides of a join with a slice column for the hot keys, if there are any, and the added key columns."""
     if not hot:
         return spread, repeated, []
     own_slice = hot.own_slice(spread, spread_copies=spread_copies)
-    return spread.withColumn(column, own_slice), repeated.withColumn(column, hot.every_slice()), [column]
+    return spread.withColumn(_SLICE, own_slice), repeated.withColumn(_SLICE, hot.every_slice()), [_SLICE]

@@ -2,8 +2,8 @@
 
 import math
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,10 @@ _MAX_SAMPLE_FRACTION = 0.01
 _SAMPLED_BYTES_PER_PARTITION = 256 * 1024
 _MIN_SAMPLED_ROWS = 10
 _MAX_HOT_KEYS = 1000
-_MIN_SLICES = 128
+# Slices land in partitions by hash, so a partition's worth of a key is cut into several for them to even out.
+_SLICES_PER_PARTITION = 8
+# A key with fewer rows and matches than this is no burden for any task.
+_MIN_HEAVY_LOAD = 1000
 
 # What Spark reports as the size of an input that it knows nothing about.
 _UNKNOWN_BYTES = 2**63 - 1
@@ -53,30 +56,47 @@ class HotKeys:
     """
 
     key_hash: Column
-    hashes: tuple[int, ...]
-    n_slices: int
-    in_both: tuple[int, ...] = ()
+    slices: Mapping[int, int]
 
     @classmethod
     def find(cls, rows: DataFrame, key: Sequence[str]) -> "HotKeys":
         """Find the keys that would each fill more than half of an average shuffle partition."""
-        n_partitions = shuffle_partitions(rows)
-        keys = rows.select(*key)
-        # Equal keys must hash alike on both sides of a join, also where their types differ.
-        key_hash = F.xxhash64(*(F.col(column.name).try_cast(column.dataType) for column in keys.schema))
-        sample = keys.sample(_sample_fraction(rows), seed=0).select(key_hash.alias("key_hash"))
+        key_hash = _key_hash(rows, key)
+        sample = rows.select(*key).sample(_sample_fraction(rows), seed=0).select(key_hash.alias("key_hash"))
         counts = sample.rollup("key_hash").count().where(F.col("count") >= _MIN_SAMPLED_ROWS)
         frequent = dict(counts.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS + 1).collect())
-        n_sampled = frequent.pop(None, 0)
-        hashes = sorted(value for value, count in frequent.items() if count >= n_sampled / (2 * n_partitions))
-        return cls(key_hash, tuple(hashes), max(n_partitions, _MIN_SLICES))
+        per_partition = frequent.pop(None, 0) / shuffle_partitions(rows)
+        filled = {value: count / per_partition for value, count in frequent.items()}
+        return cls(key_hash, {value: _n_slices(share) for value, share in filled.items() if share >= 0.5})
 
-    def __bool__(self) -> bool:
-        return bool(self.hashes)
+    @classmethod
+    def find_grids(cls, left: DataFrame, right: DataFrame, key: Sequence[str]) -> tuple["HotKeys", "HotKeys"]:
+        """The slices of either side for the keys whose rows and matches would fill half an average partition.
+
+        Keys are counted, not sampled: one that is rare on each side can still make most of the matches.
+        A key's grid has cells in proportion to its load, and is shaped so that the fewest rows are repeated.
+        """
+        key_hash, n_partitions = _key_hash(left, key), shuffle_partitions(left)
+        one, other = (rows.select(key_hash.alias("key_hash")) for rows in (left, right))
+        sides = one.withColumn("is_left", F.lit(True)).union(other.withColumn("is_left", F.lit(False)))
+        n_left, n_right = F.count_if("is_left") + 1.0, F.count_if(~F.col("is_left")) + 1.0
+        keys = sides.groupBy("key_hash").agg((n_left * n_right - 1).alias("load"), (n_left / n_right).alias("shape"))
+        is_heavy = F.col("load") >= _MIN_HEAVY_LOAD
+        # Each key counts towards the total, whose hash is null, and a heavy one also for itself.
+        counted = F.explode(F.array_distinct(F.array(F.lit(None), F.when(is_heavy, F.col("key_hash")))))
+        loads = keys.withColumn("key_hash", counted).groupBy("key_hash").agg(F.sum("load").alias("load"), F.max("shape"))
+        heaviest = loads.orderBy(F.desc("load")).limit(2 * n_partitions + 1).collect()
+
+        of_left, of_right = {}, {}
+        for value, load, shape in heaviest:
+            if value is not None and (share := n_partitions * load / heaviest[0].load) >= 0.5:
+                n_cells = _n_slices(share)
+                of_left[value] = min(_power_of_two(math.sqrt(n_cells * shape)), n_cells)
+                of_right[value] = n_cells // of_left[value]
+        return cls(key_hash, of_left), cls(key_hash, of_right)
 
-    def shared_with(self, other: "HotKeys") -> "HotKeys":
-        """For a join whose other side is salted too. Slices multiply there, so keys hot in both get fewer."""
-        return replace(self, in_both=tuple(sorted(set(self.hashes) & set(other.hashes))))
+    def __bool__(self) -> bool:
+        return bool(self.slices)
 
     def own_slice(self, rows: DataFrame, *, spread_copies: bool = False) -> Column:
         """The slice of a row. It follows from the row's values, so a retried task repeats it.
@@ -84,15 +104,37 @@ class HotKeys:
         With ``spread_copies`` it also follows from the row's partition, which parts equal rows.
         """
         origin = [F.spark_partition_id()] if spread_copies else []
-        return F.pmod(F.xxhash64(*origin, *rows.columns), self._slices_of_key()).cast("int")
+        hashable = [name for name, kind in rows.dtypes if not re.search(r"\bmap<|\bvariant\b", kind)]
+        return self.slice_by(F.xxhash64(*origin, *hashable))
+
+    def slice_by(self, number: Column) -> Column:
+        """The slice of a row that follows from an evenly spread number."""
+        return F.pmod(number, self._slices_of_key()).cast("int")
 
     def every_slice(self) -> Column:
         """A generator of one row for each slice that the row's key is spread over."""
         return F.explode(F.sequence(F.lit(0), self._slices_of_key() - 1))
 
     def _slices_of_key(self) -> Column:
-        grid_side = F.when(self.key_hash.isin(list(self.in_both)), math.isqrt(self.n_slices) + 1)
-        return grid_side.when(self.key_hash.isin(list(self.hashes)), self.n_slices).otherwise(1)
+        n_slices = F.lit(1)
+        for n in sorted(set(self.slices.values())):
+            hashes = sorted(value for value in self.slices if self.slices[value] == n)
+            n_slices = F.when(self.key_hash.isin(hashes), n).otherwise(n_slices)
+        return n_slices
+
+
+def _key_hash(rows: DataFrame, key: Sequence[str]) -> Column:
+    # Equal keys must hash alike on both sides of a join, also where their types differ.
+    return F.xxhash64(*(F.col(column.name).try_cast(column.dataType) for column in rows.select(*key).schema))
+
+
+def _n_slices(n_partitions_filled: float) -> int:
+    return _power_of_two(n_partitions_filled * _SLICES_PER_PARTITION)
+
+
+def _power_of_two(at_least: float) -> int:
+    """Rounding up to these keeps the different numbers of slices few, and each is one test for every row."""
+    return 2 ** max(math.ceil(math.log2(at_least)), 0)
 
 
 def _sample_fraction(rows: DataFrame) -> float:

@@ -34,15 +34,9 @@ def unambiguous_films(catalogue: Catalogue) -> DataFrame:
     return ids.where(F.col("tconst") == F.col("last")).drop("last")
 
 
-def match_films(catalogue: Catalogue, regional_rows: DataFrame, main_rows: DataFrame) -> DataFrame:
+def match_films(regional_rows: DataFrame, main_rows: DataFrame) -> DataFrame:
     """Every regional row paired with every main row of the same title and year."""
-    return pair_up(
-        regional_rows,
-        main_rows,
-        FILM,
-        left_like=catalogue.staged(REGIONAL_FILMS),
-        right_like=as_films(catalogue.staged(TITLE_BASICS)),
-    )
+    return pair_up(regional_rows, main_rows, FILM)
 
 
 def main_directors(catalogue: Catalogue, *, of: DataFrame | None = None) -> DataFrame:
@@ -71,4 +65,4 @@ def grosses_and_ratings(catalogue: Catalogue) -> DataFrame:
     """Each distinct title, year, positive gross and rating of a matching title. The rating may be null."""
     grosses = catalogue.staged(REGIONAL_FILMS).where(F.col("gross_crores") > 0).select(*FILM, "gross_crores")
     rated = main_films(catalogue).join(selections.ratings(catalogue), "tconst").select(*FILM, "average_rating")
-    return match_films(catalogue, grosses.distinct(), rated.distinct())
+    return match_films(grosses.distinct(), rated.distinct())

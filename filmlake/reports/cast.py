@@ -94,13 +94,7 @@ def actor_creator_pairs(spark: SparkSession, source: Source) -> DataFrame:
     staged_ids = selections.staged_crew_ids(catalogue, *roles)
     creators = keep_known(mentions.drop("position"), people, "nconst", keys_like=staged_ids)
 
-    pairs = pair_up(
-        actors.withColumnRenamed("nconst", "actor"),
-        creators.withColumnRenamed("nconst", "creator"),
-        "tconst",
-        left_like=credits,
-        right_like=staged_ids,
-    )
+    pairs = pair_up(actors.withColumnRenamed("nconst", "actor"), creators.withColumnRenamed("nconst", "creator"), "tconst")
     return (
         pairs.where(F.col("actor") != F.col("creator"))
         .groupBy("actor", "creator", "crew_role")

@@ -43,15 +43,16 @@ def compare_directors(spark: SparkSession, source: Source) -> DataFrame:
     titles = regional.regional_director_lists(catalogue).select("title").distinct()
     unnamed = titles.join(by_size(named.select("title").distinct()), "title", "left_anti")
     directors = named.unionByName(unnamed, allowMissingColumns=True)
-    pairs = _with_title_rows(catalogue, _with_each_film(catalogue, shared.main_directors(catalogue)), directors)
+    matches = _with_each_film(catalogue, shared.main_directors(catalogue).select(*FILM, "main_director"))
+    pairs = pair_up(matches, directors, "title")
     return pairs.select(*FILM, F.col("director").alias("regional_director"), "main_director")
 
 
 def compare_genres(spark: SparkSession, source: Source) -> DataFrame:
     """Each leading regional genre of a shared film beside its leading main genre."""
     catalogue = open_catalogue(spark, source)
-    titles = shared.main_films(catalogue).select("tconst", *FILM, F.col("genre").alias("main_genre"))
-    pairs = _with_title_rows(catalogue, _with_each_film(catalogue, titles), regional.regional_genres(catalogue))
+    titles = shared.main_films(catalogue).select(*FILM, F.col("genre").alias("main_genre"))
+    pairs = pair_up(_with_each_film(catalogue, titles), regional.regional_genres(catalogue), "title")
     return pairs.select("title", F.col("genre").alias("regional_genre"), "main_genre")
 
 
@@ -63,10 +64,10 @@ def genre_agreement(spark: SparkSession, source: Source) -> DataFrame:
     catalogue = open_catalogue(spark, source)
     films = count_by(regional.regional_titles_packed(catalogue), FILM, "n_films")
     titles = count_by(shared.main_films(catalogue), [*FILM, "genre"], "n_titles")
-    matches = shared.match_films(catalogue, films, titles.withColumnRenamed("genre", "main_genre"))
+    matches = shared.match_films(films, titles.withColumnRenamed("genre", "main_genre"))
     genres = regional.regional_genres(catalogue).select("title", F.lower("genre").alias("regional_genre"))
     return (
-        _with_title_rows(catalogue, matches, count_by(genres, genres.columns, "n_lists"))
+        pair_up(matches, count_by(genres, genres.columns, "n_lists"), "title")
         .groupBy("regional_genre", "main_genre")
         .agg(F.sum(F.col("n_films") * F.col("n_titles") * F.col("n_lists")).alias("n_pairs"))
         .withColumn("agrees", F.col("regional_genre") == F.lower("main_genre"))
@@ -117,7 +118,7 @@ def director_name_agreement(spark: SparkSession, source: Source) -> DataFrame:
     catalogue = open_catalogue(spark, source)
     regional_name, main_name = F.col("regional_director"), F.col("main_director")
     main_names = shared.main_directors(catalogue).where(main_name.isNotNull()).drop("nconst").distinct()
-    pairs = shared.match_films(catalogue, shared.film_directors(catalogue), main_names)
+    pairs = shared.match_films(shared.film_directors(catalogue), main_names)
     worded = pairs.withColumns({"regional_words": name_words(regional_name), "main_words": name_words(main_name)})
     by_words = _word_agreement(F.col("regional_words"), F.col("main_words"))
     agreement = F.when(regional_name == main_name, "exact").otherwise(by_words)
@@ -137,11 +138,4 @@ def _word_agreement(left: Column, right: Column) -> Column:
 
 
 def _with_each_film(catalogue: Catalogue, main_rows: DataFrame) -> DataFrame:
-    return shared.match_films(catalogue, regional.regional_titles_packed(catalogue), main_rows)
-
-
-def _with_title_rows(catalogue: Catalogue, matches: DataFrame, child: DataFrame) -> DataFrame:
-    """Pair matched films with the rows of a regional child table that carry their title."""
-    regional_titles = catalogue.staged(REGIONAL_FILMS).select("title")
-    all_titles = regional_titles.union(catalogue.staged(TITLE_BASICS).select("primary_title"))
-    return pair_up(matches, child, "title", left_like=all_titles, right_like=regional_titles)
+    return shared.match_films(regional.regional_titles_packed(catalogue).select(*FILM), main_rows)

@@ -37,7 +37,7 @@ def largest_share(rows) -> float:
 
 
 def test_hot_keys_are_found_and_rare_ones_are_not(facts):
-    assert len(HotKeys.find(facts, ["key"]).hashes) == 2
+    assert len(HotKeys.find(facts, ["key"]).slices) == 2
     assert not HotKeys.find(facts, ["id"])
     assert not HotKeys.find(facts.where("id < 0"), ["key"])
 
@@ -45,7 +45,7 @@ def test_hot_keys_are_found_and_rare_ones_are_not(facts):
 def test_hot_keys_are_found_in_huge_inputs_and_in_those_of_unknown_size(spark):
     huge = spark.range(100_000_000).selectExpr("if(id % 3 = 0, 0, id) AS key")
     unknown = spark.createDataFrame([(0,)] * 5000, "key long")
-    assert len(HotKeys.find(huge, ["key"]).hashes) == len(HotKeys.find(unknown, ["key"]).hashes) == 1
+    assert len(HotKeys.find(huge, ["key"]).slices) == len(HotKeys.find(unknown, ["key"]).slices) == 1
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -116,6 +116,26 @@ def test_pair_up_spreads_a_key_that_is_hot_on_both_sides(spark, any_size, settin
     assert largest_share(paired) < 0.2
 
 
+def test_pair_up_spreads_a_key_that_is_rare_on_each_side_but_makes_most_matches(spark, as_if_large, setting):
+    setting("spark.sql.shuffle.partitions", "16")
+    left = spark.range(100_000).selectExpr("if(id % 66 = 0, -1, id) AS key")
+    paired = pair_up(left, left.withColumn("other", F.col("key")), "key")
+    assert paired.count() == 1516**2 + 100_000 - 1516
+    assert largest_share(paired) < 0.2
+
+
+def test_slices_follow_the_load_of_each_key(spark):
+    rows = spark.range(200_000).selectExpr("CASE WHEN id % 10 < 4 THEN -1 WHEN id % 10 = 4 THEN -2 ELSE id END AS key")
+    assert sorted(HotKeys.find(rows, ["key"]).slices.values()) == [8, 32]
+    of_many, of_single = HotKeys.find_grids(rows, rows.distinct(), ["key"])
+    assert sorted(of_many.slices.values()) == [8, 32] and set(of_single.slices.values()) == {1}
+
+
+def test_rows_that_hold_maps_can_be_salted(facts, names, as_if_large):
+    mapped = facts.withColumn("details", F.create_map("id", "id"))
+    assert len(lookup(mapped, names, "key").collect()) == facts.join(names, "key").count()
+
+
 def test_repeats_and_nulls_in_a_parent_change_nothing(spark, any_size):
     child = spark.createDataFrame([(1, "a"), (2, "a"), (3, "x"), (4, None)], "id long, key string")
     parent = spark.createDataFrame([("a",), ("a",), (None,)], "key string")
