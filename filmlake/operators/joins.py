@@ -42,9 +42,7 @@ def by_size(table: DataFrame) -> DataFrame:
     Left to its estimates, Spark may move a semi or anti join below an aggregation, expecting to
     broadcast, and at run time fall back to shuffling the raw rows with all their skew.
     """
-    if is_small(table):
-        return F.broadcast(table)
-    return table.hint("shuffle_hash" if is_small(table, n_parts=shuffle_partitions(table)) else "merge")
+    return F.broadcast(table) if is_small(table) else _by_partition_size(table)
 
 
 def prefiltered(table: DataFrame, wanted: DataFrame, on: Key) -> DataFrame:
@@ -69,9 +67,17 @@ def lookup(
         return rows.join(F.broadcast(table), key, how)
     if is_small(rows):
         return rows.join(prefiltered(table, rows, key), key, how)
+    return shuffled_lookup(rows, table, key, how, keys_like=keys_like)
+
+
+def shuffled_lookup(
+    rows: DataFrame, table: DataFrame, on: Key, how: str = "inner", *, keys_like: DataFrame | None = None
+) -> DataFrame:
+    """A :func:`lookup` that never broadcasts, for a table that grows in step with the rows."""
+    key = _lookup_key(on, how)
     hot = HotKeys.find(rows if keys_like is None else keys_like, key)
     rows, table, slices = _salted(rows, table, hot)
-    return rows.join(by_size(table), [*key, *slices], how).drop(*slices)
+    return rows.join(_by_partition_size(table), [*key, *slices], how).drop(*slices)
 
 
 def lookup_distinct(rows: DataFrame, table: DataFrame, on: Key, how: str = "inner") -> DataFrame:
@@ -135,6 +141,10 @@ def pair_up(left: DataFrame, right: DataFrame, on: Key) -> DataFrame:
     return in_cells(left, rows, columns).join(in_cells(right, columns, rows), cell).drop(_SLICE, _OTHER_SLICE)
 
 
+def _by_partition_size(table: DataFrame) -> DataFrame:
+    return table.hint("shuffle_hash" if is_small(table, n_parts=shuffle_partitions(table)) else "merge")
+
+
 def _lookup_key(on: Key, how: str) -> list[str]:
     if how not in _LOOKUP_JOINS:
         raise ValueError(f"a lookup cannot be a {how} join")
