@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.llm.columns import bind, document_key, named, pack, unpack
-from filmlake.operators.joins import lookup
+from filmlake.operators.joins import shuffled_lookup
 from filmlake.storage.scratch import Scratch, materialize
 
 
@@ -70,15 +70,18 @@ def remove_repeated_chunks(
     A chunk stays where it first occurs, by id (null last) and then by line; repeats within a text go too.
     Hashes only propose repeats, and bytes decide. Lines end at line feeds. A text that loses all of its lines
     becomes empty, and a null text stays null. Rows equal in id and text are one document and get the same result.
+
+    A steady share of any corpus has repeats, so nothing is broadcast. Texts are shuffled twice: to meet their
+    suspected chunks, and to meet the lines that they lose.
     """
     key = document_key(id_col, text_col)
     texts = docs.select(key.alias("key"), named(text_col).alias("text")).where(F.col("text").isNotNull())
     with Scratch(docs.sparkSession, "line_chunks") as scratch:
         hashed = scratch.save(_with_content(texts, chunking.chunks).drop("content"))
-        suspected = lookup(texts, scratch.save(_suspects(hashed, scratch)), "key", keys_like=hashed)
+        suspected = shuffled_lookup(texts, scratch.save(_suspects(hashed, scratch)), "key", keys_like=hashed)
         suspects = scratch.save(_with_content(suspected, lambda _: F.col("chunks")))
         removals = materialize(_repeated_lines(suspects), "repeated_lines")
-        marked = lookup(pack(docs, key=key), removals, "key", "left", keys_like=hashed)
+        marked = shuffled_lookup(pack(docs, key=key), removals, "key", "left", keys_like=hashed)
 
     text, removed = F.col("row")[text_col], F.col("removed")
     shortened = bind(F.split(text, "\n"), lambda lines: _without(lines, removed))
@@ -109,14 +112,15 @@ def _content_hash(content: Column) -> Column:
 def _suspects(hashed: DataFrame, scratch: Scratch) -> DataFrame:
     """The ``chunks`` of each document whose hash occurs more than once."""
     repeated = scratch.save(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
-    return lookup(hashed, repeated, "hash", "left_semi").groupBy("key").agg(F.collect_set("chunk").alias("chunks"))
+    suspects = shuffled_lookup(hashed, repeated, "hash", "left_semi")
+    return suspects.groupBy("key").agg(F.collect_set("chunk").alias("chunks"))
 
 
 def _repeated_lines(suspects: DataFrame) -> DataFrame:
     """The numbers of each document's lines that lie in a chunk whose very bytes occur earlier."""
     place = F.struct("key", "chunk")
     originals = suspects.groupBy("hash", F.col("content").alias("original")).agg(F.min(place).alias("place"))
-    compared = lookup(suspects, originals, "hash")
+    compared = shuffled_lookup(suspects, originals, "hash")
     repeats = compared.where((F.col("content") == F.col("original")) & (place != F.col("place")))
     lines = F.sequence("chunk.first", F.col("chunk.first") + F.col("chunk.n_lines") - 1)
     return repeats.groupBy("key").agg(F.array_distinct(F.flatten(F.collect_set(lines))).alias("removed"))
