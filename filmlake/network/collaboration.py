@@ -32,7 +32,7 @@ def degrees_of_separation(spark: SparkSession, source: Source) -> DataFrame:
         people = count_by(links, "member", "n_titles").select("*", network.nconst)
         centre = scratch.save(people.orderBy(F.desc("n_titles"), "nconst").limit(1))
         steps = people.join(steps_from(links, centre), "member", "left")
-        return materialize(steps.select("nconst", F.col("n_steps").cast("bigint")), "degrees")
+        return materialize(steps.select("nconst", "n_steps"), "degrees")
 
 
 def person_influence(
@@ -44,9 +44,7 @@ def person_influence(
     return ranks.select(network.nconst, F.col("rank").alias("influence"))
 
 
-def collaboration_communities(
-    spark: SparkSession, source: Source, *, iterations: int = 5, regular_credits: int = 20
-) -> DataFrame:
+def collaboration_communities(spark: SparkSession, source: Source, *, regular_credits: int = 20) -> DataFrame:
     """The circle that each actor, director and writer mostly works in, named by its smallest id.
 
     People with far more than ``regular_credits`` titles, such as a studio's house name, work with
@@ -57,7 +55,7 @@ def collaboration_communities(
     credited = catalogue.staged(TITLE_PRINCIPALS).where(F.col("category").isin(*categories))
     listed = selections.staged_crew_ids(catalogue, *selections.CREW_ROLES)
     network = CreditNetwork.of(credited.select("tconst", "nconst").union(listed.select("tconst", "nconst")))
-    labels = propagate_labels(network.links, iterations=iterations, regular_degree=regular_credits)
+    labels = propagate_labels(network.links, regular_degree=regular_credits)
     return _named_groups(network, labels, "community")
 
 

@@ -1,18 +1,15 @@
 """Values that members and groups pass back and forth: PageRank and community labels."""
 
-import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.skew import HotKeys, input_bytes, shuffle_partitions
-from filmlake.session import sibling_session
+from filmlake.operators.graph.layout import fixed_layout_session, sender
 from filmlake.storage.scratch import Scratch
 
-_ITERATIONS_PER_SAVE = 5
-_INPUT_BYTES_PER_PARTITION = 512 * 1024
+_ITERATIONS_PER_SAVE = 4
 
 
 def page_rank(links: DataFrame, *, iterations: int, damping: float) -> DataFrame:
@@ -28,13 +25,16 @@ def page_rank(links: DataFrame, *, iterations: int, damping: float) -> DataFrame
     return _alternate(links, F.lit(1.0).alias("rank"), pool, receive, iterations).drop("degree")
 
 
-def propagate_labels(links: DataFrame, *, iterations: int, regular_degree: int) -> DataFrame:
+def propagate_labels(links: DataFrame, *, regular_degree: int) -> DataFrame:
     """Each member's community ``label``: groups and members in turn adopt the label that most neighbours hold.
 
     Plain majorities let a few members that are everywhere swallow the network. So a node with more
     than ``regular_degree`` links spreads a fixed vote over them all, and a node's vote is discounted
     by the share that only echoes the neighbour it goes to. Votes are whole numbers and ties go by
     hash, so the result does not depend on partitioning.
+
+    It runs until no label changes. Labels cannot oscillate: only one side moves at a time, and each move
+    either raises the weight of the links whose ends agree, or goes to a tied label that the node prefers.
     """
     degree = F.col("degree")
     vote = (1000 * (1 - 1 / degree) * F.least(F.lit(1), regular_degree / degree)).cast("bigint")
@@ -42,13 +42,13 @@ def propagate_labels(links: DataFrame, *, iterations: int, regular_degree: int)
     def elect(node: str) -> Callable[[DataFrame], DataFrame]:
         def winners(votes: DataFrame) -> DataFrame:
             tally = votes.groupBy(node, "label").agg(F.sum(vote + 1).alias("votes"), F.count("*").alias("voters"))
-            winner = F.max(F.struct("votes", F.xxhash64("label"), "label"))["label"]
+            winner = F.max(F.struct("votes", F.xxhash64(node, "label"), "label"))["label"]
             return tally.groupBy(node).agg(F.sum("voters").alias("degree"), winner.alias("label"))
 
         return winners
 
     own_label = F.col("member").alias("label")
-    return _alternate(links, own_label, elect("group"), elect("member"), iterations).drop("degree")
+    return _alternate(links, own_label, elect("group"), elect("member"), iterations=None).drop("degree")
 
 
 def _alternate(
@@ -56,53 +56,22 @@ def _alternate(
     initial: Column,
     to_groups: Callable[[DataFrame], DataFrame],
     to_members: Callable[[DataFrame], DataFrame],
-    iterations: int,
+    iterations: int | None,
 ) -> DataFrame:
-    """Send each member's ``degree`` and value along the links to be combined per group, and back, repeatedly."""
+    """Send each member's ``degree`` and value along the links to be combined per group, and back.
+
+    That is repeated ``iterations`` times or, without a number, until the values stay as they are.
+    """
     result = Scratch(links.sparkSession, "member_values")
-    with Scratch(_fixed_layout_session(links), "iterations") as scratch:
+    with Scratch(fixed_layout_session(links), "iterations") as scratch:
         links = scratch.save(links)
-        members = links.groupBy("member").agg(F.count("*").alias("degree")).select("*", initial)
-        with _sender(links, "member") as from_members, _sender(links, "group") as from_groups:
-            for done in range(iterations):
+        members = earlier = links.groupBy("member").agg(F.count("*").alias("degree")).select("*", initial)
+        with sender(links, "member") as from_members, sender(links, "group") as from_groups:
+            for done in count() if iterations is None else range(iterations):
                 if done and done % _ITERATIONS_PER_SAVE == 0:
                     members = scratch.save(members)
+                    if iterations is None and members.join(earlier, members.columns, "left_anti").isEmpty():
+                        break
+                    earlier = members
                 members = to_members(from_groups(to_groups(from_members(members))))
             return result.save(members)
-
-
-def _fixed_layout_session(links: DataFrame) -> SparkSession:
-    """A sibling of the links' session in which every shuffle gives the same partitions.
-
-    Iterations rely on values landing beside the cached links. Adaptive execution would merge
-    partitions and plan again after each of the many stages.
-    """
-    worthwhile = max(math.ceil(input_bytes(links) / _INPUT_BYTES_PER_PARTITION), 1)
-    settings = {
-        "spark.sql.shuffle.partitions": str(min(worthwhile, shuffle_partitions(links))),
-        "spark.sql.adaptive.enabled": "false",
-        # Lets all iterations share their generated code instead of compiling it anew.
-        "spark.sql.codegen.useIdInClassName": "false",
-    }
-    return sibling_session(links.sparkSession, settings)
-
-
-@contextmanager
-def _sender(links: DataFrame, end: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """A function that joins values to one end of the links without moving the links again.
-
-    The links are salted, partitioned and sorted once and then cached. A lost cache block is rebuilt
-    from the stored links.
-    """
-    hot = HotKeys.find(links, [end])
-    key = [end, "slice"] if hot else [end]
-    sliced = links.withColumn("slice", hot.own_slice(links)) if hot else links
-    placed = sliced.repartition(*key).sortWithinPartitions(*key).persist()
-
-    def send(values: DataFrame) -> DataFrame:
-        return placed.hint("merge").join(values.withColumn("slice", hot.every_slice()) if hot else values, key)
-
-    try:
-        yield send
-    finally:
-        placed.unpersist()

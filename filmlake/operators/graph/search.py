@@ -1,72 +1,86 @@
 """Shortest distances."""
 
-from collections import defaultdict
-from itertools import count
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.graph.components import connected_components
-from filmlake.operators.integrity import count_by
-from filmlake.operators.joins import keep_known, keep_unknown, lookup, measured
-from filmlake.storage.scratch import Scratch, materialize
-
-_LEVELS_PER_SPLIT = 16
-_MAX_LINKS_PER_PART = 1_000_000
+from filmlake.operators.graph.layout import fixed_layout_session, sender
+from filmlake.operators.integrity import repeated_keys
+from filmlake.operators.joins import keep_known, lookup
+from filmlake.storage.scratch import Scratch
 
 
 def steps_from(links: DataFrame, start: DataFrame) -> DataFrame:
     """Each member that can be reached from the ``start`` members, with the fewest ``n_steps`` to it.
 
-    A breadth-first search of any depth. It drops the links that it has used, so later levels read
-    only what is still unexplored. Long chains would cost a level per step; so now and then the
-    unexplored rest is split into its connected parts, and those of bounded size are finished side
-    by side. Both inputs are read more than once and should be stored.
+    The links are partitioned once. Each level sends the members that got nearer along them, and writes
+    only those whom that brings nearer in turn, until there are none. An unbranched chain of any length
+    is crossed in one level, by shortcuts from its ends. Both inputs are read more than once and should be stored.
     """
-    steps = F.col("n_steps")
-    with Scratch(links.sparkSession, "search") as scratch:
-        unexplored, frontier, found = links, start.select("member"), []
-        for n_steps in count(1):
-            entered = keep_known(unexplored, frontier, "member").select("group").distinct()
-            entered = measured(entered, scratch).withColumn("n_steps", F.lit(n_steps))
-            rest = keep_unknown(unexplored, frontier, "member")
-            level = scratch.save(lookup(rest, entered, "group", "left", keys_like=unexplored))
-            found.append(level)
-            frontier = measured(level.where(steps.isNotNull()).select("member"), scratch)
-            if frontier.isEmpty():
-                break
-            unexplored = level.where(steps.isNull()).drop("n_steps")
-            if n_steps % _LEVELS_PER_SPLIT == 0:
-                finished, unexplored = map(scratch.save, _finish_small_parts(unexplored, frontier, n_steps, scratch))
-                found.append(finished)
-        reached = scratch.union(found).where(steps.isNotNull()).select("member", steps)
-        return materialize(reached.union(start.select("member", F.lit(0))).distinct(), "steps")
+    result, start, steps = Scratch(links.sparkSession, "steps"), start.select("member").distinct(), F.col("n_steps")
+    with Scratch(fixed_layout_session(links), "search") as scratch:
+        with Scratch(links.sparkSession, "chains") as chains:
+            shortcuts = scratch.save(_shortcuts(_chain_members(links, start, chains), chains))
+        links = scratch.save(links)
+        with (
+            sender(links, "member") as from_members,
+            sender(links, "group") as from_groups,
+            sender(shortcuts, "member") as from_chain_ends,
+        ):
+            levels = [scratch.save(start.withColumn("n_steps", F.lit(0).cast("bigint")))]
+            while levels[-1].count():
+                entered = from_members(levels[-1]).groupBy("group").agg((F.min(steps) + 1).alias("n_steps"))
+                along_chains = from_chain_ends(levels[-1]).select("inner", steps + F.col("length"))
+                offers = from_groups(entered).select("member", steps).union(along_chains)
+                known = scratch.union(levels).withColumnRenamed("n_steps", "known")
+                best = offers.unionByName(known, allowMissingColumns=True).groupBy("member")
+                best = best.agg(F.min(steps).alias("n_steps"), F.min("known").alias("known"))
+                levels.append(scratch.save(best.where(F.col("known").isNull() | (steps < F.col("known"))).drop("known")))
+        return result.save(scratch.union(levels).groupBy("member").agg(F.min(steps).alias("n_steps")))
+
 
+def _chain_members(links: DataFrame, start: DataFrame, scratch: Scratch) -> DataFrame:
+    """The members that paths can enter and leave only by ``one`` and an ``other`` neighbour.
+
+    Members of a single group lead nowhere and do not count as neighbours, unless the search starts there.
+    """
+    passable = scratch.save(keep_known(links, repeated_keys(links, "member").select("member").union(start), "member"))
+    groups = passable.groupBy("group").agg(
+        F.count("*").alias("size"), F.min("member").alias("low"), F.max("member").alias("high")
+    )
+    # A group of more than two shows as one null neighbour.
+    partner = F.when(F.col("size") == 2, F.coalesce(F.nullif("low", "member"), "high"))
+    neighbours = lookup(passable, groups.where(F.col("size") > 1), "group").select("member", partner.alias("neighbour"))
+    has_two = (F.count("*") == 2) & (F.count("neighbour") == 2)
+    members = neighbours.distinct().groupBy("member")
+    members = members.agg(has_two.alias("has_two"), F.min("neighbour").alias("one"), F.max("neighbour").alias("other"))
+    return members.where("has_two").join(start, "member", "left_anti")
 
-def _finish_small_parts(
-    links: DataFrame, frontier: DataFrame, n_steps: int, scratch: Scratch
-) -> tuple[DataFrame, DataFrame]:
-    """The steps to the members of each connected part that fits one task, and the links of all other parts."""
 
-    def search(part: pd.DataFrame) -> pd.DataFrame:
-        groups, members = defaultdict(list), defaultdict(list)
-        for member, group in zip(part["member"], part["group"], strict=True):
-            groups[member].append(group)
-            members[group].append(member)
-        found = dict.fromkeys(part.dropna(subset="on_frontier")["member"], n_steps)
-        queue = list(found)
-        for member in queue:
-            reached = {other for group in groups[member] for other in members.pop(group, ()) if other not in found}
-            found.update(dict.fromkeys(reached, found[member] + 1))
-            queue.extend(reached)
-        return pd.DataFrame(list(found.items()), columns=["member", "n_steps"])
+def _shortcuts(chain_members: DataFrame, scratch: Scratch) -> DataFrame:
+    """From the ``member`` at either end of a chain to each ``inner`` one, with the ``length`` between them.
 
-    marks = frontier.distinct().withColumn("on_frontier", F.lit(True))
-    labels = connected_components(links).join(marks, "member", "left")
-    reachable = keep_known(labels, labels.where("on_frontier"), "label")
-    parts = scratch.save(lookup(links, reachable, "member"))
-    too_large = count_by(parts, "label").where(F.col("n_rows") > _MAX_LINKS_PER_PART)
-    schema = links.select("member", F.lit(n_steps).alias("n_steps")).schema
-    finished = keep_unknown(parts, too_large, "label").groupBy("label").applyInPandas(search, schema)
-    return finished, keep_known(parts, too_large, "label").select("member", "group")
+    A walk leaves a member with its back to the neighbour ``behind``, and has got to ``end`` by way of ``last``.
+    Appending the walk that goes on from there doubles it, so the passes are logarithmic in the longest chain.
+    """
+    directions = (
+        F.struct(F.col(behind).alias("behind"), F.col(ahead).alias("end"))
+        for behind, ahead in (("one", "other"), ("other", "one"))
+    )
+    walks = chain_members.select("member", F.inline(F.array(*directions)))
+    walks = scratch.save(walks.withColumns({"last": F.col("member"), "length": F.lit(1).cast("bigint")}))
+    n_open = None
+    while True:
+        onward = walks.select("behind", "member", F.struct("last", "end", "length")).toDF("last", "end", "onward")
+        doubled = walks.join(onward, ["last", "end"], "left").select(
+            "member",
+            "behind",
+            *(F.coalesce(f"onward.{name}", name).alias(name) for name in ("last", "end")),
+            (F.col("length") + F.coalesce("onward.length", F.lit(0))).alias("length"),
+            F.col("onward").isNotNull().alias("is_open"),
+        )
+        previous, walks = walks, scratch.save(doubled)
+        scratch.release(previous)
+        were_open, n_open = n_open, walks.where("is_open").count()
+        # When no walk has ended, the rest run in rings, which no path enters.
+        if n_open in (0, were_open):
+            return walks.where(~F.col("is_open")).select("end", "member", "length").toDF("member", "inner", "length")

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from filmlake.network import collaboration
-from filmlake.operators.graph import search
+from filmlake.operators.graph import propagation, search
 from filmlake.operators.graph.components import connected_components
 from filmlake.storage.scratch import materialize
 from tests.support import assert_same_rows, rows_of, write_inputs
@@ -89,10 +89,23 @@ def test_a_very_long_chain_needs_no_level_per_step(spark):
     assert rows_of(steps) == [(member, member) for member in range(20_001)]
 
 
-def test_parts_too_large_for_one_task_stay_in_the_search_by_levels(spark, network, monkeypatch):
-    monkeypatch.setattr(search, "_LEVELS_PER_SPLIT", 2)
-    monkeypatch.setattr(search, "_MAX_LINKS_PER_PART", 9)
-    test_degrees_of_separation(spark, network, any_size=None)
+def test_chains_with_guests_two_entrances_loops_and_rings(spark, tmp_path):
+    def chain(name, *people):
+        return [(f"tt{name}{i:02}", person) for i in range(len(people) - 1) for person in people[i : i + 2]]
+
+    def row(first, n):
+        return [f"nm{first + i}" for i in range(n)]
+
+    pairs = chain(1, "nm1", *row(100, 30), "nm2") + chain(2, "nm1", *row(200, 4), "nm2") + chain(3, "nm2", "nm3")
+    pairs += chain(4, "nm3", *row(400, 9), "nm3") + chain(5, *row(500, 5), "nm500") + chain(6, "nm100", "nm101")
+    pairs += [(f"tt1{i:02}", f"nm{700 + i}") for i in range(20)] + [(f"tt9{i}", "nm1") for i in range(5)]
+    titles, people = defaultdict(set), defaultdict(set)
+    for title, person in pairs:
+        titles[person].add(title)
+        people[title].add(person)
+    steps = distances("nm1", titles, people)
+    result = collaboration.degrees_of_separation(spark, write_inputs(tmp_path, title_principals=credits_table(pairs)))
+    assert_same_rows(result, [(person, steps.get(person)) for person in titles])
 
 
 def test_influence(spark, network):
@@ -126,5 +139,13 @@ def test_communities_recover_planted_circles_despite_a_house_name(spark, tmp_pat
     assert {name: size for _, name, size in rows} == Counter(community.values())
 
 
+def test_further_iterations_change_no_community(spark, monkeypatch):
+    links = spark.range(1500).selectExpr("pmod(xxhash64(id), 300) AS member", "id DIV 3 AS group").distinct()
+    links = materialize(links, "links")
+    settled = propagation.propagate_labels(links, regular_degree=20)
+    monkeypatch.setattr(propagation, "_ITERATIONS_PER_SAVE", 5)
+    assert_same_rows(propagation.propagate_labels(links, regular_degree=20), settled)
+
+
 def test_communities_of_nobody(spark, empty):
     assert collaboration.collaboration_communities(spark, empty).count() == 0
