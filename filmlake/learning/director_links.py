@@ -19,6 +19,7 @@ from filmlake.plans.shared import FILM
 from filmlake.storage.scratch import Scratch, materialize
 
 NAME = "regional_director"
+INITIAL = "initial"
 TYPO = "one_edit"
 ALIAS = "alias"
 
@@ -66,7 +67,7 @@ def _spellings(name: Column, words: Column, *, regional: bool) -> dict[str, Colu
         "exact": name,
         "case_or_punctuation": F.nullif(F.array_join(words, " "), F.lit("")),
         "word_order": F.when(F.size(words) > 1, F.array_join(F.sort_array(words), " ")),
-        "initial": F.when(abbreviable, F.concat_ws(" ", F.left(first, F.lit(1)), last)),
+        INITIAL: F.when(abbreviable, F.concat_ws(" ", F.left(first, F.lit(1)), last)),
     }
 
 
@@ -151,14 +152,20 @@ def _confirmed(meetings: DataFrame) -> DataFrame:
         .withColumn("convention", convention)
         .where(F.col("convention").isNotNull())
     )
-    confidence = F.when(F.col("convention") == ALIAS, _success_rate(n_films, F.col("of_films"))).otherwise(1.0)
-    return related.select(NAME, _link(n_films, confidence))
+    # A loose resemblance counts like one more film on which the two meet.
+    convention, of_films = F.col("convention"), F.col("of_films")
+    confidence = F.when(convention == ALIAS, _success_rate(n_films, of_films))
+    confidence = confidence.when(convention.isin(INITIAL, TYPO), _success_rate(n_films + 1, of_films + 1))
+    return related.select(NAME, _link(n_films, confidence.otherwise(1.0)))
 
 
 def _link(n_shared_films: Column, confidence: Column) -> Column:
-    """A possible link as a value that orders the more credible one last."""
+    """A possible link as a value that orders the more credible one last; a resemblance that films confirm leads."""
+    is_confirmed = ((n_shared_films > 0) & (F.col("convention") != ALIAS)).alias("is_confirmed")
     counted = n_shared_films.cast("bigint").alias("n_shared_films")
-    return F.struct(confidence.alias("confidence"), counted, "nconst", "primary_name", "convention").alias("link")
+    return F.struct(is_confirmed, confidence.alias("confidence"), counted, "nconst", "primary_name", "convention").alias(
+        "link"
+    )
 
 
 def _success_rate(successes: Column, trials: Column) -> Column:

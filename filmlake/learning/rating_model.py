@@ -2,7 +2,8 @@
 
 A ridge regression on type, genres, decade and length comes first. What it leaves unexplained is
 then attributed to the credited people, as each one's shrunken mean error on their other titles.
-That keeps the regression small, however many people there are.
+Traits beyond the most frequent are treated like people. That keeps the regression small, however
+many people and traits there are.
 """
 
 import logging
@@ -28,7 +29,7 @@ LOWEST_RATING, HIGHEST_RATING = 1.0, 10.0
 # Titles whose id ends in one of these digits are kept out of training, to test the model on.
 HELD_OUT_DIGITS = ("0", "5")
 
-_MAX_TRAITS = 1000
+_REGRESSION_TRAITS = 1000
 _RIDGE_PENALTY = 0.01
 # A person's mean error is shrunk as if they had this many more titles without error.
 _PRIOR_TITLES = 3
@@ -96,21 +97,25 @@ def _traits() -> Column:
 
 
 def _expected_from_traits(titles: DataFrame) -> DataFrame:
+    """The titles with the rating ``expected`` by the regression, and only the ``traits`` that it does not cover."""
     training = titles.where(F.col("label").isNotNull())
     if training.isEmpty():
-        return titles.drop("traits").withColumn("expected", F.lit((LOWEST_RATING + HIGHEST_RATING) / 2))
+        return titles.withColumn("expected", F.lit((LOWEST_RATING + HIGHEST_RATING) / 2))
     stages = [
-        CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS),
+        CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_REGRESSION_TRAITS),
         LinearRegression(predictionCol="expected", solver="normal", regParam=_RIDGE_PENALTY, standardization=False),
     ]
-    return Pipeline(stages=stages).fit(training).transform(titles).drop("traits", "features")
+    model = Pipeline(stages=stages).fit(training)
+    rare = F.array_except("traits", F.lit(model.stages[0].vocabulary))
+    return model.transform(titles).withColumn("traits", rare).drop("features")
 
 
 def _people_scores(catalogue: Catalogue, titles: DataFrame, scratch: Scratch) -> DataFrame:
-    """Per title, how far the *other* training titles of its people lie above what was expected of them."""
+    """Per title, how far the *other* training titles of its people and rare traits lie above expectation."""
     staged = catalogue.staged(TITLE_PRINCIPALS).select("tconst", "nconst")
-    errors = titles.select("tconst", (F.col("label") - F.col("expected")).alias("error"))
-    credits = scratch.save(lookup_distinct(staged, errors, "tconst"))
+    error = (F.col("label") - F.col("expected")).alias("error")
+    traits = titles.select("tconst", F.explode("traits").alias("nconst"), error)
+    credits = scratch.save(lookup_distinct(staged, titles.select("tconst", error), "tconst").unionByName(traits))
     people = credits.groupBy("nconst").agg(F.sum("error").alias("total"), F.count("error").alias("n_titles"))
     own = F.col("error")
     elsewhere = F.col("total") - F.coalesce(own, F.lit(0.0))

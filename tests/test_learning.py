@@ -1,11 +1,13 @@
 """The fitted models, against an independent solver and on data that they have not seen."""
 
 import logging
+import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from filmlake.learning import rating_model
 from filmlake.learning.director_links import director_spelling_conventions, link_directors_learned
 from filmlake.learning.gross_model import fit_gross_model
 from filmlake.learning.rating_model import predict_title_rating, rating_model_error
@@ -78,6 +80,39 @@ def test_rating_model_copes_with_next_to_no_training(spark, tmp_path, training):
     assert rows == [(title, 10.0, 10.0 if training else 5.5) for title in ("tt10", "tt5")]
 
 
+def test_a_trait_too_rare_for_the_regression_still_counts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(rating_model, "_REGRESSION_TRAITS", 3)
+    genres = {f"tt{i}": "Lauded" if i < 10 else "Panned" for i in range(1, 20)}
+    folder = write_inputs(
+        tmp_path,
+        title_basics=[{"tconst": title, "genres": genre} for title, genre in genres.items()],
+        title_ratings=[(title, 9.0 if genre == "Lauded" else 3.0, 1) for title, genre in genres.items()],
+    )
+    assert all(abs(actual - predicted) < 1 for _, actual, predicted in rows_of(predict_title_rating(spark, folder)))
+
+
+def test_planted_typos_aliases_and_namesakes_are_linked_to_the_right_ids(spark, tmp_path):
+    draw = random.Random(1)
+    people, films, truth = [], [], {}
+    for i in range(60):
+        first, last, alias = ("".join(draw.choices("abcdefghijklmnopqrstuvwxy", k=7)).title() for _ in range(3))
+        # The namesake has the smaller id and more credits, so only the shared films can tell the two apart.
+        people += [{"nconst": f"nm{kind}{i:02}", "primary_name": f"{first} {last}"} for kind in (1, 2)]
+        spelling = [f"{first} {last[:-1]}z", alias, f"{first[0]}. {last}", f"{last} {first}"][i % 4]
+        truth[spelling] = f"nm2{i:02}"
+        films += [(spelling, f"nm2{i:02}")] * (2 if spelling == alias else 1) + [("unknown", f"nm1{i:02}")] * 3
+    folder = write_inputs(
+        tmp_path,
+        name_basics=people,
+        title_basics=[{"tconst": f"tt{i}", "primary_title": str(i), "start_year": 2000} for i in range(len(films))],
+        title_crew=[(f"tt{i}", person, None) for i, (_, person) in enumerate(films)],
+        regional_films=[{"title": str(i), "release_year": 2000, "director": name} for i, (name, _) in enumerate(films)],
+    )
+    links = link_directors_learned(spark, folder).collect()
+    assert {link.regional_director: link.nconst for link in links} == truth
+    assert all((link.confidence == 1) == (link.convention == "word_order") for link in links)
+
+
 def test_models_of_nothing(spark, empty):
     assert predict_title_rating(spark, empty).count() == 0
     assert link_directors_learned(spark, empty).count() == 0
