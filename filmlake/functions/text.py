@@ -54,13 +54,15 @@ def first_json_string(text: Column) -> Column:
     """The decoded first item of a JSON array; null unless the array is valid and the item a string."""
     array = trimmed(text)
     # Spark ignores whatever follows a complete JSON value. Embedding the array in an object
-    # with a closing member makes the parser read, and so validate, all of the text.
+    # with a closing member makes the parser read, and so validate, all of the text. That member is
+    # named by the text's digest, which the text itself cannot hold.
+    end = F.md5(text)
     parsed = F.from_json(
-        F.concat(F.lit('{"items":'), array, F.lit(',"end":[]}')),
+        F.concat(F.lit('{"items":'), array, F.lit(',"'), end, F.lit('":[]}')),
         "map<string, array<string>>",
         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
-    complete = F.filter(F.array(parsed), lambda members: F.map_keys(members) == F.lit(["items", "end"]))
+    complete = F.filter(F.array(parsed), lambda members: F.map_keys(members) == F.array(F.lit("items"), end))
     decoded = F.when(array.rlike(r'^\[[ \t\r\n]*"'), F.get(F.get(complete, 0)["items"], 0))
     # Most arrays hold only strings without escapes, and need no parser.
     is_plain = text.rlike(rf"\A\[{_PLAIN_JSON_STRING}(?:,{_PLAIN_JSON_STRING})*+\]\z")

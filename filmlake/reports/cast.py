@@ -8,28 +8,15 @@ from filmlake.plans import selections
 from filmlake.plans.catalogue import Catalogue, Source, open_catalogue
 from filmlake.sources.datasets import TITLE_PRINCIPALS
 
-# How many of the oldest titles are tried for each wanted row before all titles are searched.
-_TITLES_PER_ROW = 100
-
 
 def oldest_title_cast(spark: SparkSession, source: Source, *, k: int = 10) -> DataFrame:
-    """The first known people credited on the oldest titles.
-
-    If the very oldest titles have ``k`` such credits, later titles cannot change the answer and
-    their credits need not be shuffled. Otherwise all titles are searched.
-    """
+    """The first known people credited on the oldest titles."""
     catalogue = open_catalogue(spark, source)
     dated = selections.titles(catalogue, F.col("start_year") > 0).select("tconst", "start_year")
     names = selections.people(catalogue).select("nconst", "primary_name")
-
-    def first_credits(titles: DataFrame) -> DataFrame:
-        named = lookup(measured(_credits_on(catalogue, titles)), names, "nconst")
-        shown = named.select("start_year", "tconst", "nconst", "primary_name")
-        return shown.orderBy("start_year", "tconst", "nconst").limit(k)
-
-    oldest = measured(dated.orderBy("start_year", "tconst").limit(k * _TITLES_PER_ROW))
-    found = measured(first_credits(oldest))
-    return found if found.count() == k else first_credits(dated)
+    named = lookup(_credits_on(catalogue, dated), names, "nconst", keys_like=catalogue.staged(TITLE_PRINCIPALS))
+    shown = named.select("start_year", "tconst", "nconst", "primary_name")
+    return shown.orderBy("start_year", "tconst", "nconst").limit(k)
 
 
 def title_cast(
@@ -94,9 +81,9 @@ def actor_creator_pairs(spark: SparkSession, source: Source) -> DataFrame:
     staged_ids = selections.staged_crew_ids(catalogue, *roles)
     creators = keep_known(mentions.drop("position"), people, "nconst", keys_like=staged_ids)
 
-    pairs = pair_up(actors.withColumnRenamed("nconst", "actor"), creators.withColumnRenamed("nconst", "creator"), "tconst")
     return (
-        pairs.where(F.col("actor") != F.col("creator"))
+        pair_up(actors.withColumnRenamed("nconst", "actor"), creators.withColumnRenamed("nconst", "creator"), "tconst")
+        .where(F.col("actor") != F.col("creator"))
         .groupBy("actor", "creator", "crew_role")
         .agg(F.count("*").alias("n_titles"), F.avg("average_rating").alias("average_rating"))
     )

@@ -51,6 +51,7 @@ def test_first_json_string_cases(spark):
         '[""]': "",
         **dict.fromkeys(["[]", "\\N", "Narrator", '["Cut', '["A","B', '["A",]', "['A']", '[1,"A"]', '"A"', None]),
         **dict.fromkeys(['["A"] x', '["A"]]', '["A"]}]', '["A"],"items":["B"]', '["A\tB"]', '[["A"]]']),
+        '["A"],"end":[]}': None,
     }
     check(spark, text.first_json_string, cases)
 
