@@ -1,12 +1,13 @@
 """Checking the keys that modeled tables claim, as every job does after it has stored them."""
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.integrity import check_key, missing_keys, total
+from filmlake.operators.integrity import total
 from filmlake.operators.lists import union_all
 from filmlake.plans.catalogue import Catalogue, Table
 
@@ -14,40 +15,60 @@ PRIMARY_KEY = "primary_key"
 FOREIGN_KEY = "foreign_key"
 
 
+@dataclass(frozen=True)
+class _Claim:
+    """That some columns identify the rows of a table or, with a ``parent``, hold only that table's keys."""
+
+    table: Table
+    columns: tuple[str, ...]
+    parent: Table | None = None
+
+
 def audit_tables(catalogue: Catalogue, tables: Iterable[Table]) -> DataFrame:
     """One row for each primary and foreign key that the tables claim.
 
     ``n_violations`` counts the rows beyond one per key, or the rows whose value ``parent`` lacks.
-    Only primary keys have ``n_rows`` and ``n_keys``.
+    Only primary keys have ``n_rows`` and ``n_keys``. All keys of the same types share one shuffle.
     """
-    checks, children = [], defaultdict(list)
+    by_types = defaultdict(list)
     for table in tables:
-        if table.key:
-            checks.append(_check_primary_key(catalogue, table))
-        for column, parent in table.foreign_keys.items():
-            children[parent].append((table, column))
-    checks += [_check_foreign_keys(catalogue, parent, links) for parent, links in children.items()]
-    return union_all(checks).withColumn("ok", F.col("n_violations") == 0)
-
-
-def _check_primary_key(catalogue: Catalogue, table: Table) -> DataFrame:
-    labels = _labels(table, PRIMARY_KEY, ", ".join(table.key), None)
-    surplus = (F.col("n_rows") - F.col("n_keys")).alias("n_violations")
-    return check_key(table(catalogue), table.key).select(*labels, "n_rows", "n_keys", surplus)
-
-
-def _check_foreign_keys(catalogue: Catalogue, parent: Table, links: list[tuple[Table, str]]) -> DataFrame:
-    (key,) = parent.key
-    children, outcomes = {}, []
-    for table, column in links:
-        link = f"{table.name}_{column}"
-        children[link] = table(catalogue).select(F.col(column).alias(key))
-        outcomes.append(F.struct(*_labels(table, FOREIGN_KEY, column, parent.name), total(link).alias("n_violations")))
-    totals = missing_keys(children, parent(catalogue), key).agg(F.array(*outcomes).alias("outcomes"))
-    no_counts = dict.fromkeys(["n_rows", "n_keys"], F.lit(None).cast("bigint"))
-    return totals.select(F.inline("outcomes")).withColumns(no_counts)
-
-
-def _labels(table: Table, claim: str, columns: str, parent: str | None) -> list[Column]:
-    labels = {"table_name": table.name, "claim": claim, "key_columns": columns, "parent": parent}
-    return [F.lit(text).cast("string").alias(name) for name, text in labels.items()]
+        claims = [_Claim(table, table.key)] if table.key else []
+        claims += [_Claim(table, (column,), parent) for column, parent in table.foreign_keys.items()]
+        for claim in claims:
+            by_types[tuple(table.columns[name] for name in sorted(claim.columns))].append(claim)
+    checks = union_all(_check_together(catalogue, claims) for claims in by_types.values())
+    return checks.withColumn("ok", F.col("n_violations") == 0)
+
+
+def _check_together(catalogue: Catalogue, claims: Sequence[_Claim]) -> DataFrame:
+    """Count how often each value occurs in each of the columns concerned; every claim follows from those counts."""
+    parents = [(claim.parent, claim.parent.key) for claim in claims if claim.parent]
+    places = list(dict.fromkeys([*((claim.table, claim.columns) for claim in claims), *parents]))
+    value = [f"value_{i}" for i in range(len(claims[0].columns))]
+    occurrences = union_all(
+        table(catalogue).select(F.lit(number), *sorted(columns)).toDF("place", *value)
+        for number, (table, columns) in enumerate(places)
+    )
+    counts = (F.count_if(F.col("place") == number).alias(f"n_{number}") for number in range(len(places)))
+    count_in = {place: F.col(f"n_{number}") for number, place in enumerate(places)}
+
+    def outcome(claim: _Claim) -> Column:
+        n = count_in[claim.table, claim.columns]
+        if claim.parent:
+            is_orphan = (count_in[claim.parent, claim.parent.key] == 0) & F.col(value[0]).isNotNull()
+            figures = F.lit(None), F.lit(None), total(F.when(is_orphan, n))
+        else:
+            figures = total(n), F.count_if(n > 0), total(n) - F.count_if(n > 0)
+        labels = {
+            "table_name": claim.table.name,
+            "claim": FOREIGN_KEY if claim.parent else PRIMARY_KEY,
+            "key_columns": ", ".join(claim.columns),
+            "parent": claim.parent and claim.parent.name,
+        }
+        return F.struct(
+            *(F.lit(text).cast("string").alias(name) for name, text in labels.items()),
+            *(figure.cast("bigint").alias(name) for name, figure in zip(("n_rows", "n_keys", "n_violations"), figures)),
+        )
+
+    outcomes = F.array(*map(outcome, claims)).alias("outcomes")
+    return occurrences.groupBy(*value).agg(*counts).agg(outcomes).select(F.inline("outcomes"))

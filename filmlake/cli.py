@@ -10,7 +10,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame
 
 from filmlake.audits import keys, profiles, unpacking
-from filmlake.jobs import convert, ingest, merging, modeling, normalizing, publishing, refresh
+from filmlake.jobs import convert, detection, ingest, merging, modeling, normalizing, publishing, refresh, updating
 from filmlake.learning import director_links, gross_model, rating_model
 from filmlake.network import collaboration
 from filmlake.reports import cast, comparison, crew, genres, known_for, linking, ratings, regional, staging
@@ -41,6 +41,11 @@ REPORTS = {
     **_public_functions(profiles, keys, unpacking, collaboration, rating_model, gross_model, director_links),
 }
 TABLE_JOBS = _public_functions(modeling, normalizing)
+LOADS = {
+    "main": ingest.ingest_main_catalogue,
+    "regional": ingest.ingest_regional_catalogue,
+    "detected": detection.ingest_detected_schemas,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -65,28 +70,44 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(args.rows, truncate=60)
 
 
+def _delivery(warehouse: Warehouse, args: argparse.Namespace, folder: str, kind: str = "csv") -> Delivery:
+    return Delivery(warehouse.spark, folder, kind, skip_unrecognised=args.skip_unrecognised)
+
+
 def _convert(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Convert tab-separated dumps into CSV files for the loaders."""
-    return convert.convert_dumps_to_csv(warehouse.spark, args.dumps, args.csv_folder).groupBy("dataset").count()
+    dumps = _delivery(warehouse, args, args.dumps, "tsv")
+    return convert.convert_dumps_to_csv(warehouse.spark, dumps, args.csv_folder).groupBy("dataset").count()
 
 
 def _infer(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Detect the column names and types of delivered CSV files."""
-    return ingest.infer_csv_schemas(warehouse.spark, args.delivery).orderBy("dataset", "field_no")
+    delivery = _delivery(warehouse, args, args.delivery)
+    return ingest.infer_csv_schemas(warehouse.spark, delivery).orderBy("dataset", "field_no")
 
 
 def _ingest(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    """Load the CSV files of a catalogue into staging."""
-    if args.catalogue == "main":
-        return ingest.ingest_main_catalogue(warehouse.spark, args.delivery, warehouse.staging)
-    films = ingest.ingest_regional_catalogue(warehouse.spark, args.delivery, warehouse.staging)
-    return films.groupBy("status").count()
+    """Load the CSV files of a catalogue into staging, or those of any dataset under detected schemas."""
+    loaded = LOADS[args.catalogue](warehouse.spark, _delivery(warehouse, args, args.delivery), warehouse.staging)
+    return loaded.groupBy("status").count() if args.catalogue == "regional" else loaded
+
+
+def _rebuild(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Convert and stage tab-separated dumps, and rebuild the main catalogue from them."""
+    homes = {"target": warehouse.main, "staging": warehouse.staging}
+    return updating.dumps_to_catalogue(warehouse.spark, args.dumps, csv_folder=args.csv_folder, **homes)
+
+
+def _update(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Bring the whole main catalogue up to date from a later CSV delivery."""
+    delivery, staged = _delivery(warehouse, args, args.delivery), warehouse.staging
+    return updating.update_main_catalogue(warehouse.spark, staged, warehouse.main, staging=staged, delivery=delivery)
 
 
 def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Rebuild and audit all tables of a catalogue."""
     job = refresh.refresh_main_catalogue if args.catalogue == "main" else refresh.refresh_regional_catalogue
-    source = Delivery(warehouse.spark, args.delivery) if args.delivery else args.source or warehouse.staging
+    source = _delivery(warehouse, args, args.delivery) if args.delivery else args.source or warehouse.staging
     target = getattr(warehouse, args.catalogue)
     return job(warehouse.spark, source, target, staging=warehouse.staging, refresh_id=args.refresh_id)
 
@@ -109,7 +130,8 @@ def _merge(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Merge a CSV delivery into the staged titles, or Parquet files of readings into the ratings."""
     spark = warehouse.spark
     if args.table == "titles":
-        merged = merging.merge_title_delivery(spark, warehouse.staging, warehouse.staging, delivery=args.folder)
+        delivery = _delivery(warehouse, args, args.folder)
+        merged = merging.merge_title_delivery(spark, warehouse.staging, warehouse.staging, delivery=delivery)
     else:
         readings = spark.read.schema(schema_text(RATING_FEED.columns)).parquet(args.folder)
         merged = merging.upsert_ratings(spark, warehouse.catalogue(), warehouse.main, readings=readings)
@@ -165,6 +187,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
     parser.add_argument("--rows", type=int, default=50, help="result rows to show (default: %(default)s)")
     parser.add_argument("--output", help="write the whole result to this new Parquet folder instead")
+    parser.add_argument("--skip-unrecognised", action="store_true", help="pass over delivered files of no dataset")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(run: Callable, **texts) -> argparse.ArgumentParser:
@@ -182,9 +205,15 @@ def _parser() -> argparse.ArgumentParser:
     command(_infer).add_argument("delivery")
 
     arguments = command(_ingest)
-    arguments.add_argument("catalogue", choices=catalogues)
+    arguments.add_argument("catalogue", choices=LOADS)
     arguments.add_argument("delivery")
 
+    arguments = command(_rebuild)
+    arguments.add_argument("dumps")
+    arguments.add_argument("--csv-folder", help="keep the converted files in this folder")
+
+    command(_update).add_argument("delivery")
+
     arguments = command(_refresh)
     arguments.add_argument("catalogue", choices=catalogues)
     arguments.add_argument("--source", help=source_help)

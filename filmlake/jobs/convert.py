@@ -1,5 +1,6 @@
 """Converting tab-separated source dumps into CSV files that the loaders accept."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,30 +8,35 @@ from pyspark.sql import functions as F
 
 from filmlake.functions.delimited import tabs_to_csv
 from filmlake.jobs.parallel import run_together
-from filmlake.operators.lists import union_all
 from filmlake.sources.datasets import Dataset
-from filmlake.sources.delivery import LINE_COLUMNS, DeliverySource, new_edition, open_delivery
-from filmlake.storage.columns import no_rows
+from filmlake.sources.delivery import Delivery, DeliverySource, is_header, new_edition, open_delivery, row_in_task
 from filmlake.storage.files import Folder
 from filmlake.storage.scratch import new_run_id, shared_folder
 
-# Spark numbers the rows of each task in the low 33 bits of its increasing ids.
-_IDS_PER_TASK = 2**33
-
 
 def convert_dumps_to_csv(spark: SparkSession, source: DeliverySource, output: str | None = None) -> DataFrame:
-    """Write each dumped dataset to a CSV folder of its own, without losing or altering a field.
+    """Write each dumped dataset, declared or not, to a CSV folder of its own, without losing or altering a field.
 
     ``output`` can be handed to the loaders as a delivery; without it, a new folder in the shared
     working folder is used. A rerun replaces the earlier files as a whole once all new ones are
-    written. Returns every non-empty line with its field count and its CSV form.
+    written, and a folder without dumps is an error. Returns every non-empty line with its field
+    count and its CSV form.
     """
     dumps = open_delivery(spark, source, "tsv")
+    converted = _as_csv(dumps.lines())
+    if datasets := dumps.datasets():
+        write_as_csv(dumps, datasets, output)
+    return converted
+
+
+def write_as_csv(dumps: Delivery, datasets: Sequence[Dataset], output: str | None) -> Delivery:
+    """Convert some datasets into a new edition of ``output``, and return that as a delivery."""
+    spark, line_ending = dumps.spark, dumps.line_ending or "\n"
     folder = Folder(spark, output) if output else shared_folder(spark) / f"converted_{new_run_id()}"
-    converted = {dataset: _as_csv(dumps.lines(dataset)) for dataset in dumps.datasets()}
+    converted = {dataset: _as_csv(dumps.lines(dataset)) for dataset in datasets}
     with new_edition(folder) as edition:
-        run_together(spark, (partial(_write, dataset, lines, edition) for dataset, lines in converted.items()))
-    return union_all(converted.values()) if converted else _as_csv(no_rows(spark, LINE_COLUMNS))
+        run_together(spark, (partial(_write, *each, edition, line_ending) for each in converted.items()))
+    return Delivery(spark, folder.path, line_ending=line_ending)
 
 
 def _as_csv(lines: DataFrame) -> DataFrame:
@@ -40,11 +46,9 @@ def _as_csv(lines: DataFrame) -> DataFrame:
     return lines.where(text != "").withColumns(converted).drop("line_text")
 
 
-def _write(dataset: Dataset, lines: DataFrame, edition: Folder) -> None:
+def _write(dataset: Dataset, lines: DataFrame, edition: Folder, line_ending: str) -> None:
     """Each task writes one file and puts the header before its first line, so nothing is shuffled."""
-    is_header = F.col("line_no") == 1
-    found = lines.where(is_header).agg(F.min_by("csv_line", "file_name")).first()[0]
-    opens_file = F.monotonically_increasing_id() % _IDS_PER_TASK == 0
-    header = F.when(opens_file, found or ",".join(dataset.columns))
-    text = lines.select(F.concat_ws("\n", header, F.when(~is_header, F.col("csv_line"))).alias("text"))
-    text.where(F.col("text") != "").write.text((edition / dataset.name).path)
+    found = lines.where(is_header()).first()
+    header = F.when(row_in_task() == 1, found.csv_line if found else ",".join(dataset.columns) or "no_header")
+    text = lines.select(F.concat_ws(line_ending, header, F.when(~is_header(), F.col("csv_line"))).alias("text"))
+    text.where(F.col("text") != "").write.text((edition / dataset.table_name).path, lineSep=line_ending)

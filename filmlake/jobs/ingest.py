@@ -1,20 +1,20 @@
 """Loading delivered CSV files into staging tables, accounting for every line.
 
-A load parses each line once and writes it once: to the staging table, or with its text and fault
-to ``<table>_rejects``. Loading again replaces both.
+A load reads, parses and writes each line in one pass, without a shuffle. Only the rejected lines are
+then numbered, and kept with their text and fault in ``<table>_rejects``. Loading again replaces both.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmlake.functions.text import MISSING_MARK
 from filmlake.jobs.parallel import run_together
 from filmlake.operators.lists import union_tagged
-from filmlake.sources.csv_lines import FAULTS, LOADED, infer_columns, parse_lines
+from filmlake.sources.csv_lines import FAULTS, LOADED, SKIPPED, SOURCE_LINE, infer_columns, parse_lines
 from filmlake.sources.datasets import (
     MAIN_DATASETS,
     NAME_BASICS,
@@ -38,18 +38,15 @@ def load_dataset(
 ) -> DataFrame:
     """Load one dataset into ``table``, by default named after it.
 
-    Returns every data line as stored: its origin, its ``status`` and the dataset's columns.
+    Returns every line as stored: its origin, its ``status`` and the dataset's columns.
     """
-    table = table or dataset.name
-    rejects = f"{table}_rejects"
-    loaded = F.col("status") == LOADED
-    parsed = parse_lines(delivery.lines(dataset).drop("dataset"), dataset)
-    return staging.replace_routed(
-        parsed.withColumn("line_text", F.when(~loaded, F.col("line_text"))),
-        F.when(loaded, table).otherwise(rejects),
-        {table: dataset.columns, rejects: REJECT_COLUMNS},
-        labels=labels,
-    )
+    table, origin = table or dataset.table_name, f"`{SOURCE_LINE}`.*"
+    parsed, is_loaded = parse_lines(delivery.lines(dataset), dataset), F.col(SOURCE_LINE)["status"] == LOADED
+    with staging.replace_with_part(table, parsed, is_loaded, dataset.columns, labels=labels) as (loaded, others):
+        lines = loaded.unionByName(others)
+        rejects = delivery.numbered(_data_lines(others.select(origin)), lines.select(origin))
+        staging.replace(f"{table}_rejects", rejects, REJECT_COLUMNS)
+    return lines.select(origin, *dataset.columns)
 
 
 def load_datasets(
@@ -59,15 +56,25 @@ def load_datasets(
 
     def load(dataset: Dataset) -> DataFrame:
         lines = load_dataset(delivery, dataset, staging, labels=labels)
-        stored = staging.read(dataset.name)
-        sample = "".join(f"\n  {row.asDict()}" for row in stored.head(SAMPLE_ROWS))
-        log.info("%s holds %d rows%s", staging.qualified(dataset.name), stored.count(), sample)
+        if dataset.columns:
+            stored = staging.read(dataset.table_name)
+            sample = "".join(f"\n  {row.asDict()}" for row in stored.head(SAMPLE_ROWS))
+            log.info("%s holds %d rows%s", staging.qualified(dataset.table_name), stored.count(), sample)
         return lines
 
     loaded = run_together(delivery.spark, (partial(load, dataset) for dataset in datasets))
     return {dataset.name: lines for dataset, lines in zip(datasets, loaded, strict=True)}
 
 
+def record_left_out(delivery: Delivery, loaded: Collection[Dataset], staging: Namespace) -> None:
+    """Name what a load of these datasets leaves unread: in a warning, and in table ``skipped_files``."""
+    reasons = delivery.left_out(loaded)
+    if reasons:
+        log.warning("not loaded: %s", ", ".join(f"{path} ({reason})" for path, reason in reasons.items()))
+    columns = {"path": pa.array(list(reasons), pa.string()), "reason": pa.array(list(reasons.values()), pa.string())}
+    staging.replace("skipped_files", staging.spark.createDataFrame(pa.table(columns)).coalesce(1))
+
+
 def account_for_lines(lines: dict[str, DataFrame]) -> DataFrame:
     """Per dataset of :func:`load_datasets`, how many lines were loaded and how many had each fault."""
     counts = [F.count_if(F.col("status") == status).alias(f"n_{status}") for status in (LOADED, *FAULTS)]
@@ -76,14 +83,18 @@ def account_for_lines(lines: dict[str, DataFrame]) -> DataFrame:
 
 def ingest_main_catalogue(spark: SparkSession, source: DeliverySource, staging: Target = None) -> DataFrame:
     """Stage the five inputs of the main catalogue, and return the count of lines by outcome."""
-    staging = open_namespace(spark, staging, "main_staging")
-    return account_for_lines(load_datasets(open_delivery(spark, source), MAIN_DATASETS, staging))
+    delivery, staging = open_delivery(spark, source), open_namespace(spark, staging, "main_staging")
+    lines = load_datasets(delivery, MAIN_DATASETS, staging)
+    record_left_out(delivery, MAIN_DATASETS, staging)
+    return account_for_lines(lines)
 
 
 def ingest_regional_catalogue(spark: SparkSession, source: DeliverySource, staging: Target = None) -> DataFrame:
     """Stage the three regional inputs under legal column names, and return each film line's outcome."""
-    staging = open_namespace(spark, staging, "regional_staging")
-    films = load_datasets(open_delivery(spark, source), REGIONAL_DATASETS, staging)[REGIONAL_FILMS.name]
+    delivery, staging = open_delivery(spark, source), open_namespace(spark, staging, "regional_staging")
+    lines = load_datasets(delivery, REGIONAL_DATASETS, staging)[REGIONAL_FILMS.name]
+    record_left_out(delivery, REGIONAL_DATASETS, staging)
+    films = delivery.numbered(_data_lines(lines), lines)
     return films.select("file_name", "line_no", "status", *REGIONAL_FILMS.columns)
 
 
@@ -114,14 +125,10 @@ def infer_csv_schemas(spark: SparkSession, source: DeliverySource) -> DataFrame:
     return infer_columns(open_delivery(spark, source).lines())
 
 
-def detect_dataset(delivery: Delivery, name: str) -> Dataset:
-    """Describe a delivered dataset that has no declared schema, so that :func:`load_dataset` can load it."""
-    found = infer_columns(delivery.lines(Dataset(name, {}))).orderBy("field_no").collect()
-    if len({row.column_name.lower() for row in found} - {""}) < max(len(found), 1):
-        raise ValueError(f"the header of {name} does not give each field a name of its own")
-    return Dataset(name, {row.column_name: row.data_type for row in found}, null_marker=MISSING_MARK)
+def _data_lines(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("status") != SKIPPED)
 
 
 def _load_one(spark: SparkSession, source: DeliverySource, dataset: Dataset, staging: Target) -> DataFrame:
     lines = load_dataset(open_delivery(spark, source), dataset, open_namespace(spark, staging, "staging"))
-    return lines.select("line_id", "status", *dataset.columns)
+    return _data_lines(lines).select("line_id", "status", *dataset.columns)

@@ -4,7 +4,7 @@ from filmlake.functions.expressions_sql import csv_values, decimal, integer
 from filmlake.sources.datasets import NAME_BASICS, TITLE_BASICS, TITLE_PRINCIPALS, Dataset
 
 
-def parsed_lines(dataset: Dataset) -> str:
+def parsed_lines(dataset: Dataset, kind: str = "csv") -> str:
     """A query for each data line of a dataset with its status and typed fields."""
     readers = {"string": str, "bigint": integer, "double": decimal}
     marker = dataset.null_marker or ""
@@ -13,12 +13,13 @@ def parsed_lines(dataset: Dataset) -> str:
     unreadable = " OR ".join(f"({texts[name]} IS NOT NULL AND {values[name]} IS NULL)" for name in texts)
     shown = ", ".join(f"CASE WHEN status = 'loaded' THEN {value} END AS {name}" for name, value in values.items())
     wrong_count = f"len(fields) {'>' if dataset.allow_short_lines else '<>'} {len(dataset.columns)}"
+    fields = csv_values("line_text") if kind == "csv" else "string_split(line_text, chr(9))"
     return f"""
     SELECT line_id, status, {shown} FROM (
         SELECT *, CASE WHEN fields IS NULL THEN 'bad_quoting' WHEN {wrong_count} THEN 'bad_field_count'
                        WHEN {unreadable} THEN 'bad_number' ELSE 'loaded' END AS status
         FROM (
-            SELECT line_id, {csv_values("line_text")} AS fields FROM csv_lines
+            SELECT line_id, {fields} AS fields FROM {kind}_lines
             WHERE dataset = '{dataset.name}' AND line_no <> 1 AND line_text <> ''
         )
     )

@@ -5,24 +5,24 @@ written beside the old ones, so a merge that stops leaves the earlier table read
 ``outcome`` tells what the latest merge did to each row.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.jobs.ingest import load_dataset
-from filmlake.jobs.parallel import run_together
 from filmlake.operators.joins import lookup_distinct, measured
 from filmlake.operators.lists import union_tagged
-from filmlake.operators.merging import merge_rows
+from filmlake.operators.merging import merge_rows, unseen_rows
 from filmlake.operators.ranking import latest_per_key
 from filmlake.plans import feed, main, selections
 from filmlake.plans.catalogue import Source, open_catalogue
 from filmlake.sources.datasets import RATING_FEED, TITLE_BASICS
-from filmlake.sources.delivery import DeliverySource, open_delivery
+from filmlake.sources.delivery import PLACE, DeliverySource, open_delivery
 from filmlake.storage.namespace import Target, open_namespace
 from filmlake.storage.scratch import Scratch
 
+APPLIED_READINGS = "applied_readings"
+SET_ASIDE_READINGS = "set_aside_readings"
+
 
 def merge_title_delivery(
     spark: SparkSession, source: Source, target: Target = None, *, delivery: DeliverySource | None = None
@@ -39,9 +39,8 @@ def merge_title_delivery(
         target.create(table, staged.distinct().withColumn("outcome", F.lit("kept")))
     lines = load_dataset(open_delivery(spark, delivery or source), TITLE_BASICS, target, table="title_delivery")
 
-    order = ["file_name", "line_no"]
-    delivered = lines.where(F.col("tconst").isNotNull()).select(*order, *TITLE_BASICS.columns)
-    changes = latest_per_key(delivered, "tconst", order).drop(*order)
+    delivered = lines.where(F.col("tconst").isNotNull()).select(*PLACE, *TITLE_BASICS.columns)
+    changes = latest_per_key(delivered, "tconst", PLACE).drop(*PLACE)
     stored = target.read(table).dropDuplicates(["tconst"])
     return target.replace(table, merge_rows(stored, changes, "tconst", tell_same=True), bucket_by="tconst")
 
@@ -52,7 +51,8 @@ def upsert_ratings(
     """Apply the latest reading of each known title to table ``ratings``, and return it as stored.
 
     A withdrawn rating deletes its row. ``readings`` default to the feed of ``source``. Those without
-    a time or of an unknown title are kept, with that reason, in ``set_aside_readings``.
+    a time or of an unknown title are added, with that reason, to ``set_aside_readings``. Each title's
+    latest reading, even a withdrawal, is remembered in ``applied_readings``, so feeds may come in any order.
     """
     catalogue, target = open_catalogue(spark, source), open_namespace(spark, target, "merged_ratings")
     table = main.ratings.name
@@ -63,17 +63,17 @@ def upsert_ratings(
 
     with Scratch(spark, "latest_readings") as scratch:
         latest = measured(feed.latest_readings(readings).join(titles, "tconst", "left"), scratch)
-        merged = merge_rows(target.read(table), latest.where("known").select(*main.ratings.columns), "tconst")
-        withdrawn = F.col("average_rating").isNull() & (F.col("outcome") != "kept")
-
         unknown = measured(latest.where(F.col("known").isNull()).select("tconst"), scratch)
         strays = lookup_distinct(feed.timed(readings), unknown, "tconst", "left_semi")
-        set_aside = union_tagged({"no_time": feed.untimed(readings).distinct(), "unknown_title": strays}, "reason")
-        run_together(
-            spark,
-            [
-                partial(target.replace, table, merged.where(~withdrawn), bucket_by="tconst"),
-                partial(target.replace, "set_aside_readings", set_aside),
-            ],
-        )
-    return target.read(table)
+        set_aside = union_tagged({"no_time": feed.untimed(readings), "unknown_title": strays}, "reason")
+        target.ensure(SET_ASIDE_READINGS, dict(set_aside.dtypes))
+        target.append(SET_ASIDE_READINGS, unseen_rows(set_aside, target.read(SET_ASIDE_READINGS), "update_id"))
+
+        # The readings are remembered first, so that no rating is ever newer than what is known about it.
+        arrived = latest.where("known").drop("known")
+        target.ensure(APPLIED_READINGS, dict(arrived.dtypes))
+        applied = feed.latest_readings(target.read(APPLIED_READINGS).unionByName(arrived))
+        changes = target.replace(APPLIED_READINGS, applied, bucket_by="tconst").join(arrived, "tconst", "left_semi")
+        merged = merge_rows(target.read(table), changes.select(*main.ratings.columns), "tconst")
+        withdrawn = F.col("average_rating").isNull() & (F.col("outcome") != "kept")
+        return target.replace(table, merged.where(~withdrawn), bucket_by="tconst")

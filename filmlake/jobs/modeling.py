@@ -70,5 +70,5 @@ def _rebuild(spark: SparkSession, source: Source, target: Target, table: Table,
     target = open_namespace(spark, target, table.name)
     catalogue = store_tables(open_catalogue(spark, source), target, [table])
     catalogue = store_tables(catalogue, target, cut_from_it)
-    store_audit(catalogue, target, [table], table.name)
+    store_audit(catalogue, target, [table, *cut_from_it], table.name)
     return table(catalogue)

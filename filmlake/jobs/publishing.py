@@ -1,7 +1,9 @@
 """Publishing what dashboards read: views over stored tables, and the wide table of title profiles."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from filmlake.jobs.storing import store_missing, store_tables
 from filmlake.operators.integrity import total
 from filmlake.operators.lists import union_all, union_tagged
 from filmlake.plans import main, profiles, regional
-from filmlake.plans.catalogue import Catalogue, Source, open_catalogue
+from filmlake.plans.catalogue import Catalogue, Source, Table, open_catalogue
 from filmlake.sources.datasets import TITLE_BASICS, TITLE_RATINGS
 from filmlake.sources.delivery import DeliverySource, open_delivery
 from filmlake.storage.namespace import Namespace, Target, open_namespace
@@ -46,7 +48,7 @@ def publish_main_reports(spark: SparkSession, source: Source, target: Target = N
     Returns every row read back through the views, as a ``label`` and ``measure`` at its ``place``.
     """
     target = open_namespace(spark, target, "main")
-    catalogue = store_missing(open_catalogue(spark, source), target, _MAIN_LAYERS)
+    catalogue = _stored(open_catalogue(spark, source), target, _MAIN_LAYERS)
     published = publish_views(catalogue, target, MAIN_VIEWS)
 
     def listing(view: str, *, label: str, measure: str, ranked_by: Column, ties_by: str) -> DataFrame:
@@ -85,8 +87,8 @@ def publish_cross_reports(
     with_main, with_regional = run_together(
         spark,
         [
-            partial(store_missing, catalogue, open_namespace(spark, main_target, "main"), _MAIN_LAYERS),
-            partial(store_missing, catalogue, open_namespace(spark, regional_target, "regional"), _REGIONAL_LAYERS),
+            partial(_stored, catalogue, open_namespace(spark, main_target, "main"), _MAIN_LAYERS),
+            partial(_stored, catalogue, open_namespace(spark, regional_target, "regional"), _REGIONAL_LAYERS),
         ],
     )
     catalogue = replace(catalogue, stored={**with_main.stored, **with_regional.stored})
@@ -117,3 +119,8 @@ def title_profiles(spark: SparkSession, source: Source, target: Target = None) -
     """Replace table ``title_profiles``: one record per title with its rating, directors, writers and cast."""
     target = open_namespace(spark, target, profiles.title_profiles.name)
     return profiles.title_profiles(store_tables(open_catalogue(spark, source), target, [profiles.title_profiles]))
+
+
+def _stored(catalogue: Catalogue, target: Namespace, layers: Sequence[Sequence[Table]]) -> Catalogue:
+    """Tables that the target holds stay as they are, since merges may have brought them ahead of staging."""
+    return store_missing(catalogue.with_held(target, chain(*layers)), target, layers)

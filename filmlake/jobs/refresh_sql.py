@@ -9,7 +9,7 @@ SELECT '{0}' AS table_name, n_rows, n_keys, n_rows = n_keys AS key_ok, n_orphans
     FROM {0}
 )
 """
-_UNKNOWN_TITLE = "tconst NOT IN (SELECT tconst FROM titles)"
+_UNKNOWN_TITLE = "tconst IS NOT NULL AND tconst NOT IN (SELECT tconst FROM titles WHERE tconst IS NOT NULL)"
 _UNKNOWN_FILM = "title IS NOT NULL AND title NOT IN (SELECT title FROM regional_titles WHERE title IS NOT NULL)"
 
 REFRESH_MAIN_CATALOGUE = WITH_MODEL + " UNION ALL ".join(

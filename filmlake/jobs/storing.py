@@ -38,8 +38,12 @@ def store_missing(catalogue: Catalogue, target: Namespace, layers: Iterable[Sequ
     return catalogue
 
 
-def store_audit(catalogue: Catalogue, target: Namespace, tables: Iterable[Table], name: str) -> DataFrame:
-    """Check the keys of the tables, log each outcome, and keep them all in table ``<name>_audit``."""
+def store_audit(catalogue: Catalogue, target: Namespace, tables: Sequence[Table], name: str) -> DataFrame:
+    """Check the keys of the tables, log each outcome, and keep them all in table ``<name>_audit``.
+
+    Foreign keys are checked against the stored parent if the target has one, and else against the staged rows.
+    """
+    catalogue = catalogue.with_held(target, (parent for table in tables for parent in table.foreign_keys.values()))
     audit = target.replace(f"{name}_audit", audit_tables(catalogue, tables).hint("rebalance"))
     for check in audit.collect():
         log.log(

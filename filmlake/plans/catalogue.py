@@ -1,6 +1,6 @@
 """How modeled tables are declared, and where a report or job gets them from."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from functools import cache
 from os import PathLike, fspath
@@ -70,6 +70,11 @@ class Catalogue:
         """A catalogue that reads these tables from the namespace instead of deriving them."""
         return replace(self, stored={**self.stored, **{each.name: namespace for each in tables}})
 
+    def with_held(self, namespace: Namespace, tables: Iterable[Table]) -> "Catalogue":
+        """A catalogue that derives none of these tables if the namespace holds it."""
+        held = (each for each in tables if not self.stores(each) and namespace.has(each.name))
+        return self.with_stored(namespace, *held)
+
 
 Source = str | PathLike | Namespace | Catalogue
 """A folder of ``<dataset>.parquet`` tables, a staging namespace, or a prepared catalogue."""

@@ -161,9 +161,8 @@ def title_characters(catalogue: Catalogue) -> DataFrame:
 # Each layer is built only from the layers before it.
 LAYERS = (
     (people_packed, titles),
-    (people, ratings, crew_lists, roles_packed, known_for, professions),
-    (director_lists, writer_lists, roles),
-    (directs, writes, title_characters),
+    (people, ratings, crew_lists, director_lists, writer_lists, roles_packed, known_for, professions),
+    (directs, writes, roles, title_characters),
 )
 TABLES = tuple(each for layer in LAYERS for each in layer)
 NORMALIZED = (people, titles, ratings, directs, writes, known_for, professions, roles, title_characters)
@@ -192,7 +191,7 @@ def _person_columns(catalogue: Catalogue, *columns: str) -> DataFrame:
 
 def _crew_list(catalogue: Catalogue, column: str) -> DataFrame:
     if catalogue.stores(crew_lists):
-        return crew_lists(catalogue)
+        return crew_lists(catalogue).select("tconst", column).distinct()
     return _on_known_titles(catalogue.staged(TITLE_CREW).select("tconst", column).distinct(), catalogue)
 
 

@@ -30,9 +30,11 @@ WITH people AS (
     SELECT tconst, nconst, min(ordering) AS ordering
     FROM title_principals WHERE category IN ('actor', 'actress') GROUP BY ALL
 ), directs AS (
-    FROM (SELECT unnest({entries("directors")}) AS nconst, tconst FROM crew) SEMI JOIN people USING (nconst)
+    FROM (SELECT unnest({entries("directors")}) AS nconst, tconst FROM (SELECT DISTINCT tconst, directors FROM crew))
+    SEMI JOIN people USING (nconst)
 ), writes AS (
-    FROM (SELECT unnest({entries("writers")}) AS nconst, tconst FROM crew) SEMI JOIN people USING (nconst)
+    FROM (SELECT unnest({entries("writers")}) AS nconst, tconst FROM (SELECT DISTINCT tconst, writers FROM crew))
+    SEMI JOIN people USING (nconst)
 ), known_for AS (
     FROM (SELECT nconst, unnest({entries("known_for_titles")}) AS tconst FROM people) WHERE tconst <> '\N'
 ), professions AS (

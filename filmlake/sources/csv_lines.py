@@ -1,4 +1,4 @@
-"""Typed rows and inferred schemas from numbered CSV lines."""
+"""Typed rows and inferred schemas from delivered CSV lines."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,8 +7,14 @@ from filmlake.functions.delimited import csv_fields, unquoted
 from filmlake.functions.numbers import parse_decimal, parse_integer
 from filmlake.functions.text import MISSING_MARK, legal_name, null_if_in
 from filmlake.sources.datasets import Dataset
+from filmlake.sources.delivery import PLACE, is_header
+
+# The column that tells where a parsed row came from. No column of a dataset can have a blank in its name.
+SOURCE_LINE = "source line"
 
 LOADED = "loaded"
+SKIPPED = "skipped"
+NO_ID = "no_id"
 BAD_QUOTING = "bad_quoting"
 BAD_FIELD_COUNT = "bad_field_count"
 BAD_NUMBER = "bad_number"
@@ -18,30 +24,34 @@ _NUMBER_PARSERS = {"bigint": parse_integer, "double": parse_decimal}
 
 
 def parse_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
-    """Add a ``status`` and the dataset's columns to every line but headers and empty lines.
+    """The dataset's columns for every line, and a ``SOURCE_LINE`` with its id, its place and its ``status``.
 
-    The status is the line's first fault, or ``loaded``. The columns of a faulty line are null.
-    Empty fields are null, and nothing is trimmed.
+    Headers and empty lines are ``skipped``. Otherwise the status is the line's first fault, in which
+    case its text is kept, or ``loaded``. Only loaded lines have values. Empty fields are null, and
+    nothing is trimmed.
     """
-    data = lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
-    missing = ("", dataset.null_marker) if dataset.null_marker else ("",)
-    texts = data.withColumn("_fields", csv_fields(F.col("line_text"))).withColumns(
-        {name: _value(F.get("_fields", i), *missing) for i, name in enumerate(dataset.columns)}
-    )
+    texts = {}
+    for i, data_type in enumerate(dataset.columns.values()):
+        markers = {"", dataset.null_marker, None if data_type == "string" else dataset.number_null_marker} - {None}
+        texts[f"field_{i}"] = _value(F.get("fields", i), *sorted(markers))
+    split = lines.withColumn("fields", csv_fields(F.col("line_text"))).withColumns(texts)
 
-    n_fields, declared = F.size("_fields"), len(dataset.columns)
-    status = F.when(F.col("_fields").isNull(), BAD_QUOTING)
+    n_fields, declared = F.size("fields"), len(dataset.columns)
+    status = F.when(is_header() | (F.col("line_text") == ""), SKIPPED).when(F.col("fields").isNull(), BAD_QUOTING)
     status = status.when(n_fields > declared if dataset.allow_short_lines else n_fields != declared, BAD_FIELD_COUNT)
-    values = {name: F.col(name) for name in dataset.columns}
+    values = dict(zip(dataset.columns, map(F.col, texts), strict=True))
     for name, data_type in dataset.columns.items():
         if data_type != "string":
-            expected = F.lit(True) if name in dataset.required_numbers else F.col(name).isNotNull()
-            values[name] = _NUMBER_PARSERS[data_type](F.col(name))
+            expected = F.lit(True) if name in dataset.required_numbers else values[name].isNotNull()
+            values[name] = _NUMBER_PARSERS[data_type](values[name])
             status = status.when(expected & values[name].isNull(), BAD_NUMBER)
+    for name in dataset.ids:
+        status = status.when(values[name].isNull(), NO_ID)
 
-    judged = texts.withColumn("status", status.otherwise(LOADED))
+    judged = split.withColumn("status", status.otherwise(LOADED))
+    faulty_text = F.when(~F.col("status").isin(LOADED, SKIPPED), F.col("line_text")).alias("line_text")
     shown = (F.when(F.col("status") == LOADED, value).alias(name) for name, value in values.items())
-    return judged.select(*lines.columns, "status", *shown)
+    return judged.select(F.struct("line_id", *PLACE, "status", faulty_text).alias(SOURCE_LINE), *shown)
 
 
 def infer_columns(lines: DataFrame) -> DataFrame:
@@ -51,13 +61,13 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     read, not a sample, and empty or marked values say nothing about the type.
     """
     headers = (
-        lines.where(F.col("line_no") == 1)
+        lines.where(is_header())
         .groupBy("dataset")
         .agg(F.split(F.min(F.struct("file_name", "line_text"))["line_text"], ",").alias("names"))
         .select("dataset", F.size("names").alias("n_fields"), F.posexplode("names").alias("position", "name"))
     )
     fields = (
-        lines.where(F.col("line_no") != 1)
+        lines.where(~is_header())
         .select("dataset", F.explode(F.array(csv_fields(F.col("line_text")))).alias("fields"))
         .select("dataset", F.size("fields").alias("n_fields"), F.posexplode("fields").alias("position", "field"))
     )

@@ -1,5 +1,7 @@
 """The declared schemas of the inputs: eight staged datasets and the ratings feed."""
 
+import re
+import zlib
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +12,26 @@ from filmlake.storage.columns import Columns, schema_text
 
 @dataclass(frozen=True, eq=False)
 class Dataset:
-    """An input table, and how leniently its CSV files are read."""
+    """An input table, and how leniently its CSV files are read.
+
+    ``null_marker`` is null in all columns, and ``number_null_marker`` in the numeric ones. A line is
+    rejected if any of its ``required_numbers`` or ``ids`` is null.
+    """
 
     name: str
     columns: Columns
     null_marker: str | None = None
     allow_short_lines: bool = False
     required_numbers: tuple[str, ...] = ()
+    number_null_marker: str | None = None
+    ids: tuple[str, ...] = ()
+
+    @property
+    def table_name(self) -> str:
+        """The dataset's name if a table can bear it, and otherwise a legal one that is just as distinct."""
+        if re.fullmatch("[a-z][a-z0-9_]*(?<!_rejects)", self.name):
+            return self.name
+        return f"dataset_{re.sub('[^a-z0-9]', '_', self.name.lower())}_{zlib.crc32(self.name.encode()):08x}"
 
     def parquet_path(self, folder: str) -> str:
         """Where a folder of staged tables keeps this one, as a single file or a folder of files."""

@@ -1,12 +1,13 @@
-"""Delivered text files, read as numbered lines."""
+"""Delivered text files, read as lines that know their place."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from os import PathLike, fspath
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filmlake.operators.joins import lookup, measured
@@ -16,6 +17,7 @@ from filmlake.sources.datasets import STAGED_DATASETS, Dataset
 from filmlake.storage.files import Folder
 from filmlake.storage.scratch import new_run_id
 
+# The columns of an archive of lines.
 LINE_COLUMNS = {
     "line_id": "bigint",
     "dataset": "string",
@@ -23,47 +25,71 @@ LINE_COLUMNS = {
     "line_no": "bigint",
     "line_text": "string",
 }
+# Where a line stands. Files are read in blocks by many tasks, each of which can count only its own lines.
+PLACE = ("file_name", "block_start", "line_in_block")
 
+_DECLARED = {dataset.name: dataset for dataset in STAGED_DATASETS}
 _EDITION_PREFIX = "edition_"
 _COMPLETE_FILE = "_COMPLETE"
-_SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
+# Spark numbers the rows of each task in the low 33 bits of its increasing ids.
+_IDS_PER_TASK = 2**33
 
 
 @dataclass(frozen=True)
 class Delivery:
     """A folder of ``csv`` or ``tsv`` files in which each record is one line and line 1 a header.
 
-    A dataset comes as ``<dataset>.csv``, as numbered files such as ``<dataset>_001.csv.gz``, or as any
-    files below a folder ``<dataset>`` or ``dataset=<dataset>``. Alternatively the folder holds an archive
-    with one row per line, ``<kind>_lines.parquet``. Lines end in LF, CR or CRLF unless ``line_ending``
-    is given.
+    A dataset such as ``title_basics`` comes as ``title_basics.csv`` or ``title.basics.csv.gz``, in any
+    case; as files that add a number or date, such as ``title_basics_part2.csv``; or as any files below a
+    folder of its name or ``dataset=<name>``. Any other file is an error, unless ``skip_unrecognised`` is set.
+    Alternatively the folder holds an archive with one row per line, ``<kind>_lines.parquet``. Lines end in LF,
+    CR or CRLF unless ``line_ending`` is given.
     """
 
     spark: SparkSession
     folder: str
     kind: str = "csv"
     line_ending: str | None = None
+    skip_unrecognised: bool = False
 
     def datasets(self) -> list[Dataset]:
-        """The datasets for which anything was delivered."""
-        if (archive := self._archive()) is not None:
-            declared = archive.select("dataset").where(archive.dataset.isin([d.name for d in STAGED_DATASETS]))
-            present = {row.dataset for row in declared.distinct().collect()}
-        else:
-            present = self._paths()
-        return [dataset for dataset in STAGED_DATASETS if dataset.name in present]
+        """The datasets for which anything was delivered. Those that are not declared have no columns."""
+        archive = self._archive()
+        names = self._paths() if archive is None else [row[0] for row in archive.select("dataset").distinct().collect()]
+        return [_DECLARED.get(name) or Dataset(name, {}) for name in sorted(names)]
 
     def lines(self, *datasets: Dataset) -> DataFrame:
-        """The lines of the given datasets, or of all. ``line_id`` is unique within a dataset."""
+        """The lines of the given datasets, or of all, with their ``PLACE``. ``line_id`` is unique within a dataset."""
         names = [dataset.name for dataset in datasets]
         if (archive := self._archive()) is not None:
-            return archive.where(archive.dataset.isin(names)) if names else archive
-        paths = self._paths()
-        missing = [name for name in names if name not in paths]
-        if missing or not paths:
-            raise FileNotFoundError(f"{self.folder} has nothing for {', '.join(missing) or 'any dataset'}")
-        read = {name: numbered_lines(self.spark, paths[name], self.line_ending) for name in names or paths}
-        return union_tagged(read, "dataset").select(*LINE_COLUMNS)
+            lines = archive.withColumns({"block_start": F.lit(0).cast("bigint"), "line_in_block": F.col("line_no")})
+            lines = lines.where(F.col("dataset").isin(names)) if names else lines
+        else:
+            paths = self._paths()
+            missing = [name for name in names if name not in paths]
+            if missing or not paths:
+                raise FileNotFoundError(f"{self.folder} has nothing for {', '.join(missing) or 'any dataset'}")
+            read = {name: _read_lines(self.spark, paths[name], self.line_ending) for name in names or paths}
+            lines = union_tagged(read, "dataset")
+        return lines.select("line_id", "dataset", *PLACE, "line_text")
+
+    def numbered(self, rows: DataFrame, all_lines: DataFrame) -> DataFrame:
+        """Rows that have a ``PLACE``, with their ``line_no`` from 1. ``all_lines`` has the place of every line."""
+        if self._archive() is not None:
+            return rows.withColumn("line_no", F.col("line_in_block"))
+        block = ["file_name", "block_start"]
+        so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("block_start"))
+        blocks = all_lines.groupBy(*block).agg(F.count("*").alias("n_lines"))
+        blocks = measured(blocks.select(*block, (so_far - F.col("n_lines")).alias("line_no")))
+        return lookup(rows, blocks, block).withColumn("line_no", F.col("line_no") + F.col("line_in_block"))
+
+    def left_out(self, loaded: Collection[Dataset]) -> dict[str, str]:
+        """Why each file or folder is not read when only these datasets are loaded. An archive is named per dataset."""
+        names = {dataset.name for dataset in loaded}
+        if self._archive() is not None:
+            return {dataset.name: "other_dataset" for dataset in self.datasets() if dataset.name not in names}
+        others = {path: name for path, name in self._dataset_by_path().items() if name not in names}
+        return {path: "unrecognised" if name is None else "other_dataset" for path, name in others.items()}
 
     def _archive(self) -> DataFrame | None:
         archive = Dataset(f"{self.kind}_lines", LINE_COLUMNS)
@@ -71,14 +97,35 @@ class Delivery:
         return archive.read_parquet(self.spark, self.folder) if present else None
 
     def _paths(self) -> dict[str, list[str]]:
-        folder = current_edition(Folder(self.spark, self.folder))
-        naming = re.compile(rf"(?:dataset=)?([^._][^.]*?)(?:(?:[_-]\d+)?\.{self.kind}(?:\.gz|\.bz2)?)?")
         paths = {}
-        for name in folder.names():
-            if (named := naming.fullmatch(name)) and not name.startswith(_EDITION_PREFIX):
-                paths.setdefault(named.group(1), []).append(f"{folder.path}/{name}")
+        for path, name in self._dataset_by_path().items():
+            paths.setdefault(name, []).append(path)
+        if (unrecognised := paths.pop(None, None)) and not self.skip_unrecognised:
+            raise ValueError(f"not the {self.kind} files of any dataset: {', '.join(unrecognised)}")
         return paths
 
+    def _dataset_by_path(self) -> dict[str, str | None]:
+        folder, found = current_edition(Folder(self.spark, self.folder)), {}
+        for name in folder.names():
+            path = f"{folder.path}/{name}"
+            if name.startswith(("_", ".")):
+                # Spark skips these names, which is right for markers and checksums but would lose a data file.
+                if self._dataset_of_file(name):
+                    found[path] = None
+            elif not folder.holds_folder(name):
+                found[path] = self._dataset_of_file(name)
+            elif name.startswith("dataset="):
+                found[path] = unquote(name.removeprefix("dataset="))
+            elif not name.startswith(_EDITION_PREFIX):
+                found[path] = name.lower().replace(".", "_")
+        return found
+
+    def _dataset_of_file(self, file_name: str) -> str | None:
+        named = re.fullmatch(rf"(.+?)(?:[_.-](?:part[_-]?)?\d+)*\.{self.kind}(?:\.gz|\.bz2)?", file_name.lower())
+        name = named[1].replace(".", "_") if named else None
+        # A name like title_crew_old could be a part of that dataset as well as something to keep out of it.
+        return None if name and name.startswith(tuple(_DECLARED)) and name not in _DECLARED else name
+
 
 DeliverySource = str | PathLike | Delivery
 
@@ -88,6 +135,16 @@ def open_delivery(spark: SparkSession, source: DeliverySource, kind: str = "csv"
     return source if isinstance(source, Delivery) else Delivery(spark, fspath(source), kind)
 
 
+def is_header() -> Column:
+    """Whether a line is the first of its file."""
+    return (F.col("block_start") == 0) & (F.col("line_in_block") == 1)
+
+
+def row_in_task() -> Column:
+    """The number of a row among those of its task, from 1."""
+    return F.monotonically_increasing_id() % _IDS_PER_TASK + 1
+
+
 @contextmanager
 def new_edition(folder: Folder) -> Iterator[Folder]:
     """A place to write a delivery that replaces the one in ``folder`` if the block ends without error."""
@@ -102,34 +159,19 @@ def current_edition(folder: Folder) -> Folder:
     return next((edition for edition in editions if edition.holds(_COMPLETE_FILE)), folder)
 
 
-def numbered_lines(spark: SparkSession, paths: list[str], line_ending: str | None = None) -> DataFrame:
-    """Every line of the files at or below the paths, with its ``file_name`` and its ``line_no`` from 1.
-
-    Large files are read in blocks by many tasks. A first pass counts the lines of each block, which
-    gives the number of each block's first line, so the text itself is never sorted by file.
-    """
-    # Both passes must cut the files alike, even if executors come or go in between. So the files are
-    # opened in a session of their own that fixes what Spark would otherwise derive from the cluster.
-    n_splits = spark.conf.get(_SPLIT_COUNT_SETTING, None) or spark.sparkContext.defaultParallelism
-    reader = sibling_session(spark, {_SPLIT_COUNT_SETTING: str(n_splits)}).read
-    lines = reader.text(paths, lineSep=line_ending, recursiveFileLookup=True).select(
+def _read_lines(spark: SparkSession, paths: list[str], line_ending: str | None) -> DataFrame:
+    # When opening a file counts as much as a full block, every task reads one block of one file,
+    # and a line's number in its task is its number in the block.
+    one_block_per_task = {
+        "spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes"),
+        "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+    }
+    files = sibling_session(spark, one_block_per_task).read.text(paths, lineSep=line_ending, recursiveFileLookup=True)
+    lines = files.select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("_metadata.file_block_length").alias("block_length"),
+        row_in_task().alias("line_in_block"),
         F.col("value").alias("line_text"),
     )
-    lines = in_session(spark, lines)
-    block = ["file_name", "block_start", "block_length"]
-    so_far = Window.partitionBy("file_name").orderBy("block_start")
-    blocks = (
-        lines.groupBy(*block)
-        .agg(F.min("line_id").alias("first_id"), F.count("*").alias("n_lines"))
-        .withColumn("lines_before", F.sum("n_lines").over(so_far) - F.col("n_lines"))
-    )
-    in_block = F.col("line_id") - F.col("first_id") + 1
-    line_no = F.when(in_block.between(1, F.col("n_lines")), F.col("lines_before") + in_block).otherwise(
-        F.raise_error(F.concat("file_name", F.lit(" changed while it was being read")))
-    )
-    numbered = lookup(lines, measured(blocks), block, "left")
-    return numbered.select("line_id", "file_name", line_no.alias("line_no"), "line_text")
+    return in_session(spark, lines)

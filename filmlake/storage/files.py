@@ -26,6 +26,10 @@ class Folder:
         """Whether a file or folder of this name is directly inside."""
         return self._file_system.exists(self._inside(name))
 
+    def holds_folder(self, name: str) -> bool:
+        """Whether one of the :meth:`names` is a folder."""
+        return self._file_system.getFileStatus(self._inside(name)).isDirectory()
+
     def size(self) -> int:
         """The total bytes of all files in the folder and below."""
         return self._file_system.getContentSummary(self._location).getLength()

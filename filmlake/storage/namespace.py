@@ -4,8 +4,10 @@ import json
 import logging
 import re
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -22,10 +24,17 @@ Labels = dict[str, str | int]
 
 _RECEIPT_FILE = "_FINISHED.json"
 _VIEW_FILE = "_VIEW.sql"
-_ROUTE = "routed_to"
+_BELONGS = "in-table"
 _PLAIN_NAME = re.compile("[a-z][a-z0-9_]*")
 
 
+class Buckets(NamedTuple):
+    """A layout in which a table can be joined or grouped on ``key`` without being shuffled."""
+
+    key: Sequence[str]
+    n_buckets: int
+
+
 @dataclass(frozen=True)
 class Receipt:
     """Written beside the files of a table once they are complete."""
@@ -34,6 +43,13 @@ class Receipt:
     definition: str
     n_bytes: int
     labels: Labels
+    buckets: Buckets | None = None
+
+    @classmethod
+    def parse(cls, text: str) -> "Receipt":
+        """The receipt that was written as this JSON text."""
+        fields = json.loads(text)
+        return cls(**{**fields, "buckets": Buckets(*fields["buckets"]) if fields.get("buckets") else None})
 
 
 class Namespace:
@@ -77,7 +93,7 @@ class Namespace:
     def receipt(self, table: str) -> Receipt | None:
         """The receipt of the table's newest finished write, or None if no write has finished."""
         text = self._newest(table, _RECEIPT_FILE)
-        return Receipt(**json.loads(text)) if text else None
+        return Receipt.parse(text) if text else None
 
     def create(self, table: str, rows: DataFrame, columns: Columns | None = None) -> DataFrame:
         """Store rows as a new table; it is an error if the table exists."""
@@ -85,16 +101,16 @@ class Namespace:
             raise ValueError(f"table {self.qualified(table)} already exists")
         return self.replace(table, rows, columns)
 
-    def ensure(self, table: str, columns: Columns) -> None:
+    def ensure(self, table: str, columns: Columns, *, buckets: Buckets | None = None) -> None:
         """Create an empty table unless one of that name exists."""
         if not self.has(table):
             version = self._new_version(table)
             version.create()
-            self._finish(table, version, version, _definition(columns))
+            self._finish(table, version, version, columns, buckets=buckets)
 
     def link(self, table: str, path: str, columns: Columns) -> None:
         """Show existing Parquet files as a table, without copying them."""
-        self._finish(table, self._new_version(table), Folder(self.spark, path), _definition(columns))
+        self._finish(table, self._new_version(table), Folder(self.spark, path), columns)
 
     def replace(
         self,
@@ -103,49 +119,51 @@ class Namespace:
         columns: Columns | None = None,
         *,
         bucket_by: str | None = None,
+        buckets: Buckets | None = None,
         labels: Labels | None = None,
     ) -> DataFrame:
         """Create or replace a table, under ``columns`` if given, and return it as stored.
 
-        ``bucket_by`` names the id to bucket on if the namespace uses buckets. ``labels`` are kept in
-        the table's :meth:`receipt`.
+        ``bucket_by`` names the id to bucket on if the namespace uses buckets, whereas ``buckets`` apply in any
+        case. ``labels`` are kept in the table's :meth:`receipt`.
         """
         if columns is not None:
             rows = conform(rows, columns)
-        version, definition = self._new_version(table), _definition(dict(rows.dtypes))
+        version = self._new_version(table)
         if bucket_by and self.n_buckets:
-            self._write_buckets(rows, bucket_by, version)
-            definition += f" CLUSTERED BY ({sql_name(bucket_by)}) INTO {self.n_buckets} BUCKETS"
-        else:
-            rows.write.parquet(version.path)
-        self._finish(table, version, version, definition, labels)
+            buckets = Buckets([bucket_by], self.n_buckets)
+        self._write(rows, version.path, buckets)
+        self._finish(table, version, version, dict(rows.dtypes), labels, buckets)
         self._written[table].append(version)
         return self.read(table)
 
-    def replace_routed(
-        self, rows: DataFrame, route: Column, tables: Mapping[str, Columns], *, labels: Labels | None = None
-    ) -> DataFrame:
-        """Fill several tables in one pass: ``route`` names the table of each row.
+    @contextmanager
+    def replace_with_part(
+        self, table: str, rows: DataFrame, belongs: Column, columns: Columns, *, labels: Labels | None = None
+    ) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """Write all rows in one pass, and yield those that belong in the table and the others, as stored.
 
-        Each table shows only its own columns, and the first is the last to count as finished.
-        Returns all rows, with all columns, as stored.
+        The table shows only ``columns``, and is replaced if it has any and the block ends without error.
         """
-        versions = {table: self._new_version(table) for table in tables}
-        files = next(iter(versions.values()))
-        rows.withColumn(_ROUTE, route).write.partitionBy(_ROUTE).parquet(files.path)
-        parts = {table: files / f"{_ROUTE}={table}" for table in tables}
-        for table, part in reversed(parts.items()):
-            part.create()
-            self._finish(table, versions[table], part, _definition(tables[table]), labels)
-        return self.spark.read.schema(rows.schema).parquet(*(part.path for part in parts.values()))
+        version = self._new_version(table)
+        rows.withColumn(_BELONGS, belongs).write.partitionBy(_BELONGS).parquet(version.path)
+        inside, outside = (version / f"{_BELONGS}={value}" for value in ("true", "false"))
+        inside.create()
+        outside.create()
+        yield tuple(self.spark.read.schema(rows.schema).parquet(part.path) for part in (inside, outside))
+        if columns:
+            self._finish(table, version, inside, columns, labels)
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows to a table, matching columns by name."""
+        """Add rows to a table, matching columns by name and keeping its buckets."""
         receipt = self.receipt(table)
-        if not receipt or not receipt.path.startswith(f"{self.folder.path}/") or "BUCKETS" in receipt.definition:
-            raise ValueError(f"cannot append to {self.qualified(table)}: it is missing, linked or bucketed")
+        if not receipt or not receipt.path.startswith(f"{self.folder.path}/"):
+            raise ValueError(f"cannot append to {self.qualified(table)}: it is missing or linked")
+        columns = dict(self.read(table).dtypes)
+        if receipt.definition != _definition(columns, receipt.buckets):
+            raise ValueError(f"cannot append to {self.qualified(table)}: its receipt does not give its buckets")
         # By path, because the session of a stream would keep using the location that it first saw.
-        rows.select(*self.read(table).columns).write.parquet(receipt.path, mode="append")
+        self._write(conform(rows, columns), receipt.path, receipt.buckets)
         self.spark.catalog.refreshTable(self.qualified(table))
 
     def publish_view(self, view: str, query: str) -> DataFrame:
@@ -197,18 +215,31 @@ class Namespace:
     def _new_version(self, table: str) -> OwnFolder:
         return OwnFolder(self.folder, f"{_checked(table)}/{new_run_id()}")
 
-    def _write_buckets(self, rows: DataFrame, key: str, folder: Folder) -> None:
+    def _write(self, rows: DataFrame, path: str, buckets: Buckets | None) -> None:
+        """Add the rows to the files at a path."""
+        if not buckets:
+            rows.write.parquet(path, mode="append")
+            return
         # Spark writes buckets only through the catalog; dropping the external table leaves its files.
         unfinished = self.qualified(f"unfinished_{new_run_id()}")
-        writer = rows.repartition(self.n_buckets, key).write.bucketBy(self.n_buckets, key).sortBy(key)
-        writer.saveAsTable(unfinished, format="parquet", path=folder.path)
-        self.spark.sql(f"DROP TABLE {unfinished}")
+        self.spark.sql(f"CREATE TABLE {unfinished} {_definition(dict(rows.dtypes), buckets)} LOCATION {sql_text(path)}")
+        try:
+            placed = rows.repartition(buckets.n_buckets, *buckets.key)
+            placed.sortWithinPartitions(*buckets.key).write.insertInto(unfinished)
+        finally:
+            self.spark.sql(f"DROP TABLE {unfinished}")
 
     def _finish(
-        self, table: str, version: Folder, files: Folder, definition: str, labels: Labels | None = None
+        self,
+        table: str,
+        version: Folder,
+        files: Folder,
+        columns: Columns,
+        labels: Labels | None = None,
+        buckets: Buckets | None = None,
     ) -> None:
         registered = self._registered_definition(table)
-        receipt = Receipt(files.path, definition, files.size(), labels or {})
+        receipt = Receipt(files.path, _definition(columns, buckets), files.size(), labels or {}, buckets)
         # The receipt decides. If the catalog fails to follow it, the next read makes up for that.
         self._in_doubt.add(table)
         version.write_text(_RECEIPT_FILE, json.dumps(asdict(receipt)))
@@ -256,8 +287,11 @@ def open_namespace(spark: SparkSession, target: Target, purpose: str) -> Namespa
     return Namespace(spark, name, f"{shared_folder(spark).path}/{name}")
 
 
-def _definition(columns: Columns) -> str:
-    return f"({schema_text(columns)}) USING parquet"
+def _definition(columns: Columns, buckets: Buckets | None) -> str:
+    definition = f"({schema_text(columns)}) USING parquet"
+    if buckets:
+        definition += f" CLUSTERED BY ({', '.join(map(sql_name, buckets.key))}) INTO {buckets.n_buckets} BUCKETS"
+    return definition
 
 
 def _checked(name: str) -> str:

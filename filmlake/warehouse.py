@@ -50,9 +50,7 @@ class Warehouse:
     def catalogue(self) -> Catalogue:
         """A source for reports that reads each modeled table as last stored, and derives only the others."""
         catalogue = open_catalogue(self.spark, self.staging)
-        for namespace, tables in ((self.main, main.TABLES), (self.regional, regional.TABLES)):
-            catalogue = catalogue.with_stored(namespace, *(each for each in tables if namespace.has(each.name)))
-        return catalogue
+        return catalogue.with_held(self.main, main.TABLES).with_held(self.regional, regional.TABLES)
 
     def _open(self, layer: str) -> Namespace:
         return Namespace(self.spark, f"{self.prefix}_{layer}", f"{self.folder}/{layer}", n_buckets=self.n_buckets)

@@ -7,15 +7,16 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from filmlake.jobs import merging, modeling, normalizing, publishing
+from filmlake.jobs import merging, modeling, normalizing, publishing, updating
 from filmlake.jobs.refresh import Refresh, refresh_main_catalogue, refresh_regional_catalogue
 from filmlake.plans import main
 from filmlake.plans.catalogue import open_catalogue
 from filmlake.reports import comparison, genres
 from filmlake.sources.datasets import RATING_FEED, TITLE_PRINCIPALS
 from filmlake.sources.delivery import Delivery
+from filmlake.storage.columns import schema_text
 from filmlake.storage.namespace import Namespace, open_namespace
-from tests.awkward_rows import CSV_FILES
+from tests.awkward_rows import CSV_FILES, march
 from tests.support import assert_same_rows, local_path, plan_of, rows_of, write_files, write_inputs
 
 
@@ -29,12 +30,20 @@ def test_modeling_stores_companion_tables_and_an_audit(spark, awkward, namespace
     modeling.model_crew_lists(spark, awkward, namespace)
     assert namespace.read("people").columns == ["nconst", "primary_name", "birth_year", "death_year"]
     assert [namespace.read(table).count() for table in ("people", "director_lists", "writer_lists")] == [11, 6, 6]
-    assert rows_of(namespace.read("crew_lists_audit").select("claim", "parent", "ok")) == [
-        ("foreign_key", "titles", True),
-        ("primary_key", None, True),
+    assert rows_of(namespace.read("people_packed_audit").select("table_name")) == [("people",), ("people_packed",)]
+    assert rows_of(namespace.read("crew_lists_audit").select("table_name", "claim", "parent", "ok")) == [
+        (table, *check, True)
+        for table in ("crew_lists", "director_lists", "writer_lists")
+        for check in (("foreign_key", "titles"), ("primary_key", None))
     ]
 
 
+def test_foreign_keys_are_checked_against_the_stored_parent(spark, awkward, namespace):
+    namespace.replace("titles", main.titles(open_catalogue(spark, awkward)).where("tconst != 'tt10'"))
+    normalizing.split_directors(spark, awkward, namespace, dump=())
+    assert namespace.read("directs_audit").where("parent = 'titles'").first().n_violations == 2
+
+
 def test_versions_of_one_id_are_kept_and_reported(spark, tmp_path, namespace, caplog):
     versions = [{"tconst": "tt1", "primary_title": name} for name in ("Draft", "Final", "Final")]
     assert modeling.model_titles(spark, write_inputs(tmp_path, title_basics=versions), namespace).count() == 2
@@ -136,6 +145,32 @@ def test_upsert_survives_a_stop_and_a_repeat(spark, awkward, namespace):
     assert_same_rows(merging.upsert_ratings(spark, awkward, namespace), first)
 
 
+@pytest.mark.parametrize("order", [1, -1])
+def test_feeds_may_come_in_any_order_and_publishing_keeps_their_ratings(spark, awkward, namespace, order):
+    newer = [(1, "tt1", 9.0, 9, march(9)), (2, "tt2", None, 9, march(9)), (3, "tt404", 1.0, 1, march(9))]
+    older = [(4, "tt1", 2.0, 2, march(2)), (5, "tt2", 2.0, 2, march(2)), (6, "tt1", 1.0, 1, None)]
+    for feed in [newer, older][::order]:
+        readings = spark.createDataFrame([(*row, march(10)) for row in feed], schema_text(RATING_FEED.columns))
+        merging.upsert_ratings(spark, awkward, namespace, readings=readings.coalesce(1))
+    publishing.publish_main_reports(spark, awkward, namespace)
+    assert rows_of(namespace.read("ratings").where("tconst IN ('tt1', 'tt2')").drop("outcome")) == [("tt1", 9.0, 9)]
+    assert rows_of(namespace.read("set_aside_readings").select("update_id")) == [(3,), (6,)]
+
+
+def test_an_update_admits_the_rows_of_a_late_title_and_can_be_repeated(spark, awkward, namespace, tmp_path):
+    titles = ["header", "tt404,movie,Draft", "tt404,movie,Found", ",movie,No Id"]
+    delivery = write_files(tmp_path, {("", "title_basics.csv"): titles, ("", "title_ratings.csv"): ["header", "tt1,2,3"]})
+
+    def changes():
+        counts = updating.update_main_catalogue(spark, awkward, namespace, staging=namespace, delivery=delivery)
+        return rows_of(counts.where("n_added + n_removed > 0"))
+
+    assert changes() == [("directs", 8, 9, 1, 0), ("ratings", 9, 10, 2, 1), ("titles", 9, 10, 1, 0), ("writes", 5, 6, 1, 0)]
+    assert namespace.read("titles").where("tconst = 'tt404'").first().primary_title == "Found"
+    assert rows_of(namespace.read("title_basics_delivery_rejects").select("line_no", "status")) == [(4, "no_id")]
+    assert changes() == []
+
+
 def test_main_views_show_refreshed_tables(spark, awkward, namespace):
     publishing.publish_main_reports(spark, awkward, namespace)
     namespace.replace("ratings", namespace.read("ratings").where("tconst = 'tt10'"))

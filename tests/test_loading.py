@@ -3,17 +3,21 @@
 import csv
 import gzip
 import logging
+import re
 
 import pytest
 
 from filmlake.jobs import ingest
 from filmlake.jobs.convert import convert_dumps_to_csv
+from filmlake.jobs.detection import ingest_detected_schemas
 from filmlake.jobs.publishing import files_to_genre_report
+from filmlake.jobs.updating import dumps_to_catalogue
+from filmlake.sources.csv_lines import parse_lines
 from filmlake.sources.datasets import MAIN_DATASETS, TITLE_BASICS, TITLE_CREW
-from filmlake.sources.delivery import Delivery, current_edition, new_edition, numbered_lines
+from filmlake.sources.delivery import Delivery, current_edition, new_edition
 from filmlake.storage.files import Folder
 from tests.awkward_rows import CSV_FILES
-from tests.support import assert_same_rows, local_path, rows_of, write_files
+from tests.support import assert_same_rows, local_path, plan_of, rows_of, write_files
 
 
 @pytest.fixture
@@ -31,9 +35,10 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, setting
     (tmp_path / "plain.csv").write_text("\n".join(lines) + "\n")
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"a\r\nb"))
     settings = spark.conf.getAll
-    numbered = numbered_lines(spark, [str(tmp_path)])
+    delivered = Delivery(spark, str(tmp_path))
+    numbered = delivered.numbered(delivered.lines(), delivered.lines())
     assert numbered.sparkSession is spark and spark.conf.getAll == settings
-    # A cluster that changes size between the two passes would cut the files differently, as this does.
+    # Lines that were opened keep their blocks, whatever happens to the session.
     setting("spark.sql.files.maxPartitionBytes", "3000")
     read = [(row.file_name.rpartition("/")[2], row.line_no, row.line_text) for row in numbered.collect()]
     expected = [("plain.csv", number, line) for number, line in enumerate(lines, 1)]
@@ -42,14 +47,28 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, setting
 
 def test_a_dataset_may_come_as_one_file_as_numbered_files_or_as_a_folder(spark, tmp_path):
     write_files(tmp_path, {("title_crew", "any name"): ["in a folder"]})
-    wanted = ["title_crew.csv", "title_crew_001.csv", "title_crew-2.csv"]
-    for name in [*wanted, "title_crew.tsv", "title_crew.csv.bak", "title_crew_old.csv", "title_ratings.txt"]:
+    wanted = ["title_crew.csv", "title_crew_001.CSV", "title.crew-2.csv", "title_crew_2024-03-01.csv", "title_crew_part2.csv"]
+    for name in [*wanted, "_SUCCESS"]:
         (tmp_path / name).write_text(name)
     delivered = Delivery(spark, str(tmp_path))
     assert delivered.datasets() == [TITLE_CREW]
     assert {row.line_text for row in delivered.lines(TITLE_CREW).collect()} == {"in a folder", *wanted}
 
 
+@pytest.mark.parametrize("name", ["title_crew.tsv", "title_crew.csv.bak", "title_crew_old.csv", "_more.csv", "notes"])
+def test_an_unrecognised_file_is_named(spark, tmp_path, name):
+    write_files(tmp_path, {("", "title_crew.csv"): ["header"], ("", name): ["header"]})
+    with pytest.raises(ValueError, match=name):
+        Delivery(spark, str(tmp_path)).lines(TITLE_CREW)
+    lenient = Delivery(spark, str(tmp_path), skip_unrecognised=True)
+    assert lenient.left_out(lenient.datasets()) == {f"file:{tmp_path}/{name}": "unrecognised"}
+
+
+def test_text_is_read_once_and_not_shuffled_on_its_way_to_staging(spark, delivery, as_if_large):
+    plan = plan_of(parse_lines(Delivery(spark, delivery).lines(TITLE_BASICS), TITLE_BASICS))
+    assert len(re.findall(r"\) Scan text", plan)) == 1 and "Exchange" not in plan
+
+
 def test_main_ingest_accounts_for_every_line_and_can_be_rerun(spark, delivery, namespace, caplog):
     caplog.set_level(logging.INFO, "filmlake")
     for _ in range(2):
@@ -91,15 +110,59 @@ def test_a_missing_dataset_is_an_error_and_empties_no_table(spark, delivery, nam
     assert namespace.read("title_basics").count() == 8
 
 
-def test_an_undeclared_dataset_is_loaded_under_its_detected_schema(spark, tmp_path, namespace):
-    files = {("awards", "a.csv"): ["Prize (name),Year,Share", "Gold,1999,0.5", "7,\\N,1", "too,short"]}
-    files["clash", "c.csv"] = ["a b,A_b"]
-    delivered = Delivery(spark, write_files(tmp_path, files))
-    ingest.load_dataset(delivered, ingest.detect_dataset(delivered, "awards"), namespace)
+def test_undeclared_datasets_are_loaded_under_their_detected_schemas(spark, tmp_path, namespace):
+    files = {("awards", "a.csv"): ["Prize (name),Year,Share", "Gold,1999,0.5", "\\N,\\N,1", "too,short"]}
+    files |= {("", "clash.csv"): ["status,Status,", "a,1,"], ("", "blank.csv"): [], ("", "notes.txt"): ["unread"]}
+    assert rows_of(ingest_detected_schemas(spark, write_files(tmp_path, files), namespace)) == [
+        ("awards", 1, "Prize__name_", "string", 2, 1, 0, 6.0),
+        ("awards", 2, "Year", "bigint", 2, 1, 1, 1999.0),
+        ("awards", 3, "Share", "double", 2, 1, 0, 1.5),
+        ("clash", 1, "status", "string", 1, 0, 0, 1.0),
+        ("clash", 2, "Status", "bigint", 1, 0, 0, 1.0),
+        ("clash", 3, "", "string", 1, 0, 1, 0.0),
+    ]
     assert namespace.read("awards").dtypes == [("Prize__name_", "string"), ("Year", "bigint"), ("Share", "double")]
-    assert rows_of(namespace.read("awards")) == [("7", None, 1.0), ("Gold", 1999, 0.5)]
-    with pytest.raises(ValueError, match="name of its own"):
-        ingest.detect_dataset(delivered, "clash")
+    assert rows_of(namespace.read("awards")) == [("Gold", 1999, 0.5), ("\\N", None, 1.0)]
+    assert rows_of(namespace.read("awards_rejects").drop("file_name")) == [(4, "bad_field_count", "too,short")]
+    assert namespace.read("clash").columns == ["status", "Status_2", "_3"]
+    assert rows_of(namespace.read("skipped_files")) == [(f"file:{tmp_path}/notes.txt", "unrecognised")]
+
+
+def test_published_dumps_become_the_stored_catalogue(spark, tmp_path, namespace):
+    dumps = {
+        "name.basics": ["nm1\tAda\t\t\tactor,writer\ttt1,tt9", "nm1\tAda Vale\t\t\t\t\\N", "nm2\tshort"],
+        "title.basics": ['tt1\tmovie\t"Lone, quote', "\\N\tmovie"],
+        "title.crew": ["tt1\tnm1,nm9\t\\N", "tt1\tnm1,nm9\tnm1"],
+        "title.principals": ['tt1\t1\tnm1\tactor\t\t["A"]', 'tt9\t1\tnm1\tactor\t\t["B"]', "tt1\t2\tnm9\tself\t\t"],
+        "title.ratings": ["tt1\t7.5\t10", "tt1\t7.5\t10", "tt9\t1\t1", "tt1\t\\N\t1"],
+        "title.akas": ["tt1\tOther, name"],
+    }
+    folder, output = tmp_path / "dumps", str(tmp_path / "csv")
+    folder.mkdir()
+    for name, lines in dumps.items():
+        (folder / f"{name}.tsv.gz").write_bytes(gzip.compress("\n".join(["header", *lines]).encode()))
+    assert rows_of(dumps_to_catalogue(spark, folder, namespace, staging=namespace, csv_folder=output)) == [
+        ("directs", 1, None, 1, 0),
+        ("known_for", 2, None, 2, 1),
+        ("name_basics", 2, 1, None, None),
+        ("people", 2, None, 1, 0),
+        ("professions", 2, None, 2, 0),
+        ("ratings", 1, None, 1, 0),
+        ("roles", 2, None, 2, 1),
+        ("title_basics", 2, 0, None, None),
+        ("title_characters", 2, None, 2, 1),
+        ("title_crew", 2, 0, None, None),
+        ("title_principals", 3, 0, None, None),
+        ("title_ratings", 3, 1, None, None),
+        ("titles", 2, None, 2, 0),
+        ("writes", 1, None, 1, 0),
+    ]
+    assert rows_of(namespace.read("skipped_files")) == [(f"file:{folder}/title.akas.tsv.gz", "other_dataset")]
+
+    with pytest.raises(ValueError, match="ratings.txt"):
+        convert_dumps_to_csv(spark, write_files(tmp_path / "wrong", {("", "ratings.txt"): ["header"]}), output)
+    converted = Delivery(spark, output).lines().where("dataset = 'title_akas'")
+    assert rows_of(converted.select("line_text")) == [("header",), ('tt1,"Other, name"',)]
 
 
 def test_files_become_a_published_genre_report(spark, delivery, namespace):

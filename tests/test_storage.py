@@ -59,14 +59,14 @@ def test_a_finished_write_counts_even_if_the_catalog_missed_it(spark, namespace,
     assert (namespace.receipt("numbers").labels, namespace.read("numbers").count()) == ({"batch_id": 7}, 2)
 
 
-def test_routed_rows_fill_their_tables_and_empty_the_others(spark, namespace):
-    tables = {"good": {"id": "bigint"}, "bad": {"id": "bigint", "why": "string"}}
+def test_part_of_one_write_replaces_a_table_once_the_rest_is_dealt_with(spark, namespace):
     rows = spark.range(3).withColumn("why", F.lit("zero"))
-    route = F.when(F.col("id") > 0, "good").otherwise("bad")
-    assert namespace.replace_routed(rows, route, tables).count() == 3
-    assert (rows_of(namespace.read("good")), rows_of(namespace.read("bad"))) == ([(1,), (2,)], [(0, "zero")])
-    namespace.replace_routed(rows.where("id = 2"), route, tables)
-    assert (rows_of(namespace.read("good")), rows_of(namespace.read("bad"))) == ([(2,)], [])
+    with namespace.replace_with_part("good", rows, F.col("id") > 0, {"id": "bigint"}) as (good, bad):
+        assert (good.count(), rows_of(bad), namespace.has("good")) == (2, [(0, "zero")], False)
+    assert rows_of(namespace.read("good")) == [(1,), (2,)]
+    with namespace.replace_with_part("good", rows.where("id = 2"), F.col("id") > 0, {"id": "bigint"}) as (_, bad):
+        assert rows_of(bad) == []
+    assert rows_of(namespace.read("good")) == [(2,)]
 
 
 def test_linked_files_are_read_in_place_and_never_written_to(spark, namespace, tmp_path):
