@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.joins import Key, key_columns, prefiltered
-from filmlake.operators.skew import is_small
+from filmlake.operators.joins import Key, key_columns
 
 
 def merge_rows(stored: DataFrame, changes: DataFrame, key: Key, *, tell_same: bool = False) -> DataFrame:
@@ -25,16 +24,8 @@ def merge_rows(stored: DataFrame, changes: DataFrame, key: Key, *, tell_same: bo
 
 
 def unseen_rows(arrived: DataFrame, stored: DataFrame, key: Key) -> DataFrame:
-    """The arrived rows whose key is not stored yet, nulls being equal. Rows of one key must be copies; one stays.
-
-    The first key column must not be null. Its range among the arrived rows lets the scan skip
-    stored files, and for a small arrival only the stored rows that share it are shuffled.
-    """
+    """One arrived row for each key that is not stored yet, nulls being equal. Rows of one key must be copies."""
     key = key_columns(key)
-    leading = key[0]
-    if not is_small(stored):
-        low, high = arrived.agg(F.min(leading), F.max(leading)).first()
-        stored = prefiltered(stored.where(F.col(leading).between(low, high)), arrived, leading)
     seen = stored.select(*key, F.lit(True).alias("_seen"))
     values = [F.max(name).alias(name) for name in [*arrived.columns, "_seen"] if name not in key]
     merged = arrived.unionByName(seen, allowMissingColumns=True).groupBy(*key).agg(*values)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from filmlake.jobs.parallel import run_together
-from filmlake.operators.joins import measured, prefiltered
 from filmlake.operators.merging import unseen_rows
 from filmlake.operators.ranking import latest_per_key
 from filmlake.plans import feed, selections
@@ -21,7 +20,7 @@ from filmlake.storage.columns import no_rows
 from filmlake.storage.namespace import Namespace
 from filmlake.storage.scratch import Scratch
 from filmlake.streaming.arrivals import Arrivals
-from filmlake.streaming.sinks import LatestRows, RunningTotals, insert_unseen
+from filmlake.streaming.sinks import LatestRows, RunningTotals, buckets_on, insert_unseen, stored_matches
 
 LATEST_RATINGS = "latest_ratings"
 UNTIMED_READINGS = "untimed_readings"
@@ -38,7 +37,7 @@ def follow_latest_ratings(readings: Arrivals, target: Namespace) -> StreamingQue
     """
     latest = LatestRows(target, LATEST_RATINGS, "tconst", feed.RECENCY)
     target.ensure(latest.store, {name: kind for name, kind in RATING_FEED.columns.items() if name != "received_at"})
-    target.ensure(UNTIMED_READINGS, RATING_FEED.columns)
+    target.ensure(UNTIMED_READINGS, RATING_FEED.columns, buckets=buckets_on(target, "update_id"))
     latest.publish()
 
     def on_batch(batch: DataFrame, _: int) -> None:
@@ -67,16 +66,17 @@ def follow_daily_activity(readings: Arrivals, target: Namespace, *, late_after_h
         )
 
     days = RunningTotals(target, DAILY_ACTIVITY, "snapshot_date", "n_readings", _mean_rating())
-    target.ensure(COUNTED_READINGS, {"update_id": "bigint"})
+    target.ensure(COUNTED_READINGS, {"update_id": "bigint"}, buckets=buckets_on(target, "update_id"))
     if not target.has(DAILY_ACTIVITY):
         days.start(activity(no_rows(target.spark, RATING_FEED.columns)))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with Scratch(target.spark, "reading_batch") as scratch:
-            fresh = measured(unseen_rows(feed.timed(batch), target.read(COUNTED_READINGS), "update_id"), scratch)
+            counted = stored_matches(target, COUNTED_READINGS, batch)
+            fresh = scratch.save(unseen_rows(feed.timed(batch), counted, "update_id"))
             # The report goes first: it knows its last batch, whereas the ids can be added at any time.
             days.add(activity(fresh), batch_id)
-            target.append(COUNTED_READINGS, fresh.sortWithinPartitions("update_id"))
+            target.append(COUNTED_READINGS, fresh)
 
     return readings.follow(RATING_FEED, target, DAILY_ACTIVITY, on_batch)
 
@@ -91,14 +91,15 @@ def follow_genre_ratings(readings: Arrivals, source: Source, target: Namespace)
     report = RunningTotals(target, GENRE_REPORT, "genre", "n_rated", _mean_rating())
     rating = F.col("average_rating")
     if not target.has(GENRE_REPORT):
-        titles = target.replace(current.store, _before_any_reading(open_catalogue(target.spark, source)))
+        staged = _before_any_reading(open_catalogue(target.spark, source))
+        titles = target.replace(current.store, staged, buckets=buckets_on(target, "tconst"))
         report.start(titles.select("genre", *_rating_totals(rating)))
     current.publish()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        stored = target.read(current.store)
+        stored = stored_matches(target, current.store, batch)
         with Scratch(target.spark, "reading_batch") as scratch:
-            revised = measured(_revisions(stored, batch), scratch)
+            revised = scratch.save(_revisions(stored, batch))
             changes = (F.struct(*_rating_totals(rating)), F.struct(*_rating_totals(F.col("old_rating"), sign=-1)))
             # The report goes first: it knows its last batch, whereas the upsert can be repeated.
             report.add(revised.select("genre", F.inline(F.array(*changes))), batch_id)
@@ -126,7 +127,7 @@ def _before_any_reading(catalogue: Catalogue) -> DataFrame:
 
 def _revisions(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The readings of a batch that supersede a stored row, each with its ``genre`` and ``old_rating``."""
-    old = latest_per_key(prefiltered(stored, batch, "tconst"), "tconst", feed.RECENCY).select(
+    old = latest_per_key(stored, "tconst", feed.RECENCY).select(
         "tconst", "genre", F.col("average_rating").alias("old_rating"), F.struct(*feed.RECENCY).alias("old_recency")
     )
     return feed.latest_readings(batch).join(old, "tconst").where(F.struct(*feed.RECENCY) > F.col("old_recency"))

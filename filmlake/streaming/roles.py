@@ -1,5 +1,6 @@
 """Keeping the roles table current as credit files arrive."""
 
+import hashlib
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,34 +8,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from filmlake.jobs.parallel import run_together
-from filmlake.operators.joins import lookup_distinct, measured
-from filmlake.plans import main, selections
-from filmlake.plans.catalogue import Source, open_catalogue
+from filmlake.operators.joins import lookup_distinct
+from filmlake.plans import main
+from filmlake.plans.catalogue import Catalogue, Source, open_catalogue
 from filmlake.sources.datasets import TITLE_PRINCIPALS
 from filmlake.storage.namespace import Namespace
 from filmlake.storage.scratch import Scratch
 from filmlake.streaming.arrivals import Arrivals
-from filmlake.streaming.sinks import insert_unseen
+from filmlake.streaming.sinks import buckets_on, insert_unseen, stored_matches
 
 ROLES = main.roles_packed.name
 UNKNOWN_PERSON_CREDITS = "unknown_person_credits"
+KNOWN_PEOPLE = "known_people"
 
 
 def follow_roles(credits: Arrivals, source: Source, target: Namespace) -> StreamingQuery:
     """Add each new role of a person known to ``source`` to table ``roles_packed``.
 
     A role that arrives again, however much later, adds nothing. Credits of unknown people are set
-    aside in ``unknown_person_credits``.
+    aside in ``unknown_person_credits``. The people are those of ``source`` when the stream is started.
     """
     spark, role = target.spark, list(main.roles_packed.columns)
-    catalogue = open_catalogue(spark, source)
-    target.ensure(ROLES, main.roles_packed.columns)
-    target.ensure(UNKNOWN_PERSON_CREDITS, TITLE_PRINCIPALS.columns)
+    _store_known_people(open_catalogue(spark, source), target)
+    target.ensure(ROLES, main.roles_packed.columns, buckets=buckets_on(target, ["tconst", "nconst"]))
+    target.ensure(UNKNOWN_PERSON_CREDITS, TITLE_PRINCIPALS.columns, buckets=buckets_on(target, ["tconst", "ordering"]))
 
     def on_batch(batch: DataFrame, _: int) -> None:
-        people = selections.people(catalogue).select("nconst", F.lit(True).alias("known"))
         with Scratch(spark, "credit_batch") as scratch:
-            checked = measured(lookup_distinct(batch, people, "nconst", "left"), scratch)
+            people = scratch.save(stored_matches(target, KNOWN_PEOPLE, batch)).withColumn("known", F.lit(True))
+            checked = scratch.save(lookup_distinct(batch, people, "nconst", "left"))
             known, unknown = checked.where("known").select(*role), checked.where(F.col("known").isNull())
             run_together(
                 spark,
@@ -45,3 +47,12 @@ def follow_roles(credits: Arrivals, source: Source, target: Namespace) -> Stream
             )
 
     return credits.follow(TITLE_PRINCIPALS, target, ROLES, on_batch)
+
+
+def _store_known_people(catalogue: Catalogue, target: Namespace) -> None:
+    """Bucket the ids of all people, unless an earlier start has done so from the same files."""
+    people = main.people(catalogue).select("nconst").distinct()
+    files = sorted(people.inputFiles())
+    labels = {"files": hashlib.sha256("\n".join(files).encode()).hexdigest()}
+    if not (files and (receipt := target.receipt(KNOWN_PEOPLE)) and receipt.labels == labels):
+        target.replace(KNOWN_PEOPLE, people, buckets=buckets_on(target, "nconst"), labels=labels)

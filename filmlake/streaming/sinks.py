@@ -2,6 +2,7 @@
 
 The tables are the streams' only state. Nothing is dropped for being late, so a watermark could
 never bound a state store; a table can be as large as the storage, and is what readers want anyway.
+Tables in which batches are looked up are bucketed, so that only the batch is ever shuffled.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,17 +14,32 @@ from pyspark.sql import functions as F
 from filmlake.operators.joins import Key, key_columns
 from filmlake.operators.merging import unseen_rows
 from filmlake.operators.ranking import latest_per_key
-from filmlake.operators.skew import input_bytes, is_small
-from filmlake.storage.namespace import Labels, Namespace
+from filmlake.operators.skew import input_bytes
+from filmlake.storage.namespace import Buckets, Labels, Namespace
 
 # How much a table of upserts may grow beyond its merged size before it is merged again.
 _GROWTH_BEFORE_MERGE = 1.5
 
 
+def buckets_on(target: Namespace, key: Key) -> Buckets:
+    """The layout for a new table of a stream: the namespace's number of buckets, or one per shuffle partition."""
+    return Buckets(key_columns(key), target.n_buckets or int(target.spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def stored_matches(target: Namespace, table: str, batch: DataFrame) -> DataFrame:
+    """The rows of a bucketed table that agree with some row of the batch in the bucket key, which is never null.
+
+    The batch's keys go to the buckets and are hashed there. The table is neither shuffled nor sorted.
+    """
+    if not (buckets := target.receipt(table).buckets):
+        raise ValueError(f"{target.qualified(table)} must be bucketed for a stream to look rows up in it")
+    keys = batch.select(*buckets.key).distinct().repartition(buckets.n_buckets, *buckets.key)
+    return target.read(table).join(keys.hint("shuffle_hash"), list(buckets.key), "left_semi")
+
+
 def insert_unseen(target: Namespace, table: str, rows: DataFrame, key: Key) -> None:
-    """Append the distinct rows whose key the table does not hold yet, sorted so that scans can skip them."""
-    unseen = unseen_rows(rows, target.read(table), key)
-    target.append(table, unseen.sortWithinPartitions(key_columns(key)[0]))
+    """Append the distinct rows whose key, which includes the bucket key, the table does not hold yet."""
+    target.append(table, unseen_rows(rows, stored_matches(target, table, rows), key))
 
 
 @dataclass(frozen=True)
@@ -55,9 +71,10 @@ class LatestRows:
     def upsert(self, rows: DataFrame) -> None:
         """Apply rows. One that is older than the stored row of its key changes nothing."""
         stored = self.target.read(self.store)
-        merged_bytes = self.target.receipt(self.store).n_bytes
-        if is_small(stored) or input_bytes(stored) > _GROWTH_BEFORE_MERGE * merged_bytes:
-            self.target.replace(self.store, latest_per_key(stored.unionByName(rows), self.key, self.order))
+        merged = self.target.receipt(self.store)
+        if input_bytes(stored) > _GROWTH_BEFORE_MERGE * merged.n_bytes:
+            latest = latest_per_key(stored.unionByName(rows), self.key, self.order)
+            self.target.replace(self.store, latest, buckets=merged.buckets)
             self.target.discard_superseded(self.store)
         else:
             self.target.append(self.store, rows)

@@ -1,5 +1,6 @@
 """The streams end in the same tables whatever the order of arrival, the batches and the stops."""
 
+import re
 from datetime import date
 
 import pytest
@@ -10,9 +11,9 @@ from filmlake.sources.datasets import RATING_FEED, TITLE_PRINCIPALS
 from filmlake.storage.namespace import Namespace
 from filmlake.streaming import ratings, roles
 from filmlake.streaming.arrivals import Arrivals
-from filmlake.streaming.sinks import LatestRows
+from filmlake.streaming.sinks import LatestRows, buckets_on, insert_unseen, stored_matches
 from tests import awkward_rows
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, write_rows
+from tests.support import assert_matches_sql, assert_same_rows, plan_of, rows_of, write_rows
 
 
 class StopsAfterEachWrite(Namespace):
@@ -121,7 +122,18 @@ def test_a_stream_with_an_interval_keeps_running(namespace, tmp_path):
         stream.stop()
 
 
-def test_small_upserts_do_not_rewrite_a_large_table(spark, namespace, as_if_large):
+def test_a_batch_is_looked_up_without_shuffling_or_sorting_the_table(spark, namespace, as_if_large, setting):
+    namespace.ensure("things", {"id": "bigint", "stored_value": "bigint"}, buckets=buckets_on(namespace, "id"))
+    for n in (600, 1000):
+        insert_unseen(namespace, "things", spark.range(n).selectExpr("id", "-id AS stored_value"), "id")
+    setting("spark.sql.shuffle.partitions", "13")
+    matches = stored_matches(namespace, "things", spark.range(599, 1100, 400))
+    assert rows_of(matches) == [(599, -599), (999, -999)]
+    plan = plan_of(matches)
+    assert "Bucketed: true" in plan and not re.search(r"\) (Exchange|Sort).*\nInput.*stored_value", plan)
+
+
+def test_small_upserts_do_not_rewrite_a_large_table(spark, namespace, any_size):
     def rows(n, version):
         return spark.range(n, numPartitions=1).selectExpr("id", f"{version} AS version", "md5(string(id)) AS value")
 
