@@ -103,7 +103,7 @@ def _sample(texts: DataFrame, verdicts: DataFrame, rows_per_class: int) -> DataF
     drawn = texts.join(F.broadcast(clean.unionByName(toxic)), "id")
     one_per_id = drawn.groupBy("id", "label").agg(F.max("text").alias("text"))
     n_tasks = texts.sparkSession.sparkContext.defaultParallelism
-    distinct = one_per_id.repartition(n_tasks, "text").groupBy("text").agg(F.max("label").alias("label"))
+    distinct = one_per_id.groupBy("text").agg(F.max("label").alias("label")).repartition(n_tasks, "text")
     return distinct.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_N_FOLDS)))
 
 
