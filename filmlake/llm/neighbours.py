@@ -190,13 +190,22 @@ def _prefix_ranges(strings: np.ndarray, wanted: np.ndarray, n_entries: int) -> t
     Each tree is descended to its longest match. From the deepest of these, all trees of a query ascend
     together, a bit at a time, until their ranges hold ``n_entries`` or the roots are reached.
     """
+    # Searching for the strings in their sorted order keeps the searches within the processor's cache.
+    shape, order = wanted.shape, np.argsort(wanted, axis=None)
+    wanted, query = wanted.ravel()[order], order // shape[1]
     starts = np.searchsorted(strings, wanted)
     ends = starts.copy()
     closest = np.minimum(strings.take(starts - 1, mode="clip") ^ wanted, strings.take(starts, mode="clip") ^ wanted)
+    n_unmatched = np.frexp(closest)[1].astype(np.int8)
+
+    n_held = np.zeros(shape[0])
     for n_dropped in range(_HASH_BITS + 1):
-        is_short = (ends - starts).sum(axis=1, keepdims=True) < n_entries
-        ascending = is_short & (closest >> n_dropped == 0)
+        ascending = np.flatnonzero((n_unmatched <= n_dropped) & (n_held < n_entries)[query])
         prefixes = wanted[ascending] >> n_dropped
-        starts[ascending] = np.searchsorted(strings, prefixes << n_dropped)
-        ends[ascending] = np.searchsorted(strings, (prefixes + 1) << n_dropped)
-    return starts, ends
+        low, high = (np.searchsorted(strings, bound << n_dropped) for bound in (prefixes, prefixes + 1))
+        starts[ascending], ends[ascending] = low, high
+        n_held = np.maximum(n_held, np.bincount(query[ascending], high - low, shape[0]))
+
+    ranges = np.empty((2, len(wanted)), np.int64)
+    ranges[:, order] = starts, ends
+    return tuple(ranges.reshape(2, *shape))
