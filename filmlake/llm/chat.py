@@ -95,16 +95,17 @@ class ChatTemplate:
         role_of = _literal_map({form.opening: F.lit(name) for name, form in self.roles.items()})
 
         def turn(opening: Column, body: Column) -> Column:
-            role = F.coalesce(role_of[opening], self.unescaped(F.substring_index(body, self.name_end, 1)))
-            return F.struct(role.alias("role"), self.unescaped(F.substring_index(body, self.name_end, -1)).alias("text"))
+            name, text = (self.unescaped(F.substring_index(body, self.name_end, side)) for side in (1, -1))
+            return F.struct(F.coalesce(role_of[opening], name).alias("role"), text.alias("text"))
 
-        return F.zip_with(F.regexp_extract_all(formatted, pattern, 1), F.regexp_extract_all(formatted, pattern, 2), turn)
+        return F.zip_with(*(F.regexp_extract_all(formatted, pattern, group) for group in (1, 2)), turn)
 
     def state_changes(self, roles: Column) -> Column:
         """A map from each state to the one that these roles lead to from there; null once a role is out of order."""
         moves = {state: {role: F.lit(to) for role, to in row.items()} for state, row in self.transitions.items()}
         table = _literal_map({state: _literal_map(row) for state, row in moves.items()})
-        return _literal_map({state: F.aggregate(roles, F.lit(state), lambda at, role: table[at][role]) for state in moves})
+        reached = {state: F.aggregate(roles, F.lit(state), lambda at, role: table[at][role]) for state in moves}
+        return _literal_map(reached)
 
 
 INSTRUCTION_TEMPLATE = ChatTemplate(

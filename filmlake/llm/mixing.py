@@ -82,7 +82,7 @@ def repeat_as_planned(planned: DataFrame) -> DataFrame:
 
 
 def _fill(sources: DataFrame, total_epochs: float, max_epochs: float) -> DataFrame:
-    """The ``target`` of each source. The level, in words per unit of weight, rises until it clamps no further source."""
+    """Each source's ``target``. The level, in words per unit of weight, rises until it clamps no further source."""
     cap = F.col("source_size") * float(max_epochs)
     level = 0.0
     while True:
@@ -103,7 +103,8 @@ def _last_draws(draws: DataFrame, ranges: DataFrame, remainders: DataFrame, scra
 
     ranges = ranges.join(remainders, "group").withColumn("wanted", F.col("wanted") - size_before("range"))
     last_ranges = scratch.save(ranges.where((F.col("wanted") > 0) & (F.col("wanted") <= F.col("size"))).drop("size"))
-    last = lookup(draws, last_ranges, ["group", "range"]).groupBy("group", "wanted", "draw").agg(F.sum("size").alias("size"))
+    last = lookup(draws, last_ranges, ["group", "range"])
+    last = last.groupBy("group", "wanted", "draw").agg(F.sum("size").alias("size"))
     last = last.withColumn("fits", size_before("draw") + F.col("size") / 2 <= F.col("wanted"))
     last_draw = F.coalesce(F.max(F.when(F.col("fits"), F.col("draw"))), F.try_subtract(F.min("draw"), F.lit(1)))
     return last.groupBy("group").agg(last_draw.alias("last_draw"))

@@ -96,14 +96,22 @@ def _is_social_security_number(value: str) -> bool:
 
 
 _PHONE_WORDS = "phone tel telephone mobile cell call fax telefon téléphone teléfono"
+_CARD_WORDS = "card credit debit visa mastercard karte carte tarjeta"
 _ADDRESS_WORDS = "ip address host client server login"
 
 # The first four kinds always reach the default threshold; the last two only with a context word.
 DETECTORS = (
     # The domain is optional so that a long word is passed once instead of being tried from each of its letters.
-    Detector("email", r"[A-Za-z0-9._%+-]+(?:@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?", "@", _is_email, 0.9, "mail email contact"),
+    Detector(
+        "email",
+        r"[A-Za-z0-9._%+-]+(?:@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?",
+        "@",
+        _is_email,
+        0.9,
+        "mail email contact",
+    ),
     Detector("ip", r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}", "[0-9]", _is_ip, 0.7, _ADDRESS_WORDS),
-    Detector("card", r"[0-9](?:[ -]?[0-9])+", "[0-9]", _is_card, 0.7, "card credit debit visa mastercard karte carte tarjeta"),
+    Detector("card", r"[0-9](?:[ -]?[0-9])+", "[0-9]", _is_card, 0.7, _CARD_WORDS),
     Detector("phone", r"\+[0-9][ ().0-9-]+[0-9]", "[0-9]", _is_phone, 0.7, _PHONE_WORDS),
     Detector(
         "iban",
@@ -113,7 +121,14 @@ DETECTORS = (
         0.8,
         "iban account bank konto compte cuenta",
     ),
-    Detector("ipv6", r"(?<![\w:])[0-9A-Fa-f]{4}(?:::?[0-9A-Fa-f]{1,4}){2,7}(?!\w)", "[0-9]", _is_ipv6, 0.6, _ADDRESS_WORDS),
+    Detector(
+        "ipv6",
+        r"(?<![\w:])[0-9A-Fa-f]{4}(?:::?[0-9A-Fa-f]{1,4}){2,7}(?!\w)",
+        "[0-9]",
+        _is_ipv6,
+        0.6,
+        _ADDRESS_WORDS,
+    ),
     Detector(
         "ssn",
         r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])",

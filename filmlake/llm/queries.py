@@ -86,7 +86,7 @@ def chat_digests(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE
     SHA-256 cannot be computed in pieces, so unlike the formatting, this brings each conversation into one row.
     """
     read = template.read_turns(F.col("text"))
-    learned = F.transform(F.filter("segments", lambda each: each["loss"]), lambda each: template.unescaped(each["text"]))
+    learned = F.transform(F.filter("segments", lambda segment: segment["loss"])["text"], template.unescaped)
     parts = format_conversations(turns, template).withColumn("read", read)
     listed = F.transform("read", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     part = F.struct("part", F.array_join(listed, "").alias("turns"), F.array_join(learned, "").alias("learned"))

@@ -37,7 +37,8 @@ class Chunking:
         runs = bind(bind(rolled, self._cuts), _runs_between)
         n_words = F.transform(lines, lambda line: F.size(F.array_remove(F.split(line, " "), "")))
         paragraphs = F.transform(n_words, lambda n, i: F.when(n > self.paragraph_words, _run(i, F.lit(1))))
-        return F.concat(F.filter(runs, lambda run: self._is_telling(_lines_of(lines, run))), F.array_compact(paragraphs))
+        telling = F.filter(runs, lambda run: self._is_telling(_lines_of(lines, run)))
+        return F.concat(telling, F.array_compact(paragraphs))
 
     def _rolling_hashes(self, hashes: Column) -> Column:
         """The cyclic polynomial of the window that ends with each line."""

@@ -133,9 +133,8 @@ def _rule_spans(text: Column, rule: Rule, rank: int) -> Column:
 def _entropy_spans(text: Column, classes: Sequence[CharacterClass], allow_list: Sequence[str], rank: int) -> Column:
     def if_secret(match: Column, kind: CharacterClass) -> Column:
         entropy = F.when(match["value"].rlike(kind.mixture), peak_entropy(match["value"], kind.alphabet, kind.window))
-        return bind(
-            F.round(entropy, 6), lambda bits: F.when(bits >= kind.min_bits, _span(match, rank, f"entropy_{kind.name}", bits))
-        )
+        span = _span(match, rank, f"entropy_{kind.name}", F.round(entropy, 6))
+        return bind(span, lambda measured: F.when(measured["entropy"] >= kind.min_bits, measured))
 
     def judged(match: Column) -> Column:
         verdict = F.when(F.lit(False), None)
@@ -151,8 +150,8 @@ def _entropy_spans(text: Column, classes: Sequence[CharacterClass], allow_list:
 
 def _span(match: Column, rank: int, kind: str, entropy: Column) -> Column:
     """A finding whose fields stand in the order by which findings sort."""
-    fields = {"start": match["start"], "rank": F.lit(rank), "kind": F.lit(kind), "end": match["end"], "entropy": entropy}
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+    fields = {"start": match["start"], "rank": F.lit(rank), "kind": F.lit(kind), "end": match["end"]}
+    return F.struct(*(value.alias(name) for name, value in fields.items()), entropy.alias("entropy"))
 
 
 def _one_of(alphabet: str) -> str:

@@ -56,7 +56,8 @@ def _running_sums(numbers: Column) -> Column:
     def chained(blocks: Column) -> Column:
         totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda total, n: total + n))
         bases = F.slice(sums_from(F.lit(0), totals), 1, F.size(blocks))
-        return F.flatten(F.zip_with(bases, blocks, lambda base, block: F.slice(sums_from(base, block), 2, F.size(block))))
+        sums = F.zip_with(bases, blocks, lambda base, block: F.slice(sums_from(base, block), 2, F.size(block)))
+        return F.flatten(sums)
 
     starts = F.sequence(F.lit(1), F.size(numbers), F.lit(_SUMS_PER_BLOCK))
     return bind(F.transform(starts, lambda start: F.slice(numbers, start, _SUMS_PER_BLOCK)), chained)

@@ -158,5 +158,7 @@ def _fit_scorer(examples: DataFrame, n_trees: int, depth: int) -> PipelineModel:
         checkpointInterval=-1,
         seed=0,
     ).fit(training)
-    calibrator = IsotonicRegression(featuresCol="rawPrediction", featureIndex=1, weightCol="weight", predictionCol="score")
+    calibrator = IsotonicRegression(
+        featuresCol="rawPrediction", featureIndex=1, weightCol="weight", predictionCol="score"
+    )
     return PipelineModel([trees, calibrator.fit(trees.transform(calibration))])

@@ -29,7 +29,7 @@ FEATURES = (
 )
 
 # Second-person words in English, German, French and Spanish.
-_SECOND_PERSON = "you your yours yourself youre u ur du dich dir dein deine tu toi ton vous votre tú usted eres".split()
+_SECOND_PERSON = "you your yours yourself youre u ur du dich dir dein deine tu toi ton vous votre tú usted eres"
 _NEARBY_WORDS = 4
 _PUNCTUATION = string.punctuation + "¡¿«»“”„‘’…"
 # Signs that are written in place of letters; other punctuation inside a word is dropped.
@@ -85,7 +85,7 @@ def _measure(texts: pa.Array, lexicon: Mapping[str, float]) -> np.ndarray:
         return total(of_word) / np.maximum(n_words, 1)
 
     weight = _weights(words, lexicon)[codes]
-    addressing = each_word(pc.is_in(words, pa.array([f"{word} " for word in _SECOND_PERSON])))
+    addressing = each_word(pc.is_in(words, pa.array([f"{word} " for word in _SECOND_PERSON.split()])))
     disguised = each_word(pc.match_substring_regex(bare, _DISGUISED))
     columns = [
         n_words,

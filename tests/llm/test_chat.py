@@ -57,7 +57,8 @@ def test_turn_order_is_validated_across_parts(spark, turns_per_part):
     rows = [(order, turn, roles[letter], "x") for order in expected for turn, letter in enumerate(order)]
     turns = documents(spark, rows, TURNS.replace("conv_id bigint", "conv_id string"))
     parts = format_conversations(turns, turns_per_part=turns_per_part).collect()
-    assert {(row.conv_id, row.state, row.valid) for row in parts} == {(k, v, v == "answered") for k, v in expected.items()}
+    assert {(row.conv_id, row.state) for row in parts} == set(expected.items())
+    assert all(row.valid == (row.state == "answered") for row in parts)
     assert all(row.text.startswith("<s>") == (row.part == 0) for row in parts)
     assert all(len(row.segments) <= 1 + 3 * turns_per_part for row in parts)
 

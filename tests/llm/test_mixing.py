@@ -35,7 +35,8 @@ def assert_meets_targets(planned):
     sizes = {source: sum(size_of(row.text) for row in rows) for source, rows in by_source.items()}
     for source, target in targets_by_hand(sizes).items():
         rows = by_source[source]
-        assert all((x.size, x.source_size, x.target) == (size_of(x.text), sizes[source], pytest.approx(target)) for x in rows)
+        assert all((row.size, row.source_size) == (size_of(row.text), sizes[source]) for row in rows)
+        assert all(row.target == pytest.approx(target) for row in rows)
         assert abs(sum(row.size * row.n_copies for row in rows) - target) <= max(row.size for row in rows) / 2
         copies = {row.n_copies for row in rows}
         assert copies <= {0, 1} or copies <= {1, 2}
@@ -71,7 +72,8 @@ def test_excess_is_reshared_until_no_source_is_above_its_cap(spark):
 
 def test_total_beyond_all_caps_takes_every_source_to_its_cap(spark):
     docs = documents(spark, [(1, "a", "x"), (2, "a b", "y")], SOURCED)
-    assert {row.n_copies for row in plan_mix(docs, F.sqrt("source_size"), total_epochs=9, max_epochs=2).collect()} == {2}
+    planned = plan_mix(docs, F.sqrt("source_size"), total_epochs=9, max_epochs=2)
+    assert {row.n_copies for row in planned.collect()} == {2}
 
 
 def test_empty_table_gives_an_empty_mix(spark):
