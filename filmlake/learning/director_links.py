@@ -163,9 +163,8 @@ def _link(n_shared_films: Column, confidence: Column) -> Column:
     """A possible link as a value that orders the more credible one last; a resemblance that films confirm leads."""
     is_confirmed = ((n_shared_films > 0) & (F.col("convention") != ALIAS)).alias("is_confirmed")
     counted = n_shared_films.cast("bigint").alias("n_shared_films")
-    return F.struct(is_confirmed, confidence.alias("confidence"), counted, "nconst", "primary_name", "convention").alias(
-        "link"
-    )
+    ranking = [is_confirmed, confidence.alias("confidence"), counted]
+    return F.struct(*ranking, "nconst", "primary_name", "convention").alias("link")
 
 
 def _success_rate(successes: Column, trials: Column) -> Column:

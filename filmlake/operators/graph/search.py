@@ -34,7 +34,8 @@ def steps_from(links: DataFrame, start: DataFrame) -> DataFrame:
                 known = scratch.union(levels).withColumnRenamed("n_steps", "known")
                 best = offers.unionByName(known, allowMissingColumns=True).groupBy("member")
                 best = best.agg(F.min(steps).alias("n_steps"), F.min("known").alias("known"))
-                levels.append(scratch.save(best.where(F.col("known").isNull() | (steps < F.col("known"))).drop("known")))
+                nearer = best.where(F.col("known").isNull() | (steps < F.col("known")))
+                levels.append(scratch.save(nearer.drop("known")))
         return result.save(scratch.union(levels).groupBy("member").agg(F.min(steps).alias("n_steps")))
 
 

@@ -84,7 +84,8 @@ class HotKeys:
         is_heavy = F.col("load") >= _MIN_HEAVY_LOAD
         # Each key counts towards the total, whose hash is null, and a heavy one also for itself.
         counted = F.explode(F.array_distinct(F.array(F.lit(None), F.when(is_heavy, F.col("key_hash")))))
-        loads = keys.withColumn("key_hash", counted).groupBy("key_hash").agg(F.sum("load").alias("load"), F.max("shape"))
+        loads = keys.withColumn("key_hash", counted).groupBy("key_hash")
+        loads = loads.agg(F.sum("load").alias("load"), F.max("shape"))
         heaviest = loads.orderBy(F.desc("load")).limit(2 * n_partitions + 1).collect()
 
         of_left, of_right = {}, {}

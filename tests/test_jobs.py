@@ -159,13 +159,19 @@ def test_feeds_may_come_in_any_order_and_publishing_keeps_their_ratings(spark, a
 
 def test_an_update_admits_the_rows_of_a_late_title_and_can_be_repeated(spark, awkward, namespace, tmp_path):
     titles = ["header", "tt404,movie,Draft", "tt404,movie,Found", ",movie,No Id"]
-    delivery = write_files(tmp_path, {("", "title_basics.csv"): titles, ("", "title_ratings.csv"): ["header", "tt1,2,3"]})
+    files = {("", "title_basics.csv"): titles, ("", "title_ratings.csv"): ["header", "tt1,2,3"]}
+    delivery = write_files(tmp_path, files)
 
     def changes():
         counts = updating.update_main_catalogue(spark, awkward, namespace, staging=namespace, delivery=delivery)
         return rows_of(counts.where("n_added + n_removed > 0"))
 
-    assert changes() == [("directs", 8, 9, 1, 0), ("ratings", 9, 10, 2, 1), ("titles", 9, 10, 1, 0), ("writes", 5, 6, 1, 0)]
+    assert changes() == [
+        ("directs", 8, 9, 1, 0),
+        ("ratings", 9, 10, 2, 1),
+        ("titles", 9, 10, 1, 0),
+        ("writes", 5, 6, 1, 0),
+    ]
     assert namespace.read("titles").where("tconst = 'tt404'").first().primary_title == "Found"
     assert rows_of(namespace.read("title_basics_delivery_rejects").select("line_no", "status")) == [(4, "no_id")]
     assert changes() == []

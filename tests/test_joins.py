@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from filmlake.operators.joins import distinct_near, keep_known, keep_unknown, lookup, lookup_distinct, measured, pair_up
 from filmlake.operators.skew import HotKeys, input_bytes, is_small
-from tests.support import assert_same_rows, plan_of, rows_of
+from filmlake.reports import comparison
+from tests.support import assert_same_rows, plan_of, rows_of, write_inputs
 
 N = 30_000
 
@@ -124,6 +125,22 @@ def test_pair_up_spreads_a_key_that_is_rare_on_each_side_but_makes_most_matches(
     assert largest_share(paired) < 0.2
 
 
+@pytest.mark.parametrize(
+    "name", ["catalogue_overlap", "compare_genres", "compare_directors", "director_name_agreement"]
+)
+def test_no_task_of_a_report_makes_all_matches_of_a_common_title(spark, tmp_path, as_if_large, setting, name):
+    setting("spark.sql.shuffle.partitions", "16")
+    titles = list(enumerate("Common" if i % 66 == 0 else str(i) for i in range(20_000)))
+    folder = write_inputs(
+        tmp_path,
+        regional_films=[(2000, title, f"Name {i}", None, "drama", None, None, i) for i, title in titles],
+        title_basics=[{"tconst": f"tt{i}", "primary_title": title, "start_year": 2000} for i, title in titles],
+        title_crew=[(f"tt{i}", "nm1", None) for i, _ in titles[:: 10 if name == "compare_directors" else 1]],
+        name_basics=[{"nconst": "nm1", "primary_name": "Ada Vale"}],
+    )
+    assert largest_share(getattr(comparison, name)(spark, folder)) < 0.2
+
+
 def test_slices_follow_the_load_of_each_key(spark):
     rows = spark.range(200_000).selectExpr("CASE WHEN id % 10 < 4 THEN -1 WHEN id % 10 = 4 THEN -2 ELSE id END AS key")
     assert sorted(HotKeys.find(rows, ["key"]).slices.values()) == [8, 32]

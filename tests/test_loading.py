@@ -47,7 +47,8 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path, setting
 
 def test_a_dataset_may_come_as_one_file_as_numbered_files_or_as_a_folder(spark, tmp_path):
     write_files(tmp_path, {("title_crew", "any name"): ["in a folder"]})
-    wanted = ["title_crew.csv", "title_crew_001.CSV", "title.crew-2.csv", "title_crew_2024-03-01.csv", "title_crew_part2.csv"]
+    wanted = ["title_crew.csv", "title_crew_001.CSV", "title.crew-2.csv"]
+    wanted += ["title_crew_2024-03-01.csv", "title_crew_part2.csv"]
     for name in [*wanted, "_SUCCESS"]:
         (tmp_path / name).write_text(name)
     delivered = Delivery(spark, str(tmp_path))
