@@ -5,10 +5,13 @@ written beside the old ones, so a merge that stops leaves the earlier table read
 ``outcome`` tells what the latest merge did to each row.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.jobs.ingest import load_dataset
+from filmlake.jobs.parallel import run_together
 from filmlake.operators.joins import lookup_distinct, measured
 from filmlake.operators.lists import union_tagged
 from filmlake.operators.merging import merge_rows, unseen_rows
@@ -17,7 +20,7 @@ from filmlake.plans import feed, main, selections
 from filmlake.plans.catalogue import Source, open_catalogue
 from filmlake.sources.datasets import RATING_FEED, TITLE_BASICS
 from filmlake.sources.delivery import PLACE, DeliverySource, open_delivery
-from filmlake.storage.namespace import Target, open_namespace
+from filmlake.storage.namespace import Namespace, Target, open_namespace
 from filmlake.storage.scratch import Scratch
 
 APPLIED_READINGS = "applied_readings"
@@ -66,14 +69,21 @@ def upsert_ratings(
         unknown = measured(latest.where(F.col("known").isNull()).select("tconst"), scratch)
         strays = lookup_distinct(feed.timed(readings), unknown, "tconst", "left_semi")
         set_aside = union_tagged({"no_time": feed.untimed(readings), "unknown_title": strays}, "reason")
-        target.ensure(SET_ASIDE_READINGS, dict(set_aside.dtypes))
-        target.append(SET_ASIDE_READINGS, unseen_rows(set_aside, target.read(SET_ASIDE_READINGS), "update_id"))
-
-        # The readings are remembered first, so that no rating is ever newer than what is known about it.
         arrived = latest.where("known").drop("known")
-        target.ensure(APPLIED_READINGS, dict(arrived.dtypes))
-        applied = feed.latest_readings(target.read(APPLIED_READINGS).unionByName(arrived))
-        changes = target.replace(APPLIED_READINGS, applied, bucket_by="tconst").join(arrived, "tconst", "left_semi")
-        merged = merge_rows(target.read(table), changes.select(*main.ratings.columns), "tconst")
-        withdrawn = F.col("average_rating").isNull() & (F.col("outcome") != "kept")
-        return target.replace(table, merged.where(~withdrawn), bucket_by="tconst")
+        run_together(spark, [partial(_apply, arrived, target), partial(_set_aside, set_aside, target)])
+    return target.read(table)
+
+
+def _apply(arrived: DataFrame, target: Namespace) -> None:
+    """The readings are remembered first, so that no rating is ever newer than what is known about it."""
+    target.ensure(APPLIED_READINGS, dict(arrived.dtypes))
+    applied = feed.latest_readings(target.read(APPLIED_READINGS).unionByName(arrived))
+    changes = target.replace(APPLIED_READINGS, applied, bucket_by="tconst").join(arrived, "tconst", "left_semi")
+    merged = merge_rows(target.read(main.ratings.name), changes.select(*main.ratings.columns), "tconst")
+    withdrawn = F.col("average_rating").isNull() & (F.col("outcome") != "kept")
+    target.replace(main.ratings.name, merged.where(~withdrawn), bucket_by="tconst")
+
+
+def _set_aside(readings: DataFrame, target: Namespace) -> None:
+    target.ensure(SET_ASIDE_READINGS, dict(readings.dtypes))
+    target.append(SET_ASIDE_READINGS, unseen_rows(readings, target.read(SET_ASIDE_READINGS), "update_id"))
