@@ -1,5 +1,6 @@
 """Delivered text files, read as lines that know their place."""
 
+import logging
 import re
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
@@ -17,6 +18,8 @@ from filmlake.sources.datasets import STAGED_DATASETS, Dataset
 from filmlake.storage.files import Folder
 from filmlake.storage.scratch import new_run_id
 
+log = logging.getLogger(__name__)
+
 # The columns of an archive of lines.
 LINE_COLUMNS = {
     "line_id": "bigint",
@@ -100,8 +103,11 @@ class Delivery:
         paths = {}
         for path, name in self._dataset_by_path().items():
             paths.setdefault(name, []).append(path)
-        if (unrecognised := paths.pop(None, None)) and not self.skip_unrecognised:
-            raise ValueError(f"not the {self.kind} files of any dataset: {', '.join(unrecognised)}")
+        if unrecognised := paths.pop(None, None):
+            problem = f"not the {self.kind} files of any dataset: {', '.join(unrecognised)}"
+            if not self.skip_unrecognised:
+                raise ValueError(problem)
+            log.warning(problem)
         return paths
 
     def _dataset_by_path(self) -> dict[str, str | None]:
