@@ -1,16 +1,24 @@
 """Removing runs of lines that repeat anywhere in a corpus, found as content-defined chunks."""
 
-from collections.abc import Callable
+from array import array
+from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
-from functools import reduce
+from itertools import accumulate, pairwise
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from filmlake.llm.columns import bind, document_key, named, pack, unpack
 from filmlake.operators.joins import shuffled_lookup
 from filmlake.storage.scratch import Scratch, materialize
 
+_HASH_SEED = 42
+
+# The first of some lines, counted from 0, and the line after the last.
+Run = tuple[int, int]
+
 
 @dataclass(frozen=True)
 class Chunking:
@@ -18,49 +26,54 @@ class Chunking:
 
     A hash rolls over the hashes of ``window`` lines, and a text is cut where it is lower than within
     ``horizon`` lines on either side. A cut thus depends on nearby lines alone, and a passage is cut alike
-    wherever it stands; only the lines at its edges may fall into chunks with their surroundings. Chunks have
-    more than ``horizon`` lines, and ``2 * horizon + 1`` on average.
+    wherever it stands. Chunks have more than ``horizon`` lines, and ``2 * horizon + 1`` on average. Those of
+    under ``min_chars`` characters or of fewer than two non-blank lines repeat by chance and are left alone.
 
-    Chunks of under ``min_chars`` characters or of fewer than two non-blank lines repeat by chance and are
-    left alone. A line of more than ``paragraph_words`` words is a passage that lacks only the line
-    breaks, and is also compared on its own.
+    The lines at the edges of a passage share their chunks with its surroundings. They are reached by bridges:
+    the shortest runs of over ``passage_words`` words that begin or end with a non-blank line. Bridges depend
+    on their own lines alone, and those within a passage of that many words cover it from end to end.
     """
 
     window: int = 2
     horizon: int = 1
     min_chars: int = 32
-    paragraph_words: int = 50
-
-    def chunks(self, lines: Column) -> Column:
-        """The chunks to compare, each as its ``first`` line, counted from 0, and its ``n_lines``."""
-        rolled = bind(F.transform(lines, lambda line: F.xxhash64(line)), self._rolling_hashes)
-        runs = bind(bind(rolled, self._cuts), _runs_between)
-        n_words = F.transform(lines, lambda line: F.size(F.array_remove(F.split(line, " "), "")))
-        paragraphs = F.transform(n_words, lambda n, i: F.when(n > self.paragraph_words, _run(i, F.lit(1))))
-        telling = F.filter(runs, lambda run: self._is_telling(_lines_of(lines, run)))
-        return F.concat(telling, F.array_compact(paragraphs))
+    passage_words: int = 50
 
-    def _rolling_hashes(self, hashes: Column) -> Column:
-        """The cyclic polynomial of the window that ends with each line."""
+    def chunks(self, text: Column) -> Column:
+        """The chunks and bridges of a non-null text, as ``first`` and ``end`` line, ``is_bridge`` and ``hash``."""
 
-        def ending_with(own: Column, i: Column) -> Column:
-            earlier = (_rotated(F.coalesce(F.get(hashes, i - back), F.lit(0)), back) for back in range(1, self.window))
-            return reduce(lambda rolled, other: rolled.bitwiseXOR(other), earlier, own)
+        def of_text(whole: str) -> list[tuple[int, int, bool, int]]:
+            lines = whole.split("\n")
+            hashes = array("Q", [xxh64_intdigest(line.encode(), _HASH_SEED) for line in lines])
+            chunks = {run for run in pairwise(self._cuts(hashes)) if self._is_telling(lines[slice(*run)])}
+            runs = sorted(chunks | self._bridges(lines))
+            return [(*run, run not in chunks, _run_hash(hashes[slice(*run)])) for run in runs]
 
-        return F.transform(hashes, ending_with)
+        def of_batch(texts: pa.Array) -> pa.Array:
+            fields = {"first": pa.int32(), "end": pa.int32(), "is_bridge": pa.bool_(), "hash": pa.int64()}
+            return pa.array([of_text(each.as_py()) for each in texts], pa.list_(pa.struct(fields)))
 
-    def _cuts(self, rolled: Column) -> Column:
-        """The lines that begin a chunk, followed by the number of lines."""
+        return F.arrow_udf(of_batch, "array<struct<first: int, end: int, is_bridge: boolean, hash: bigint>>")(text)
 
-        def if_lowest(own: Column, i: Column) -> Column:
-            around = [F.get(rolled, i + step) for step in range(-self.horizon, self.horizon + 1) if step]
-            return F.when((i > self.horizon) & (i < F.size(rolled) - self.horizon) & (own < F.least(*around)), i)
+    def _cuts(self, hashes: array) -> list[int]:
+        """The lines that begin a chunk, followed by the number of lines. The rolling hash is a cyclic polynomial."""
+        rolled = list(hashes)
+        for back in range(1, self.window):
+            rolled[back:] = [own ^ _rotated(earlier, back) for own, earlier in zip(rolled[back:], hashes)]
+        reach = self.horizon
+        inner = range(reach + 1, len(rolled) - reach)
+        lowest = (i for i in inner if rolled[i] < min(rolled[i - reach : i] + rolled[i + 1 : i + reach + 1]))
+        return [0, *lowest, len(rolled)]
 
-        return F.concat(F.array(F.lit(0)), F.array_compact(F.transform(rolled, if_lowest)), F.array(F.size(rolled)))
+    def _is_telling(self, lines: list[str]) -> bool:
+        return sum(bool(line.strip()) for line in lines) > 1 and len("\n".join(lines)) >= self.min_chars
 
-    def _is_telling(self, lines: Column) -> Column:
-        n_filled = F.size(F.filter(lines, lambda line: line.rlike(r"\S")))
-        return (n_filled > 1) & (F.length(F.array_join(lines, "\n")) >= self.min_chars)
+    def _bridges(self, lines: list[str]) -> set[Run]:
+        words_before = [0, *accumulate(len(line.split()) for line in lines)]
+        filled = [i for i in range(len(lines)) if words_before[i] < words_before[i + 1]]
+        forward = ((i, bisect_right(words_before, words_before[i] + self.passage_words)) for i in filled)
+        backward = ((bisect_left(words_before, words_before[i + 1] - self.passage_words) - 1, i + 1) for i in filled)
+        return {(first, end) for first, end in (*forward, *backward) if first >= 0 and end <= len(lines)}
 
 
 def remove_repeated_chunks(
@@ -69,7 +82,8 @@ def remove_repeated_chunks(
     """The rows with every repeat of a chunk cut from their text, and with ``n_removed_lines``.
 
     A chunk stays where it first occurs, by id (null last) and then by line; repeats within a text go too.
-    Hashes only propose repeats, and bytes decide. Lines end at line feeds. A text that loses all of its lines
+    A repeated run of whole lines with over ``chunking.passage_words`` words goes completely, wherever the cuts
+    fall. Hashes only propose repeats, and bytes decide. Lines end at line feeds. A text that loses all of its lines
     becomes empty, and a null text stays null. Rows equal in id and text are one document and get the same result.
 
     A steady share of any corpus has repeats, so nothing is broadcast. Texts are shuffled twice: to meet their
@@ -78,10 +92,9 @@ def remove_repeated_chunks(
     key = document_key(id_col, text_col)
     texts = docs.select(key.alias("key"), named(text_col).alias("text")).where(F.col("text").isNotNull())
     with Scratch(docs.sparkSession, "line_chunks") as scratch:
-        hashed = scratch.save(_with_content(texts, chunking.chunks).drop("content"))
+        hashed = scratch.save(texts.select("key", F.inline(chunking.chunks(F.col("text")))))
         suspected = shuffled_lookup(texts, scratch.save(_suspects(hashed, scratch)), "key", keys_like=hashed)
-        suspects = scratch.save(_with_content(suspected, lambda _: F.col("chunks")))
-        removals = materialize(_repeated_lines(suspects), "repeated_lines")
+        removals = materialize(_repeated_lines(scratch.save(_with_content(suspected))), "repeated_lines")
         marked = shuffled_lookup(pack(docs, key=key), removals, "key", "left", keys_like=hashed)
 
     text, removed = F.col("row")[text_col], F.col("removed")
@@ -93,56 +106,69 @@ def remove_repeated_chunks(
     )
 
 
-def _with_content(texts: DataFrame, chunks_of: Callable[[Column], Column]) -> DataFrame:
-    """One row for each ``chunk`` that ``chunks_of(lines)`` names, with its ``content`` and that content's ``hash``."""
-
-    def described(lines: Column) -> Column:
-        def with_content(chunk: Column) -> Column:
-            return F.struct(chunk.alias("chunk"), F.array_join(_lines_of(lines, chunk), "\n").alias("content"))
-
-        return F.transform(chunks_of(lines), with_content)
-
-    chunks = texts.select("key", F.inline(bind(F.split("text", "\n"), described)))
-    return chunks.withColumn("hash", _content_hash(F.col("content")))
-
-
-def _content_hash(content: Column) -> Column:
-    return F.xxhash64(content)
-
-
 def _suspects(hashed: DataFrame, scratch: Scratch) -> DataFrame:
-    """The ``chunks`` of each document whose hash occurs more than once."""
-    repeated = scratch.save(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
-    suspects = shuffled_lookup(hashed, repeated, "hash", "left_semi")
-    return suspects.groupBy("key").agg(F.collect_set("chunk").alias("chunks"))
+    """The ``runs`` of each document whose bytes are to be compared: later places of a hash, and its first."""
+    place = F.struct("key", F.struct("first", "end").alias("run"))
+    counted = hashed.groupBy("hash").agg(F.min(place).alias("origin"), F.count("*").alias("count"))
+    origins = scratch.save(counted.where(F.col("count") > 1).drop("count"))
+    later = shuffled_lookup(hashed, origins, "hash").where(place != F.col("origin"))
+    later = later.groupBy("key").agg(F.collect_set(F.struct("first", "end", "is_bridge", "origin")).alias("runs"))
+    runs = F.col("runs")
+    needed = later.withColumn("needed", _needed(runs)).select("key", F.inline(F.transform("needed", lambda i: runs[i])))
+    return needed.select(F.inline(F.array(place, "origin"))).groupBy("key").agg(F.collect_set("run").alias("runs"))
+
+
+def _needed(runs: Column) -> Column:
+    """The indices of all chunks, and of so few bridges for the other lines that no line is in more than two."""
+
+    def of_document(firsts: list[int], ends: list[int], is_bridge: list[bool]) -> list[int]:
+        chunks = [i for i in range(len(firsts)) if not is_bridge[i]]
+        covered = {line for i in chunks for line in range(firsts[i], ends[i])}
+        bridges: list[int] = []
+        for i in sorted(range(len(firsts)), key=lambda i: (firsts[i], -ends[i])):
+            if covered.issuperset(range(firsts[i], ends[i])) or (bridges and ends[i] <= ends[bridges[-1]]):
+                continue
+            if len(bridges) > 1 and firsts[i] <= ends[bridges[-2]]:
+                bridges.pop()
+            bridges.append(i)
+        return chunks + bridges
+
+    def of_batch(firsts: pa.Array, ends: pa.Array, is_bridge: pa.Array) -> pa.Array:
+        documents = zip(firsts, ends, is_bridge)
+        return pa.array([of_document(*(each.as_py() for each in lists)) for lists in documents], pa.list_(pa.int32()))
+
+    return F.arrow_udf(of_batch, "array<int>")(runs["first"], runs["end"], runs["is_bridge"])
+
+
+def _with_content(suspected: DataFrame) -> DataFrame:
+    """One row for each ``run`` of the texts, with its ``content`` and that content's ``hash``."""
+    runs = suspected.withColumn("lines", F.split("text", "\n")).select("key", "lines", F.explode("runs").alias("run"))
+    content = F.array_join(F.slice("lines", F.col("run.first") + 1, F.col("run.end") - F.col("run.first")), "\n")
+    return runs.select("key", "run", content.alias("content")).withColumn("hash", _content_hash(F.col("content")))
 
 
 def _repeated_lines(suspects: DataFrame) -> DataFrame:
-    """The numbers of each document's lines that lie in a chunk whose very bytes occur earlier."""
-    place = F.struct("key", "chunk")
+    """The numbers of each document's lines that lie in a run whose very bytes occur earlier."""
+    place = F.struct("key", "run")
     originals = suspects.groupBy("hash", F.col("content").alias("original")).agg(F.min(place).alias("place"))
     compared = shuffled_lookup(suspects, originals, "hash")
     repeats = compared.where((F.col("content") == F.col("original")) & (place != F.col("place")))
-    lines = F.sequence("chunk.first", F.col("chunk.first") + F.col("chunk.n_lines") - 1)
+    lines = F.sequence("run.first", F.col("run.end") - 1)
     return repeats.groupBy("key").agg(F.array_distinct(F.flatten(F.collect_set(lines))).alias("removed"))
 
 
-def _runs_between(cuts: Column) -> Column:
-    return F.transform(F.slice(cuts, 2, F.size(cuts)), lambda end, i: _run(F.get(cuts, i), end - F.get(cuts, i)))
-
-
-def _run(first: Column, n_lines: Column) -> Column:
-    return F.struct(first.alias("first"), n_lines.alias("n_lines"))
+def _without(lines: Column, removed: Column) -> Column:
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+    return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
 
 
-def _lines_of(lines: Column, run: Column) -> Column:
-    return F.slice(lines, run["first"] + 1, run["n_lines"])
+def _run_hash(line_hashes: array) -> int:
+    return xxh64_intdigest(line_hashes.tobytes()) - 2**63
 
 
-def _without(lines: Column, removed: Column) -> Column:
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-    return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+def _content_hash(content: Column) -> Column:
+    return F.xxhash64(content)
 
 
-def _rotated(value: Column, n_bits: int) -> Column:
-    return F.shiftleft(value, n_bits).bitwiseOR(F.shiftrightunsigned(value, 64 - n_bits))
+def _rotated(value: int, n_bits: int) -> int:
+    return (value << n_bits | value >> (64 - n_bits)) % 2**64

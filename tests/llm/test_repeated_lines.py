@@ -3,7 +3,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from filmlake.llm import queries, repeated_lines
-from filmlake.llm.repeated_lines import remove_repeated_chunks
+from filmlake.llm.repeated_lines import Chunking, remove_repeated_chunks
+from filmlake.storage.scratch import Scratch
 from tests.llm.corpus import assert_extras_survive, documents, prose
 from tests.support import assert_same_rows
 
@@ -31,15 +32,20 @@ ODD = [
 
 def chunks(lines):
     hashes = [xxh64_intdigest(line.encode(), 42) for line in lines]
-    unsigned = [own ^ ((before << 1 | before >> 63) % 2**64) for before, own in zip([0, *hashes], hashes)]
-    rolled = [(value + 2**63) % 2**64 for value in unsigned]
+    rolled = [own ^ ((before << 1 | before >> 63) % 2**64) for before, own in zip([0, *hashes], hashes)]
     cuts = [0, *(i for i in range(2, len(lines) - 1) if rolled[i] < min(rolled[i - 1], rolled[i + 1])), len(lines)]
     runs = [
         range(start, end)
         for start, end in zip(cuts, cuts[1:])
         if sum(bool(line.strip()) for line in lines[start:end]) > 1 and len("\n".join(lines[start:end])) >= 32
     ]
-    return runs + [range(i, i + 1) for i, line in enumerate(lines) if len(line.split()) > 50]
+    for i in (i for i, line in enumerate(lines) if line.strip()):
+        for step in (1, -1):
+            other, n_words = i, 0
+            while 0 <= other < len(lines) and (n_words := n_words + len(lines[other].split())) <= 50:
+                other += step
+            runs += [range(min(i, other), max(i, other) + 1)] if n_words > 50 else []
+    return sorted(set(runs), key=lambda run: run.start)
 
 
 def brute_force(rows):
@@ -75,10 +81,32 @@ def test_passage_is_found_at_any_offset(spark):
     for row in remove_repeated_chunks(documents(spark, rows)).collect():
         kept = row.text.split("\n")
         assert len(set(kept) - set(PASSAGE)) == row.doc_id + 3
-        assert row.n_removed_lines >= 30 if row.doc_id else row.n_removed_lines == 0
+        assert row.n_removed_lines == (len(PASSAGE) if row.doc_id else 0)
+
+
+def test_passages_of_over_fifty_words_go_completely_whatever_their_lines(spark):
+    shapes = [[51], [25, 26], [1, 200, 1], [3, 0, 0, 45, 0, 3], [1] * 51, [1] * 300, [17, 17, 17], [49, 1, 1, 49]]
+    rows, expected = [], []
+    for number, shape in enumerate(shapes):
+        passage = [" ".join(f"w{number}_{i}_{j}" for j in range(n_words)) for i, n_words in enumerate(shape)]
+        for offset in range(6):
+            doc_id = 10 * number + offset
+            before, after = lines(("before", doc_id), offset), lines(("after", doc_id), 5 - offset)
+            rows.append((doc_id, "\n".join(before + passage + after)))
+            expected.append((doc_id, "\n".join(before + after)) if offset else rows[-1])
+    assert_same_rows(remove_repeated_chunks(documents(spark, rows)).select("doc_id", "text"), expected)
+
+
+def test_overlapping_bridges_do_not_multiply_the_compared_lines(spark):
+    texts = spark.createDataFrame([(key, "la\n" * 5000 + "fin") for key in range(3)], "key int, text string")
+    hashed = texts.select("key", F.inline(Chunking().chunks(F.col("text"))))
+    with Scratch(spark, "test") as scratch:
+        for row in repeated_lines._suspects(hashed, scratch).collect():
+            assert 5000 <= sum(run.end - run.first for run in row.runs) <= 3 * 5000
 
 
 def test_colliding_hashes_remove_only_equal_bytes(spark, monkeypatch):
+    monkeypatch.setattr(repeated_lines, "_run_hash", lambda line_hashes: len(line_hashes) % 2)
     monkeypatch.setattr(repeated_lines, "_content_hash", lambda content: F.length(content) % 2)
     rows = [(i, "\n".join(lines(i % 4, 9))) for i in range(6)]
     found = remove_repeated_chunks(documents(spark, rows)).select("doc_id", "text", "n_removed_lines")
