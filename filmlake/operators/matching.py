@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.joins import keep_known
+from filmlake.operators.joins import shuffled_lookup
 
 _NO_GAP = 0
 _DIGEST_LENGTH = 64
@@ -62,8 +62,12 @@ def _sharing_a_half(
             halves.append(F.xxhash64(F.lit("tail"), length, F.right(text, length - head), *within))
         return rows.where(F.col(text) != "").withColumn("half", F.explode(F.array(*halves)))
 
+    def met_by(rows: DataFrame, others: DataFrame) -> DataFrame:
+        # A text gives several halves, so the size of the inputs is no bound for a broadcast of them.
+        return shuffled_lookup(rows, others.select("half").distinct(), "half", "left_semi").drop("half")
+
     probes, entries = with_halves(probes, -1, 0, 1), with_halves(entries, 0)
-    return keep_known(probes, entries, "half").drop("half"), keep_known(entries, probes, "half").drop("half")
+    return met_by(probes, entries), met_by(entries, probes)
 
 
 def _deletions(rows: DataFrame, text: str) -> DataFrame:
