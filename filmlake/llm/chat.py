@@ -141,7 +141,7 @@ def format_conversations(
     """Conversations as their id, ``part``, ``segments``, the ``text`` that these make up, ``state`` and ``valid``.
 
     A part spans ``turns_per_part`` turn numbers, so a usual conversation is one row, and one of any length is
-    spread over many tasks. ``state`` is where the whole conversation leaves the template's machine, or
+    spread over ``n_parts`` rows. ``state`` is where the whole conversation leaves the template's machine, or
     ``out_of_order``, and ``valid`` says whether that is a final state. Invalid conversations are formatted too.
 
     Rows are ordered by turn, null last, and ties by role and text; repeated rows all stay. A null role or text
@@ -162,6 +162,7 @@ def format_conversations(
     return formatted.select(
         F.col("key.id").alias(id_col),
         "key.part",
+        "n_parts",
         "segments",
         F.array_join("segments.text", "").alias("text"),
         "state",
@@ -179,8 +180,9 @@ def _states(rows: DataFrame, template: ChatTemplate) -> DataFrame:
     initial = F.lit(next(iter(template.transitions)))
     state = F.coalesce(F.aggregate(in_order, initial, lambda at, each: each["changes"][at]), F.lit(OUT_OF_ORDER))
     ended = conversations.select("id", state.alias("state"), F.sort_array("steps.part").alias("parts"))
-    numbered = ended.select("id", "state", F.posexplode("parts").alias("place", "part"))
-    return numbered.select(F.struct("id", "part").alias("key"), "state", (F.col("place") == 0).alias("is_first"))
+    numbered = ended.withColumn("n_parts", F.size("parts")).select("*", F.posexplode("parts").alias("place", "part"))
+    is_first = F.col("place") == 0
+    return numbered.select(F.struct("id", "part").alias("key"), "state", "n_parts", is_first.alias("is_first"))
 
 
 def _segment(text: Column, loss: bool) -> Column:

@@ -83,24 +83,34 @@ def contamination(spark: SparkSession, folder: str) -> DataFrame:
 def chat_digests(turns: DataFrame, template: ChatTemplate = INSTRUCTION_TEMPLATE) -> DataFrame:
     """Format conversations, and digest the turns and the learned text as they are read back from the output.
 
-    SHA-256 cannot be computed in pieces, so unlike the formatting, this brings each conversation into one row.
+    A conversation of one part is digested where it was formatted. SHA-256 cannot be computed in pieces, so the
+    parts of a longer one are brought into one row.
     """
-    read = template.read_turns(F.col("text"))
-    learned = F.transform(F.filter("segments", lambda segment: segment["loss"])["text"], template.unescaped)
-    parts = format_conversations(turns, template).withColumn("read", read)
+    is_whole = F.col("n_parts") == 1
+
+    def sent(name: str) -> Column:
+        return F.when(is_whole, F.sha2(name, 256)).otherwise(F.col(name)).alias(name)
+
+    def digest(name: str) -> Column:
+        received = F.array_join(F.col("parts")[name], "")
+        return F.when(is_whole, received).otherwise(F.sha2(received, 256))
+
     listed = F.transform("read", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    part = F.struct("part", F.array_join(listed, "").alias("turns"), F.array_join(learned, "").alias("learned"))
-    conversations = parts.groupBy("conv_id", "state", "valid").agg(
+    learned = F.transform(F.filter("segments", lambda segment: segment["loss"])["text"], template.unescaped)
+    parts = format_conversations(turns, template).withColumn("read", template.read_turns(F.col("text")))
+    parts = parts.withColumns({"turns": F.array_join(listed, ""), "learned": F.array_join(learned, "")})
+    conversations = parts.groupBy("conv_id", "n_parts", "state", "valid").agg(
         F.sum(F.size("read")).alias("n_turns"),
-        F.sort_array(F.collect_list(part)).alias("parts"),
+        F.sort_array(F.collect_list(F.struct("part", sent("turns"), sent("learned")))).alias("parts"),
+        F.sum(F.length("learned")).alias("loss_chars"),
         F.sum(F.length("text")).alias("formatted_chars"),
     )
     return conversations.select(
         "conv_id",
         "n_turns",
-        F.sha2(F.array_join("parts.turns", ""), 256).alias("turns_sha256"),
-        F.length(F.array_join("parts.learned", "")).cast("bigint").alias("loss_chars"),
-        F.sha2(F.array_join("parts.learned", ""), 256).alias("loss_sha256"),
+        digest("turns").alias("turns_sha256"),
+        "loss_chars",
+        digest("learned").alias("loss_sha256"),
         "formatted_chars",
         "state",
         "valid",
