@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from itertools import chain, permutations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmlake.llm.columns import named, text_or_empty
@@ -140,28 +140,30 @@ def format_conversations(
 ) -> DataFrame:
     """Conversations as their id, ``part``, ``segments``, the ``text`` that these make up, ``state`` and ``valid``.
 
-    A part spans ``turns_per_part`` turn numbers, so a usual conversation is one row, and one of any length is
-    spread over ``n_parts`` rows. ``state`` is where the whole conversation leaves the template's machine, or
-    ``out_of_order``, and ``valid`` says whether that is a final state. Invalid conversations are formatted too.
+    A part holds at most ``turns_per_part`` rows, from a stretch of as many turn numbers. So a usual conversation
+    is one row, and one of any length is spread over ``n_parts`` rows, numbered from 0, even if its turn numbers tie.
+    ``state`` is where the whole conversation leaves the template's machine, or ``out_of_order``, and ``valid`` says
+    whether that is a final state. Invalid conversations are formatted too.
 
     Rows are ordered by turn, null last, and ties by role and text; repeated rows all stay. A null role or text
     is empty, and rows without an id form one conversation. Other columns are ignored.
     """
     number = F.coalesce(named(turn_col).cast("bigint"), F.lit(2**63 - 1))
-    part = F.call_function("div", number, F.lit(turns_per_part))
+    stretch = F.call_function("div", number, F.lit(turns_per_part))
     rows = turns.select(
-        F.struct(named(id_col).alias("id"), part.alias("part")).alias("key"),
+        F.struct(named(id_col).alias("id"), stretch.alias("stretch")).alias("key"),
         number.alias("number"),
         text_or_empty(role_col).alias("role"),
         text_or_empty(text_col).alias("text"),
     )
-    parts = rows.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("number", "role", "text"))).alias("turns"))
+    states = _states(_parts(rows, ["number", "role"], turns_per_part), template)
+    parts = _parts(rows, ["number", "role", "text"], turns_per_part).join(states, "key")
+    part = F.col("first_part") + F.col("piece")
     body = F.flatten(F.transform("turns", lambda turn: template.segments(turn["role"], turn["text"])))
-    beginning = F.array_repeat(_segment(F.lit(template.begin), False), F.col("is_first").cast("int"))
-    formatted = parts.join(_states(rows, template), "key").withColumn("segments", F.concat(beginning, body))
-    return formatted.select(
+    beginning = F.array_repeat(_segment(F.lit(template.begin), False), (part == 0).cast("int"))
+    return parts.withColumn("segments", F.concat(beginning, body)).select(
         F.col("key.id").alias(id_col),
-        "key.part",
+        part.alias("part"),
         "n_parts",
         "segments",
         F.array_join("segments.text", "").alias("text"),
@@ -170,19 +172,29 @@ def format_conversations(
     )
 
 
-def _states(rows: DataFrame, template: ChatTemplate) -> DataFrame:
-    """For each part, its conversation's last ``state``. Parts are run from every state at once, and then chained."""
-    roles = F.sort_array(F.collect_list(F.struct("number", "role")))["role"]
-    parts = rows.groupBy("key").agg(roles.alias("roles"))
-    step = F.struct("key.part", template.state_changes(F.col("roles")).alias("changes"))
+def _parts(rows: DataFrame, fields: list[str], size: int) -> DataFrame:
+    """The ``turns`` of each stretch in the order of their fields, with up to ``size`` in a numbered ``piece``."""
+    place = F.row_number().over(Window.partitionBy("key").orderBy(*fields)) - 1
+    pieces = rows.withColumn("piece", F.floor(place / size)).groupBy("key", "piece")
+    return pieces.agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("turns"))
+
+
+def _states(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    """For each stretch, its ``first_part`` and its conversation's ``n_parts`` and last ``state``.
+
+    Parts are run from every state at once, and then chained.
+    """
+    order = F.struct("key.stretch", "piece").alias("order")
+    step = F.struct(order, template.state_changes(F.col("turns.role")).alias("changes"))
     conversations = parts.groupBy("key.id").agg(F.collect_list(step).alias("steps"))
-    in_order = F.array_sort("steps", lambda one, other: F.when(one["part"] < other["part"], -1).otherwise(1))
+    in_order = F.array_sort("steps", lambda one, other: F.when(one["order"] < other["order"], -1).otherwise(1))
     initial = F.lit(next(iter(template.transitions)))
     state = F.coalesce(F.aggregate(in_order, initial, lambda at, each: each["changes"][at]), F.lit(OUT_OF_ORDER))
-    ended = conversations.select("id", state.alias("state"), F.sort_array("steps.part").alias("parts"))
+    ended = conversations.select("id", state.alias("state"), F.sort_array("steps.order").alias("parts"))
     numbered = ended.withColumn("n_parts", F.size("parts")).select("*", F.posexplode("parts").alias("place", "part"))
-    is_first = F.col("place") == 0
-    return numbered.select(F.struct("id", "part").alias("key"), "state", "n_parts", is_first.alias("is_first"))
+    return numbered.where(F.col("part.piece") == 0).select(
+        F.struct("id", "part.stretch").alias("key"), "state", "n_parts", F.col("place").alias("first_part")
+    )
 
 
 def _segment(text: Column, loss: bool) -> Column:

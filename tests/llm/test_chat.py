@@ -63,6 +63,16 @@ def test_turn_order_is_validated_across_parts(spark, turns_per_part):
     assert all(len(row.segments) <= 1 + 3 * turns_per_part for row in parts)
 
 
+@pytest.mark.parametrize("tied_turn", [None, 7])
+def test_parts_stay_bounded_when_turn_numbers_tie(spark, tied_turn):
+    rows = [(None, tied_turn, "user", f"say {i % 40}") for i in range(2500)] + [(None, -5000, "system", "first")]
+    turns = documents(spark, rows, TURNS)
+    parts = format_conversations(turns).orderBy("part").collect()
+    assert [(row.part, row.n_parts) for row in parts] == [(part, 4) for part in range(4)]
+    assert [len(row.segments) // 3 for row in parts] == [1, 1024, 1024, 452]
+    assert_same_rows(chat_digests(turns).select(*DIGESTS), brute_force(rows))
+
+
 def test_empty_table_has_no_conversations(spark):
     assert chat_digests(documents(spark, [], TURNS)).collect() == []
 
