@@ -1,11 +1,15 @@
 """Spans of text: arrays of ``kind``, ``start`` and ``end``, in code points from 0 and with the end excluded."""
 
+from collections.abc import Callable
+from operator import add
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from filmlake.llm.columns import bind
 
-_SUMS_PER_BLOCK = 256
+_NUMBERS_PER_BLOCK = 256
+_CHARS_PER_BLOCK = 1024
 
 
 def located_matches(text: Column, pattern: str) -> Column:
@@ -16,7 +20,7 @@ def located_matches(text: Column, pattern: str) -> Column:
 
     def located(values: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
-        ends = bind(F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value)), _running_sums)
+        ends = _running(F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value)), add)
         matches = F.zip_with(
             values,
             ends,
@@ -33,31 +37,41 @@ def redacted(text: Column, spans: Column) -> Column:
     Spans must be ordered by start. Those that overlap are replaced together, under the kind of the first.
     """
 
-    def replace(done: Column, span: Column) -> Column:
-        gap = F.substring(text, done["end"] + 1, span["start"] - done["end"])
-        added = F.when(span["start"] >= done["end"], F.concat(gap, F.lit("["), F.upper(span["kind"]), F.lit("]")))
-        return so_far(F.concat_ws("", done["text"], added), F.greatest(done["end"], span["end"]))
+    def rewritten(known: Column) -> Column:
+        def with_gap(span: Column, number: Column) -> Column:
+            done = F.coalesce(F.get(known["reached"], number - 1), F.lit(0))
+            gap = _between(known["blocks"], done, span["start"])
+            return F.when(span["start"] >= done, F.concat(gap, F.lit("["), F.upper(span["kind"]), F.lit("]")))
+
+        rest = F.substr(text, F.element_at(known["reached"], -1) + 1)
+        return F.concat(F.array_join(F.transform(known["spans"], with_gap), ""), rest)
+
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHARS_PER_BLOCK}}}"), 0)
+    known = F.struct(spans.alias("spans"), _running(spans["end"], F.greatest).alias("reached"), blocks.alias("blocks"))
+    return F.when(F.size(spans) > 0, bind(known, rewritten)).otherwise(text)
 
-    def so_far(written: Column, end: Column) -> Column:
-        return F.struct(written.alias("text"), end.alias("end"))
 
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substr(text, done["end"] + 1))
+def _between(blocks: Column, start: Column, end: Column) -> Column:
+    """A stretch of a text that is given in blocks. In the whole text, Spark would count characters from the first."""
+    numbers = F.sequence(*((place / _CHARS_PER_BLOCK).cast("int") for place in (start, end)))
+    nearby = F.array_join(F.transform(numbers, lambda number: F.get(blocks, number)), "")
+    return F.substring(nearby, start % _CHARS_PER_BLOCK + 1, end - start)
 
-    return F.aggregate(spans, so_far(F.lit(""), F.lit(0)), replace, finish)
 
+def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Running sums or maxima, from 0. Appending to an array copies it, so they run within blocks and then across."""
 
-def _running_sums(numbers: Column) -> Column:
-    """Appending to an array copies it, so the sums are taken within blocks and then across them."""
+    def run_from(first: Column, block: Column) -> Column:
+        return F.aggregate(block, F.array(first), lambda run, n: F.array_append(run, combine(F.element_at(run, -1), n)))
 
-    def sums_from(first: Column, block: Column) -> Column:
-        return F.aggregate(block, F.array(first), lambda sums, n: F.array_append(sums, F.element_at(sums, -1) + n))
+    def in_blocks(values: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(values), F.lit(_NUMBERS_PER_BLOCK))
+        return F.transform(starts, lambda start: F.slice(values, start, _NUMBERS_PER_BLOCK))
 
     def chained(blocks: Column) -> Column:
-        totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda total, n: total + n))
-        bases = F.slice(sums_from(F.lit(0), totals), 1, F.size(blocks))
-        sums = F.zip_with(bases, blocks, lambda base, block: F.slice(sums_from(base, block), 2, F.size(block)))
-        return F.flatten(sums)
+        totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(0), lambda total, n: combine(total, n)))
+        bases = F.slice(run_from(F.lit(0), totals), 1, F.size(blocks))
+        runs = F.zip_with(bases, blocks, lambda base, block: F.slice(run_from(base, block), 2, F.size(block)))
+        return F.flatten(runs)
 
-    starts = F.sequence(F.lit(1), F.size(numbers), F.lit(_SUMS_PER_BLOCK))
-    return bind(F.transform(starts, lambda start: F.slice(numbers, start, _SUMS_PER_BLOCK)), chained)
+    return bind(bind(numbers, in_blocks), chained)

@@ -82,5 +82,11 @@ def test_redaction_replaces_overlapping_spans_once(spark):
     assert_extras_survive(rows)
 
 
+def test_redaction_copes_with_very_many_spans_and_very_long_gaps(spark):
+    gaps = ["😀\n" * 700 + " ", " " * 1024, *(" é " * (i % 7 + 1) for i in range(60_000)), " " + "x" * 5000]
+    found = find_personal_data(documents(spark, [(1, "a@example.org".join(gaps))]))
+    assert found.select(redacted(F.col("text"), F.col("spans"))).first()[0] == "[EMAIL]".join(gaps)
+
+
 def test_empty_table_has_no_findings(spark):
     assert findings(spark, []) == []
