@@ -107,8 +107,9 @@ def _item_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     """The distinct pairs of ``item_id`` and ``window``, whose words are joined by blanks."""
     items = benchmark.select(named("item_id"), _words("text").alias("words")).where(F.size("words") > 0)
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
-    windows = F.transform(starts, lambda start: F.array_join(F.slice("words", start, window_words), " "))
-    return items.select("item_id", F.explode(windows).alias("window")).distinct()
+    # Within an array function, every slice would copy all words of the item.
+    window = F.array_join(F.slice("words", F.col("start"), window_words), " ")
+    return items.withColumn("start", F.explode(starts)).select("item_id", window.alias("window")).distinct()
 
 
 def _shingles(texts: DataFrame) -> DataFrame:

@@ -74,6 +74,13 @@ def test_odd_rows_match_brute_force(spark, corpus_folder, as_if_large):
     assert_same_rows(queries.contamination(spark, folder), brute_force(ODD, BENCHMARK))
 
 
+def test_very_long_item_is_found_by_a_passage_near_its_end(spark):
+    item = prose("long item", 100_000)
+    docs = documents(spark, [(1, "own words " + " ".join(item.split()[-20:]))])
+    result = measure_contamination(docs, documents(spark, [(7, item)], ITEMS))
+    assert result.select("n_words", "n_hit").collect() == [(22, 20)]
+
+
 def test_benchmark_in_several_blocks_drops_the_same_rows(spark):
     kept = drop_contaminated(documents(spark, ODD), documents(spark, BENCHMARK, ITEMS), block_bytes=4000).collect()
     clean = [row for row, result in zip(ODD, brute_force(ODD, BENCHMARK)) if not result[-1]]
