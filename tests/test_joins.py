@@ -5,9 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from filmlake.jobs import views
 from filmlake.operators.joins import distinct_near, keep_known, keep_unknown, lookup, lookup_distinct, measured, pair_up
 from filmlake.operators.skew import HotKeys, input_bytes, is_small
-from filmlake.reports import comparison
+from filmlake.reports import cast, comparison
 from tests.support import assert_same_rows, plan_of, rows_of, write_inputs
 
 N = 30_000
@@ -141,6 +142,42 @@ def test_no_task_of_a_report_makes_all_matches_of_a_common_title(spark, tmp_path
     assert largest_share(getattr(comparison, name)(spark, folder)) < 0.2
 
 
+def test_no_task_pairs_all_actors_and_creators_of_a_crowded_title(spark, tmp_path, as_if_large, setting, monkeypatch):
+    setting("spark.sql.shuffle.partitions", "16")
+    credits = [(f"tt{i if i % 66 else 0}", f"nm{i}") for i in range(20_000)]
+    crowd = ",".join(person for title, person in credits if title == "tt0")
+    folder = write_inputs(
+        tmp_path,
+        name_basics=[{"nconst": person} for _, person in credits],
+        title_basics=[{"tconst": title} for title, _ in credits],
+        title_principals=[(title, i, person, "actor", None, None) for i, (title, person) in enumerate(credits)],
+        title_crew=[(title, directors, None) for title, directors in (dict(credits) | {"tt0": crowd}).items()],
+    )
+    pairings = []
+
+    def watched(*arguments):
+        pairings.append(pair_up(*arguments))
+        return pairings[-1]
+
+    monkeypatch.setattr(cast, "pair_up", watched)
+    cast.actor_creator_pairs(spark, folder)
+    assert max(map(largest_share, pairings)) < 0.2
+
+
+def test_no_task_of_the_gross_view_makes_all_matches_of_a_common_title(spark, as_if_large, setting):
+    setting("spark.sql.shuffle.partitions", "16")
+    title, year = "if(id % 66 = 0, 'Common', string(id))", "2000 + id % 2"
+    query = views.GROSS_VS_RATING.format(
+        regional_titles=f"(SELECT {title} AS title, {year} AS release_year, id + 1 AS gross_crores FROM range(20000))",
+        titles=f"(SELECT id AS tconst, {title} AS primary_title, {year} AS start_year FROM range(20000))",
+        ratings="(SELECT id AS tconst, 1 + id % 91 / 10 AS average_rating FROM range(20000))",
+        n_partitions=16,
+    )
+    # The final deduplication and sort would move the matches away from the tasks that made them.
+    cells, final = query.rsplit("SELECT DISTINCT", 1)
+    assert largest_share(spark.sql(f"{cells} SELECT {final.split('ORDER BY')[0]}")) < 0.2
+
+
 def test_slices_follow_the_load_of_each_key(spark):
     rows = spark.range(200_000).selectExpr("CASE WHEN id % 10 < 4 THEN -1 WHEN id % 10 = 4 THEN -2 ELSE id END AS key")
     assert sorted(HotKeys.find(rows, ["key"]).slices.values()) == [8, 32]

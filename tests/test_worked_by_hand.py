@@ -3,6 +3,7 @@
 import pytest
 
 from filmlake.cli import REPORTS, TABLE_JOBS
+from filmlake.jobs.ingest import infer_csv_schemas, load_credit_file, load_name_file_positional
 from filmlake.jobs.publishing import title_profiles
 from tests.awkward_rows import DESK, MARK
 from tests.support import assert_same_rows
@@ -119,6 +120,22 @@ EXPECTED = {
         column("Vale Ada", "B. Jr", "unknown", "A. Vale", "Cy Mooor", "...", "-", *4 * [ADA, "x"]),
     ),
     "first_regional_genre": ("genre", column("action", "drama ", "unknown", "Unknown", "", "drama", *5 * ["x"])),
+    "genre_agreement": (
+        "regional_genre main_genre n_pairs agrees",
+        [(genre, main, 2, False) for genre in ("action", "drama ") for main in ("Drama", " Drama")]
+        + [("unknown", "Drama", 4, False), ("unknown", " Drama", 2, False)]
+        + [("", "Drama", 2, False), ("x", "Comedy", 1, False)],
+    ),
+    "load_credit_file": (
+        "status ordering job characters",
+        2 * [("loaded", 1, MARK, '["Narrator"]')]
+        + [("loaded", None, None, '["A, B","C"]')]
+        + [(fault, None, None, None) for fault in ("bad_quoting", "bad_number", "bad_number", "bad_field_count")],
+    ),
+    "load_name_file_positional": (
+        " ".join(f"string_field_{number}" for number in range(6)),
+        [("nm20", " Di, Jr. ", MARK, None, "a,b", '"')],
+    ),
     "title_profiles": (
         "tconst directors writers cast_names",
         [("tt1", [ADA, BO], [ADA], [ADA, ADA]), ("tt2", [ADA], [], [CY, ADA]), ("tt4", [], [BO, ADA, ADA], [])]
@@ -130,6 +147,22 @@ EXPECTED = {
 
 @pytest.mark.parametrize("name", EXPECTED)
 def test_result_is_as_worked_by_hand(spark, awkward, name):
-    query = {**REPORTS, **TABLE_JOBS, "title_profiles": title_profiles}[name]
+    other_jobs = {job.__name__: job for job in (title_profiles, load_credit_file, load_name_file_positional)}
+    query = {**REPORTS, **TABLE_JOBS, **other_jobs}[name]
     columns, expected = EXPECTED[name]
     assert_same_rows(query(spark, awkward).select(columns.split()), expected)
+
+
+def test_detected_schemas_are_as_worked_by_hand(spark, awkward):
+    found = {(row.dataset, row.field_no): row[2:] for row in infer_csv_schemas(spark, awkward).collect()}
+    expected = {
+        ("title_basics", 3): ("n_me", "string", 5),
+        ("title_basics", 5): ("isAdult", "bigint", 6),
+        ("title_basics", 6): ("startYear", "string", 6),
+        ("title_ratings", 2): ("averageRating", "string", 6),
+        ("title_ratings", 3): ("numVotes", "bigint", 7),
+        ("regional_films", 1): ("Year", "double", 3),
+        ("regional_films", 7): ("Release_Date", "string", 3),
+        ("regional_actors", 2): ("Height_in_cm_", "string", 0),
+    }
+    assert len(found) == 34 and {field: found[field] for field in expected} == expected
