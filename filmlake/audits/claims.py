@@ -28,15 +28,17 @@ def audit_tables(catalogue: Catalogue, tables: Iterable[Table]) -> DataFrame:
     """One row for each primary and foreign key that the tables claim.
 
     ``n_violations`` counts the rows beyond one per key, or the rows whose value ``parent`` lacks.
-    Only primary keys have ``n_rows`` and ``n_keys``. All keys of the same types share one shuffle.
+    Only primary keys have ``n_rows`` and ``n_keys``. All keys of the same types share one shuffle,
+    but a key that includes the id by which its table is bucketed needs none.
     """
-    by_types = defaultdict(list)
+    batches = defaultdict(list)
     for table in tables:
         claims = [_Claim(table, table.key)] if table.key else []
         claims += [_Claim(table, (column,), parent) for column, parent in table.foreign_keys.items()]
         for claim in claims:
-            by_types[tuple(table.columns[name] for name in sorted(claim.columns))].append(claim)
-    checks = union_all(_check_together(catalogue, claims) for claims in by_types.values())
+            types = tuple(table.columns[name] for name in sorted(claim.columns))
+            batches[claim if catalogue.n_buckets and len(types) > 1 else types].append(claim)
+    checks = union_all(_check_together(catalogue, claims) for claims in batches.values())
     return checks.withColumn("ok", F.col("n_violations") == 0)
 
 
@@ -45,11 +47,17 @@ def _check_together(catalogue: Catalogue, claims: Sequence[_Claim]) -> DataFrame
     parents = [(claim.parent, claim.parent.key) for claim in claims if claim.parent]
     places = list(dict.fromkeys([*((claim.table, claim.columns) for claim in claims), *parents]))
     value = [f"value_{i}" for i in range(len(claims[0].columns))]
-    occurrences = union_all(
-        table(catalogue).select(F.lit(number), *sorted(columns)).toDF("place", *value)
-        for number, (table, columns) in enumerate(places)
-    )
-    counts = (F.count_if(F.col("place") == number).alias(f"n_{number}") for number in range(len(places)))
+    parts, scattered = [], []
+    for number, (table, columns) in enumerate(places):
+        rows = table(catalogue).select(F.lit(number), *sorted(columns), F.lit(1).cast("bigint"))
+        is_scattered = catalogue.n_buckets and table.owner_id not in columns
+        (scattered if is_scattered else parts).append(rows.toDF("place", *value, "n"))
+    if scattered:
+        # Only these counts travel, to the buckets in which the other columns already are.
+        counted = union_all(scattered).groupBy("place", *value).agg(F.count("*").alias("n"))
+        parts.append(catalogue.placed(counted, value[0]))
+    occurrences = union_all(parts)
+    counts = (total(F.when(F.col("place") == number, F.col("n"))).alias(f"n_{number}") for number in range(len(places)))
     count_in = {place: F.col(f"n_{number}") for number, place in enumerate(places)}
 
     def outcome(claim: _Claim) -> Column:

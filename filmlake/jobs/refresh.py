@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from os import PathLike, fspath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,7 @@ from filmlake.jobs.ingest import load_datasets
 from filmlake.jobs.storing import store_audit, store_tables
 from filmlake.operators.integrity import total
 from filmlake.operators.lists import union_tagged
+from filmlake.operators.skew import HotKeys, needed_partitions
 from filmlake.plans import main, regional
 from filmlake.plans.catalogue import Catalogue, Source, Table, open_catalogue
 from filmlake.sources.datasets import MAIN_DATASETS, REGIONAL_DATASETS, Dataset
@@ -86,7 +87,8 @@ def refresh_main_catalogue(
     the job, in full in table ``main_audit``. Pass the ``refresh_id`` of a stopped run to resume it.
     """
     refresh = Refresh(open_namespace(spark, target, "main"), main.LAYERS, refresh_id or new_run_id())
-    catalogue = refresh.run(_staged(spark, source, MAIN_DATASETS, staging, refresh.refresh_id))
+    staged = _staged(spark, source, MAIN_DATASETS, staging, refresh.refresh_id)
+    catalogue = refresh.run(with_layout(staged, refresh.target))
     audit = store_audit(catalogue, refresh.target, refresh.tables, "main")
     return _summary(audit, main.NORMALIZED, main.titles)
 
@@ -106,6 +108,21 @@ def refresh_regional_catalogue(
     return _summary(audit, regional.NORMALIZED, regional.regional_titles)
 
 
+def with_layout(catalogue: Catalogue, target: Namespace) -> Catalogue:
+    """The main catalogue with as many buckets as its largest input needs, or those of the target while they will do.
+
+    It gets none if it is small, if the target sets its own, or if one id would overfill its bucket.
+    """
+    inputs = [catalogue.staged(dataset) for dataset in MAIN_DATASETS]
+    n_buckets = max(map(needed_partitions, inputs))
+    stored = target.receipt(main.roles_packed.name)
+    if stored and stored.buckets and 2 * stored.buckets.n_buckets >= n_buckets:
+        n_buckets = stored.buckets.n_buckets
+    if not n_buckets or target.n_buckets or any(HotKeys.find(rows, rows.columns[:1]) for rows in inputs):
+        return catalogue
+    return replace(catalogue, n_buckets=n_buckets)
+
+
 def _staged(
     spark: SparkSession, source: Source | Delivery, datasets: Sequence[Dataset], staging: Target, refresh_id: str
 ) -> Catalogue:

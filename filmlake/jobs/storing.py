@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from filmlake.audits.claims import audit_tables
 from filmlake.jobs.parallel import run_together
+from filmlake.operators.skew import in_bounded_tasks
 from filmlake.plans.catalogue import Catalogue, Table
 from filmlake.storage.files import Folder
 from filmlake.storage.namespace import Labels, Namespace
@@ -24,7 +25,8 @@ def store_tables(
     """
 
     def store(table: Table) -> None:
-        target.replace(table.name, table.build(catalogue), table.columns, bucket_by=table.row_id, labels=labels)
+        rows, buckets = table.build(catalogue), catalogue.buckets(table.owner_id)
+        target.replace(table.name, rows, table.columns, bucket_by=table.row_id, buckets=buckets, labels=labels)
         log.info("stored %s", target.qualified(table.name))
 
     run_together(target.spark, (partial(store, table) for table in tables))
@@ -44,7 +46,7 @@ def store_audit(catalogue: Catalogue, target: Namespace, tables: Sequence[Table]
     Foreign keys are checked against the stored parent if the target has one, and else against the staged rows.
     """
     catalogue = catalogue.with_held(target, (parent for table in tables for parent in table.foreign_keys.values()))
-    audit = target.replace(f"{name}_audit", audit_tables(catalogue, tables).hint("rebalance"))
+    audit = target.replace(f"{name}_audit", in_bounded_tasks(audit_tables(catalogue, tables)).hint("rebalance"))
     for check in audit.collect():
         log.log(
             logging.INFO if check.ok else logging.WARNING,

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.skew import HotKeys, is_small, shuffle_partitions
+from filmlake.operators.skew import HotKeys, is_small, needed_partitions, parallel_tasks, shuffle_partitions
 from filmlake.storage.scratch import Scratch, materialize
 
 Key = str | Sequence[str]
@@ -115,6 +115,16 @@ def keep_unknown(rows: DataFrame, parent: DataFrame, on: Key) -> DataFrame:
     return lookup(rows, parent.select(*key_columns(on)).distinct(), on, "left_anti").select(*rows.columns)
 
 
+def drop_orphans(rows: DataFrame, parent: DataFrame, on: Key) -> DataFrame:
+    """As :func:`keep_known`, but the rows stay where they are if their unknown keys are few enough to broadcast."""
+    key = key_columns(on)
+    unknown = rows.select(*key).distinct().join(by_size(parent.select(*key).distinct()), key, "left_anti")
+    unknown = measured(unknown)
+    if not is_small(unknown):
+        return keep_known(rows, parent, key)
+    return keep_unknown(rows.dropna(subset=key), unknown, key)
+
+
 def pair_up(left: DataFrame, right: DataFrame, on: Key) -> DataFrame:
     """Inner join where a key may have very many rows on either side, or very many matches.
 

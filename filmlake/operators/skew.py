@@ -1,4 +1,4 @@
-"""Deciding how to join: is one side small, and which keys are too frequent for a single task?"""
+"""Deciding how to join: is one side small, how many tasks does it take, and which keys are too frequent for one?"""
 
 import math
 import re
@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filmlake.session import in_session, sibling_session
+
 # The sample only chooses which keys to spread out. It has no effect on any result.
 _MAX_SAMPLE_FRACTION = 0.01
 _SAMPLED_BYTES_PER_PARTITION = 256 * 1024
@@ -21,6 +23,11 @@ _MIN_HEAVY_LOAD = 1000
 # What Spark reports as the size of an input that it knows nothing about.
 _UNKNOWN_BYTES = 2**63 - 1
 
+_ADVISORY_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+# Roughly how much larger rows are in a sort or a hash table than in Parquet, and than in a shuffle file.
+_MEMORY_PER_STORED_BYTE = 16
+_MEMORY_PER_SHUFFLED_BYTE = 8
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The total size of the distinct tables that a DataFrame reads, without running it.
@@ -35,9 +42,7 @@ def input_bytes(rows: DataFrame) -> int:
 
 def is_small(rows: DataFrame, *, n_parts: int = 1) -> bool:
     """Whether all that the rows are made from, or each of ``n_parts`` of it, fits the broadcast threshold."""
-    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return input_bytes(rows) / n_parts <= int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    return input_bytes(rows) / n_parts <= _size_setting(rows, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -47,6 +52,38 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(adaptive or conf.get("spark.sql.shuffle.partitions"))
 
 
+def parallel_tasks(rows: DataFrame) -> int:
+    """How many tasks of a shuffle the session runs at once."""
+    return min(shuffle_partitions(rows), rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def needed_partitions(*inputs: DataFrame, growth: int = 1) -> int:
+    """How many partitions keep a task's rows near the advisory size in memory; 0 if Spark's own choice does.
+
+    Spark never exceeds the session's number, and merges partitions by their compressed size. ``growth``
+    tells how many times larger than the inputs the rows become.
+    """
+    rows, n_bytes = inputs[0], sum(map(input_bytes, inputs))
+    needed = math.ceil(n_bytes * growth * _MEMORY_PER_STORED_BYTE / _size_setting(rows, _ADVISORY_SIZE))
+    return needed if needed > parallel_tasks(rows) and n_bytes < _UNKNOWN_BYTES else 0
+
+
+def in_bounded_tasks(rows: DataFrame, *, growth: int = 1) -> DataFrame:
+    """Rows about to be written, in a session whose shuffles have the :func:`needed_partitions`.
+
+    Unlike a repartitioning, this leaves aggregations free to reduce hot keys before they shuffle.
+    """
+    if not (needed := needed_partitions(rows, growth=growth)):
+        return rows
+    n_partitions = str(max(needed, shuffle_partitions(rows)))
+    settings = {
+        "spark.sql.shuffle.partitions": n_partitions,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": n_partitions,
+        _ADVISORY_SIZE: str(math.ceil(_size_setting(rows, _ADVISORY_SIZE) / _MEMORY_PER_SHUFFLED_BYTE)),
+    }
+    return in_session(sibling_session(rows.sparkSession, settings), rows)
+
+
 @dataclass(frozen=True, eq=False)
 class HotKeys:
     """The values of a join key that are spread over several tasks instead of going to one.
@@ -99,6 +136,10 @@ class HotKeys:
     def __bool__(self) -> bool:
         return bool(self.slices)
 
+    def is_hot(self) -> Column:
+        """Whether the row's key is spread over several slices."""
+        return self._slices_of_key() > 1
+
     def own_slice(self, rows: DataFrame, *, spread_copies: bool = False) -> Column:
         """The slice of a row. It follows from the row's values, so a retried task repeats it.
 
@@ -124,6 +165,11 @@ class HotKeys:
         return n_slices
 
 
+def _size_setting(rows: DataFrame, name: str) -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", rows.sparkSession.conf.get(name).strip().lower()).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
 def _key_hash(rows: DataFrame, key: Sequence[str]) -> Column:
     # Equal keys must hash alike on both sides of a join, also where their types differ.
     return F.xxhash64(*(F.col(column.name).try_cast(column.dataType) for column in rows.select(*key).schema))

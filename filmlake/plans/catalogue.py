@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filmlake.sources.datasets import Dataset
 from filmlake.storage.columns import Columns, conform
-from filmlake.storage.namespace import Namespace
+from filmlake.storage.namespace import Buckets, Namespace
 
 
 @dataclass(frozen=True, eq=False)
@@ -33,6 +33,11 @@ class Table:
         """The id of a title or person that is all of the table's key, and so spreads its rows evenly."""
         return self.key[0] if self.key in (("tconst",), ("nconst",)) else None
 
+    @property
+    def owner_id(self) -> str:
+        """The id of the title or person whose staged rows the table's rows come from."""
+        return self.unpacks.owner_id if self.unpacks else self.row_id or "tconst"
+
     def __call__(self, catalogue: "Catalogue") -> DataFrame:
         """The table's rows: as stored if the catalogue has them, else as a plan over staging."""
         rows = catalogue.stored[self.name].read(self.name) if catalogue.stores(self) else self.build(catalogue)
@@ -52,11 +57,23 @@ class Catalogue:
     built that way: list entries are not trimmed, empty entries and the missing-value mark count as
     data, a crew list counts only if all of it is one person's id, and a character name is cut
     out of its brackets at the first comma instead of being decoded.
+
+    With ``n_buckets``, tables are built and stored in that many buckets of their :attr:`Table.owner_id`. Rows
+    are then shuffled once, as they leave staging, and are unpacked, joined on that id and compared in place.
     """
 
     staged: Callable[[Dataset], DataFrame]
     stored: Mapping[str, Namespace] = field(default_factory=dict)
     literal: bool = False
+    n_buckets: int | None = None
+
+    def placed(self, rows: DataFrame, owner_id: str) -> DataFrame:
+        """The rows partitioned as the buckets are, if there are any."""
+        return rows.repartition(self.n_buckets, owner_id) if self.n_buckets else rows
+
+    def buckets(self, owner_id: str) -> Buckets | None:
+        """The layout in which to store :meth:`placed` rows."""
+        return Buckets([owner_id], self.n_buckets) if self.n_buckets else None
 
     def stores(self, modeled: Table) -> bool:
         """Whether the table is read from storage."""

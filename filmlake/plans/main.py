@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from filmlake.functions.numbers import parse_integer
 from filmlake.functions.text import MISSING_MARK, first_entry, first_json_string, null_if_in, trimmed, without_ends
-from filmlake.operators.joins import by_size, keep_known, lookup_distinct
+from filmlake.operators.joins import by_size, drop_orphans, keep_known, lookup_distinct
 from filmlake.operators.lists import explode_list
 from filmlake.plans.catalogue import Catalogue, table
 from filmlake.sources.datasets import NAME_BASICS, TITLE_BASICS, TITLE_CREW, TITLE_PRINCIPALS, TITLE_RATINGS
@@ -21,7 +21,8 @@ _PERSON = {"nconst": "string", "primary_name": "string", "birth_year": "bigint",
 @table({**_PERSON, "primary_profession": "string", "known_for_titles": "string"}, key=("nconst",))
 def people_packed(catalogue: Catalogue) -> DataFrame:
     """Each person once, with numeric years and both lists still packed."""
-    return _with_integers(catalogue.staged(NAME_BASICS), "birth_year", "death_year").distinct()
+    typed = _with_integers(catalogue.staged(NAME_BASICS), "birth_year", "death_year")
+    return catalogue.placed(typed, "nconst").distinct()
 
 
 @table(_PERSON, key=("nconst",))
@@ -47,19 +48,19 @@ def titles(catalogue: Catalogue) -> DataFrame:
     """Each title once, with numeric years and runtime. ``genre`` is the leading genre, or empty."""
     typed = _with_integers(catalogue.staged(TITLE_BASICS), "end_year", "runtime_minutes")
     genre = F.coalesce(first_entry(F.col("genres")), F.lit(""))
-    return typed.withColumn("genre", genre).select(*titles.columns).distinct()
+    return catalogue.placed(typed.withColumn("genre", genre).select(*titles.columns), "tconst").distinct()
 
 
 @table(TITLE_RATINGS.columns, key=("tconst",), foreign_keys={"tconst": titles})
 def ratings(catalogue: Catalogue) -> DataFrame:
     """The rating of each known title that has one."""
-    return _on_known_titles(catalogue.staged(TITLE_RATINGS).distinct(), catalogue)
+    return _on_known_titles(catalogue.staged(TITLE_RATINGS), catalogue)
 
 
 @table(TITLE_CREW.columns, key=("tconst",), foreign_keys={"tconst": titles})
 def crew_lists(catalogue: Catalogue) -> DataFrame:
     """The packed directors and writers of each known title."""
-    return _on_known_titles(catalogue.staged(TITLE_CREW).distinct(), catalogue)
+    return _on_known_titles(catalogue.staged(TITLE_CREW), catalogue)
 
 
 @table({"tconst": "string", "directors": "string"}, key=("tconst",), foreign_keys={"tconst": titles})
@@ -81,6 +82,8 @@ def writer_lists(catalogue: Catalogue) -> DataFrame:
 def roles_packed(catalogue: Catalogue) -> DataFrame:
     """The distinct roles of known people, with characters still in JSON. Titles are not checked."""
     staged = catalogue.staged(TITLE_PRINCIPALS).select(*roles_packed.columns)
+    if catalogue.n_buckets:
+        return catalogue.placed(drop_orphans(staged, people(catalogue), "nconst"), "tconst").distinct()
     return lookup_distinct(staged, people(catalogue).select("nconst").distinct(), "nconst", "left_semi")
 
 
@@ -179,7 +182,8 @@ def _with_integers(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.withColumns({name: parse_integer(F.col(name), padded=True) for name in columns})
 
 
-def _on_known_titles(one_per_title: DataFrame, catalogue: Catalogue) -> DataFrame:
+def _on_known_titles(staged: DataFrame, catalogue: Catalogue) -> DataFrame:
+    one_per_title = catalogue.placed(staged, "tconst").distinct()
     return one_per_title.join(by_size(titles(catalogue).select("tconst").distinct()), "tconst", "left_semi")
 
 
@@ -192,11 +196,13 @@ def _person_columns(catalogue: Catalogue, *columns: str) -> DataFrame:
 def _crew_list(catalogue: Catalogue, column: str) -> DataFrame:
     if catalogue.stores(crew_lists):
         return crew_lists(catalogue).select("tconst", column).distinct()
-    return _on_known_titles(catalogue.staged(TITLE_CREW).select("tconst", column).distinct(), catalogue)
+    return _on_known_titles(catalogue.staged(TITLE_CREW).select("tconst", column), catalogue)
 
 
 def _known_crew(catalogue: Catalogue, lists: DataFrame, column: str, role: str) -> DataFrame:
     mentions = crew_mentions(lists, column, literal=catalogue.literal).select("nconst", "tconst")
+    if catalogue.n_buckets:
+        return drop_orphans(mentions, people(catalogue), "nconst").toDF(role, "tconst")
     staged = crew_mentions(catalogue.staged(TITLE_CREW), column)
     return keep_known(mentions, people(catalogue), "nconst", keys_like=staged).toDF(role, "tconst")
 

@@ -95,11 +95,13 @@ class Namespace:
         text = self._newest(table, _RECEIPT_FILE)
         return Receipt.parse(text) if text else None
 
-    def create(self, table: str, rows: DataFrame, columns: Columns | None = None) -> DataFrame:
+    def create(
+        self, table: str, rows: DataFrame, columns: Columns | None = None, *, buckets: Buckets | None = None
+    ) -> DataFrame:
         """Store rows as a new table; it is an error if the table exists."""
         if self.has(table):
             raise ValueError(f"table {self.qualified(table)} already exists")
-        return self.replace(table, rows, columns)
+        return self.replace(table, rows, columns, buckets=buckets)
 
     def ensure(self, table: str, columns: Columns, *, buckets: Buckets | None = None) -> None:
         """Create an empty table unless one of that name exists."""
@@ -120,19 +122,21 @@ class Namespace:
         *,
         bucket_by: str | None = None,
         buckets: Buckets | None = None,
+        placed: bool = False,
         labels: Labels | None = None,
     ) -> DataFrame:
         """Create or replace a table, under ``columns`` if given, and return it as stored.
 
         ``bucket_by`` names the id to bucket on if the namespace uses buckets, whereas ``buckets`` apply in any
-        case. ``labels`` are kept in the table's :meth:`receipt`.
+        case. Rows are shuffled into their buckets, unless they are ``placed`` so that each task has just a few.
+        ``labels`` are kept in the table's :meth:`receipt`.
         """
         if columns is not None:
             rows = conform(rows, columns)
         version = self._new_version(table)
         if bucket_by and self.n_buckets:
             buckets = Buckets([bucket_by], self.n_buckets)
-        self._write(rows, version.path, buckets)
+        self._write(rows, version.path, buckets, placed=placed)
         self._finish(table, version, version, dict(rows.dtypes), labels, buckets)
         self._written[table].append(version)
         return self.read(table)
@@ -215,17 +219,18 @@ class Namespace:
     def _new_version(self, table: str) -> OwnFolder:
         return OwnFolder(self.folder, f"{_checked(table)}/{new_run_id()}")
 
-    def _write(self, rows: DataFrame, path: str, buckets: Buckets | None) -> None:
+    def _write(self, rows: DataFrame, path: str, buckets: Buckets | None, *, placed: bool = False) -> None:
         """Add the rows to the files at a path."""
         if not buckets:
             rows.write.parquet(path, mode="append")
             return
         # Spark writes buckets only through the catalog; dropping the external table leaves its files.
         unfinished = self.qualified(f"unfinished_{new_run_id()}")
-        self.spark.sql(f"CREATE TABLE {unfinished} {_definition(dict(rows.dtypes), buckets)} LOCATION {sql_text(path)}")
+        # Sorted ids take far less room under zstd than under the default codec.
+        definition = f"{_definition(dict(rows.dtypes), buckets, in_order=True)} OPTIONS (compression 'zstd')"
+        self.spark.sql(f"CREATE TABLE {unfinished} {definition} LOCATION {sql_text(path)}")
         try:
-            placed = rows.repartition(buckets.n_buckets, *buckets.key)
-            placed.sortWithinPartitions(*buckets.key).write.insertInto(unfinished)
+            (rows if placed else rows.repartition(buckets.n_buckets, *buckets.key)).write.insertInto(unfinished)
         finally:
             self.spark.sql(f"DROP TABLE {unfinished}")
 
@@ -287,10 +292,12 @@ def open_namespace(spark: SparkSession, target: Target, purpose: str) -> Namespa
     return Namespace(spark, name, f"{shared_folder(spark).path}/{name}")
 
 
-def _definition(columns: Columns, buckets: Buckets | None) -> str:
+def _definition(columns: Columns, buckets: Buckets | None, *, in_order: bool = False) -> str:
     definition = f"({schema_text(columns)}) USING parquet"
     if buckets:
-        definition += f" CLUSTERED BY ({', '.join(map(sql_name, buckets.key))}) INTO {buckets.n_buckets} BUCKETS"
+        key = ", ".join(map(sql_name, buckets.key))
+        order = f" SORTED BY ({key})" if in_order else ""
+        definition += f" CLUSTERED BY ({key}){order} INTO {buckets.n_buckets} BUCKETS"
     return definition
 
 
