@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filmlake.operators.skew import HotKeys, input_bytes, shuffle_partitions
+from filmlake.operators.skew import HotKeys, input_bytes, needed_partitions, shuffle_partitions
 from filmlake.session import sibling_session
 
 _INPUT_BYTES_PER_PARTITION = 512 * 1024
@@ -20,7 +20,7 @@ def fixed_layout_session(links: DataFrame) -> SparkSession:
     """
     worthwhile = max(math.ceil(input_bytes(links) / _INPUT_BYTES_PER_PARTITION), 1)
     settings = {
-        "spark.sql.shuffle.partitions": str(min(worthwhile, shuffle_partitions(links))),
+        "spark.sql.shuffle.partitions": str(max(min(worthwhile, shuffle_partitions(links)), needed_partitions(links))),
         "spark.sql.adaptive.enabled": "false",
         # Lets all iterations share their generated code instead of compiling it anew.
         "spark.sql.codegen.useIdInClassName": "false",

@@ -7,9 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filmlake.operators.graph.layout import fixed_layout_session, sender
+from filmlake.operators.integrity import count_by
+from filmlake.operators.skew import HotKeys
 from filmlake.storage.scratch import Scratch
 
-_ITERATIONS_PER_SAVE = 4
+# How often tallies of labels, and ranks, are written out to cut their lineage.
+_ITERATIONS_PER_SAVE = 12
+_RANK_ITERATIONS_PER_SAVE = 4
 
 
 def page_rank(links: DataFrame, *, iterations: int, damping: float) -> DataFrame:
@@ -35,20 +39,98 @@ def propagate_labels(links: DataFrame, *, regular_degree: int) -> DataFrame:
 
     It runs until no label changes. Labels cannot oscillate: only one side moves at a time, and each move
     either raises the weight of the links whose ends agree, or goes to a tied label that the node prefers.
+
+    Each side keeps its tallies in place, and only a node that changes its label sends anything: it moves its
+    vote. So the many late iterations, in which few labels change, shuffle next to nothing.
     """
-    degree = F.col("degree")
-    vote = (1000 * (1 - 1 / degree) * F.least(F.lit(1), regular_degree / degree)).cast("bigint")
+    result = Scratch(links.sparkSession, "member_values")
+    with Scratch(fixed_layout_session(links), "iterations") as scratch:
+        links = scratch.save(links)
+        changes = count_by(links, "member", "degree").withColumns({"label": F.col("member"), "earlier": F.lit(None)})
+        with (
+            sender(links, "member") as from_members,
+            sender(links, "group") as from_groups,
+            _Tallies(links, "group", regular_degree, scratch) as groups,
+            _Tallies(links, "member", regular_degree, scratch) as members,
+        ):
+            for done in count():
+                if done and done % _ITERATIONS_PER_SAVE == 0:
+                    groups.save()
+                    members.save()
+                # The members' own labels came from no tally, so after their first election they all vote anew.
+                changes = groups.elect(from_members(changes), anew=done == 1)
+                if done and changes.isEmpty():
+                    return result.save(members.labels())
+                changes = members.elect(from_groups(changes))
+
 
-    def elect(node: str) -> Callable[[DataFrame], DataFrame]:
-        def winners(votes: DataFrame) -> DataFrame:
-            tally = votes.groupBy(node, "label").agg(F.sum(vote + 1).alias("votes"), F.count("*").alias("voters"))
-            winner = F.max(F.struct("votes", F.xxhash64(node, "label"), "label"))["label"]
-            return tally.groupBy(node).agg(F.sum("voters").alias("degree"), winner.alias("label"))
+class _Tallies:
+    """The votes that each node of one side has for each label, now and at the election before.
 
-        return winners
+    They are cached by node, and the labels of a hot node are spread over several slices.
+    """
 
-    own_label = F.col("member").alias("label")
-    return _alternate(links, own_label, elect("group"), elect("member"), iterations=None).drop("degree")
+    def __init__(self, links: DataFrame, node: str, regular_degree: int, scratch: Scratch):
+        self._node, self._regular_degree, self._scratch = node, regular_degree, scratch
+        self._hot = HotKeys.find(links, [node])
+        self._rows: DataFrame | None = None
+
+    def __enter__(self) -> "_Tallies":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._hold(None)
+
+    def elect(self, arrived: DataFrame, *, anew: bool = False) -> DataFrame:
+        """Move the neighbours' votes from their ``earlier`` label to their ``label``; return the nodes that change."""
+        key, votes = [self._node, "slice", "label"], self._moved_votes(arrived)
+        if self._rows is not None:
+            held = self._rows.where(F.col("votes") > 0).withColumn("earlier_votes", F.col("votes"))
+            votes = votes.unionByName(held.withColumns({"votes": F.lit(0), "voters": F.lit(0)}) if anew else held)
+        totals = (F.sum(name).alias(name) for name in ("votes", "voters", "earlier_votes"))
+        tallies = votes.groupBy(*key).agg(*totals).persist()
+        try:
+            return self._scratch.save(self._winners(tallies, ~F.col("best.label").eqNullSafe(F.col("earlier.label"))))
+        finally:
+            self._hold(tallies)
+
+    def labels(self) -> DataFrame:
+        """Every node with the label that won its last election."""
+        return self._winners(self._rows, F.lit(True)).select(self._node, "label")
+
+    def save(self) -> None:
+        """Write the tallies out, so that rebuilding a lost one does not go back to the first election."""
+        self._hold(self._scratch.save(self._rows.drop("earlier_votes")).repartition(self._node, "slice"))
+
+    def _hold(self, rows: DataFrame | None) -> None:
+        if self._rows is not None:
+            self._rows.unpersist()
+        self._rows = rows
+
+    def _moved_votes(self, arrived: DataFrame) -> DataFrame:
+        degree = F.col("degree")
+        vote = (1000 * (1 - 1 / degree) * F.least(F.lit(1), self._regular_degree / degree)).cast("bigint") + 1
+        moves = (
+            F.struct(F.col(label).alias("label"), (sign * vote).alias("votes"), F.lit(sign).alias("voters"))
+            for label, sign in (("label", 1), ("earlier", -1))
+        )
+        votes = arrived.select(self._node, F.inline(F.array(*moves))).where(F.col("label").isNotNull())
+        if self._hot:
+            of_hot = votes.where(self._hot.is_hot()).groupBy(self._node, "label").sum("votes", "voters")
+            votes = votes.where(~self._hot.is_hot()).union(of_hot)
+        placed = votes.withColumn("slice", self._hot.slice_by(F.xxhash64("label"))).repartition(self._node, "slice")
+        return placed.withColumn("earlier_votes", F.lit(0))
+
+    def _winners(self, tallies: DataFrame, wanted: Column) -> DataFrame:
+        def best(votes: str) -> Column:
+            return F.max(F.when(F.col(votes) > 0, F.struct(votes, F.xxhash64(self._node, "label"), "label")))
+
+        slices = tallies.groupBy(self._node, "slice").agg(
+            F.sum("voters").alias("degree"), best("votes").alias("best"), best("earlier_votes").alias("earlier")
+        )
+        nodes = slices.where(wanted | self._hot.is_hot()).groupBy(self._node)
+        nodes = nodes.agg(F.sum("degree").alias("degree"), *(F.max(name).alias(name) for name in ("best", "earlier")))
+        return nodes.where(wanted).select(self._node, "degree", "best.label", F.col("earlier.label").alias("earlier"))
 
 
 def _alternate(
@@ -68,7 +150,7 @@ def _alternate(
         members = earlier = links.groupBy("member").agg(F.count("*").alias("degree")).select("*", initial)
         with sender(links, "member") as from_members, sender(links, "group") as from_groups:
             for done in count() if iterations is None else range(iterations):
-                if done and done % _ITERATIONS_PER_SAVE == 0:
+                if done and done % _RANK_ITERATIONS_PER_SAVE == 0:
                     members = scratch.save(members)
                     if iterations is None and members.join(earlier, members.columns, "left_anti").isEmpty():
                         break

@@ -82,3 +82,34 @@ def test_orphans_are_dropped_whether_they_are_few_or_many(spark, any_size):
     child = spark.createDataFrame([(1, "a"), (1, "a"), (3, "x"), (4, None)], "id long, key string")
     parent = spark.createDataFrame([("a",), ("a",), (None,)], "key string")
     assert rows_of(drop_orphans(child, parent, "key")) == [(1, "a"), (1, "a")]
+
+
+def test_only_changed_labels_are_sent_and_they_settle_as_in_full_elections(spark, monkeypatch):
+    draw = random.Random(2)
+    pairs = {(member, group) for group in range(1500) for member in (0, 1 + group % 8 * 5 + draw.randrange(5))}
+    pairs |= {(1 + group % 8 * 5 + draw.randrange(7), group) for group in range(1500)}
+    numbers = spark.range(1500).toDF("node").crossJoin(spark.range(50).toDF("label"))
+    tie = {(node, label): order for node, label, order in numbers.selectExpr("*", "xxhash64(node, label)").collect()}
+
+    def elect(links, labels):
+        degrees, votes = Counter(voter for voter, _ in links), defaultdict(Counter)
+        for voter, node in links:
+            votes[node][labels[voter]] += int(1000 * (1 - 1 / degrees[voter]) * min(1, 20 / degrees[voter])) + 1
+        return {node: max((n, tie[node, label], label) for label, n in votes[node].items())[2] for node in votes}
+
+    earlier, expected = None, {member: member for member, _ in pairs}
+    while earlier != expected:
+        earlier, expected = expected, elect([pair[::-1] for pair in pairs], elect(pairs, expected))
+
+    sent = []
+
+    @contextmanager
+    def watched(links, end):
+        with sender(links, end) as send:
+            yield lambda values: sent.append(values.count()) or send(values)
+
+    monkeypatch.setattr(propagation, "sender", watched)
+    links = materialize(spark.createDataFrame(sorted(pairs), "member long, group long"), "links")
+    monkeypatch.setattr("filmlake.operators.graph.layout._INPUT_BYTES_PER_PARTITION", 6000)
+    assert dict(rows_of(propagation.propagate_labels(links, regular_degree=20))) == expected
+    assert sent[0] == len(expected) > sent[-1]
