@@ -99,9 +99,19 @@ def lookup_distinct(rows: DataFrame, table: DataFrame, on: Key, how: str = "inne
 
 
 def distinct_near(rows: DataFrame, on: Key) -> DataFrame:
-    """The distinct rows, left partitioned by a key for the steps that follow, unless some value of it is hot."""
+    """The distinct rows, left partitioned by a key for the steps that follow, unless some value of it is hot.
+
+    The partitions grow in number with the input, so that the hash tables of a task do not.
+    """
     key = key_columns(on)
-    return (rows if is_small(rows) or HotKeys.find(rows, key) else rows.repartition(*key)).distinct()
+    if is_small(rows):
+        return rows.distinct()
+    n_partitions = needed_partitions(rows)
+    if HotKeys.find(rows, key):
+        key = rows.columns
+        if not n_partitions or HotKeys.find(rows, key):
+            return rows.distinct()
+    return rows.repartition(n_partitions or parallel_tasks(rows), *key).distinct()
 
 
 def keep_known(rows: DataFrame, parent: DataFrame, on: Key, *, keys_like: DataFrame | None = None) -> DataFrame:
