@@ -1,12 +1,12 @@
 """Values that members and groups pass back and forth: PageRank and community labels."""
 
-from collections.abc import Callable
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filmlake.operators.graph.layout import fixed_layout_session, sender
+from filmlake.operators.graph.parts import bundled, partition_keys, receiver, with_anchors
 from filmlake.operators.integrity import count_by
 from filmlake.operators.skew import HotKeys
 from filmlake.storage.scratch import Scratch
@@ -18,15 +18,13 @@ _RANK_ITERATIONS_PER_SAVE = 4
 
 def page_rank(links: DataFrame, *, iterations: int, damping: float) -> DataFrame:
     """Each member's ``rank``, starting at 1. Members share theirs among their groups, and groups pay it back."""
-
-    def pool(shares: DataFrame) -> DataFrame:
-        return shares.groupBy("group").agg(F.avg(F.col("rank") / F.col("degree")).alias("payout"))
-
-    def receive(payouts: DataFrame) -> DataFrame:
-        rank = (1 - damping) + damping * F.sum("payout")
-        return payouts.groupBy("member").agg(F.count("*").alias("degree"), rank.alias("rank"))
-
-    return _alternate(links, F.lit(1.0).alias("rank"), pool, receive, iterations).drop("degree")
+    result = Scratch(links.sparkSession, "member_values")
+    with Scratch(fixed_layout_session(links), "iterations") as scratch:
+        links = scratch.save(links)
+        # A part holds whole groups, and a route needs both ends of its links.
+        loose = links.where(F.col("member").isNull() | F.col("group").isNull())
+        rank = _rank_in_parts if loose.isEmpty() and not HotKeys.find(links, ["group"]) else _rank_along_links
+        return rank(links, iterations, damping, scratch, result)
 
 
 def propagate_labels(links: DataFrame, *, regular_degree: int) -> DataFrame:
@@ -133,27 +131,49 @@ class _Tallies:
         return nodes.where(wanted).select(self._node, "degree", "best.label", F.col("earlier.label").alias("earlier"))
 
 
-def _alternate(
-    links: DataFrame,
-    initial: Column,
-    to_groups: Callable[[DataFrame], DataFrame],
-    to_members: Callable[[DataFrame], DataFrame],
-    iterations: int | None,
-) -> DataFrame:
-    """Send each member's ``degree`` and value along the links to be combined per group, and back.
-
-    That is repeated ``iterations`` times or, without a number, until the values stay as they are.
-    """
-    result = Scratch(links.sparkSession, "member_values")
-    with Scratch(fixed_layout_session(links), "iterations") as scratch:
-        links = scratch.save(links)
-        members = earlier = links.groupBy("member").agg(F.count("*").alias("degree")).select("*", initial)
-        with sender(links, "member") as from_members, sender(links, "group") as from_groups:
-            for done in count() if iterations is None else range(iterations):
+def _rank_in_parts(links: DataFrame, iterations: int, damping: float, scratch: Scratch, result: Scratch) -> DataFrame:
+    """Pool and pay back within parts of the network. An iteration shuffles two numbers per route, none per link."""
+    key_of = partition_keys(links)
+    links = scratch.save(with_anchors(links).select("member", "group", key_of("anchor").alias("part")))
+    # The session is this computation's own. From here on, rows of one part or home are joined where they are.
+    links.sparkSession.conf.set("spark.sql.requireAllClusterKeysForCoPartition", "false")
+    links = links.repartition("part").sortWithinPartitions("part", "group").persist()
+    of_member, of_group = Window.partitionBy("home", "member"), Window.partitionBy("part", "group")
+
+    def per_route(rows: DataFrame, value: Column) -> DataFrame:
+        return rows.groupBy("part", "member").agg(value.alias("value")).withColumn("home", key_of("member"))
+
+    try:
+        routes = per_route(links, F.count("*")).repartition("home").withColumn("degree", F.sum("value").over(of_member))
+        in_order = F.sort_array(F.collect_list(F.struct("member", "degree"))).alias("routes")
+        addresses = routes.groupBy("home", "part").agg(in_order)
+        addresses = scratch.save(addresses.select("home", "part", "routes.member", "routes.degree"))
+        with receiver(addresses, "part") as in_parts, receiver(addresses, "home") as at_home:
+            ones = addresses.select("home", "part", F.array_repeat(F.lit(1.0), F.size("degree")).alias("value"))
+            ranks = at_home(ones).withColumnRenamed("value", "rank")
+            for done in range(iterations):
+                shares = bundled(ranks.withColumn("value", F.col("rank") / F.col("degree")))
                 if done and done % _RANK_ITERATIONS_PER_SAVE == 0:
-                    members = scratch.save(members)
-                    if iterations is None and members.join(earlier, members.columns, "left_anti").isEmpty():
-                        break
-                    earlier = members
-                members = to_members(from_groups(to_groups(from_members(members))))
-            return result.save(members)
+                    shares = scratch.save(shares)
+                given = links.join(in_parts(shares).hint("shuffle_hash"), ["part", "member"])
+                paid = per_route(given.withColumn("payout", F.avg("value").over(of_group)), F.sum("payout"))
+                received = F.sum("value").over(of_member)
+                ranks = at_home(bundled(paid)).withColumn("rank", (1 - damping) + damping * received)
+            return result.save(ranks.groupBy("home", "member").agg(F.max("rank").alias("rank")).drop("home"))
+    finally:
+        links.unpersist()
+
+
+def _rank_along_links(
+    links: DataFrame, iterations: int, damping: float, scratch: Scratch, result: Scratch
+) -> DataFrame:
+    """Send a value along every link and back, which shuffles more but spreads a group of any size over tasks."""
+    members = count_by(links, "member", "degree").withColumn("rank", F.lit(1.0))
+    share, rank = F.col("rank") / F.col("degree"), (1 - damping) + damping * F.sum("payout")
+    with sender(links, "member") as from_members, sender(links, "group") as from_groups:
+        for done in range(iterations):
+            if done and done % _RANK_ITERATIONS_PER_SAVE == 0:
+                members = scratch.save(members)
+            groups = from_members(members).groupBy("group").agg(F.avg(share).alias("payout"))
+            members = from_groups(groups).groupBy("member").agg(F.count("*").alias("degree"), rank.alias("rank"))
+        return result.save(members.drop("degree"))

@@ -119,3 +119,24 @@ def test_only_changed_labels_are_sent_and_they_settle_as_in_full_elections(spark
     monkeypatch.setattr("filmlake.operators.graph.layout._INPUT_BYTES_PER_PARTITION", 6000)
     assert dict(rows_of(propagation.propagate_labels(links, regular_degree=20))) == expected
     assert sent[0] == len(expected) > sent[-1]
+
+
+@pytest.mark.parametrize("crowd", [0, 3000])
+def test_ranks_move_between_parts_unless_a_group_is_too_large_for_one(spark, monkeypatch, saved_plans, crowd):
+    draw = random.Random(4)
+    pairs = {(group % 20 * 6 + draw.randrange(8), group) for group in range(300) for _ in range(4)}
+    pairs |= {(member, 300) for member in range(crowd)}
+    degrees, sizes = (Counter(ends) for ends in zip(*pairs))
+    ranks = dict.fromkeys(degrees, 1.0)
+    for _ in range(3):
+        pools = Counter()
+        for member, group in pairs:
+            pools[group] += ranks[member] / degrees[member]
+        ranks = dict.fromkeys(degrees, 0.15)
+        for member, group in pairs:
+            ranks[member] += 0.85 * pools[group] / sizes[group]
+
+    links = materialize(spark.createDataFrame(sorted(pairs), "member long, group long"), "links")
+    monkeypatch.setattr("filmlake.operators.graph.layout._INPUT_BYTES_PER_PARTITION", 4000)
+    assert_same_rows(propagation.page_rank(links, iterations=3, damping=0.85), ranks.items())
+    assert ({columns for columns, _ in shuffles(saved_plans[-1])} == {"home", "part"}) == (not crowd)
