@@ -82,11 +82,12 @@ def find_orphans(spark: SparkSession, source: Source) -> DataFrame:
     credits = _distinct_credits(staged(TITLE_PRINCIPALS))
 
     def entries(rows: DataFrame, owner: str, column: str, key: str) -> DataFrame:
-        return explode_list(rows.select(owner, column).distinct(), column, key, missing=[MISSING_MARK], once=True)
+        lists = distinct_near(rows.select(owner, column), owner)
+        return explode_list(lists, column, key, missing=[MISSING_MARK], once=True)
 
     to_titles = {
-        "crew_title": crew.select("tconst").distinct(),
-        "rating_title": staged(TITLE_RATINGS).select("tconst").distinct(),
+        "crew_title": distinct_near(crew.select("tconst"), "tconst"),
+        "rating_title": distinct_near(staged(TITLE_RATINGS).select("tconst"), "tconst"),
         "credit_title": credits,
         "known_for_title": entries(people, "nconst", "known_for_titles", "tconst"),
     }

@@ -90,6 +90,12 @@ def test_credit_coverage_gets_more_tasks_for_more_credits(spark, oversized, as_i
     assert_matches_sql(result, oversized, keys_sql.CREDIT_COVERAGE)
 
 
+def test_the_search_for_orphans_gets_more_tasks_for_more_credits(spark, oversized, as_if_large):
+    result = keys.find_orphans(spark, oversized)
+    assert partitions_by("tconst", plan_of(result)) > 8
+    assert_matches_sql(result, oversized, keys_sql.FIND_ORPHANS)
+
+
 def test_only_changed_labels_are_sent_and_they_settle_as_in_full_elections(spark, monkeypatch):
     draw = random.Random(2)
     pairs = {(member, group) for group in range(1500) for member in (0, 1 + group % 8 * 5 + draw.randrange(5))}
