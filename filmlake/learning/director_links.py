@@ -12,6 +12,7 @@ from filmlake.functions.text import MISSING_MARK, name_words, plain_form
 from filmlake.operators.integrity import count_by
 from filmlake.operators.joins import by_size, keep_known, lookup, measured
 from filmlake.operators.matching import best_within_one_edit
+from filmlake.operators.skew import in_bounded_tasks
 from filmlake.plans import selections, shared
 from filmlake.plans.catalogue import Catalogue, Source, open_catalogue
 from filmlake.plans.regional import UNKNOWN
@@ -26,6 +27,8 @@ ALIAS = "alias"
 # What is known about a candidate besides the name: how the spellings relate, whether nobody else
 # fits in that way, and whether the person has directed anything. Trust is learned per combination.
 _EVIDENCE = ("convention", "unique", "directs")
+# A name is looked up under about this many keys. It only sizes the tasks.
+_KEYS_PER_NAME = 4
 
 
 def link_directors_learned(spark: SparkSession, source: Source) -> DataFrame:
@@ -114,17 +117,18 @@ def _candidates(catalogue: Catalogue, names: DataFrame, scratch: Scratch) -> Dat
     blocks = keep_known(_keyed(people, "primary_name", regional=False), wanted, key).groupBy(*key)
     fitting = blocks.agg(F.min("person").alias("person"), (F.count("*") == 1).alias("unique"))
     strictest = F.min(F.struct("strictness", "convention", "unique")).alias("fit")
-    by_key = scratch.save(
+    by_key = (
         wanted.join(fitting, key)
         .groupBy(NAME, "person")
         .agg(strictest)
         .select(NAME, "person", "fit.convention", "fit.unique")
     )
+    by_key = scratch.save(in_bounded_tasks(by_key, growth=_KEYS_PER_NAME))
     unfitted = names.join(by_size(by_key), NAME, "left_anti").withColumn("form", plain_form(F.col(NAME)))
     misspelt = best_within_one_edit(
         unfitted, people.withColumn("form", plain_form(F.col("primary_name"))), "form", "person"
     ).withColumns({"convention": F.lit(TYPO), "unique": F.lit(False)})
-    found = by_key.unionByName(scratch.save(misspelt))
+    found = by_key.unionByName(scratch.save(in_bounded_tasks(misspelt, growth=_KEYS_PER_NAME)))
     directs = F.col("person.rank") < 0
     return found.select(NAME, "person.nconst", "person.primary_name", "convention", "unique", directs.alias("directs"))
 

@@ -96,6 +96,12 @@ def test_the_search_for_orphans_gets_more_tasks_for_more_credits(spark, oversize
     assert_matches_sql(result, oversized, keys_sql.FIND_ORPHANS)
 
 
+def test_directors_are_linked_alike_in_more_tasks(spark, awkward, request, saved_plans):
+    expected = rows_of(director_links.link_directors_learned(spark, awkward))
+    assert_same_rows(director_links.link_directors_learned(spark, request.getfixturevalue("oversized")), expected)
+    assert partitions_by("variant, gap", "\n".join(saved_plans)) > 8
+
+
 def test_only_changed_labels_are_sent_and_they_settle_as_in_full_elections(spark, monkeypatch):
     draw = random.Random(2)
     pairs = {(member, group) for group in range(1500) for member in (0, 1 + group % 8 * 5 + draw.randrange(5))}
