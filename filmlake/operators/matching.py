@@ -11,10 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmlake.operators.joins import shuffled_lookup
+from filmlake.operators.joins import measured, shuffled_lookup
+from filmlake.operators.skew import in_bounded_tasks
+from filmlake.storage.scratch import Scratch
 
 _NO_GAP = 0
 _DIGEST_LENGTH = 64
+# Halves would not do: among many names, nearly every one shares a first or last name with some probe.
+_N_PIECES = 4
 
 
 def compact(text: Column) -> Column:
@@ -31,8 +35,10 @@ def best_within_one_edit(
     probe's other columns, which must identify it, and no row for a probe without a match. Empty
     texts match nothing.
     """
-    probes, entries = _sharing_a_half(probes, entries, text, within)
     identity = [name for name in probes.columns if name != text]
+    probes, texts = _differing_in_one_piece(probes, entries.select(text, *within), text, within)
+    best = entries.groupBy(text, *within).agg(F.min(value).alias(value))
+    entries = texts.join(best.hint("merge"), [text, *within])
     key, position = ["variant", "gap", *within], F.col("position")
 
     gap = F.when(position <= F.length(text), position).otherwise(_NO_GAP)
@@ -48,29 +54,36 @@ def best_within_one_edit(
     return lookups.join(index.hint("merge"), key).groupBy(*identity).agg(F.min(value).alias(value))
 
 
-def _sharing_a_half(
+def _differing_in_one_piece(
     probes: DataFrame, entries: DataFrame, text: str, within: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
-    """The probes and entries that can have a match: one edit leaves one half of an entry intact."""
+    """The probes and distinct entries that can have a match: one edit leaves all but one piece of an entry intact.
 
-    def with_halves(rows: DataFrame, *length_changes: int) -> DataFrame:
-        halves = []
+    Each comes once for every piece that may hold the edit, which lies between ``piece_start`` and ``piece_end``.
+    """
+
+    def with_pieces(rows: DataFrame, *length_changes: int) -> DataFrame:
+        pieces = []
         for change in length_changes:
             length = F.length(text) + change
-            head = F.shiftright(length, 1)
-            halves.append(F.xxhash64(F.lit("head"), length, F.left(text, head), *within))
-            halves.append(F.xxhash64(F.lit("tail"), length, F.right(text, length - head), *within))
-        return rows.where(F.col(text) != "").withColumn("half", F.explode(F.array(*halves)))
+            for number in range(_N_PIECES):
+                start, end = ((length * (cut / _N_PIECES)).cast("int") for cut in (number, number + 1))
+                rest = F.xxhash64(F.lit(number), length, F.left(text, start), F.right(text, length - end), *within)
+                pieces.append(F.struct(start.alias("piece_start"), end.alias("piece_end"), rest.alias("rest")))
+        return rows.where(F.col(text) != "").select("*", F.inline(F.array(*pieces)))
 
     def met_by(rows: DataFrame, others: DataFrame) -> DataFrame:
-        # A text gives several halves, so the size of the inputs is no bound for a broadcast of them.
-        return shuffled_lookup(rows, others.select("half").distinct(), "half", "left_semi").drop("half")
+        # A text gives several pieces, so the size of the inputs is no bound for a broadcast of them.
+        return shuffled_lookup(rows, others.select("rest").distinct(), "rest", "left_semi")
 
-    probes, entries = with_halves(probes, -1, 0, 1), with_halves(entries, 0)
-    return met_by(probes, entries), met_by(entries, probes)
+    probes = with_pieces(probes, -1, 0, 1)
+    close = in_bounded_tasks(met_by(with_pieces(entries, 0), probes).distinct(), growth=_N_PIECES)
+    close = measured(close, Scratch(entries.sparkSession, "close_texts"))
+    return met_by(probes, close).drop("rest"), close.drop("rest")
 
 
 def _deletions(rows: DataFrame, text: str) -> DataFrame:
-    """One row per ``position`` in the text with the ``variant`` that lacks it, and one past the end."""
-    positions = rows.withColumn("position", F.explode(F.sequence(F.lit(1), F.length(text) + 1)))
+    """One row per ``position`` in or just past the piece with the ``variant`` that lacks it, and one past the text."""
+    in_piece = F.sequence(F.col("piece_start") + 1, F.col("piece_end") + 1)
+    positions = rows.withColumn("position", F.explode(F.array_union(in_piece, F.array(F.length(text) + 1))))
     return positions.withColumn("variant", compact(F.overlay(text, F.lit(""), "position", 1)))

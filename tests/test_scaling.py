@@ -96,6 +96,20 @@ def test_the_search_for_orphans_gets_more_tasks_for_more_credits(spark, oversize
     assert_matches_sql(result, oversized, keys_sql.FIND_ORPHANS)
 
 
+def test_names_that_only_share_a_first_name_are_not_indexed(spark, monkeypatch):
+    expanded, deletions = [], matching._deletions
+
+    def watched(*arguments):
+        expanded.append(deletions(*arguments))
+        return expanded[-1]
+
+    monkeypatch.setattr(matching, "_deletions", watched)
+    entries = spark.range(500).selectExpr("id AS entry", "concat('alexandrina', left(md5(string(id)), 11)) AS name")
+    probes = entries.where("entry = 7").selectExpr("0 AS probe", "concat(name, 'x') AS name")
+    assert rows_of(matching.best_within_one_edit(probes, entries, "name", "entry")) == [(0, 7)]
+    assert sum(rows.count() for rows in expanded) < 50
+
+
 def test_directors_are_linked_alike_in_more_tasks(spark, awkward, request, saved_plans):
     expected = rows_of(director_links.link_directors_learned(spark, awkward))
     assert_same_rows(director_links.link_directors_learned(spark, request.getfixturevalue("oversized")), expected)
