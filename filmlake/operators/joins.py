@@ -95,6 +95,8 @@ def lookup_distinct(rows: DataFrame, table: DataFrame, on: Key, how: str = "inne
     if hot and HotKeys.find(rows, rows.columns):
         return lookup(rows.distinct(), table, key, how, keys_like=rows)
     rows, table, slices = _salted(rows, table, hot, spread_copies=False)
+    if not hot:
+        table = _sized_for_join(table, rows, key)
     return rows.join(by_size(table), [*key, *slices], how).distinct().drop(*slices)
 
 
@@ -161,6 +163,13 @@ def pair_up(left: DataFrame, right: DataFrame, on: Key) -> DataFrame:
     return in_cells(left, rows, columns).join(in_cells(right, columns, rows), cell).drop(_SLICE, _OTHER_SLICE)
 
 
+def _sized_for_join(side: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One side of a join in the partitions that both need. Spark shuffles the other side to match."""
+    if not (needed := needed_partitions(side, other)):
+        return side
+    return side.repartition(max(needed, shuffle_partitions(side)), *key)
+
+
 def _by_partition_size(table: DataFrame) -> DataFrame:
     return table.hint("shuffle_hash" if is_small(table, n_parts=shuffle_partitions(table)) else "merge")
 

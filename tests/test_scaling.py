@@ -96,6 +96,12 @@ def test_the_search_for_orphans_gets_more_tasks_for_more_credits(spark, oversize
     assert_matches_sql(result, oversized, keys_sql.FIND_ORPHANS)
 
 
+def test_the_oldest_cast_gets_more_tasks_for_more_credits(spark, oversized, as_if_large):
+    result = cast.oldest_title_cast(spark, oversized)
+    assert partitions_by("tconst", plan_of(result)) > 8
+    assert_matches_sql(result, oversized, cast_sql.OLDEST_TITLE_CAST)
+
+
 def test_names_that_only_share_a_first_name_are_not_indexed(spark, monkeypatch):
     expanded, deletions = [], matching._deletions
 
