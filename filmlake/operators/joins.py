@@ -76,7 +76,7 @@ def shuffled_lookup(
     """A :func:`lookup` that never broadcasts, for a table that grows in step with the rows."""
     key = _lookup_key(on, how)
     hot = HotKeys.find(rows if keys_like is None else keys_like, key)
-    rows, table, slices = _salted(rows, table, hot)
+    rows, table, slices = _salted(rows, table, key, hot)
     return rows.join(_by_partition_size(table), [*key, *slices], how).drop(*slices)
 
 
@@ -94,7 +94,7 @@ def lookup_distinct(rows: DataFrame, table: DataFrame, on: Key, how: str = "inne
     hot = HotKeys.find(rows, key)
     if hot and HotKeys.find(rows, rows.columns):
         return lookup(rows.distinct(), table, key, how, keys_like=rows)
-    rows, table, slices = _salted(rows, table, hot, spread_copies=False)
+    rows, table, slices = _salted(rows, table, key, hot, spread_copies=False)
     if not hot:
         table = _sized_for_join(table, rows, key)
     return rows.join(by_size(table), [*key, *slices], how).distinct().drop(*slices)
@@ -181,10 +181,11 @@ def _lookup_key(on: Key, how: str) -> list[str]:
 
 
 def _salted(
-    spread: DataFrame, repeated: DataFrame, hot: HotKeys, *, spread_copies: bool = True
+    spread: DataFrame, repeated: DataFrame, key: Sequence[str], hot: HotKeys, *, spread_copies: bool = True
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides of a join with a slice column for the hot keys, if there are any, and the added key columns."""
     if not hot:
         return spread, repeated, []
     own_slice = hot.own_slice(spread, spread_copies=spread_copies)
-    return spread.withColumn(_SLICE, own_slice), repeated.withColumn(_SLICE, hot.every_slice()), [_SLICE]
+    repeated = _sized_for_join(repeated.withColumn(_SLICE, hot.every_slice()), spread, [*key, _SLICE])
+    return spread.withColumn(_SLICE, own_slice), repeated, [_SLICE]

@@ -102,6 +102,12 @@ def test_the_oldest_cast_gets_more_tasks_for_more_credits(spark, oversized, as_i
     assert_matches_sql(result, oversized, cast_sql.OLDEST_TITLE_CAST)
 
 
+def test_the_key_audit_gets_more_tasks_for_more_credits(spark, oversized, as_if_large):
+    result = keys.audit_primary_keys(spark, oversized)
+    assert partitions_by("nconst", plan_of(result)) > 8
+    assert_matches_sql(result, oversized, keys_sql.AUDIT_PRIMARY_KEYS)
+
+
 def test_names_that_only_share_a_first_name_are_not_indexed(spark, monkeypatch):
     expanded, deletions = [], matching._deletions
 
