@@ -146,18 +146,18 @@ def pair_up(left: DataFrame, right: DataFrame, on: Key) -> DataFrame:
     key = key_columns(on)
     if is_small(left) and is_small(right):
         # Even small sides can have more matches than the one task that Spark would give them should make.
-        n_tasks = min(shuffle_partitions(left), left.sparkSession.sparkContext.defaultParallelism)
-        return left.repartition(n_tasks).join(F.broadcast(right), key)
+        return left.repartition(parallel_tasks(left)).join(F.broadcast(right), key)
     left, right = (materialize(side.dropna(subset=key), "join_side") for side in (left, right))
     of_left, of_right = HotKeys.find_grids(left, right, key)
     if not of_left:
-        return left.join(right, key)
+        return left.join(_sized_for_join(right, left, key), key)
+    n_partitions = max(needed_partitions(left, right), shuffle_partitions(left))
 
     def in_cells(side: DataFrame, own: tuple[str, HotKeys], other: tuple[str, HotKeys]) -> DataFrame:
         # Stored rows keep their order, so a retried task numbers them alike.
         sliced = side.withColumn(own[0], own[1].slice_by(F.xxhash64(F.monotonically_increasing_id())))
         # A stated number of partitions keeps Spark from merging cells whose input is small.
-        return sliced.withColumn(other[0], other[1].every_slice()).repartition(shuffle_partitions(side), *cell)
+        return sliced.withColumn(other[0], other[1].every_slice()).repartition(n_partitions, *cell)
 
     cell, rows, columns = [*key, _SLICE, _OTHER_SLICE], (_SLICE, of_left), (_OTHER_SLICE, of_right)
     return in_cells(left, rows, columns).join(in_cells(right, columns, rows), cell).drop(_SLICE, _OTHER_SLICE)

@@ -4,9 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmlake.operators.joins import keep_known, keep_unknown, lookup, lookup_distinct, measured, pair_up
+from filmlake.operators.skew import in_bounded_tasks
 from filmlake.plans import selections
 from filmlake.plans.catalogue import Catalogue, Source, open_catalogue
 from filmlake.sources.datasets import TITLE_PRINCIPALS
+from filmlake.storage.scratch import Scratch
+
+# About how much larger the pairs of a title are than its actors and creators. It only sizes the tasks.
+_PAIR_GROWTH = 2
 
 
 def oldest_title_cast(spark: SparkSession, source: Source, *, k: int = 10) -> DataFrame:
@@ -81,12 +86,14 @@ def actor_creator_pairs(spark: SparkSession, source: Source) -> DataFrame:
     staged_ids = selections.staged_crew_ids(catalogue, *roles)
     creators = keep_known(mentions.drop("position"), people, "nconst", keys_like=staged_ids)
 
-    return (
+    pairs = (
         pair_up(actors.withColumnRenamed("nconst", "actor"), creators.withColumnRenamed("nconst", "creator"), "tconst")
         .where(F.col("actor") != F.col("creator"))
         .groupBy("actor", "creator", "crew_role")
         .agg(F.count("*").alias("n_titles"), F.avg("average_rating").alias("average_rating"))
     )
+    bounded = in_bounded_tasks(pairs, growth=_PAIR_GROWTH)
+    return pairs if bounded is pairs else Scratch(spark, "pairs").save(bounded)
 
 
 def _credits_on(catalogue: Catalogue, titles: DataFrame) -> DataFrame:

@@ -108,6 +108,12 @@ def test_the_key_audit_gets_more_tasks_for_more_credits(spark, oversized, as_if_
     assert_matches_sql(result, oversized, keys_sql.AUDIT_PRIMARY_KEYS)
 
 
+def test_actors_and_creators_are_paired_and_counted_in_more_tasks(spark, oversized, as_if_large, saved_plans):
+    assert_matches_sql(cast.actor_creator_pairs(spark, oversized), oversized, cast_sql.ACTOR_CREATOR_PAIRS)
+    assert partitions_by("tconst", saved_plans[-1]) > 8
+    assert partitions_by("actor, creator, crew_role", saved_plans[-1]) > 8
+
+
 def test_names_that_only_share_a_first_name_are_not_indexed(spark, monkeypatch):
     expanded, deletions = [], matching._deletions
 
