@@ -1,7 +1,6 @@
 """Connected components."""
 
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -11,8 +10,8 @@ from pyspark.sql import functions as F
 from filmlake.operators.joins import lookup, measured
 from filmlake.storage.scratch import Scratch, materialize
 
-# A task works on this many Arrow batches of edges at a time, which bounds its memory.
-_BATCHES_PER_BLOCK = 200
+# A task works on edges of about this size at a time, which bounds its memory whatever the ids and batches are like.
+_BYTES_PER_BLOCK = 16 * 1024**2
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -51,10 +50,20 @@ def _simple_edges(pairs: DataFrame, one: str, other: str) -> DataFrame:
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the first ``leader`` that some block of edges connects it to, by a path of any length."""
 
+    def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, n_bytes = [], 0
+        for batch in batches:
+            held.append(batch)
+            n_bytes += batch.memory_usage(deep=True).sum()
+            if n_bytes >= _BYTES_PER_BLOCK:
+                block, held, n_bytes = pd.concat(held, ignore_index=True), [], 0
+                yield block
+        if held:
+            yield pd.concat(held, ignore_index=True)
+
     def within_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        while block := list(islice(batches, _BATCHES_PER_BLOCK)):
-            block = pd.concat(block)
-            ends = pd.concat([block["low"], block["high"]])
+        for block in blocks(batches):
+            ends = pd.concat([block["low"], block["high"]], ignore_index=True)
             # Nodes are numbered in their pseudo-random order, so the smallest number is the leader.
             nodes = pd.Index(ends.iloc[np.argsort(np.append(block["low_order"], block["high_order"]))].unique())
             low, high = np.split(nodes.get_indexer(ends), 2)

@@ -134,6 +134,12 @@ def test_directors_are_linked_alike_in_more_tasks(spark, awkward, request, saved
     assert partitions_by("variant, gap", "\n".join(saved_plans)) > 8
 
 
+def test_a_task_joins_long_ids_in_several_blocks(spark):
+    edges = spark.range(25_000, numPartitions=1).selectExpr("lpad(id, 500) AS low", "lpad(id + 1, 500) AS high")
+    leaders = components._leaders(edges, seed=0).agg(F.count("*"), F.count_distinct("leader"))
+    assert rows_of(leaders) == [(25_001, 2)]
+
+
 def test_only_changed_labels_are_sent_and_they_settle_as_in_full_elections(spark, monkeypatch):
     draw = random.Random(2)
     pairs = {(member, group) for group in range(1500) for member in (0, 1 + group % 8 * 5 + draw.randrange(5))}
