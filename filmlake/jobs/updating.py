@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 from filmlake.jobs.convert import write_as_csv
 from filmlake.jobs.ingest import account_for_lines, load_dataset, load_datasets, record_left_out
 from filmlake.jobs.parallel import run_together
-from filmlake.jobs.refresh import refresh_main_catalogue
+from filmlake.jobs.refresh import refresh_main_catalogue, with_layout
 from filmlake.jobs.storing import store_missing
 from filmlake.operators.integrity import compare_rows
 from filmlake.operators.joins import keep_unknown, measured
 from filmlake.operators.lists import union_tagged
 from filmlake.operators.ranking import latest_per_key
+from filmlake.operators.skew import in_bounded_tasks
 from filmlake.plans import main
-from filmlake.plans.catalogue import Source, open_catalogue
+from filmlake.plans.catalogue import Catalogue, Source, open_catalogue
+from filmlake.session import in_session, sibling_session
 from filmlake.sources.csv_lines import FAULTS, LOADED
 from filmlake.sources.datasets import MAIN_DATASETS, NAME_BASICS, TITLE_PRINCIPALS, Dataset
 from filmlake.sources.delivery import PLACE, Delivery, DeliverySource, open_delivery
-from filmlake.storage.columns import schema_text
 from filmlake.storage.namespace import Namespace, Target, open_namespace
 from filmlake.storage.scratch import Scratch
 
@@ -73,20 +74,18 @@ def update_main_catalogue(
     ``main_update``: the rows of each normalized table before and after, and how many it gained and lost.
     """
     staging, target = open_namespace(spark, staging, "staging"), open_namespace(spark, target, "main")
-    first = open_catalogue(spark, source)
+    first, staged = open_catalogue(spark, source), open_catalogue(spark, staging)
     unstaged = [dataset for dataset in MAIN_DATASETS if not staging.has(dataset.name)]
-    run_together(spark, (partial(staging.create, dataset.name, first.staged(dataset)) for dataset in unstaged))
-    store_missing(open_catalogue(spark, staging).with_held(target, main.TABLES), target, main.LAYERS)
-    # By path, because the tables' names will lead to their new rows.
-    before = {
-        table.name: spark.read.schema(schema_text(table.columns)).parquet(target.receipt(table.name).path)
-        for table in main.NORMALIZED
-    }
+    inputs = with_layout(Catalogue(lambda dataset: (first if dataset in unstaged else staged).staged(dataset)), target)
+    run_together(spark, (partial(_stage, inputs, dataset, staging) for dataset in unstaged))
+    staged = replace(staged, n_buckets=inputs.n_buckets)
+    store_missing(staged.with_held(target, main.TABLES), target, main.LAYERS)
+    before = {table.name: target.snapshot(table.name) for table in main.NORMALIZED}
 
     delivery = open_delivery(spark, delivery or source)
     delivered = [dataset for dataset in delivery.datasets() if dataset in MAIN_DATASETS]
     record_left_out(delivery, delivered, staging)
-    run_together(spark, (partial(_merge_lines, delivery, dataset, staging) for dataset in delivered))
+    run_together(spark, (partial(_merge_lines, delivery, dataset, staging, staged) for dataset in delivered))
     refresh_main_catalogue(spark, staging, target)
 
     changes = union_tagged({name: compare_rows(rows, target.read(name)) for name, rows in before.items()}, "table_name")
@@ -97,14 +96,23 @@ def update_main_catalogue(
         "n_added",
         "n_removed",
     )
-    return target.replace("main_update", counts)
+    return target.replace("main_update", in_bounded_tasks(counts))
 
 
-def _merge_lines(delivery: Delivery, dataset: Dataset, staging: Namespace) -> None:
+def _stage(inputs: Catalogue, dataset: Dataset, staging: Namespace) -> None:
+    staging.create(dataset.name, inputs.staged(dataset), buckets=inputs.buckets(_KEYS[dataset][0]))
+
+
+def _merge_lines(delivery: Delivery, dataset: Dataset, staging: Namespace, staged: Catalogue) -> None:
     key = _KEYS[dataset]
     lines = load_dataset(delivery, replace(dataset, ids=key), staging, table=f"{dataset.name}_delivery")
     loaded = lines.where(F.col("status") == LOADED).select(*PLACE, *dataset.columns)
     with Scratch(staging.spark, "delivered_rows") as scratch:
-        changes = measured(latest_per_key(loaded, key, PLACE).drop(*PLACE), scratch)
+        changes = staged.placed(measured(latest_per_key(loaded, key, PLACE).drop(*PLACE), scratch), key[0])
         kept = keep_unknown(staging.read(dataset.name).select(*dataset.columns), changes, key)
-        staging.replace(dataset.name, kept.unionByName(changes))
+        merged = staged.placed(kept, key[0]).unionByName(changes)
+        if staged.n_buckets:
+            # Credits are matched on more than the id that they are bucketed by, and should still stay in place.
+            settings = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+            merged = in_session(sibling_session(staging.spark, settings), merged)
+        staging.replace(dataset.name, merged, buckets=staged.buckets(key[0]), placed=True)

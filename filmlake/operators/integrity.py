@@ -73,7 +73,13 @@ def check_dependency(rows: DataFrame, determinant: Key, dependent: Key) -> DataF
 
 
 def compare_rows(before: DataFrame, after: DataFrame) -> DataFrame:
-    """One row with ``n_unchanged``, ``n_removed`` and ``n_added``. Repeated rows count each time."""
+    """One row with ``n_unchanged``, ``n_removed`` and ``n_added``. Repeated rows count each time.
+
+    Tables with the same buckets are compared without a shuffle.
+    """
+    # A union keeps the buckets only if the columns no longer carry the names of their tables.
+    names = [f"value_{i}" for i in range(len(before.columns))]
+    before, after = before.toDF(*names), after.select(*before.columns).toDF(*names)
     sides = before.withColumn("_after", F.lit(False)).unionByName(after.withColumn("_after", F.lit(True)))
     n_before, n_after = F.count_if(~F.col("_after")), F.count_if("_after")
     kept = F.least(n_before, n_after)

@@ -90,6 +90,16 @@ class Namespace:
             self._register_newest(table)
         return self.spark.table(self.qualified(table))
 
+    def snapshot(self, table: str) -> DataFrame:
+        """The rows of the table's newest finished write, with its buckets. Later writes do not change them."""
+        # Spark reads buckets only through the catalog. A DataFrame keeps its files once the name is resolved.
+        receipt, name = self.receipt(table), self.qualified(f"snapshot_{new_run_id()}")
+        self.spark.sql(f"CREATE TABLE {name} {receipt.definition} LOCATION {sql_text(receipt.path)}")
+        try:
+            return self.spark.table(name)
+        finally:
+            self.spark.sql(f"DROP TABLE {name}")
+
     def receipt(self, table: str) -> Receipt | None:
         """The receipt of the table's newest finished write, or None if no write has finished."""
         text = self._newest(table, _RECEIPT_FILE)

@@ -84,6 +84,15 @@ def test_orphans_are_dropped_whether_they_are_few_or_many(spark, any_size):
     assert rows_of(drop_orphans(child, parent, "key")) == [(1, "a"), (1, "a")]
 
 
+def test_a_large_update_compares_its_tables_without_a_shuffle(spark, tmp_path, setting, stored_plans):
+    draw = random.Random(1)
+    more = [(f"tt{1000 + i}", 1, "nm1", "actor", f"job {draw.random()}", None) for i in range(3000)]
+    folder = write_inputs(tmp_path, **{**TABLES, "title_principals": [*TABLES["title_principals"], *more]})
+    outgrow_session(folder, setting)
+    assert_matches_sql(updating.update_main_catalogue(spark, folder), folder, updating_sql.UPDATE_MAIN_CATALOGUE)
+    assert shuffles(stored_plans["main_update"]) == []
+
+
 def test_credit_coverage_gets_more_tasks_for_more_credits(spark, oversized, as_if_large):
     result = keys.credit_coverage(spark, oversized)
     assert partitions_by("tconst", plan_of(result)) > 8
