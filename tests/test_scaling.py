@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 from contextlib import contextmanager
 from pathlib import Path
+from threading import Lock
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,10 +52,12 @@ def saved_plans(monkeypatch):
 @pytest.fixture
 def stored_plans(monkeypatch):
     """The plan from which each table was last replaced."""
-    plans, replace = {}, Namespace.replace
+    plans, replace, printing = {}, Namespace.replace, Lock()
 
     def watched(namespace, table, rows, *arguments, **options):
-        plans[table] = plan_of(rows)
+        # Tables are stored from several threads, and all plans are read from the one standard output.
+        with printing:
+            plans[table] = plan_of(rows)
         return replace(namespace, table, rows, *arguments, **options)
 
     monkeypatch.setattr(Namespace, "replace", watched)
